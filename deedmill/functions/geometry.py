@@ -1,8 +1,7 @@
-"""Boxes and positioned characters on a page.
+"""Boxes and tables on a page.
 
 A box is a struct with `x0`, `top`, `x1` and `bottom`, in points from the page's top left corner.
-A character is a box with `obj_id` and `text`. Arrays of characters are sorted by `top`, and a
-table is an array of cell boxes sorted by `top`, then `x0`.
+A table is an array of cell boxes, sorted by `top`, then `x0`.
 """
 
 from pyspark.sql import Column
@@ -10,113 +9,34 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.arrays import let
 
-# The step in `top` that starts a line and the gap that starts a word, in points.
-LINE_GAP = 3
-WORD_GAP = 3
 
-
-def character(obj: Column) -> Column:
-    """A page object as a character that sorts by `top`; white space becomes empty text."""
-    text = F.when(obj["text"].rlike(r"\P{IsWhite_Space}"), obj["text"]).otherwise("")
-    fields = (obj[name].alias(name) for name in ("top", "x0", "obj_id", "x1", "bottom"))
-    return F.struct(*fields, text.alias("text"))
-
-
-def visible_count(chars: Column | str) -> Column:
-    return F.size(F.filter(chars, lambda char: char["text"] != ""))
-
-
-def in_box(obj: Column, box: Column) -> Column:
-    """Whether the object's midpoint is in the box: left and top borders count, the others not."""
-    return _midpoint_within(obj, box, "top", "bottom") & _midpoint_within(obj, box, "x0", "x1")
-
-
-def in_any_box(obj: Column, boxes: Column | str) -> Column:
-    return F.exists(boxes, lambda box: in_box(obj, box))
-
-
-def extent(boxes: Column) -> Column:
-    """The smallest box around an array of boxes."""
-    return F.struct(
-        *(F.array_min(boxes[side]).alias(side) for side in ("x0", "top")),
-        *(F.array_max(boxes[side]).alias(side) for side in ("x1", "bottom")),
-    )
-
-
-def text_lines(chars: Column) -> Column:
-    """The lines that the characters form, top to bottom, as words joined by single spaces."""
-
-    def lines(chars: Column) -> Column:
-        def starts_line(n: Column) -> Column:
-            step = F.get(chars, n)["top"] - F.get(chars, n - 1)["top"]
-            return F.coalesce(step > LINE_GAP, F.lit(True))
-
-        def between(borders: Column) -> Column:
-            return F.transform(
-                F.slice(borders, 2, F.size(borders)),
-                lambda end, n: _line_text(F.slice(chars, borders[n] + 1, end - borders[n])),
-            )
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(chars)), starts_line), between)
-
-    return F.array_remove(let(chars, lines), "")
-
-
-def assemble_text(chars: Column) -> Column:
-    return F.array_join(text_lines(chars), "\n")
-
-
-def table_grid(table: Column, chars: Column) -> Column:
-    """A table's cell texts, by row and column; null where a merged cell covers the position."""
-
-    def row(top: Column) -> Column:
-        cells = F.filter(table, lambda cell: cell["top"] == top)
-        # Narrowing to the row first spares each cell a search of the whole page.
-        level = let(
-            extent(cells),
-            lambda box: F.filter(chars, lambda char: _midpoint_within(char, box, "top", "bottom")),
-        )
-        return F.struct(cells.alias("cells"), level.alias("chars"))
-
-    def cell_text(row: Column, left: Column) -> Column:
-        texts = F.transform(
-            F.filter(row["cells"], lambda cell: cell["x0"] == left),
-            lambda cell: assemble_text(F.filter(row["chars"], lambda char: in_box(char, cell))),
-        )
-        return F.get(texts, 0)
-
-    rows = F.transform(F.array_distinct(table["top"]), row)
-    return let(
-        F.sort_array(F.array_distinct(table["x0"])),
-        lambda lefts: F.transform(
-            rows, lambda row: F.transform(lefts, lambda left: cell_text(row, left))
-        ),
+def table_boxes(tables: str) -> Column:
+    """The smallest box around each table."""
+    return F.expr(
+        f"""transform({tables}, t -> struct(
+            array_min(t.x0) AS x0, array_min(t.top) AS top,
+            array_max(t.x1) AS x1, array_max(t.bottom) AS bottom))"""
     )
 
 
-def main_table(tables: Column) -> Column:
+def main_table(tables: str) -> Column:
     """The table with the most cells, the first of them on a tie; null without a table."""
-    sizes = F.transform(tables, lambda table: F.size(table))
-    return F.get(tables, (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int"))
-
-
-def _midpoint_within(obj: Column, box: Column, low: str, high: str) -> Column:
-    midpoint = (obj[low] + obj[high]) / 2
-    return (midpoint >= box[low]) & (midpoint < box[high])
+    return F.expr(
+        f"aggregate({tables}, get({tables}, 0), (best, t) -> if(size(t) > size(best), t, best))"
+    )
 
 
-def _line_text(chars: Column) -> Column:
-    def joined(line: Column) -> Column:
-        def piece(char: Column, n: Column) -> Column:
-            before = F.get(line, n - 1)
-            continues_word = (before["text"] != "") & (char["x0"] - before["x1"] <= WORD_GAP)
-            text = char["text"]
-            return F.when(continues_word | (text == ""), text).otherwise(F.concat(F.lit(" "), text))
+def table_grid(table: str, texts: str) -> Column:
+    """Arrange one text per cell by row and column, with nulls where a merged cell reaches."""
 
-        return F.ltrim(F.array_join(F.transform(line, piece), ""))
+    def row(top: Column, lefts: Column) -> Column:
+        in_row = F.filter(texts, lambda _, n: F.col(table)[n]["top"] == top)
+        row_lefts = F.filter(table, lambda cell: cell["top"] == top)["x0"]
+        by_left = F.map_from_arrays(row_lefts, in_row)
+        return let(by_left, lambda text_at: F.transform(lefts, lambda left: text_at[left]))
 
-    by_x = F.transform(
-        chars,
-        lambda char: F.struct(*(char[name].alias(name) for name in ("x0", "obj_id", "x1", "text"))),
+    tops = F.array_distinct(f"{table}.top")
+    return let(
+        F.sort_array(F.array_distinct(f"{table}.x0")),
+        lambda lefts: F.transform(tops, lambda top: row(top, lefts)),
     )
-    return let(F.sort_array(by_x), joined)

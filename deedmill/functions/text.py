@@ -35,11 +35,6 @@ def char_ngrams(text: Column | str, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)
 
 
-def empty_as(text: Column, replacement: str) -> Column:
-    """Replace exactly the empty string; null and blank text stay."""
-    return F.when(text == "", replacement).otherwise(text)
-
-
 def template(pattern: str, *values: Column) -> Column:
     """Fill each `{}` of `pattern` with a value. A null value makes the whole text null."""
     first, *rest = pattern.split("{}")

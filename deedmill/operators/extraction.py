@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.geometry import character
 from deedmill.operators.layout import text_outside_tables, with_key_values, with_tables
 from deedmill.operators.ruled_tables import GRID, MASK, Profile
 from deedmill.sources.extract_format import decode_extract
-from deedmill.sources.pdf import Decoder, decode_pages, page_objects
+from deedmill.sources.pdf import Decoder, decode_pages
 from deedmill.workspace import materialize
 
 
@@ -34,17 +33,15 @@ def extract_first_pages(
     )
     shapes = pages.withColumn("shapes", F.expr("filter(marks, m -> m.kind != 'char')"))
     runs = pages.withColumn(
-        "marks", F.expr("filter(marks, m -> m.kind = 'char' AND m.text IS NOT NULL)")
-    )
-    layouts = with_tables(runs, shapes, [mask] if mask == grid else [mask, grid]).withColumn(
-        "chars", F.sort_array(F.transform(page_objects(), character))
+        "chars", F.expr("filter(marks, m -> m.kind = 'char' AND m.text IS NOT NULL)")
     )
+    layouts = with_tables(runs, shapes, [mask] if mask == grid else [mask, grid])
     readable = F.isnull("failure")
-    text = text_outside_tables(F.col("chars"), F.col(mask.name))
-    return with_key_values(layouts, grid).select(
+    with_text = layouts.withColumn("text", text_outside_tables(mask, runs=True))
+    return with_key_values(with_text, grid, runs=True).select(
         *keep,
         "page_count",
-        F.when(readable, text).alias("non_table_text"),
+        F.when(readable, F.col("text")).alias("non_table_text"),
         "table_dict",
         F.when(readable, F.col("error")).otherwise("bad_pdf").alias("error"),
     )

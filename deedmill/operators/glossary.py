@@ -115,6 +115,18 @@ class Glossary:
         return rows.join(entries, "_row", "left")
 
 
+class PhraseGlossary(Glossary):
+    """A glossary that as a translator prefers whole phrases, such as entire column headers."""
+
+    def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
+        english = {name: F.col(name)["english"] for name in columns}
+        return (
+            self.translate_phrases(df, columns, src)
+            .withColumns(english)
+            .withColumn(ERROR_COLUMN, F.lit(None).cast("string"))
+        )
+
+
 def _index(entries: Iterable[dict]) -> tuple[dict, dict]:
     """Per language, index one-word terms by term, and longer ones by first word, longest first."""
     single, longer = defaultdict(dict), defaultdict(dict)
@@ -139,13 +151,17 @@ class _Lexicon:
         best = max(LANGUAGES, key=known.get)
         return (best if known[best] else None), known[best]
 
+    def language(self, text: str, src: str | None) -> str | None:
+        return (self.detect(text)[0] or LANGUAGES[0]) if src == "auto" else src
+
     def by_word(self, text: str, src: str | None) -> str:
-        terms = self.single[self.detect(text)[0] if src == "auto" else src]
+        terms = self.single[self.language(text, src)]
         pieces = _WORD.split(text)
         return "".join(map(terms.get, pieces, pieces))
 
     def by_phrase(self, text: str, src: str) -> tuple[str, int]:
-        single, longer = self.single[src], self.longer[src]
+        language = self.language(text, src)
+        single, longer = self.single[language], self.longer[language]
         pieces, done, phrase_count = [], 0, 0
         for word in _WORD.finditer(text):
             start = word.start()

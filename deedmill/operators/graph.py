@@ -175,11 +175,17 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
     nodes = pc.unique(ends).sort()
     a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    centre = np.arange(len(nodes))
+    centres = nodes.take(_smallest_connected(len(nodes), a, b))
+    return pa.record_batch({"node": nodes, "centre": centres})
+
+
+def _smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below `count`, the smallest one that the links `a`, `b` connect it to."""
+    smallest = np.arange(count)
     while len(a):
-        np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(centre, centre[centre]):
-            centre = centre[centre]
-        apart = centre[a] != centre[b]
-        a, b = centre[a[apart]], centre[b[apart]]
-    return pa.record_batch({"node": nodes, "centre": nodes.take(centre)})
+        np.minimum.at(smallest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(smallest, smallest[smallest]):
+            smallest = smallest[smallest]
+        apart = smallest[a] != smallest[b]
+        a, b = smallest[a[apart]], smallest[b[apart]]
+    return smallest

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.workspace import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.deedmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 MAX_SALTS = 1024
@@ -26,8 +28,7 @@ def salted_join(
     salted, by a hash of the column `spread_by`, and only their partners in `table` are copied.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(max(partitions, 2), MAX_SALTS)
+    salts = min(max(shuffle_partitions(facts.sparkSession), 2), MAX_SALTS)
     key_hash = F.xxhash64(*keys)
     # The sketch behind freqItems never holds more than `salts` keys.
     frequent = facts.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]

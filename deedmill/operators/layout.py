@@ -9,15 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.arrays import let, pairs_to_map
-from deedmill.functions.geometry import (
-    assemble_text,
-    character,
-    extent,
-    in_any_box,
-    main_table,
-    table_grid,
-)
+from deedmill.functions.arrays import pairs_to_map
+from deedmill.functions.geometry import main_table, table_boxes, table_grid
+from deedmill.functions.page_text import box_texts, page_text
 from deedmill.operators.ruled_tables import PAGE, Profile, find_tables
 
 
@@ -27,8 +21,12 @@ def select_pages(objects: DataFrame, page_numbers: Sequence[int] = (0,)) -> Data
 
 def page_chars(objects: DataFrame) -> DataFrame:
     """Return one row per page that has any object, with its array of `chars`."""
-    char = F.when(F.expr("kind = 'char' AND text IS NOT NULL"), character(F.struct("*")))
-    return objects.groupBy(*PAGE).agg(F.sort_array(F.collect_set(char)).alias("chars"))
+    return objects.groupBy(*PAGE).agg(
+        F.expr(
+            """collect_set(struct(obj_id, text, x0, top, x1, bottom))
+               FILTER (WHERE kind = 'char' AND text IS NOT NULL) AS chars"""
+        )
+    )
 
 
 def page_shapes(objects: DataFrame) -> DataFrame:
@@ -39,9 +37,10 @@ def page_shapes(objects: DataFrame) -> DataFrame:
 
 def with_tables(pages: DataFrame, shapes: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     """Add to each page one array of tables per profile, named after it and possibly empty."""
-    return pages.join(find_tables(shapes, profiles), list(PAGE), "left").withColumns(
-        {each.name: F.coalesce(each.name, F.array()) for each in profiles}
-    )
+    by_profile = F.expr("map_from_entries(collect_list(struct(profile, tables))) AS _tables")
+    found = find_tables(shapes, profiles).groupBy(*PAGE).agg(by_profile)
+    tables = {each.name: F.coalesce(F.col("_tables")[each.name], F.array()) for each in profiles}
+    return pages.join(found, list(PAGE), "left").withColumns(tables).drop("_tables")
 
 
 def page_layouts(objects: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
@@ -49,30 +48,29 @@ def page_layouts(objects: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     return with_tables(page_chars(objects), page_shapes(objects), profiles)
 
 
-def table_boxes(tables: Column) -> Column:
-    return F.transform(tables, extent)
+def text_outside_tables(profile: Profile, runs: bool = False) -> Column:
+    """The text of the `chars` that lie in the box of none of a profile's tables."""
+    return page_text("chars", outside=table_boxes(profile.name), runs=runs)["text"]
 
 
-def text_outside_tables(chars: Column, tables: Column) -> Column:
-    """The text of the characters that lie in no table's box."""
-    outside = let(
-        table_boxes(tables), lambda boxes: F.filter(chars, lambda char: ~in_any_box(char, boxes))
-    )
-    return assemble_text(outside)
+def with_grid(tables: DataFrame, runs: bool = False) -> DataFrame:
+    """Add `texts`, by row and column, to rows with a page's `chars` and one table's `cells`."""
+    read = tables.withColumn("texts", box_texts("chars", "cells", runs))
+    return read.withColumn("texts", table_grid("cells", "texts"))
 
 
-def with_key_values(pages: DataFrame, profile: Profile) -> DataFrame:
+def with_key_values(pages: DataFrame, profile: Profile, runs: bool = False) -> DataFrame:
     """Add `table_dict`, from the first to the second column of each page's main table.
 
     It is null where `error` says `no_table`, or `short_row` for a table of one column.
     """
     error = F.expr(
-        """CASE WHEN _main IS NULL THEN 'no_table'
-                WHEN size(array_distinct(_main.x0)) = 1 THEN 'short_row' END"""
+        """CASE WHEN cells IS NULL THEN 'no_table'
+                WHEN array_min(cells.x0) = array_max(cells.x0) THEN 'short_row' END"""
     )
-    table_dict = pairs_to_map(table_grid(F.col("_main"), F.col("chars")))
+    table_dict = F.when(error.isNull(), pairs_to_map(F.col("texts")))
     return (
-        pages.withColumn("_main", main_table(F.col(profile.name)))
-        .withColumns({"table_dict": F.when(error.isNull(), table_dict), "error": error})
-        .drop("_main")
+        with_grid(pages.withColumn("cells", main_table(profile.name)), runs)
+        .withColumns({"table_dict": table_dict, "error": error})
+        .drop("cells", "texts")
     )

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from deedmill.workspace import shuffle_partitions
+
 CHUNKS_PER_PARTITION = 8
 MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
@@ -146,7 +148,7 @@ def _neighbour(value: Column | str, shift: Callable, at_border: Callable) -> Mea
 
 def _cut_points(positions: DataFrame) -> tuple[Column, list[int]]:
     """Return at most MAX_CHUNKS sorted cut points as a constant array, and their key hashes."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(positions.sparkSession)
     wanted = min(partitions * CHUNKS_PER_PARTITION, MAX_CHUNKS) * SAMPLES_PER_CHUNK
     sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
     evenly_spaced = F.expr(

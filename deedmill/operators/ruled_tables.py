@@ -1,15 +1,21 @@
-"""Finding ruled tables: shapes give rulings, rulings cross in vertices, vertices close cells.
+"""Finding ruled tables: the sides of shapes merge into rulings, and rulings close cells.
 
 Every window and grouping here is keyed by the page, so all steps share one shuffle, and a
 document with very many pages spreads over the cluster like any other.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deedmill.functions.batches import struct_lists
+from deedmill.workspace import shuffle_partitions
+
 PAGE = ("doc_id", "page_no")
 
 # In points: how close parallel edges snap together, how wide a gap in a ruling is bridged, how
@@ -19,6 +25,10 @@ JOIN_TOLERANCE = 3
 MIN_RULING_LENGTH = 3
 HORIZONTAL_REACH = 3
 
+# A ruling's position and how far it reaches either way; a cell's top, x0, bottom and x1.
+_Ruling = tuple[float, float, float]
+_Cell = tuple[float, float, float, float]
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -35,137 +45,137 @@ GRID = Profile("grid", ("line", "rect"), vertical_reach=3)
 
 
 def shape_edges(shapes: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Turn each page's array of `shapes` into the sides of their boxes, once per profile."""
-    users = F.array(*(F.when(F.col("kind").isin(*each.kinds), each.name) for each in profiles))
+    """Turn each page's array of `shapes` into the sides of their boxes.
+
+    Profiles that see the same shapes on a page share its edges; `profiles` lists their names.
+    """
+    seen = {
+        each.name: F.array_intersect(F.lit(list(each.kinds)), "shapes.kind") for each in profiles
+    }
+    users = (F.when(kinds == F.col("kinds"), name) for name, kinds in seen.items())
     return (
-        shapes.select(*PAGE, "shapes")
-        .repartition(*PAGE)
-        .select(*PAGE, F.inline("shapes"))
-        .withColumn("profile", F.explode(users))
+        shapes.withColumn("kinds", F.explode(F.array_distinct(F.array(*seen.values()))))
+        .select(*PAGE, F.concat_ws(",", *users).alias("profiles"), "kinds", "shapes")
+        # Shapes are few bytes but much work, so their partitions must not be merged by size.
+        .repartition(shuffle_partitions(shapes.sparkSession), *PAGE, "profiles")
+        .selectExpr(*PAGE, "profiles", "kinds", "inline(shapes)")
+        .where("array_contains(kinds, kind)")
         .selectExpr(
             *PAGE,
-            "profile",
+            "profiles",
             """stack(4, 'h', top, x0, x1,
-                        'h', bottom, x0, x1,
+                        'h', nullif(bottom, top), x0, x1,
                         'v', x0, top, bottom,
-                        'v', x1, top, bottom) AS (orientation, position, span_start, span_end)""",
+                        'v', nullif(x1, x0), top, bottom)
+               AS (orientation, position, span_start, span_end)""",
         )
-        .where("profile IS NOT NULL AND span_end > span_start")
+        .where("position IS NOT NULL AND span_end > span_start")
     )
 
 
 def find_rulings(shapes: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     """Snap nearly level edges to one `position` and merge those that touch into rulings."""
-    parallel = (*PAGE, "profile", "orientation")
+    parallel = (*PAGE, "profiles", "orientation")
     across = Window.partitionBy(*parallel).orderBy("position", "span_start", "span_end")
     banded = (
         shape_edges(shapes, profiles)
         .withColumn("step", F.col("position") - F.lag("position").over(across))
-        .withColumn("band", F.count_if(F.col("step") > SNAP_TOLERANCE).over(across))
+        .withColumn("band", _count_so_far(f"step > {SNAP_TOLERANCE}", across))
     )
 
     along = Window.partitionBy(*parallel, "band").orderBy("span_start", "span_end", "position")
     whole_band = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    distinct_position = F.expr("if(step = 0, NULL, position)")
     return (
         banded.withColumns(
             {
-                "snapped": F.avg(distinct_position).over(whole_band),
+                "snapped": F.expr("avg(if(step = 0, NULL, position))").over(whole_band),
                 "gap": F.col("span_start") - F.max("span_end").over(earlier),
             }
         )
-        .withColumn("piece", F.count_if(F.col("gap") > JOIN_TOLERANCE).over(along))
-        .groupBy(*parallel, F.col("snapped").alias("position"), "piece")
+        .withColumn("piece", _count_so_far(f"gap > {JOIN_TOLERANCE}", along))
+        .groupBy(*parallel, "snapped", "piece")
         .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
         .where(f"span_end - span_start >= {MIN_RULING_LENGTH}")
-        .drop("piece")
+        .selectExpr(
+            *PAGE,
+            "profiles",
+            "explode(split(profiles, ',')) AS profile",
+            "orientation",
+            "snapped AS position",
+            "span_start",
+            "span_end",
+        )
     )
 
 
 def find_tables(shapes: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Return one row per page with cells, and in it one array of tables per profile.
+    """Return the array of `tables` for each `profile` and page that has rulings.
 
-    A table is the array of its cell boxes. Tables come in the order of their first cells.
+    A table is the sorted array of its cell boxes. Tables come in the order of their first cells.
     """
-    cells = _cells(_vertices(find_rulings(shapes, profiles), profiles))
-
-    def tables(profile: Profile) -> Column:
-        box = F.when(F.col("profile") == profile.name, F.struct("top", "x0", "bottom", "x1"))
-        return _group_cells(F.collect_list(box)).alias(profile.name)
-
-    return cells.groupBy(*PAGE).agg(*map(tables, profiles))
-
-
-def _vertices(rulings: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Find the crossings `x`, `y` and how far their rulings reach to the right and down."""
     reach = F.when(F.col("orientation") == "h", HORIZONTAL_REACH)
     for each in profiles:
         reach = reach.when(F.col("profile") == each.name, each.vertical_reach)
-    ruling = "struct(position, span_start - reach AS low, span_end + reach AS high)"
-    crossings = """explode(filter(horizontals, h -> v.position BETWEEN h.low AND h.high
-                                                AND h.position BETWEEN v.low AND v.high)) AS h"""
+    rulings = "collect_list(struct(position, span_start - reach, span_end + reach))"
     return (
-        rulings.withColumn("reach", reach)
-        .groupBy(*PAGE, "profile")
+        find_rulings(shapes, profiles)
+        .withColumn("reach", reach)
+        .groupBy(*PAGE, "profiles", "profile")
         .agg(
-            F.expr(f"collect_list({ruling}) FILTER (WHERE orientation = 'h') AS horizontals"),
-            F.expr(f"collect_list({ruling}) FILTER (WHERE orientation = 'v') AS verticals"),
+            F.expr(f"{rulings} FILTER (WHERE orientation = 'h') AS horizontals"),
+            F.expr(f"{rulings} FILTER (WHERE orientation = 'v') AS verticals"),
         )
-        .withColumn("v", F.explode("verticals"))
-        .selectExpr(*PAGE, "profile", "v", crossings)
-        .groupBy(*PAGE, "profile", F.col("v.position").alias("x"), F.col("h.position").alias("y"))
-        .agg(F.max("h.high").alias("to_x"), F.max("v.high").alias("to_y"))
+        .select(*PAGE, "profile", _tables("horizontals", "verticals").alias("tables"))
     )
 
 
-def _cells(vertices: DataFrame) -> DataFrame:
-    """Find the smallest ruled rectangle to the lower right of each vertex.
+def _count_so_far(condition: str, window: WindowSpec) -> Column:
+    return F.expr(f"count_if({condition})").over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    A vertex below and one beside it close a rectangle when their rulings reach each other.
-    """
-    column = Window.partitionBy(*PAGE, "profile", "x")
-    row = Window.partitionBy(*PAGE, "profile", "y")
-    return (
-        vertices.withColumn("below", F.collect_list(F.struct("y", "to_x")).over(column))
-        .withColumn("below", F.expr("filter(below, b -> b.y > y AND b.y <= to_y)"))
-        .withColumn("beside", F.collect_list(F.struct("x", "to_y")).over(row))
-        .withColumn("beside", F.expr("filter(beside, s -> s.x > x AND s.x <= to_x)"))
-        .withColumn(
-            "corner",
-            F.expr(
-                """array_min(filter(
-                    transform(below, b -> struct(
-                        b.y, array_min(filter(beside, s -> s.x <= b.to_x AND b.y <= s.to_y)).x)),
-                    corner -> corner.x IS NOT NULL))"""
-            ),
-        )
-        .selectExpr(*PAGE, "profile", "x", "y", "explode(array_compact(array(corner))) AS far")
-        .selectExpr(*PAGE, "profile", "x AS x0", "y AS top", "far.x AS x1", "far.y AS bottom")
-    )
 
+def _tables(horizontals: str, verticals: str) -> Column:
+    @F.arrow_udf("array<array<struct<top: double, x0: double, bottom: double, x1: double>>>")
+    def tables(across: pa.Array, down: pa.Array) -> pa.Array:
+        pages = zip(struct_lists(across), struct_lists(down), strict=True)
+        cell = pa.struct(dict.fromkeys(("top", "x0", "bottom", "x1"), pa.float64()))
+        return pa.array([_connect(_cells(*page)) for page in pages], pa.list_(pa.list_(cell)))
 
-def _group_cells(cells: Column) -> Column:
-    """Group a page's cells that share a corner, transitively, and drop the lone ones."""
+    # Marked nondeterministic so that a filter on the tables does not make Spark find them twice.
+    return tables.asNondeterministic()(horizontals, verticals)
 
-    def add(groups: Column, cell: Column) -> Column:
-        corners = F.array(
-            *(F.array(cell[y], cell[x]) for y in ("top", "bottom") for x in ("x0", "x1"))
-        )
-        touched = F.filter(groups, lambda group: F.arrays_overlap(group["corners"], corners))
-        others = F.filter(groups, lambda group: ~F.arrays_overlap(group["corners"], corners))
-        # Cells arrive from the top down, so no later cell can touch a corner above this one.
-        still_open = F.filter(F.flatten(touched["corners"]), lambda yx: yx[0] >= cell["top"])
-        merged = F.struct(
-            F.array_append(F.flatten(touched["cells"]), cell).alias("cells"),
-            F.concat(still_open, corners).alias("corners"),
-        )
-        return F.array_append(others, merged)
 
-    no_groups = F.array().cast(
-        "array<struct<cells: array<struct<top: double, x0: double, bottom: double, x1: double>>,"
-        " corners: array<array<double>>>>"
-    )
-    groups = F.aggregate(F.sort_array(cells), no_groups, add)
-    tables = F.filter(groups["cells"], lambda table: F.size(table) > 1)
-    return F.sort_array(F.transform(tables, lambda table: F.sort_array(table)))
+def _cells(horizontals: list[_Ruling], verticals: list[_Ruling]) -> Iterator[_Cell]:
+    """Yield the smallest ruled rectangle to the lower right of each crossing on a page.
+
+    A crossing below and one beside it close a rectangle when their rulings reach each other.
+    """
+    reach_down, reach_right = defaultdict(dict), defaultdict(dict)
+    for (y, left, right), (x, top, bottom) in product(sorted(horizontals), sorted(verticals)):
+        if left <= x <= right and top <= y <= bottom:
+            reach_down[y][x], reach_right[x][y] = bottom, right
+    for y, row in reach_down.items():
+        for x in row:
+            column = reach_right[x]
+            closed = (
+                (y, x, below, beside)
+                for below in column
+                if y < below <= row[x]
+                for beside in row
+                if x < beside <= min(column[y], column[below]) and below <= row[beside]
+            )
+            if cell := next(closed, None):
+                yield cell
+
+
+def _connect(cells: Iterable[_Cell]) -> list[list[_Cell]]:
+    """Group the cells that share a corner, transitively, and drop the lone ones."""
+    members, corners = {}, {}
+    for cell in cells:
+        own = set(product(cell[0::2], cell[1::2]))
+        members[cell], corners[cell] = [cell], own
+        first, *others = [table for table in corners if not own.isdisjoint(corners[table])]
+        for other in others:
+            members[first] += members.pop(other)
+            corners[first] |= corners.pop(other)
+    return [sorted(table) for table in members.values() if len(table) > 1]

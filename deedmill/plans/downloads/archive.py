@@ -55,7 +55,7 @@ def archive_manifests(manifests: DataFrame, downloader: Downloader, out_dir: str
         }
     )
     save_files(fetched.where("content IS NOT NULL"), out_dir, "save_path", "content")
-    log = fetched.select("sl_no", "pdf_urls", "save_path", "size_bytes", "sha256", "error", "failure")
+    log = fetched.select(*entries.columns, "save_path", "size_bytes", "sha256", "error", "failure")
     return Archive(
         publish(log, f"{out_dir}/download_log"),
         downloads.where("content IS NOT NULL").select("pdf_urls", "content"),

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedmill.functions.geometry import main_table, table_grid
+from deedmill.functions.geometry import main_table
 from deedmill.operators.layout import (
     page_chars,
     page_layouts,
     page_shapes,
     select_pages,
+    with_grid,
     with_key_values,
 )
 from deedmill.operators.ordering import last_known, previous, running_sum, scan_in_order
@@ -50,7 +51,7 @@ def stitch_tables(objects: DataFrame) -> DataFrame:
     """
     tables = materialize(
         find_tables(page_shapes(objects), [GRID])
-        .select(*PAGE, main_table(F.col(GRID.name)).alias("cells"))
+        .select(*PAGE, main_table("tables").alias("cells"))
         .selectExpr(
             "*",
             "size(array_distinct(cells.top)) AS height",
@@ -74,12 +75,8 @@ def stitch_tables(objects: DataFrame) -> DataFrame:
         ["page_no"],
         start=last_known(F.expr("if(starts_run, struct(page_no, rows_before), NULL)")),
     )
-    grids = (
-        tables.join(runs, list(PAGE))
-        .join(page_chars(objects), list(PAGE))
-        .withColumn("texts", table_grid(F.col("cells"), F.col("chars")))
-    )
-    return _grid_positions(grids, *PAGE, "start", "rows_before").selectExpr(
+    pages = tables.join(runs, list(PAGE)).join(page_chars(objects), list(PAGE))
+    return _grid_positions(pages, *PAGE, "start", "rows_before").selectExpr(
         "doc_id",
         "start.page_no AS start_page",
         "rows_before - start.rows_before + row_no AS run_row_no",
@@ -104,8 +101,7 @@ def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = find_tables(page_shapes(load(spark, data_dir, "page_objects")), [MASK, GRID])
     table = (*PAGE, "profile", "table_no")
     return (
-        tables.unpivot(list(PAGE), [MASK.name, GRID.name], "profile", "tables")
-        .select(*PAGE, "profile", F.posexplode("tables").alias("table_no", "cells"))
+        tables.select(*PAGE, "profile", F.posexplode("tables").alias("table_no", "cells"))
         .select(*table, F.posexplode("cells").alias("cell_no", "cell"))
         .select(*table, "cell_no", "cell.x0", "cell.top", "cell.x1", "cell.bottom")
     )
@@ -114,8 +110,7 @@ def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_table_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ruled table as a grid of cell texts, with nulls under merged cells."""
     layouts = page_layouts(load(spark, data_dir, "page_objects"), [GRID])
-    grids = F.transform(GRID.name, lambda table: table_grid(table, F.col("chars")))
-    tables = layouts.select(*PAGE, F.posexplode(grids).alias("table_no", "texts"))
+    tables = layouts.select(*PAGE, "chars", F.posexplode(GRID.name).alias("table_no", "cells"))
     return _grid_positions(tables, *PAGE, "table_no")
 
 
@@ -148,5 +143,5 @@ def _fields() -> Column:
 
 def _grid_positions(tables: DataFrame, *keep: str) -> DataFrame:
     # A table always has rows. The outer form keeps Spark from reading it twice to check that.
-    rows = tables.select(*keep, F.posexplode_outer("texts").alias("row_no", "row"))
+    rows = with_grid(tables).select(*keep, F.posexplode_outer("texts").alias("row_no", "row"))
     return rows.select(*keep, "row_no", F.posexplode("row").alias("col_no", "cell_text"))

@@ -3,48 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.geometry import (
-    assemble_text,
-    in_any_box,
-    main_table,
-    text_lines,
-    visible_count,
-)
-from deedmill.operators.layout import page_chars, page_layouts, table_boxes, text_outside_tables
+from deedmill.functions.geometry import main_table, table_boxes
+from deedmill.functions.page_text import page_text
+from deedmill.operators.layout import page_chars, page_layouts, text_outside_tables
 from deedmill.operators.ruled_tables import GRID, MASK, PAGE
 from deedmill.sources.inputs import load
 
 
+def text_lines(objects: DataFrame) -> DataFrame:
+    """Return each page's lines from the top down, with their words joined by single spaces."""
+    lines = F.array_remove(F.split(page_text("chars")["text"], "\n"), "")
+    return (
+        page_chars(objects)
+        .select(*PAGE, F.posexplode(lines).alias("line_no", "line_text"))
+        .withColumn("word_count", F.size(F.split("line_text", " ")))
+    )
+
+
 def lost_text(objects: DataFrame) -> DataFrame:
     """Return the pages with text that is masked as a table but lies in no cell of the main one."""
-    # Generators are not inlined by the optimizer, so each value is computed once per page.
-    regions = F.struct(
-        table_boxes(F.col(MASK.name)).alias("masked"),
-        F.coalesce(main_table(F.col(GRID.name)), F.array()).alias("read"),
-    )
-    lost = F.filter("chars", lambda char: in_any_box(char, "masked") & ~in_any_box(char, "read"))
+    lost = page_text("chars", inside=table_boxes(MASK.name), outside=main_table(GRID.name))
     return (
         page_layouts(objects, [MASK, GRID])
-        .select(*PAGE, "chars", F.inline(F.array(regions)))
-        .select(*PAGE, "chars", F.explode(F.array(lost)).alias("lost"))
-        .where(visible_count("lost") > 0)
-        .select(
+        # As a generator, the text is assembled once and not again for the filter.
+        .select(*PAGE, "chars", F.inline(F.array(lost)))
+        .where("char_count > 0")
+        .selectExpr(
             *PAGE,
-            visible_count("chars").cast("bigint").alias("page_chars"),
-            visible_count("lost").cast("bigint").alias("lost_chars"),
-            assemble_text(F.col("lost")).alias("lost_text"),
+            r"bigint(size(filter(chars, c -> c.text RLIKE '\\P{IsWhite_Space}'))) AS page_chars",
+            "char_count AS lost_chars",
+            "text AS lost_text",
         )
     )
 
 
 def page_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's characters assembled into lines in reading order."""
-    lines = F.posexplode(text_lines(F.col("chars"))).alias("line_no", "line_text")
-    return (
-        page_chars(load(spark, data_dir, "page_objects"))
-        .select(*PAGE, lines)
-        .withColumn("word_count", F.size(F.split("line_text", " ")))
-    )
+    return text_lines(load(spark, data_dir, "page_objects"))
 
 
 def page_non_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +47,7 @@ def page_non_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_layouts(load(spark, data_dir, "page_objects"), [MASK]).select(
         *PAGE,
         F.size(MASK.name).alias("table_count"),
-        text_outside_tables(F.col("chars"), F.col(MASK.name)).alias("non_table_text"),
+        text_outside_tables(MASK).alias("non_table_text"),
     )
 
 

@@ -46,7 +46,7 @@ def compare_captures(pages: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct(*DEED_VALUES)), 256)).alias("digest")
     captures = materialize(
         accepted_records(listing_rows(pages, ["captured_at"]))
-        .select("page_id", "url", "captured_at", F.struct(*DEED_KEY, "row_no", digest).alias("deed"))
+        .withColumn("deed", F.struct(*DEED_KEY, "row_no", digest))
         .groupBy("page_id", "url", "captured_at")
         .agg(F.collect_list("deed").alias("deeds"))
     )

@@ -16,7 +16,8 @@ LENGTH_WEIGHT = 0.75
 
 def best_matches(records: DataFrame, requests: DataFrame, hits: int = 10) -> DataFrame:
     """Return the best `hits` records for each distinct `free_text`, with rank and score."""
-    queries = requests.select("free_text", F.explode(_tokens("free_text")).alias("token")).distinct()
+    query_token = F.explode(_tokens("free_text")).alias("token")
+    queries = requests.select("free_text", query_token).distinct()
     documents = materialize(
         records.select("row_index", _tokens("other_info").alias("tokens")).withColumn(
             "length", F.size("tokens")
@@ -39,7 +40,8 @@ def best_matches(records: DataFrame, requests: DataFrame, hits: int = 10) -> Dat
     rarity = F.ln(1 + (total - F.count("*") + 0.5) / (F.count("*") + 0.5))
     weighted = queries.join(postings.groupBy("token").agg(rarity.alias("rarity")), "token")
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
-    term_score = F.col("rarity") * (SATURATION + 1) * F.col("repeats") / (F.col("repeats") + damping)
+    repeats = F.col("repeats")
+    term_score = F.col("rarity") * (SATURATION + 1) * repeats / (repeats + damping)
     scores = (
         join_usually_small(postings, weighted, ["token"], "inner", spread_by="row_index")
         .groupBy("free_text", "row_index")

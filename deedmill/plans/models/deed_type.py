@@ -20,7 +20,8 @@ def deed_tokens() -> Column:
     """
 
     def role_words(role: str) -> Column:
-        return F.transform(words(F.concat_ws("", role)), lambda word: F.concat(F.lit(f"{role}:"), word))
+        mark = F.lit(f"{role}:")
+        return F.transform(words(F.concat_ws("", role)), lambda word: F.concat(mark, word))
 
     details = ascii_digits(F.concat_ws("", "other_info"))
     word_or_zero = rf"{WORD}(?: ?: (?:रु\. )?0(?![0-9,./]*[0-9]))?"

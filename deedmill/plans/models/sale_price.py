@@ -39,7 +39,8 @@ def fit_price_levels(sales: DataFrame) -> DataFrame:
 def predict_prices(sales: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_price`. A place with few or no sales leans on the regions around it."""
     narrowing = f"""aggregate(regions, double(NULL), (outer, r) ->
-        (r.sales * r.level + {PRIOR_SALES} * coalesce(outer, r.level)) / (r.sales + {PRIOR_SALES}))"""
+        (r.sales * r.level + {PRIOR_SALES} * coalesce(outer, r.level))
+        / (r.sales + {PRIOR_SALES}))"""
     placed = sales.withColumn("place", F.array(*PLACE))
     levels = (
         placed.select("place", *PLACE)

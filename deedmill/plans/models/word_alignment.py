@@ -33,9 +33,9 @@ def align_words(replies: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
         each_once = pairs.select(F.explode(F.array_distinct(side)).alias(word))
         return each_once.groupBy(word).agg(F.count("*").alias(count))
 
+    first_near = f"greatest(1, int(n / size(source) * size(target)) + 1 - {DRIFT})"
     neighbours = f"""array_distinct(flatten(transform(source, (word, n) -> transform(
-        slice(target, greatest(1, int(n / size(source) * size(target)) + 1 - {DRIFT}), {2 * DRIFT + 1}),
-        candidate -> concat(word, ' ', candidate)))))"""
+        slice(target, {first_near}, {2 * DRIFT + 1}), candidate -> word || ' ' || candidate))))"""
     together = materialize(
         pairs.selectExpr(f"explode({neighbours}) AS both")
         .groupBy("both")
@@ -71,7 +71,10 @@ def glossary_learning(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select("word", "text_count", "known_translation", "proposed_translation")
     )
     new_entries = proposals.where("known_translation IS NULL").selectExpr(
-        "'mr' AS src_lang", "'en' AS dst_lang", "word AS term", "proposed_translation AS translation"
+        "'mr' AS src_lang",
+        "'en' AS dst_lang",
+        "word AS term",
+        "proposed_translation AS translation",
     )
     publish(new_entries, f"{out_dir or scratch_folder(spark)}/proposed_entries")
     return proposals

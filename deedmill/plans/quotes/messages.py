@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.functions.text import json_member, template
-from deedmill.sources.downloads import Downloader
+from deedmill.sources.downloads import Client, LiveDownloader, http_get
 from deedmill.sources.inputs import load
 
 # The two messages, and the cron expression of the nightly run.
@@ -15,8 +15,9 @@ QUOTE_MESSAGE = 'Quote of the day: "{}"'
 SCHEDULE = "0 23 * * *"
 
 
-def fetch_replies(spark: SparkSession, url: str, downloader: Downloader) -> DataFrame:
+def fetch_replies(spark: SparkSession, url: str, client: Client = http_get) -> DataFrame:
     """Call the service once and return its reply in the shape of `quote_responses`."""
+    downloader = LiveDownloader(client, connections=1, pause_seconds=0)
     return downloader.fetch(spark.range(1).select(F.lit(url).alias("url"))).selectExpr(
         "unix_micros(current_timestamp()) AS reply_id",
         "localtimestamp() AS fetched_at",

@@ -38,7 +38,7 @@ def translate_with_memory(
     New translations are merged into `memory`; failed ones stay null and are tried again next
     time. `memory_hits` counts the cells that the memory served as it stood before.
     """
-    known = memory.read(records.sparkSession)
+    known = memory.read(records.sparkSession).where("source_text != ''")
     texts = cell_values(records, TEXT_CELLS).groupBy("source_text").count()
     unknown = texts.join(known, "source_text", "left").where("english IS NULL")
     learned = translate_texts(unknown.select("source_text"), translator, src)

@@ -75,15 +75,13 @@ def translate_in_slices(
     """
     spark = records.sparkSession
     target = UpsertTable(path, ["row_index"])
-    if first_slice is None:
-        stored = target.read(spark).selectExpr("max(slice_no) + 1") if target.exists(spark) else None
-        first_slice = (stored.first()[0] or 0) if stored else 0
+    if first_slice is None and target.exists(spark):
+        first_slice = target.read(spark).selectExpr("max(slice_no) + 1").first()[0]
 
-    sliced = with_ordinal(records.select("row_index", *CELLS), ["row_index"], "position").selectExpr(
-        "row_index", f"position DIV {slice_size} AS slice_no", *CELLS
-    )
+    numbered = with_ordinal(records.select("row_index", *CELLS), ["row_index"], "position")
+    sliced = numbered.selectExpr("row_index", f"position DIV {slice_size} AS slice_no", *CELLS)
     last_slice = max(records.count() - 1, 0) // slice_size
-    starts = range(first_slice, last_slice + 1, slices_per_commit)
+    starts = range(first_slice or 0, last_slice + 1, slices_per_commit)
     if len(starts) > 1:
         sliced = materialize(sliced)
     for start in starts:

@@ -17,7 +17,7 @@ def untranslated_words(
     # In a record's sorted words, the first of each run stands for the record.
     marked = "transform(words, (word, n) -> struct(word, word <=> get(words, n - 1) AS repeated))"
     counts = (
-        records.select("row_index", F.sort_array(words(F.concat_ws(" ", *TEXT_CELLS))).alias("words"))
+        records.withColumn("words", F.sort_array(words(F.concat_ws(" ", *TEXT_CELLS))))
         .selectExpr("row_index", f"inline({marked})")
         .groupBy("word")
         .agg(

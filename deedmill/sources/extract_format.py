@@ -16,7 +16,7 @@ GLYPH_WIDTH = 0.5
 
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(endobj|stream\r?\n)", re.DOTALL)
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
-_TOKEN = re.compile(rb"<[^<>]*>|\((?:\\.|[^\\)])*\)|%[^\r\n]*|/?[^\s/<>\[\]()%]+")
+_TOKEN = re.compile(rb"/?[^\0- /<>\[\]()%]+|<[^<>]*>|\((?:\\.|[^\\)])*\)|%[^\r\n]*")
 
 _PATH_STEPS = {b"m", b"l", b"c", b"v", b"y", b"h", b"re"}
 _PATH_ENDS = {b"S", b"s", b"f", b"F", b"f*", b"B", b"B*", b"b", b"b*", b"n"}
@@ -91,10 +91,14 @@ def _marks(drawing: bytes, page_left: float, page_top: float) -> Iterator[Mark]:
     for operator, operands in _operations(drawing):
         if operator in _PATH_STEPS:
             steps.append(operator)
-            points += _step_points(operator, [float(operand) for operand in operands])
+            points += map(float, operands)
+            if operator == b"re":
+                points[-2:] = points[-4] + points[-2], points[-3] + points[-1]
         elif operator in _PATH_ENDS:
             if points and operator != b"n":
-                yield _PATH_KINDS.get(tuple(steps), "curve"), None, *_box(points, matrix)
+                xs, ys = points[::2], points[1::2]
+                box = _box(matrix, min(xs), min(ys), max(xs), max(ys))
+                yield _PATH_KINDS.get(tuple(steps), "curve"), None, *box
             steps, points = [], []
         elif operator == b"BT":
             line_x = x = y = 0.0
@@ -107,7 +111,7 @@ def _marks(drawing: bytes, page_left: float, page_top: float) -> Iterator[Mark]:
             text = bytes.fromhex(operands[0][1:-1].decode()).decode("utf-16-be", "replace")
             start, x = x, x + len(text) * size * GLYPH_WIDTH
             if text:
-                yield "char", text, *_box([(start, y), (x, y + size)], matrix)
+                yield "char", text, *_box(matrix, start, y, x, y + size)
         elif operator == b"q":
             saved.append(matrix)
         elif operator == b"Q":
@@ -120,18 +124,12 @@ def _marks(drawing: bytes, page_left: float, page_top: float) -> Iterator[Mark]:
             raise ValueError(f"unsupported use of the text operator {operator.decode()}")
 
 
-def _step_points(operator: bytes, numbers: list[float]) -> list[tuple[float, float]]:
-    if operator == b"re":
-        x, y, width, height = numbers
-        return [(x, y), (x + width, y), (x, y + height), (x + width, y + height)]
-    return list(zip(numbers[::2], numbers[1::2], strict=True))
-
-
 def _apply(matrix: tuple[float, ...], x: float, y: float) -> tuple[float, float]:
     a, b, c, d, e, f = matrix
     return a * x + c * y + e, b * x + d * y + f
 
 
-def _box(points: list[tuple[float, float]], matrix: tuple[float, ...]) -> tuple[float, ...]:
-    xs, ys = zip(*[_apply(matrix, x, y) for x, y in points], strict=True)
-    return min(xs), min(ys), max(xs), max(ys)
+def _box(matrix: tuple[float, ...], x0: float, y0: float, x1: float, y1: float) -> tuple:
+    """Place an upright box on the page, which is exact for shifts, scales and quarter turns."""
+    (x0, y0), (x1, y1) = _apply(matrix, x0, y0), _apply(matrix, x1, y1)
+    return min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1)

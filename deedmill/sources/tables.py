@@ -1,64 +1,56 @@
 """Stored tables, in Parquet folders or in a relational database."""
 
 import logging
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.workspace import hadoop_path
+from deedmill.workspace import hadoop_path, materialize
 
 log = logging.getLogger(__name__)
 
 WriteMode = Literal["create", "replace", "append"]
 _SAVE_MODES = {"create": "errorifexists", "replace": "overwrite", "append": "append"}
 
+LOAD_ATTEMPTS = 3
 
-class Table(ABC):
+
+class Table(Protocol):
     """A place where a job reads or writes rows."""
 
-    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all rows, with the schema they were stored in."""
 
-    @abstractmethod
-    def identity(self, spark: SparkSession) -> str:
-        """Return a text that is equal for two spellings of the same table."""
-
-    @abstractmethod
-    def _save(self, df: DataFrame, save_mode: str) -> None: ...
-
     def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
-        """Store `df` and return its row count, which is taken while writing.
+        """Store `df` and return its row count. `create` fails if the table exists."""
 
-        `create` fails if the table exists.
-        """
-        written = Observation()
-        self._save(df.observe(written, F.count("*").alias("rows")), _SAVE_MODES[mode])
-        rows = written.get["rows"]
-        log.info("wrote %d rows to %s", rows, self)
-        return rows
+    def identity(self, spark: SparkSession) -> str:
+        """Return a text that is equal for two spellings of the same table."""
 
 
 @dataclass(frozen=True)
-class ParquetTable(Table):
+class ParquetTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
+        written = Observation()
+        df.observe(written, F.count("*").alias("rows")).write.parquet(self.path, _SAVE_MODES[mode])
+        rows = written.get["rows"]
+        log.info("wrote %d rows to %s", rows, self.path)
+        return rows
+
     def identity(self, spark: SparkSession) -> str:
         return hadoop_path(spark, self.path)[1].toString()
 
-    def _save(self, df: DataFrame, save_mode: str) -> None:
-        df.write.parquet(self.path, mode=save_mode)
-
 
 @dataclass(frozen=True)
-class JdbcTable(Table):
+class JdbcTable:
     """A database table. `properties` are Spark's JDBC options, such as `user` and `password`.
 
     At most `connections` tasks use the database at a time. Reads are split into ranges of the
@@ -72,29 +64,46 @@ class JdbcTable(Table):
     connections: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        def reader(**options):
-            return spark.read.format("jdbc").options(**self._options(), **options).load()
-
-        whole = reader(dbtable=self.name)
+        whole = self._load(spark, dbtable=self.name)
         if self.split_column not in whole.columns:
             return whole
         column = f'"{self.split_column}"'
-        bounds = reader(query=f"SELECT MIN({column}) lo, MAX({column}) hi FROM {self.name}")
-        low, high = bounds.first()
+        low, high = self._aggregate(spark, f"MIN({column}) lo, MAX({column}) hi")
         if low is None:
             return whole
-        return reader(
-            dbtable=self.name,
-            partitionColumn=self.split_column,
-            lowerBound=low,
-            upperBound=high,
-        )
+        ranges = {"partitionColumn": self.split_column, "lowerBound": low, "upperBound": high}
+        return self._load(spark, dbtable=self.name, **ranges)
+
+    def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
+        """Load `df` and check the table's row count.
+
+        Each task commits by itself, so one that is lost right after its commit inserts its rows
+        again. A table that was loaded as a whole is then loaded anew; an append raises.
+        """
+        spark = df.sparkSession
+        # Computed beforehand by the whole cluster, not by the few tasks that hold connections.
+        rows = materialize(df)
+        row_count = rows.count()
+        rows_before = self._count(spark) if mode == "append" else 0
+        for attempt in [mode] if mode == "append" else [mode, *["replace"] * (LOAD_ATTEMPTS - 1)]:
+            writer = rows.write.format("jdbc").options(**self._options(), dbtable=self.name)
+            writer.save(mode=_SAVE_MODES[attempt])
+            if self._count(spark) == rows_before + row_count:
+                log.info("wrote %d rows to the database table %s", row_count, self.name)
+                return row_count
+        raise RuntimeError(f"{self.name} does not hold the {rows_before + row_count} rows expected")
 
     def identity(self, spark: SparkSession) -> str:
         return f"{self.url} {self.name.lower()}"
 
-    def _save(self, df: DataFrame, save_mode: str) -> None:
-        df.write.format("jdbc").options(**self._options(), dbtable=self.name).save(mode=save_mode)
+    def _count(self, spark: SparkSession) -> int:
+        return self._aggregate(spark, "COUNT(*) n")[0]
+
+    def _aggregate(self, spark: SparkSession, aggregates: str) -> Row:
+        return self._load(spark, query=f"SELECT {aggregates} FROM {self.name}").first()
+
+    def _load(self, spark: SparkSession, **options: str | int) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._options(), **options).load()
 
     def _options(self) -> dict[str, str | int]:
         # Without a fetch size, some databases send a task its whole range in one piece.

@@ -11,6 +11,7 @@ from deedmill.operators.joins import salted_join
 from deedmill.sources.downloads import delivered
 from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.pdf import Decoder
+from deedmill.sources.tables import publish
 from deedmill.sources.upserts import UpsertTable
 from deedmill.streaming.replay import replay
 from deedmill.streaming.runs import (
@@ -37,15 +38,21 @@ def extract_arrivals(responses: DataFrame, out_dir: str, decoder: Decoder = deco
     finish(start_batches(delivered(responses), process, f"{out_dir}/checkpoints/documents"))
 
 
+def track_outages(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Take in the newly landed failures, then store and return all `outages` so far."""
+    failures = track_failures(responses, out_dir).read(responses.sparkSession)
+    return publish(outages(failures), f"{out_dir}/outages")
+
+
 def track_failures(responses: DataFrame, out_dir: str) -> UpsertTable:
     """Count newly landed failures per URL and time slot in `failures`.
 
     A slot is as long as the gap that ends a burst, so its failures all belong to the same one.
     """
-    since_epoch = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', fetched_at)"
+    slot = f"(fetched_at - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {BURST_GAP.seconds} SECONDS"
     counts = (
         responses.where("(status IS NULL OR status = 429 OR status >= 500) AND url LIKE '%://%'")
-        .groupBy("url", F.expr(f"{since_epoch} DIV {BURST_GAP.seconds} AS slot"))
+        .groupBy("url", F.expr(slot).alias("slot"))
         .agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
@@ -67,7 +74,8 @@ def outages(failures: DataFrame) -> DataFrame:
         failures.groupBy("host", "slot")
         .agg(*span)
         .withColumn("pause", F.col("started_at") - F.lag("ended_at").over(timeline))
-        .select("host", "slot", F.count_if(F.col("pause") > BURST_GAP).over(timeline).alias("burst"))
+        .withColumn("burst", F.count_if(F.col("pause") > BURST_GAP).over(timeline))
+        .select("host", "slot", "burst")
     )
     return (
         salted_join(failures, bursts, ["host", "slot"], "inner", spread_by="url")

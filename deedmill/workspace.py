@@ -23,6 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """Return the Hadoop file system of a location and the location's fully qualified path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
