@@ -44,9 +44,17 @@ def template(pattern: str, *values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def matched(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """A group of the first match, or null without one.
+
+    Spark gives the empty string there, and `try_cast` pays for each of those with an exception.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def first_number(text: Column) -> Column:
     """The first run of ASCII digits, or null if there is none or it overflows."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("bigint")
+    return matched(text, "[0-9]+").try_cast("bigint")
 
 
 def amount(text: Column) -> Column:
@@ -57,8 +65,7 @@ def amount(text: Column) -> Column:
 def day_month_year(text: Column) -> Column:
     """A date written as `9/4/2022` or `09/04/2022`, or null if no such day exists."""
     pattern = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
-    iso = F.regexp_replace(F.regexp_extract(text, pattern, 0), pattern, "$3-$2-$1")
-    return iso.try_cast("date")
+    return F.regexp_replace(matched(text, pattern), pattern, "$3-$2-$1").try_cast("date")
 
 
 def json_member(body: Column, name: str) -> Column:

@@ -32,10 +32,12 @@ _JOBS = (
     archive.pdf_content_store,
     health.download_host_health,
     planning.manifest_entries,
+    planning.manifest_header_audit,
     planning.download_schedule,
     planning.pending_download_manifest,
     documents.pdf_manifest_extraction,
     documents.pdf_object_decoding,
+    documents.later_page_audit,
     fields.extract_field_table,
     fields.listing_extract_reconciliation,
     page_tables.page_ruling_edges,
@@ -66,6 +68,7 @@ _JOBS = (
     prices.repeat_sales,
     titles.ownership_periods,
     titles.sales_under_open_mortgage,
+    titles.lender_mortgage_book,
     titles.deed_citation_chains,
     deed_type.deed_type_prediction,
     page_templates.page_template_clusters,
@@ -91,6 +94,7 @@ _JOBS = (
     frequent_values.approx_frequent_values,
     memory.translation_with_memory,
     memory.translation_worklist,
+    memory.translation_call_budget,
     service_log.translation_drift,
     service_log.translation_review_sample,
     tables.stored_table_translation,

@@ -39,11 +39,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     levels = []
     remaining = edges.select("a", "b")
     while True:
-        level, shared = _checkpoint_and_count(
+        level, shared = _checkpoint_and_measure(
             remaining.mapInArrow(stars, "node binary, centre binary").withColumn(
                 "parent", F.min("centre").over(Window.partitionBy("node"))
             ),
-            F.expr("centre != parent"),
+            "count_if(centre != parent)",
         )
         levels.append(level.select("node", "parent").distinct())
         if not shared:
@@ -87,7 +87,7 @@ def trace_roots(forest: DataFrame) -> DataFrame:
         "parent IS NULL AS done",
     )
     while True:
-        state, unfinished = _checkpoint_and_count(state, ~F.col("done"))
+        state, unfinished = _checkpoint_and_measure(state, "count_if(NOT done)")
         everyone = reduce(DataFrame.unionByName, finished, state)
         if not unfinished:
             return everyone.drop("done")
@@ -107,56 +107,61 @@ def page_rank(
     Nodes without outgoing links spread their score over all nodes. `links` is read several times.
     """
     ends = links.selectExpr("stack(2, src, weight, 1, 0, dst, 0L, 0, 1) AS (node, sent, out, in)")
-    nodes, node_count = _checkpoint_and_count(
+    nodes, node_count = _checkpoint_and_measure(
         ends.groupBy("node").agg(
             F.sum("sent").alias("sent"),
             F.ceil(F.sum("out") / links_per_shard).alias("shards"),
             F.sum("in").alias("in_links"),
         ),
-        F.lit(True),
+        "count(*)",
     )
-    senders = nodes.where("shards > 0").withColumnRenamed("node", "src")
-    shards = cut_lineage(
-        salted_join(links, senders, ["src"], "inner", spread_by="dst")
-        .groupBy(F.col("src").alias("node"), F.expr("pmod(xxhash64(dst), shards) AS shard"))
-        .agg(F.expr("collect_list(struct(dst AS node, weight / sent AS share)) AS targets"))
-    )
-
-    # A score is what came in over links plus an equal part of everything that did not.
-    state, even_part = nodes.withColumn("received", F.lit(0.0)), 1 / max(node_count, 1)
-    for _ in range(iterations):
-        passed = (
-            state.where("shards > 0")
-            .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-            .join(shards, ["node", "shard"])
-            .select((F.col("received") + even_part).alias("score"), F.inline("targets"))
-            .select("node", (F.expr("score * share") * damping).alias("received"))
-        )
-        state, total = _checkpoint_and_measure(
-            nodes.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("shards").alias("shards"),
-                F.max("in_links").alias("in_links"),
-                F.expr("coalesce(sum(received), 0) AS received"),
-            ),
-            F.sum("received"),
+    # A score is what came in over links plus an even part of everything that did not.
+    received = nodes.selectExpr("node", "shards", "0D AS received")
+    even_part = 1 / max(node_count, 1)
+    shards = _link_shards(links, nodes).persist()
+    try:
+        for _ in range(iterations):
+            senders = received.where("shards > 0").selectExpr(
+                "node", "explode(sequence(0, shards - 1)) AS shard", "received"
+            )
+            received, total = _checkpoint_and_measure(
+                shards.join(senders.hint("shuffle_hash"), ["node", "shard"], "left")
+                .selectExpr(f"coalesce(received, 0) + {even_part:.17e} AS score", "inline(targets)")
+                .groupBy("node", "shards")
+                .agg(F.expr(f"{damping}D * sum(score * share) AS received")),
+                "sum(received)",
+            )
+            even_part = (1 - total) / max(node_count, 1)
+    finally:
+        shards.unpersist()
+    score = F.coalesce("received", F.lit(0)) + even_part
+    return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_links")
+
+
+def _link_shards(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pack each node's outgoing links into shards, partitioned once for all iterations."""
+    senders = nodes.selectExpr("node AS src", "sent", "shards AS src_shards")
+    targets = nodes.selectExpr("node AS dst", "shards")
+    with_targets = salted_join(links, targets, ["dst"], "inner", spread_by="src")
+    return (
+        salted_join(with_targets, senders, ["src"], "inner", spread_by="dst")
+        .selectExpr(
+            "src AS node",
+            "pmod(xxhash64(dst), src_shards) AS shard",
+            "struct(dst AS node, shards, weight / sent AS share) AS target",
         )
-        even_part = (1 - total) / max(node_count, 1)
-    return state.select("node", (F.col("received") + even_part).alias("score"), "in_links")
+        .groupBy("node", "shard")
+        .agg(F.collect_list("target").alias("targets"))
+    )
 
 
-def _checkpoint_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, float]:
+def _checkpoint_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, float]:
+    """Checkpoint `df` and compute one aggregate on the way, which is 0 for no rows."""
     observation = Observation()
-    stored = cut_lineage(df.observe(observation, aggregate.alias("value")))
+    stored = cut_lineage(df.observe(observation, F.expr(aggregate).alias("value")))
     return stored, observation.get["value"] or 0
 
 
-def _checkpoint_and_count(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    stored = cut_lineage(df)
-    return stored, stored.where(condition).count()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     pending, pending_rows = [], 0
     for batch in batches:

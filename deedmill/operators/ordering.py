@@ -19,9 +19,9 @@ from pyspark.sql.types import ArrayType
 
 from deedmill.workspace import shuffle_partitions
 
-CHUNKS_PER_PARTITION = 8
-MAX_CHUNKS = 65_536
-SAMPLES_PER_CHUNK = 8
+MAX_CHUNKS = 32_768
+MIN_CHUNK_ROWS = 10_000
+SAMPLES_PER_CHUNK = 32
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -110,8 +110,10 @@ def scan_in_order(
     chunked = placed.withColumn("_chunk", _cuts_passed(F.col("_position"), cuts, len(cut_keys)))
 
     rows = Window.partitionBy("_chunk", *keys).orderBy(*terms)
-    inside = chunked.drop("_position").withColumns(
-        {f"_inside_{name}": measure.inside(rows) for name, measure in measures.items()}
+    inside = (
+        chunked.drop("_position")
+        .repartitionById(len(cut_keys) + 1, "_chunk")
+        .withColumns({f"_inside_{name}": each.inside(rows) for name, each in measures.items()})
     )
     carried = _carried_values(chunked.where(key_hash.isin(set(cut_keys))), keys, measures)
     same_chunk = reduce(
@@ -147,13 +149,14 @@ def _neighbour(value: Column | str, shift: Callable, at_border: Callable) -> Mea
 
 
 def _cut_points(positions: DataFrame) -> tuple[Column, list[int]]:
-    """Return at most MAX_CHUNKS sorted cut points as a constant array, and their key hashes."""
-    partitions = shuffle_partitions(positions.sparkSession)
-    wanted = min(partitions * CHUNKS_PER_PARTITION, MAX_CHUNKS) * SAMPLES_PER_CHUNK
-    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
+    """Return fewer than MAX_CHUNKS sorted cut points as a constant array, and their key hashes."""
+    spark, row_count = positions.sparkSession, positions.count()
+    worthwhile = max(spark.sparkContext.defaultParallelism, row_count // MIN_CHUNK_ROWS)
+    chunks = min(worthwhile, shuffle_partitions(spark), MAX_CHUNKS)
+    wanted = chunks * SAMPLES_PER_CHUNK
+    sample = positions.sample(wanted / max(row_count, wanted), seed=0)
     evenly_spaced = F.expr(
-        f"filter(sample, (_, n) -> n % greatest({SAMPLES_PER_CHUNK},"
-        f" ceil(size(sample) / {MAX_CHUNKS})) = 0)"
+        f"filter(sample, (_, n) -> n > 0 AND n % ceil(size(sample) / {chunks}) = 0)"
     )
     as_json = (
         sample.agg(F.sort_array(F.collect_list("_position")).alias("sample"))

@@ -142,21 +142,20 @@ def cell_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def look_up_cells(
-    df: DataFrame, key: str, columns: Sequence[str], translations: DataFrame
+    df: DataFrame, key: str, columns: Sequence[str], translations: DataFrame, empty: str = ""
 ) -> DataFrame:
-    """Return `key` and, for each column, the row of `translations` for its value as a struct.
+    """Return `key` and, for each column, what `translations` holds for its value, as a struct.
 
-    `translations` has `source_text`, `english` and any further columns. An empty cell gets an
-    empty `english`.
+    `translations` has `source_text`, `english` and any further columns. The `english` of an empty
+    cell is `empty`.
     """
-    cells = df.unpivot(key, list(columns), "cell_name", "source_text")
-    found = salted_join(cells, translations, ["source_text"], "left", spread_by=key).withColumn(
-        "english", F.when(F.col("source_text") == "", "").otherwise(F.col("english"))
-    )
-    entry = F.struct(*translations.columns)
-    return found.groupBy(key).agg(
-        *(
-            F.first(F.when(F.col("cell_name") == name, entry), ignorenulls=True).alias(name)
-            for name in columns
-        )
+    english = F.when(F.col("source_text") == "", empty).otherwise(F.col("english"))
+    entry = F.struct("cell_no", *translations.drop("source_text").columns)
+    cells = df.select(key, F.posexplode(F.array(*columns)).alias("cell_no", "source_text"))
+    return (
+        salted_join(cells, translations, ["source_text"], "left", spread_by=key)
+        .withColumn("english", english)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(key, *(F.col("entries")[n].alias(name) for n, name in enumerate(columns)))
     )

@@ -101,7 +101,7 @@ def pdf_download_archive(
 ) -> DataFrame:
     """Save every listed PDF, from the recorded responses, as its own numbered file."""
     archive = archive_manifests(
-        load(spark, data_dir, "manifest_files"),
+        spread(load(spark, data_dir, "manifest_files")),
         RecordedDownloader(load(spark, data_dir, "pdf_responses")),
         out_dir or scratch_folder(spark),
     )

@@ -7,8 +7,8 @@ from deedmill.functions.content import is_whole_pdf
 from deedmill.functions.urls import host, is_web_link
 from deedmill.operators.ordering import row_number, scan_in_order, with_ordinal
 from deedmill.sources.downloads import PAUSE_SECONDS
-from deedmill.sources.inputs import load
-from deedmill.sources.manifests import numbered_entries, write_manifest
+from deedmill.sources.inputs import load, spread
+from deedmill.sources.manifests import files_without_urls, numbered_entries, write_manifest
 from deedmill.workspace import materialize, scratch_folder
 
 
@@ -47,7 +47,12 @@ def schedule(entries: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFram
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs of all manifests, numbered in file order."""
-    return numbered_entries(load(spark, data_dir, "manifest_files"))
+    return numbered_entries(spread(load(spark, data_dir, "manifest_files")))
+
+
+def manifest_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifests that lack the URL column, with the headers they have and the records lost."""
+    return files_without_urls(spread(load(spark, data_dir, "manifest_files")))
 
 
 def download_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedmill.operators.extraction import extract_first_pages
 from deedmill.operators.joins import salted_join
 from deedmill.plans.downloads.archive import archive_manifests
-from deedmill.sources.downloads import Downloader, RecordedDownloader
+from deedmill.sources.downloads import Downloader, RecordedDownloader, latest_downloads
 from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.inputs import load, spread
 from deedmill.sources.pdf import Decoder, decode_pages, page_objects
@@ -58,12 +58,28 @@ def decode_objects(
     return decoded.select(key, "page_no", F.inline(page_objects()))
 
 
+def unread_pages(files: DataFrame, key: str, decoder: Decoder = decode_extract) -> DataFrame:
+    """Count characters and shapes after the first page, for the files that have any there."""
+    return (
+        decode_pages(files, [key], decoder)
+        .selectExpr(key, "page_count", "page_no > 0 AS later", "inline(marks)")
+        .withColumn("chars", F.expr("if(kind = 'char', coalesce(length(text), 1), 0)"))
+        .groupBy(key, "page_count")
+        .agg(
+            F.expr("sum(if(later, 0, chars)) AS first_page_chars"),
+            F.expr("sum(if(later, chars, 0)) AS later_chars"),
+            F.expr("count_if(later AND kind != 'char') AS later_shapes"),
+        )
+        .where("later_chars + later_shapes > 0")
+    )
+
+
 def pdf_manifest_extraction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The free text and the key/value pairs on the first page of every listed PDF."""
     documents = extract_manifests(
-        load(spark, data_dir, "manifest_files"),
+        spread(load(spark, data_dir, "manifest_files")),
         RecordedDownloader(load(spark, data_dir, "pdf_responses")),
         out_dir or scratch_folder(spark),
     )
@@ -78,3 +94,8 @@ def pdf_object_decoding(
     responses = spread(load(spark, data_dir, "pdf_responses")).where("status = 200")
     unreadable = ParquetTable(f"{out_dir or scratch_folder(spark)}/unreadable")
     return decode_objects(responses, "response_id", unreadable)
+
+
+def later_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts that go on after their first page, which is the only one that gets read."""
+    return unread_pages(latest_downloads(load(spark, data_dir, "pdf_responses")), "url")

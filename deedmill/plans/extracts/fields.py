@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import amount, ascii_digits, day_month_year
+from deedmill.functions.text import amount, ascii_digits, day_month_year, matched
 from deedmill.operators.extraction import extract_first_pages
 from deedmill.operators.joins import salted_join
 from deedmill.plans.register.deeds import load_deeds
@@ -26,7 +26,7 @@ def typed_extracts(responses: DataFrame) -> DataFrame:
         return F.col("table_dict")[key]
 
     def heading(part: int) -> Column:
-        return F.regexp_extract(ascii_digits("non_table_text"), DEED_HEADING, part)
+        return matched(ascii_digits("non_table_text"), DEED_HEADING, part)
 
     documents = extract_first_pages(latest_downloads(responses), ["url"])
     return documents.where("page_count IS NOT NULL").select(

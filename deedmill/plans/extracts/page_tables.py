@@ -75,7 +75,8 @@ def stitch_tables(objects: DataFrame) -> DataFrame:
         ["page_no"],
         start=last_known(F.expr("if(starts_run, struct(page_no, rows_before), NULL)")),
     )
-    pages = tables.join(runs, list(PAGE)).join(page_chars(objects), list(PAGE))
+    # The characters compress so well that Spark might otherwise take them for a small table.
+    pages = page_chars(objects).hint("merge").join(tables.join(runs, list(PAGE)), list(PAGE))
     return _grid_positions(pages, *PAGE, "start", "rows_before").selectExpr(
         "doc_id",
         "start.page_no AS start_page",

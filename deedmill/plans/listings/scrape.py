@@ -45,11 +45,15 @@ def append_pages(
 
     The new rows are stamped with `run_date`, which is today unless given.
     """
-    stored = raw.read(pages.sparkSession)
-    rows_before, last_index = stored.agg(F.count("*"), F.max("row_index")).first()
+    spark = pages.sparkSession
+    rows_before, first_index = 0, 0
+    stored = raw.read(spark) if raw.exists(spark) else None
+    if stored is not None:
+        counts = stored.selectExpr("count(*)", "coalesce(max(row_index) + 1, 0)")
+        rows_before, first_index = counts.first()
     rows = _parse_once(pages)
-    records = _raw_records(rows, 0 if last_index is None else last_index + 1, run_date)
-    as_stored = records.select(with_cell_names(stored).columns).toDF(*stored.columns)
+    records = _raw_records(rows, first_index, run_date)
+    as_stored = with_source_headers(records) if stored is None else _shaped_like(records, stored)
     quarantine.write(rejected_rows(rows), "append")
     rows_added = raw.write(as_stored, "append")
     log.info("added %d rows, %d in all", rows_added, rows_before + rows_added)
@@ -118,3 +122,7 @@ def _raw_records(rows: DataFrame, first_index: int, run_date: date | None) -> Da
         .withColumn("load_date", F.lit(run_date) if run_date else F.current_date())
         .select(*RAW_COLUMNS)
     )
+
+
+def _shaped_like(records: DataFrame, stored: DataFrame) -> DataFrame:
+    return records.select(with_cell_names(stored).columns).toDF(*stored.columns)

@@ -57,10 +57,9 @@ def mortgage_terms(deeds: DataFrame) -> DataFrame:
 
 def encumbered_sales(deeds: DataFrame) -> DataFrame:
     """Pair each sale with every mortgage on its property that was open on the day."""
-    dated = materialize(
-        deeds.where(F.col("doc_type").isin(SALE, MORTGAGE, RELEASE) & F.isnotnull("deed_date"))
-        .select(*CITED_KEY, *PROPERTY, *DEED_ORDER, "deed_year", "doc_type", "price")
-    )
+    relevant = deeds.where(F.col("doc_type").isin(SALE, MORTGAGE, RELEASE))
+    columns = (*CITED_KEY, *PROPERTY, *DEED_ORDER, "deed_year", "doc_type", "price")
+    dated = materialize(relevant.dropna(subset="deed_date").select(*columns))
     sales = dated.where(F.col("doc_type") == SALE).selectExpr(
         *PROPERTY, "row_index AS sale_row_index", "deed_date AS sale_date"
     )
@@ -88,6 +87,23 @@ def encumbered_sales(deeds: DataFrame) -> DataFrame:
     )
 
 
+def mortgages_by_lender(deeds: DataFrame) -> DataFrame:
+    """Total the mortgages that each taker holds. A joint mortgage counts in full for each."""
+    relevant = deeds.where(F.col("doc_type").isin(MORTGAGE, RELEASE) & F.isnotnull("deed_date"))
+    columns = (*CITED_KEY, "deed_year", "deed_no", "doc_type", "deed_date", "price", "claimant")
+    return (
+        mortgage_terms(materialize(relevant.select(*columns)))
+        .withColumn("lender", F.explode(F.array_distinct(party_names("claimant"))))
+        .groupBy("lender")
+        .agg(
+            F.expr("count(*) AS mortgage_count"),
+            F.expr("count_if(released_on IS NULL) AS open_count"),
+            F.expr("try_sum(if(released_on IS NULL, coalesce(price, 0), 0)) AS open_amount"),
+            F.expr("avg(datediff(released_on, deed_date)) AS mean_days_to_release"),
+        )
+    )
+
+
 def citation_chains(deeds: DataFrame) -> DataFrame:
     """Follow each deed's citations of earlier deeds to the end, and say why the chain ends."""
     citing = materialize(
@@ -118,6 +134,11 @@ def sales_under_open_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
     return encumbered_sales(load_deeds(spark, data_dir))
 
 
+def lender_mortgage_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lender's mortgages: how many are still open, for how much, and how soon they end."""
+    return mortgages_by_lender(load_deeds(spark, data_dir))
+
+
 def deed_citation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deed traced back through the deeds it cites to the root of its title."""
     return citation_chains(load_deeds(spark, data_dir))

@@ -51,8 +51,9 @@ def resolve_identities(records: DataFrame, matcher: PipelineModel | None) -> Dat
 
 def party_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every party on every record, with one id for each real person or firm."""
-    matcher = train_matcher(load(spark, data_dir, "party_reviews").dropna(subset="same_party"))
-    return resolve_identities(spread(load(spark, data_dir, "deed_records")), matcher)
+    verdicts = spread(load(spark, data_dir, "party_reviews")).dropna(subset="same_party")
+    records = spread(load(spark, data_dir, "deed_records"))
+    return resolve_identities(records, train_matcher(verdicts))
 
 
 def _profiled_mentions(records: DataFrame) -> DataFrame:
@@ -79,15 +80,15 @@ def _profiled_mentions(records: DataFrame) -> DataFrame:
 
 def _variant_links(profiles: DataFrame, matcher: PipelineModel | None) -> DataFrame:
     """Link names of one place that differ by an edit or by word order, if the matcher agrees."""
-    surname_first = profiles.selectExpr(
-        "place", "sound AS text_a", "regexp_replace(sound, '^(.+) ([^ ]+)$', '$2 $1') AS text_b"
-    ).where("text_a != text_b")
+    surname_first = (
+        profiles.withColumn("turned", F.regexp_replace("sound", "^(.+) ([^ ]+)$", "$2 $1"))
+        .select(F.col("node").alias("a"), node_id("place", "turned").alias("b"))
+        .where("a != b")
+    )
     pairs = one_edit_links(profiles, ["place"], "sound").union(surname_first)
     for side in "ba":
-        named = profiles.selectExpr(
-            "place", f"sound AS text_{side}", f"node AS {side}", f"commonest.party_name name_{side}"
-        )
-        pairs = pairs.join(named, ["place", f"text_{side}"])
+        named = profiles.selectExpr(f"node AS {side}", f"commonest.party_name AS name_{side}")
+        pairs = pairs.join(named, side)
     return score_pairs(pairs, matcher).where("predicted_same").select("a", "b")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import amount, ascii_digits, day_month_year
+from deedmill.functions.text import amount, ascii_digits, day_month_year, matched
 from deedmill.listing import PARTY_CELLS, PLACE
 from deedmill.operators.ranking import latest
 from deedmill.sources.inputs import load, spread
@@ -29,21 +29,21 @@ _TEXTS = (*PARTY_CELLS, "other_info")
 
 
 def with_register_key(records: DataFrame) -> DataFrame:
-    """Add `deed_year`, `deed_no` and, where they and the office identify no deed, the `fault`."""
-
-    def number(cell: str, digits: str) -> Column:
-        return F.regexp_extract(ascii_digits(cell), rf"\A[0-9]{{{digits}}}\z", 0)
-
-    return records.withColumns(
-        {
-            "deed_year": number("reg_year", "4").try_cast("int"),
-            "deed_no": number("doc_no", "1,18").try_cast("bigint"),
-        }
-    ).selectExpr(
-        "*",
-        """CASE WHEN coalesce(trim(office), '') = '' THEN 'no_office'
-                WHEN deed_year IS NULL THEN 'bad_year'
-                WHEN deed_no IS NULL THEN 'bad_number' END AS fault""",
+    """Add `deed_year` and `deed_no`, or the `fault` that keeps a record from naming a deed."""
+
+    def lacks_digits(cell: str, count: str) -> Column:
+        return F.isnull(cell) | ~F.col(cell).rlike(rf"\A[0-9०-९]{{{count}}}\z")
+
+    def number(cell: str, kind: str) -> Column:
+        return F.when(F.isnull("fault"), ascii_digits(cell).cast(kind))
+
+    fault = (
+        F.when(F.expr("coalesce(trim(office), '') = ''"), "no_office")
+        .when(lacks_digits("reg_year", "4"), "bad_year")
+        .when(lacks_digits("doc_no", "1,18"), "bad_number")
+    )
+    return records.withColumn("fault", fault).withColumns(
+        {"deed_year": number("reg_year", "int"), "deed_no": number("doc_no", "bigint")}
     )
 
 
@@ -53,9 +53,8 @@ def current_deeds(records: DataFrame) -> DataFrame:
     Details are read before the shuffle, so a caller that drops the texts never moves them.
     """
     valid = with_register_key(records).where("fault IS NULL")
-    labelled = valid.withColumns({name: _labelled_value(label) for name, label in LABELS.items()})
     citation = r"\A([0-9]+)/([0-9]+)\z"
-    typed = labelled.select(
+    typed = _with_labelled_values(valid).select(
         *REGISTER_KEY,
         "row_index",
         *PLACE,
@@ -66,8 +65,8 @@ def current_deeds(records: DataFrame) -> DataFrame:
         amount(F.col("price")).alias("price"),
         amount(F.col("official_value")).alias("official_value"),
         _square_metres(F.col("area")).alias("area_sqm"),
-        F.regexp_extract("citation", citation, 1).try_cast("bigint").alias("cited_no"),
-        F.regexp_extract("citation", citation, 2).try_cast("int").alias("cited_year"),
+        matched("citation", citation, 1).try_cast("bigint").alias("cited_no"),
+        matched("citation", citation, 2).try_cast("int").alias("cited_year"),
         *_TEXTS,
         "scraped_at",
     )
@@ -86,14 +85,22 @@ def deed_register(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publish(load_deeds(spark, data_dir).drop(*_TEXTS), f"{out_dir}/register")
 
 
-def _labelled_value(label: str) -> Column:
-    """The value of the last `label: value` piece among those that semicolons separate."""
-    value = F.regexp_extract("other_info", rf"(?s)\A(?:.*;)? *{label} *:([^;]*)", 1)
-    return ascii_digits(F.trim(value))
+def _with_labelled_values(records: DataFrame) -> DataFrame:
+    """Add the value of each label's last `label: value` piece, or the empty string without one."""
+
+    def value(label: str) -> Column:
+        # Without the label this is the whole text, which has nothing before its first semicolon.
+        onward = F.substring_index("pieces", f";{label}:", -1)
+        return ascii_digits(F.trim(F.substring_index(onward, ";", 1)))
+
+    padded_label = f"; *({'|'.join(LABELS.values())}) *:"
+    pieces = F.regexp_replace(F.concat(F.lit(";"), "other_info"), padded_label, ";$1:")
+    values = {name: value(label) for name, label in LABELS.items()}
+    return records.withColumn("pieces", pieces).withColumns(values)
 
 
 def _square_metres(area: Column) -> Column:
-    number = F.regexp_extract(area, r"\A([0-9]+(?:\.[0-9]+)?) [^ ]+\z", 1).try_cast("double")
+    number = matched(area, r"\A([0-9]+(?:\.[0-9]+)?) [^ ]+\z", 1).try_cast("double")
     factor = F.coalesce(
         *(F.when(area.endswith(f" {unit}"), size) for unit, size in AREA_UNITS.items())
     )

@@ -46,13 +46,9 @@ def translate_with_memory(
     memory.upsert(learned)
 
     translations = known.withColumn("hit", F.lit(1)).union(learned.withColumn("hit", F.lit(0)))
-    return look_up_cells(records, "row_index", TEXT_CELLS, translations).selectExpr(
+    return look_up_cells(records, "row_index", TEXT_CELLS, translations, EMPTY_TEXT).selectExpr(
         "row_index",
-        *(
-            f"if({name}.source_text = '', '{EMPTY_TEXT}', {name}.english)"
-            f" AS {PARTY_NAMES.get(name, name)}"
-            for name in TEXT_CELLS
-        ),
+        *(f"{name}.english AS {PARTY_NAMES.get(name, name)}" for name in TEXT_CELLS),
         " + ".join(f"coalesce({name}.hit, 0)" for name in TEXT_CELLS) + " AS memory_hits",
     )
 
@@ -80,6 +76,27 @@ def untranslated_values(
     )
 
 
+def call_budget(records: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per cell, the texts and characters to send: every value, distinct ones, or only new ones."""
+    answered = calls.where(ANSWERED).select("source_text", F.lit(True).alias("known")).distinct()
+    return (
+        cell_values(records, TEXT_CELLS)
+        .groupBy("cell_name", "source_text")
+        .count()
+        .join(answered, "source_text", "left")
+        .withColumn("chars", F.length("source_text"))
+        .groupBy("cell_name")
+        .agg(
+            F.expr("sum(count) AS all_texts"),
+            F.expr("sum(count * chars) AS all_chars"),
+            F.expr("count(*) AS distinct_texts"),
+            F.expr("sum(chars) AS distinct_chars"),
+            F.expr("count_if(known IS NULL) AS new_texts"),
+            F.expr("sum(if(known IS NULL, chars, 0)) AS new_chars"),
+        )
+    )
+
+
 def translation_with_memory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -95,3 +112,10 @@ def translation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return untranslated_values(
         spread(load(spark, data_dir, "deed_records")), load(spark, data_dir, "translation_log")
     )
+
+
+def translation_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What translating the stored records would cost, with and without reusing replies."""
+    return call_budget(
+        spread(load(spark, data_dir, "deed_records")), load(spark, data_dir, "translation_log")
+    )

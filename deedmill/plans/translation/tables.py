@@ -48,6 +48,8 @@ def translate_table(
     names, unless a `header_translator` is given to translate the portal's headers.
     """
     require_distinct(spark, source, target)
+    if not replace and target.exists(spark):
+        raise FileExistsError(f"{target} already exists")
     records = with_cell_names(spread(source.read(spark)))
     if header_translator:
         english = translate_records(records, translator, src, party_names={})

@@ -1,5 +1,7 @@
 """The input tables of the jobs: one Parquet table per name in a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.listing import CELLS, SEARCH_SCOPE
@@ -31,9 +33,8 @@ SCHEMAS = {
     "party_reviews": "pair_id bigint, name_a string, name_b string, same_party boolean",
 }
 
-# Compressed input that is worth a task of its own, and the most that is worth shuffling per task.
+# Compressed input that is worth a task of its own.
 _MIN_BYTES_PER_TASK = 64 * 1024
-_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -52,13 +53,10 @@ def spread(df: DataFrame) -> DataFrame:
     large enough to occupy the cores by itself is returned as it is, without a shuffle.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
+    cores, splits = spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if 2 * splits > cores:
         return df
-    paths = (hadoop_path(spark, file) for file in files)
+    paths = (hadoop_path(spark, unquote(file)) for file in df.inputFiles())
     size = sum(filesystem.getFileStatus(path).getLen() for filesystem, path in paths)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks <= len(files) or size > cores * _MAX_BYTES_PER_TASK:
-        return df
-    return df.repartition(tasks)
+    return df.repartition(tasks) if tasks > splits else df

@@ -49,8 +49,13 @@ def numbered_entries(files: DataFrame, url_column: str = URL_COLUMN) -> DataFram
 
 
 def files_without_urls(files: DataFrame, url_column: str = URL_COLUMN) -> DataFrame:
-    """Return `file_id` and `headers` of the manifests that lack the URL column."""
-    return _split_files(files, url_column).where("url_field IS NULL").select("file_id", "headers")
+    """Return `file_id`, `headers` and `record_count` of the manifests without the URL column."""
+    unusable = _split_files(files, url_column).where("url_field IS NULL")
+    return unusable.selectExpr(
+        "file_id",
+        "concat_ws(',', headers) AS headers",
+        "greatest(size(records) - 1, 0) AS record_count",
+    )
 
 
 def write_manifest(entries: DataFrame, folder: str) -> None:

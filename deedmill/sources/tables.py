@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["create", "replace", "append"]
 _SAVE_MODES = {"create": "errorifexists", "replace": "overwrite", "append": "append"}
 
-LOAD_ATTEMPTS = 3
+LOAD_RETRIES = 2
 
 
 class Table(Protocol):
     """A place where a job reads or writes rows."""
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Tell whether the table has been written."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return all rows, with the schema they were stored in."""
 
@@ -33,12 +38,20 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
+    """A folder of Parquet files. Replacing is refused if the folder holds something else."""
+
     path: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        filesystem, path = hadoop_path(spark, self.path)
+        return filesystem.exists(path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
     def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
+        if mode == "replace" and self._holds_no_table(df.sparkSession):
+            raise ValueError(f"{self.path} was not written by Spark, so it will not be replaced")
         written = Observation()
         df.observe(written, F.count("*").alias("rows")).write.parquet(self.path, _SAVE_MODES[mode])
         rows = written.get["rows"]
@@ -48,6 +61,12 @@ class ParquetTable:
     def identity(self, spark: SparkSession) -> str:
         return hadoop_path(spark, self.path)[1].toString()
 
+    def _holds_no_table(self, spark: SparkSession) -> bool:
+        filesystem, path = hadoop_path(spark, self.path)
+        if not filesystem.exists(path) or not filesystem.listStatusIterator(path).hasNext():
+            return False
+        return not filesystem.globStatus(path.suffix("/{_SUCCESS,_temporary,part-*}"))
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -63,6 +82,14 @@ class JdbcTable:
     split_column: str = "row_index"
     connections: int = 8
 
+    def exists(self, spark: SparkSession) -> bool:
+        # Databases have no common error for a missing table. Any other shows at the next use.
+        try:
+            self._load(spark, dbtable=self.name)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def read(self, spark: SparkSession) -> DataFrame:
         whole = self._load(spark, dbtable=self.name)
         if self.split_column not in whole.columns:
@@ -84,8 +111,9 @@ class JdbcTable:
         # Computed beforehand by the whole cluster, not by the few tasks that hold connections.
         rows = materialize(df)
         row_count = rows.count()
-        rows_before = self._count(spark) if mode == "append" else 0
-        for attempt in [mode] if mode == "append" else [mode, *["replace"] * (LOAD_ATTEMPTS - 1)]:
+        rows_before = self._count(spark) if mode == "append" and self.exists(spark) else 0
+        retries = [] if mode == "append" else ["replace"] * LOAD_RETRIES
+        for attempt in [mode, *retries]:
             writer = rows.write.format("jdbc").options(**self._options(), dbtable=self.name)
             writer.save(mode=_SAVE_MODES[attempt])
             if self._count(spark) == rows_before + row_count:

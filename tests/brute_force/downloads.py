@@ -71,16 +71,27 @@ def downloads(data_dir):
     return {row["url"]: row["content"] for row in ordered if row["content"]}
 
 
-def manifest_entries(data_dir):
-    entries = []
+def manifests(data_dir):
     for file in sorted(rows(data_dir, "manifest_files"), key=lambda file: file["file_id"]):
         text = (file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}")
         header, *records = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
+        yield file["file_id"], header, records
+
+
+def manifest_header_audit(data_dir):
+    for file_id, header, records in manifests(data_dir):
+        if "pdf_urls" not in header:
+            yield file_id, ",".join(filter(None, header)), len(records)
+
+
+def manifest_entries(data_dir):
+    entries = []
+    for file_id, header, records in manifests(data_dir):
         if "pdf_urls" in header:
             at = header.index("pdf_urls")
             for entry_no, record in enumerate(records, 1):
                 url = "".join(record[at : at + 1]) or None
-                entries.append((len(entries) + 1, file["file_id"], entry_no, url))
+                entries.append((len(entries) + 1, file_id, entry_no, url))
     return entries
 
 
@@ -120,6 +131,15 @@ def pdf_object_decoding(data_dir):
                     yield response["response_id"], page_no, *obj
 
 
+def later_page_audit(data_dir):
+    for url, content in downloads(data_dir).items():
+        if is_readable(content):
+            first, *later = pdf_pages(content)
+            chars = [sum(obj.kind == "char" for obj in page) for page in (first, *later)]
+            if objects := sum(map(len, later)):
+                yield url, len(chars), chars[0], sum(chars[1:]), objects - sum(chars[1:])
+
+
 def stream_pdf_extraction(data_dir):
     for response in rows(data_dir, "pdf_responses"):
         if response["status"] == 200 and (content := response["content"]):

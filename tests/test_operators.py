@@ -169,7 +169,7 @@ def test_interval_join_equals_a_nested_loop(spark):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     rng = random.Random(5)
     texts = {"".join(rng.choices("abक𝒜", k=rng.randint(1, 7))) for _ in range(250)}
-    links = tuples(one_edit_links(frame(spark, "text string", zip(texts)), [], "text"))
+    links = tuples(one_edit_links(frame(spark, "node string", zip(texts)), [], "node"))
     all_links = [pair for pair in combinations(texts, 2) if parties.one_edit_apart(*pair)]
     assert all(parties.one_edit_apart(*link) for link in links)
     assert sorted(map(sorted, components(texts, links))) == sorted(

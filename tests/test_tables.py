@@ -10,7 +10,8 @@ from deedmill.listing import CELLS, SOURCE_HEADERS
 from deedmill.plans.listings.database import embedded_table, store_records
 from deedmill.plans.listings.scrape import append_pages, scrape_pages
 from deedmill.plans.register.history import merge_pages, start_current_table
-from deedmill.sources.tables import JdbcTable, ParquetTable
+from deedmill.sources.inputs import spread
+from deedmill.sources.tables import JdbcTable, ParquetTable, publish
 from deedmill.sources.upserts import UpsertTable
 from deedmill.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, frame, listing_row, result_page, tuples
@@ -74,12 +75,28 @@ def test_scraping_replaces_and_appending_continues_the_index(spark, table, tmp_p
     quarantine = ParquetTable(f"{tmp_path}/quarantine")
     page = result_page(1, listing_row("1"), "<tr id=tbdata><td>short", listing_row("2"))
     pages = frame(spark, "result_pages", [page])
-    assert scrape_pages(pages.limit(0), table, quarantine) == 0
     assert append_pages(pages, table, quarantine) == (2, 2)
     assert append_pages(pages, table, quarantine) == (2, 4)
     assert_same_rows(table.read(spark).select("row_index"), [(0,), (1,), (2,), (3,)])
     rejects = quarantine.read(spark).select("reason", "cells")
     assert tuples(rejects) == [("bad_arity", ["short"])] * 2
+    assert scrape_pages(pages, table, quarantine) == table.read(spark).count() == 2
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="will not be replaced"):
+        ParquetTable(str(tmp_path)).write(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_only_a_small_scan_is_spread(spark, tmp_path):
+    noise = spark.range(20_000).selectExpr("md5(string(id)) AS digest")
+    one_file = publish(noise.coalesce(1), f"{tmp_path}/one file")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(one_file).rdd.getNumPartitions() >= min(cores, 2)
+    many_files = publish(noise.repartition(cores), f"{tmp_path}/many")
+    assert spread(many_files) is many_files
 
 
 def test_upserts_overwrite_by_key_and_survive_compaction(spark, tmp_path):
