@@ -28,10 +28,12 @@ def salted_join(
     salted, by a hash of the column `spread_by`, and only their partners in `table` are copied.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    salts = min(max(shuffle_partitions(facts.sparkSession), 2), MAX_SALTS)
+    spark = facts.sparkSession
+    salts = min(max(shuffle_partitions(spark), 2), MAX_SALTS)
     key_hash = F.xxhash64(*keys)
-    # The sketch behind freqItems never holds more than `salts` keys.
-    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
+    # One task merges the sketches: there is one per core, and none holds more than `salts` keys.
+    hashes = facts.select(key_hash.alias("key")).coalesce(spark.sparkContext.defaultParallelism)
+    frequent = hashes.freqItems(["key"], 1 / salts).first()[0]
     copies = F.when(key_hash.isin(frequent), salts).otherwise(1).cast("bigint")
     return (
         facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))

@@ -13,7 +13,7 @@ from deedmill.sources.downloads import Downloader, RecordedDownloader
 from deedmill.sources.files import save_files
 from deedmill.sources.inputs import load, spread
 from deedmill.sources.manifests import numbered_entries
-from deedmill.sources.tables import publish
+from deedmill.sources.tables import ParquetTable, publish
 from deedmill.workspace import materialize, scratch_folder
 
 # Where an entry's file is saved, relative to the output folder.
@@ -33,7 +33,8 @@ def archive_manifests(manifests: DataFrame, downloader: Downloader, out_dir: str
     The table `download_log` in `out_dir` records each entry's file, or its `error` and the
     client's account of the `failure`.
     """
-    entries = materialize(numbered_entries(manifests).select("sl_no", "pdf_urls"))
+    unusable = ParquetTable(f"{out_dir}/unusable_manifests")
+    entries = materialize(numbered_entries(manifests, unusable).select("sl_no", "pdf_urls"))
     urls = entries.select(F.col("pdf_urls").alias("url")).dropna().distinct()
     # Stored at once, so that nothing downstream can cause a second request.
     downloads = materialize(

@@ -9,6 +9,7 @@ from deedmill.operators.ordering import row_number, scan_in_order, with_ordinal
 from deedmill.sources.downloads import PAUSE_SECONDS
 from deedmill.sources.inputs import load, spread
 from deedmill.sources.manifests import files_without_urls, numbered_entries, write_manifest
+from deedmill.sources.tables import ParquetTable
 from deedmill.workspace import materialize, scratch_folder
 
 
@@ -45,9 +46,10 @@ def schedule(entries: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFram
     return queued.select(*urls.columns, ((F.col("turn") - 1) * pause_seconds).alias("start_second"))
 
 
-def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs of all manifests, numbered in file order."""
-    return numbered_entries(spread(load(spark, data_dir, "manifest_files")))
+def manifest_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The URLs of all manifests, numbered in file order; files without them are set aside."""
+    unusable = ParquetTable(f"{out_dir or scratch_folder(spark)}/unusable_manifests")
+    return numbered_entries(spread(load(spark, data_dir, "manifest_files")), unusable)
 
 
 def manifest_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +57,9 @@ def manifest_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_without_urls(spread(load(spark, data_dir, "manifest_files")))
 
 
-def download_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A polite plan for the manifests: each URL once, two seconds apart on each host."""
-    return schedule(manifest_entries(spark, data_dir))
+    return schedule(manifest_entries(spark, data_dir, out_dir))
 
 
 def pending_download_manifest(

@@ -44,11 +44,12 @@ def read_page_files(spark: SparkSession, folder: str, page_url: str | None = Non
 
 
 def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read UTF-8 CSV manifests in the shape of `manifest_files`."""
+    """Read UTF-8 CSV manifests in the shape of `manifest_files`, with their `path`."""
     return read_files(spark, folder, "*.csv").select(
         F.col("file_no").alias("file_id"),
         F.col("modified_at").alias("landed_at"),
         _as_text("content").alias("csv_text"),
+        "path",
     )
 
 

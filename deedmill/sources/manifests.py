@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.arrays import let
 from deedmill.operators.ordering import with_ordinal
+from deedmill.sources.tables import Table
 from deedmill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -21,38 +21,33 @@ URL_COLUMN = "pdf_urls"
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def numbered_entries(files: DataFrame, url_column: str = URL_COLUMN) -> DataFrame:
+def numbered_entries(files: DataFrame, unusable: Table, url_column: str = URL_COLUMN) -> DataFrame:
     """Return `sl_no`, `file_id`, `entry_no` and `pdf_urls` for every record of every manifest.
 
     `sl_no` counts from 1 across files and `entry_no` within one. An empty or absent field is a
-    null URL. Files without the URL column give nothing and are reported in the log.
+    null URL. Files without the URL column give nothing, and replace the table `unusable`.
     """
-    # Every file keeps a row for its header, so one pass also finds the unusable files.
-    records = materialize(
+    if skipped := unusable.write(files_without_urls(files, url_column)):
+        log.warning("%d manifests lack the column %s; see %s", skipped, url_column, unusable)
+    entries = (
         _split_files(files, url_column)
+        .where("url_field >= 0")
         .select("file_id", "url_field", F.posexplode_outer("records").alias("entry_no", "record"))
-        .select(
-            "file_id",
-            "entry_no",
-            "url_field",
-            let(F.get(_raw_fields(F.col("record")), "url_field"), _field_value).alias("pdf_urls"),
-        )
+        .where("entry_no > 0")
+        .withColumn("raw_url", F.get(_raw_fields(F.col("record")), "url_field"))
+        .select("file_id", "entry_no", _field_value(F.col("raw_url")).alias(URL_COLUMN))
     )
-    unusable = records.where("url_field IS NULL AND coalesce(entry_no, 0) = 0")
-    count, first = unusable.agg(F.count("*"), F.min("file_id")).first()
-    if count:
-        log.warning("%d manifests lack the column %s, first file %d", count, url_column, first)
-    entries = records.where("url_field IS NOT NULL AND entry_no > 0").drop("url_field")
-    return with_ordinal(entries, ["file_id", "entry_no"], "sl_no", start=1)
+    return with_ordinal(materialize(entries), ["file_id", "entry_no"], "sl_no", start=1)
 
 
 def files_without_urls(files: DataFrame, url_column: str = URL_COLUMN) -> DataFrame:
-    """Return `file_id`, `headers` and `record_count` of the manifests without the URL column."""
-    unusable = _split_files(files, url_column).where("url_field IS NULL")
+    """Return the manifests without the URL column, with their `headers` and `record_count`."""
+    unusable = _split_files(files, url_column).where("(url_field >= 0) IS NOT TRUE")
     return unusable.selectExpr(
-        "file_id",
+        *files.drop("csv_text").columns,
         "concat_ws(',', headers) AS headers",
         "greatest(size(records) - 1, 0) AS record_count",
     )
@@ -71,15 +66,15 @@ def write_manifest(entries: DataFrame, folder: str) -> None:
 
 
 def _split_files(files: DataFrame, url_column: str) -> DataFrame:
-    text = F.regexp_replace("csv_text", r"\A\ufeff", "")
+    """Add `records`, the header first, `headers`, and the index `url_field`, or -1 without one."""
+    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
     header = F.regexp_extract(text, _RECORD, 0)
-    return files.select(
-        "file_id",
-        F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"),
-        F.transform(_raw_fields(header), _field_value).alias("headers"),
-    ).withColumn(
-        "url_field", (F.nullif(F.array_position("headers", url_column), F.lit(0)) - 1).cast("int")
-    )
+    return files.withColumns(
+        {
+            "records": F.regexp_extract_all(text, F.lit(_RECORD), 0),
+            "headers": F.transform(_raw_fields(header), _field_value),
+        }
+    ).withColumn("url_field", (F.array_position("headers", url_column) - 1).cast("int"))
 
 
 def _raw_fields(record: Column) -> Column:

@@ -75,23 +75,23 @@ def manifests(data_dir):
     for file in sorted(rows(data_dir, "manifest_files"), key=lambda file: file["file_id"]):
         text = (file["csv_text"] or "").removeprefix("\N{BYTE ORDER MARK}")
         header, *records = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
-        yield file["file_id"], header, records
+        yield file, header, records
 
 
 def manifest_header_audit(data_dir):
-    for file_id, header, records in manifests(data_dir):
+    for file, header, records in manifests(data_dir):
         if "pdf_urls" not in header:
-            yield file_id, ",".join(filter(None, header)), len(records)
+            yield file["file_id"], file["landed_at"], ",".join(filter(None, header)), len(records)
 
 
 def manifest_entries(data_dir):
     entries = []
-    for file_id, header, records in manifests(data_dir):
+    for file, header, records in manifests(data_dir):
         if "pdf_urls" in header:
             at = header.index("pdf_urls")
             for entry_no, record in enumerate(records, 1):
                 url = "".join(record[at : at + 1]) or None
-                entries.append((len(entries) + 1, file_id, entry_no, url))
+                entries.append((len(entries) + 1, file["file_id"], entry_no, url))
     return entries
 
 

@@ -27,7 +27,8 @@ def test_a_written_manifest_reads_back_in_order(spark, tmp_path):
     urls = ["https://a.example/?x=1,2", ' https://a.example/"q" ', "https://a.example/दस्त"]
     entries = frame(spark, "sl_no bigint, pdf_urls string", list(enumerate(urls, 1))[::-1])
     write_manifest(entries, f"{tmp_path}/manifest")
-    read_back = numbered_entries(read_manifest_files(spark, f"{tmp_path}/manifest"))
+    files = read_manifest_files(spark, f"{tmp_path}/manifest")
+    read_back = numbered_entries(files, ParquetTable(f"{tmp_path}/unusable"))
     assert_same_rows(read_back.select("sl_no", "pdf_urls"), entries)
 
 
@@ -52,6 +53,7 @@ def test_live_downloads_fetch_once_save_per_entry_and_go_on(spark, tmp_path, cap
     assert saved == {"1.pdf": b"https://a", "4.pdf": b"https://a"}
     assert not any((out / "_staging").iterdir())
     assert "1 manifests lack the column pdf_urls" in caplog.text
+    assert tuples(spark.read.parquet(f"{out}/unusable_manifests")) == [(1, NOON, "links", 1)]
 
 
 def test_live_downloads_pause(spark):
