@@ -263,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(follow, _decoding, landing="FOLDER", out="FOLDER")
     followed = ("current_deeds", "alerts", "documents", "outages", "links", "usage")
-    sub.add_argument("table", choices=followed)
+    sub.add_argument("table", choices=followed, help="alerts also reads FOLDER/search_requests")
 
     sub = add(run, data="FOLDER", out="FOLDER")
     sub.add_argument("job", choices=JOBS, metavar="JOB")

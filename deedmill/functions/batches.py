@@ -6,6 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 
+def strings(values: pa.Array) -> list[str | None]:
+    """Strings as Python objects, several times faster than `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_borders(lists: pa.Array) -> np.ndarray:
     """Where each list starts among the flattened items, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedmill.functions.batches import list_borders, list_owners, struct_fields
+from deedmill.functions.batches import list_borders, list_owners, strings, struct_fields
 
 # The step in `top` that starts a line and the gap that starts a word, in points.
 LINE_GAP = 3
@@ -85,7 +85,7 @@ class _Chars:
         columns = [list_owners(pages), *struct_fields(pages, "obj_id", *_SIDES)]
         if runs:
             lengths = pc.utf8_length(text).to_numpy()
-            text = pa.array(list("".join(text.to_pylist())), pa.string())
+            text = pa.array(list("".join(strings(text))), pa.string())
             columns = [np.repeat(column, lengths) for column in columns]
         page, obj_id, x0, top, x1, bottom = columns
         if runs:

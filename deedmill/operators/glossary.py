@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
+from itertools import repeat
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from deedmill.functions.batches import strings
 from deedmill.functions.text import WORD, words
 from deedmill.operators.joins import is_small, salted_join
 from deedmill.operators.translation import ERROR_COLUMN, ServiceTranslator
@@ -20,6 +22,7 @@ from deedmill.workspace import materialize
 # The languages that "auto" chooses from; the first wins a tie.
 LANGUAGES = ("mr", "hi")
 
+_CACHED_TOKENS = 100_000
 _WORD = regex.compile(f"({WORD})")
 _PHRASED = pa.struct({"english": pa.string(), "phrase_count": pa.int32()})
 _DETECTED = pa.struct({"src_lang": pa.string(), "known_words": pa.int32(), "english": pa.string()})
@@ -41,16 +44,11 @@ class Glossary:
 
     def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         """Replace every word that is a term. With `auto`, each value picks its language."""
-        shared = self._shared
-        if shared is None:
-            english = self._rewrite(df, columns, partial(_Lexicon.by_word, src=src), pa.string())
-            return english.withColumn(ERROR_COLUMN, F.lit(None).cast("string"))
-
-        def service(texts: list[str], language: str) -> list[str]:
-            lexicon = _Lexicon(*shared.value)
-            return [lexicon.by_word(text, language) for text in texts]
-
-        return ServiceTranslator(service, strict=True).translate(df, columns, src)
+        if self._shared is not None:
+            translator = ServiceTranslator(_WordService(self._shared), strict=True)
+            return translator.translate(df, columns, src)
+        english = self._rewrite(df, columns, partial(_Lexicon.by_word, src=src), pa.string())
+        return english.withColumn(ERROR_COLUMN, F.lit(None).cast("string"))
 
     def translate_phrases(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         """Replace each column with its `english` and `phrase_count`, longest terms first."""
@@ -88,7 +86,7 @@ class Glossary:
                 lexicons = (_Lexicon(*_index(row or ())) for row in own_entries[0].to_pylist())
             else:
                 lexicons = [_Lexicon(*shared.value)] * len(texts)
-            pairs = zip(lexicons, texts.to_pylist(), strict=True)
+            pairs = zip(lexicons, strings(texts), strict=True)
             results = [None if text is None else rewrite(lexicon, text) for lexicon, text in pairs]
             return pa.array(results, result_type)
 
@@ -139,11 +137,29 @@ def _index(entries: Iterable[dict]) -> tuple[dict, dict]:
     return single, longer
 
 
+class _WordService:
+    """The broadcast entries behind the interface of a translation service."""
+
+    def __init__(self, shared: Broadcast):
+        self.shared = shared
+        self.lexicon: _Lexicon | None = None
+
+    def __call__(self, texts: list[str], src: str) -> list[str]:
+        self.lexicon = self.lexicon or _Lexicon(*self.shared.value)
+        return [self.lexicon.by_word(text, src) for text in texts]
+
+
 class _Lexicon:
     """Rewrites one text at a time with indexed entries."""
 
     def __init__(self, single: dict, longer: dict):
+        def replace_words(token: str, language: str | None) -> str:
+            pieces = _WORD.split(token)
+            return "".join(map(single[language].get, pieces, pieces))
+
         self.single, self.longer = single, longer
+        # Most of what stands between two spaces recurs, and finding its words is the slow part.
+        self.replace_words = lru_cache(_CACHED_TOKENS)(replace_words)
 
     def detect(self, text: str) -> tuple[str | None, int]:
         found = _WORD.findall(text)
@@ -155,9 +171,7 @@ class _Lexicon:
         return (self.detect(text)[0] or LANGUAGES[0]) if src == "auto" else src
 
     def by_word(self, text: str, src: str | None) -> str:
-        terms = self.single[self.language(text, src)]
-        pieces = _WORD.split(text)
-        return "".join(map(terms.get, pieces, pieces))
+        return " ".join(map(self.replace_words, text.split(" "), repeat(self.language(text, src))))
 
     def by_phrase(self, text: str, src: str) -> tuple[str, int]:
         language = self.language(text, src)

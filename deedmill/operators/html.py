@@ -150,6 +150,8 @@ class _Page:
             self._end_inside(_PARENTS[tag])
         elif tag in _ENDS_PARAGRAPH:
             self._end("p")
+        if tag == "table" and self._innermost_table_part() not in _CELL:
+            self._end("table")
         element = _Element(tag, len(self.pieces))
         if tag in _CELL:
             for ancestor in self.open:
@@ -169,6 +171,9 @@ class _Page:
         if tag in _VOID:
             self._end_from(len(self.open) - 1)
 
+    def _innermost_table_part(self) -> str | None:
+        return next((each.tag for each in reversed(self.open) if each.tag in _TABLE_PARTS), None)
+
     def _end(self, tag: str) -> None:
         """End the nearest open element of this name within the current cell or table."""
         boundary = {"table"} if tag in _TABLE_PARTS else _TABLE_PARTS

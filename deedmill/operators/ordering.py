@@ -10,8 +10,7 @@ never the result.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -100,25 +99,16 @@ def scan_in_order(
     `order` must tell the rows of a group apart. `df` is read several times, so materialize it
     first unless it is cheap to compute.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    terms = [F.col(term) if isinstance(term, str) else term for term in order]
-    placed = df.withColumn(
-        "_position",
-        F.struct(key_hash.alias("key"), *(term.alias(f"by{n}") for n, term in enumerate(terms))),
-    )
-    cuts, cut_keys = _cut_points(placed.select("_position"))
-    chunked = placed.withColumn("_chunk", _cuts_passed(F.col("_position"), cuts, len(cut_keys)))
-
-    rows = Window.partitionBy("_chunk", *keys).orderBy(*terms)
+    key_hash = F.xxhash64(*keys)
+    chunked, cut_keys = _with_chunks(df, key_hash, order)
+    rows = Window.partitionBy("_chunk", *keys).orderBy(*order)
     inside = (
         chunked.drop("_position")
         .repartitionById(len(cut_keys) + 1, "_chunk")
         .withColumns({f"_inside_{name}": each.inside(rows) for name, each in measures.items()})
     )
     carried = _carried_values(chunked.where(key_hash.isin(set(cut_keys))), keys, measures)
-    same_chunk = reduce(
-        and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_chunk", *keys))
-    )
+    same_chunk = F.expr(" AND ".join(f"`{key}` <=> `_of_{key}`" for key in ("_chunk", *keys)))
     # Only groups that a cut falls into have a summary, so it has at most 2 * MAX_CHUNKS rows.
     return inside.join(F.broadcast(carried), same_chunk, "left").select(
         *df.columns,
@@ -132,9 +122,29 @@ def scan_in_order(
 def with_ordinal(
     df: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Number all rows without gaps from `start`, in ascending `order`, as a new first column."""
-    numbered = scan_in_order(df, [], order, _number=row_number())
-    return numbered.select((F.col("_number") + (start - 1)).alias(name), *df.columns)
+    """Number all rows without gaps from `start`, in ascending `order`, as a new first column.
+
+    As with `scan_in_order`, `df` is read several times.
+    """
+    chunked, cut_keys = _with_chunks(df, F.lit(0), order)
+    sizes = dict(chunked.groupBy("_chunk").count().collect())
+    offsets = accumulate((sizes.get(chunk, 0) for chunk in range(len(cut_keys))), initial=start - 1)
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_chunk")]
+    number = row_number().inside(Window.partitionBy("_chunk").orderBy(*order))
+    placed = chunked.drop("_position").repartitionById(len(cut_keys) + 1, "_chunk")
+    return placed.select((offset + number).alias(name), *df.columns)
+
+
+def _with_chunks(
+    df: DataFrame, key_hash: Column, order: Sequence[Column | str]
+) -> tuple[DataFrame, list[int]]:
+    """Add each row's `_position` and `_chunk`, and return the key hash at every cut as well."""
+    terms = (F.col(term) if isinstance(term, str) else term for term in order)
+    fields = (term.alias(f"by{n}") for n, term in enumerate(terms))
+    placed = df.withColumn("_position", F.struct(key_hash.alias("key"), *fields))
+    cuts, cut_keys = _cut_points(placed.select("_position"))
+    chunk = _cuts_passed(F.col("_position"), cuts, len(cut_keys))
+    return placed.withColumn("_chunk", chunk), cut_keys
 
 
 def _neighbour(value: Column | str, shift: Callable, at_border: Callable) -> Measure:

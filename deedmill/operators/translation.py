@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.batches import strings
 from deedmill.listing import PARTY_NAMES, TEXT_CELLS
 from deedmill.operators.joins import salted_join
 from deedmill.workspace import materialize
@@ -48,7 +49,7 @@ class ServiceTranslator:
 
         @F.arrow_udf(", ".join(f"`{name}` string" for name in outputs))
         def translated(*inputs: pa.Array) -> pa.Array:
-            results = [self._translate_values(values.to_pylist(), src) for values in inputs]
+            results = [self._translate_values(strings(values), src) for values in inputs]
             errors = [None] * len(inputs[0])
             for _, failures in results:
                 for row, failure in failures.items():

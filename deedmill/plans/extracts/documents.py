@@ -55,7 +55,7 @@ def decode_objects(
     decoded = materialize(decode_pages(files, [key], decoder, pages))
     if failures := unreadable.write(decoded.where("failure IS NOT NULL").select(key, "failure")):
         log.warning("%d files could not be read; see %s", failures, unreadable)
-    return decoded.select(key, "page_no", F.inline(page_objects()))
+    return page_objects(decoded, [key])
 
 
 def unread_pages(files: DataFrame, key: str, decoder: Decoder = decode_extract) -> DataFrame:

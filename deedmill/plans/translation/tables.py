@@ -72,13 +72,14 @@ def translate_in_slices(
     """Translate `records` into the keyed table at `path`, in slices by index; return its rows.
 
     Progress is committed every `slices_per_commit` slices. A run starts at `first_slice`, by
-    default after the last slice stored; a slice done again overwrites its rows. Empty cells stay
-    empty, and a row whose call failed is kept with its `translation_error`.
+    default after the last full slice stored; a slice done again overwrites its rows. Empty cells
+    stay empty, and a row whose call failed is kept with its `translation_error`.
     """
     spark = records.sparkSession
     target = UpsertTable(path, ["row_index"])
     if first_slice is None and target.exists(spark):
-        first_slice = target.read(spark).selectExpr("max(slice_no) + 1").first()[0]
+        stored = target.read(spark).groupBy("slice_no").count()
+        first_slice = stored.selectExpr(f"max(slice_no + count DIV {slice_size})").first()[0]
 
     numbered = with_ordinal(records.select("row_index", *CELLS), ["row_index"], "position")
     sliced = numbered.selectExpr("row_index", f"position DIV {slice_size} AS slice_no", *CELLS)

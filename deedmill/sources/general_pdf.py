@@ -1,0 +1,30 @@
+"""A decoder for PDFs with embedded fonts and rotated pages, where `pdfplumber` is installed."""
+
+import io
+from collections.abc import Collection
+
+from deedmill.sources.extract_format import Mark
+
+try:
+    import pdfplumber
+except ImportError as error:
+    raise ImportError("install deedmill[pdf] here and on all executors") from error
+
+_KINDS = ("char", "line", "rect", "curve")
+
+
+def decode_any(content: bytes, wanted: Collection[int] | None) -> list[list[Mark] | None]:
+    """Return the marks of each wanted page, kind by kind and in drawing order within a kind."""
+    with pdfplumber.open(io.BytesIO(content)) as document:
+        return [
+            _marks(page.objects) if wanted is None or page_no in wanted else None
+            for page_no, page in enumerate(document.pages)
+        ]
+
+
+def _marks(objects: dict[str, list[dict]]) -> list[Mark]:
+    return [
+        (kind, found.get("text"), found["x0"], found["top"], found["x1"], found["bottom"])
+        for kind in _KINDS
+        for found in objects.get(kind, ())
+    ]

@@ -7,7 +7,7 @@ Python, and what is stored or shuffled, several times smaller. Spark spells the
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -56,18 +56,26 @@ def decode_pages(
     return narrow.mapInArrow(decode, schema).select(*keep, "decoded.*")
 
 
-def page_objects(marks: str = "marks") -> Column:
-    """The array of a page's objects in drawing order, with each run of text spelled out."""
-    return F.expr(
-        f"""flatten(transform({marks}, m -> if(coalesce(length(m.text), 0) < 2, array(m),
-            transform(split(m.text, ''), (letter, n) -> struct(
-                m.obj_id + n AS obj_id,
-                m.kind,
-                letter AS text,
-                m.x0 + (m.x1 - m.x0) * n / length(m.text) AS x0,
-                m.top,
-                m.x0 + (m.x1 - m.x0) * (n + 1) / length(m.text) AS x1,
-                m.bottom)))))"""
+def page_objects(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Expand decoded pages into a row per shape and character, spelling out each run of text."""
+
+    def border(letters: str) -> str:
+        return f"x0 + (x1 - x0) * ({letters}) / length(text)"
+
+    return (
+        pages.selectExpr(*keep, "page_no", "inline(marks)")
+        .selectExpr("*", "posexplode_outer(split(nullif(text, ''), '')) AS (n, letter)")
+        .selectExpr(
+            *keep,
+            "page_no",
+            "obj_id + coalesce(n, 0) AS obj_id",
+            "kind",
+            "coalesce(letter, text) AS text",
+            f"if(n IS NULL, x0, {border('n')}) AS x0",
+            "top",
+            f"if(n IS NULL, x1, {border('n + 1')}) AS x1",
+            "bottom",
+        )
     )
 
 

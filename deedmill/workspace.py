@@ -15,11 +15,14 @@ def shared_folder(spark: SparkSession) -> str:
     because no other machine could read such a folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir() or ""
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
+        if not in_use.startswith(f"{hadoop_path(spark, named)[1].toString()}/"):
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="deedmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="deedmill-"))
     return context.getCheckpointDir()
 
 

@@ -1,6 +1,10 @@
 """Manifests, downloads, saved files and PDF decoding."""
 
+import runpy
+import sys
 import time
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pytest
 
@@ -127,3 +131,12 @@ def test_another_decoder_can_take_over(spark, tmp_path):
     files = frame(spark, "id int, content binary", [(1, b"%PDF-2.0 %%EOF")])
     objects = decode_objects(files, "id", ParquetTable(str(tmp_path)), decoder)
     assert_same_rows(objects.select("obj_id", "text"), [(0, None), (1, "x")])
+
+
+def test_the_optional_decoder_passes_on_what_its_library_finds(monkeypatch):
+    box = {"x0": 1, "top": 2, "x1": 3, "bottom": 4}
+    page = SimpleNamespace(objects={"rect": [box], "image": [box], "char": [{**box, "text": "a"}]})
+    stand_in = SimpleNamespace(open=lambda file: nullcontext(SimpleNamespace(pages=[page, page])))
+    monkeypatch.setitem(sys.modules, "pdfplumber", stand_in)
+    decode_any = runpy.run_module("deedmill.sources.general_pdf")["decode_any"]
+    assert decode_any(b"", {0}) == [[("char", "a", 1, 2, 3, 4), ("rect", None, 1, 2, 3, 4)], None]

@@ -1,11 +1,13 @@
 """Every job with one right answer, against its SQL statement or a plain Python version."""
 
+import re
+
 import pytest
 
 from deedmill.jobs import JOBS
 from deedmill.plans.statements import statement_names
 from tests.brute_force import downloads, layout, listings, parties, texts
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 STATED_IN_SQL = [name for name in statement_names() if name in JOBS]
 PLAIN_VERSIONS = {
@@ -16,9 +18,15 @@ PLAIN_VERSIONS = {
 }
 
 
+def run(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(result))
+    return result.toArrow()
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_equals_its_sql_statement(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(name, data_dir)
+    result, expected = run(spark, data_dir, name), run_sql(name, data_dir)
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
@@ -26,4 +34,4 @@ def test_job_equals_its_sql_statement(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", PLAIN_VERSIONS)
 def test_job_equals_its_plain_version(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), PLAIN_VERSIONS[name](data_dir))
+    assert_same_rows(run(spark, data_dir, name), PLAIN_VERSIONS[name](data_dir))

@@ -20,6 +20,7 @@ ROWS_BY_MARKUP = {
     "<tr id=tbdata><td> a\n &nbsp;b<br><br/> c</br>&amp;lt;&#x915;": [["a b\nc\n&lt;क"]],
     "<tr id=tbdata><td>a<table><tr><td>b<td>c</table>d<td>e": [["abcd", "b", "c", "e"]],
     "<tr id=tbdata><td><b>a</div>b</td>between<td>c</b>d": [["ab", "cd"]],
+    "<tr id=tbdata><td>a</td><table><tr><td>b": [["a"]],
     "<tbody id=tbdata><tr><td>a<tr><td>b<tbody><tr><td>c": [["a", "b"]],
     f"<tr id=tbdata><td><a href=' ../x?a=1&amp;b&copy=2 '>{LABEL}</a><a href=y></a>": [
         ["https://portal.example/x?a=1&b&copy=2"]

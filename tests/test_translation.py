@@ -127,6 +127,8 @@ def test_slices_resume_after_a_stop_without_doubling(spark, calls, tmp_path):
     assert [batch for batch in calls.read() if "a" in batch] == [["a"]]
     again = run(records(spark, "v", "w", "x", "y", "z"), first_slice=2)
     assert details_of(again) == ["A", "", "C", "D", "Z"]
+    grown = run(records(spark, "v", "w", "x", "y", "z", "new"))
+    assert details_of(grown) == ["A", "", "C", "D", "Z", "NEW"]
 
 
 def test_memory_spares_the_service_on_the_next_run(spark, calls, tmp_path):
