@@ -34,14 +34,13 @@ from deedmill.session import build_session
 from deedmill.sources.downloads import Downloader, LiveDownloader, RecordedDownloader, http_get
 from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.files import read_files, read_manifest_files, read_page_files
-from deedmill.sources.inputs import spread
 from deedmill.sources.tables import ParquetTable, Table
 from deedmill.sources.translation_service import HttpTranslationService
 from deedmill.streaming.downloads import extract_arrivals, track_links, track_outages
 from deedmill.streaming.listings import raise_alerts, refresh_listings, upsert_deeds
 from deedmill.streaming.runs import read_landed
 from deedmill.streaming.translation import track_usage
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, spread
 
 API_KEY_VARIABLE = "DEEDMILL_TRANSLATION_KEY"
 

@@ -9,7 +9,7 @@ from deedmill.operators.layout import text_outside_tables, with_key_values, with
 from deedmill.operators.ruled_tables import GRID, MASK, Profile
 from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.pdf import Decoder, decode_pages
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, spread
 
 
 def extract_first_pages(
@@ -32,7 +32,7 @@ def extract_first_pages(
         )
     )
     shapes = pages.withColumn("shapes", F.expr("filter(marks, m -> m.kind != 'char')"))
-    runs = pages.withColumn(
+    runs = spread(pages).withColumn(
         "chars", F.expr("filter(marks, m -> m.kind = 'char' AND m.text IS NOT NULL)")
     )
     layouts = with_tables(runs, shapes, [mask] if mask == grid else [mask, grid])

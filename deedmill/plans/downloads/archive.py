@@ -11,10 +11,10 @@ from deedmill.operators.joins import salted_join
 from deedmill.operators.ranking import latest
 from deedmill.sources.downloads import Downloader, RecordedDownloader
 from deedmill.sources.files import save_files
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.manifests import numbered_entries
 from deedmill.sources.tables import ParquetTable, publish
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 # Where an entry's file is saved, relative to the output folder.
 SAVE_PATH = "out/{}.pdf"

@@ -7,10 +7,10 @@ from deedmill.functions.content import is_whole_pdf
 from deedmill.functions.urls import host, is_web_link
 from deedmill.operators.ordering import row_number, scan_in_order, with_ordinal
 from deedmill.sources.downloads import PAUSE_SECONDS
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.manifests import files_without_urls, numbered_entries, write_manifest
 from deedmill.sources.tables import ParquetTable
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 
 def pending_links(records: DataFrame, responses: DataFrame) -> DataFrame:

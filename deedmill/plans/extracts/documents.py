@@ -11,10 +11,10 @@ from deedmill.operators.joins import salted_join
 from deedmill.plans.downloads.archive import archive_manifests
 from deedmill.sources.downloads import Downloader, RecordedDownloader, latest_downloads
 from deedmill.sources.extract_format import decode_extract
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.pdf import Decoder, decode_pages, page_objects
 from deedmill.sources.tables import ParquetTable, Table, publish
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from deedmill.operators.glossary import Glossary
 from deedmill.operators.headers import column_name
 from deedmill.operators.html import accepted_records, listing_rows, outline_pages
 from deedmill.operators.ordering import following, previous, scan_in_order
-from deedmill.sources.inputs import load, spread
-from deedmill.workspace import materialize
+from deedmill.sources.inputs import load
+from deedmill.workspace import materialize, spread
 
 SEARCH_YEARS = tuple(str(year) for year in range(2018, 2024))
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from deedmill.functions.text import ascii_digits
 from deedmill.operators.joins import join_usually_small
 from deedmill.operators.ranking import top_per_group
-from deedmill.sources.inputs import load, spread
-from deedmill.workspace import materialize
+from deedmill.sources.inputs import load
+from deedmill.workspace import materialize, spread
 
 # BM25's k1 and b: how fast repeats of a token stop counting, and how much length matters.
 SATURATION = 1.2

@@ -11,9 +11,9 @@ from deedmill.listing import CELLS, SEARCH_SCOPE
 from deedmill.operators.headers import with_cell_names, with_source_headers
 from deedmill.operators.html import accepted_records, listing_rows, rejected_rows
 from deedmill.operators.ordering import with_ordinal
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.tables import ParquetTable, Table, publish
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 log = logging.getLogger(__name__)
 

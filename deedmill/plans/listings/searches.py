@@ -14,9 +14,9 @@ from deedmill.operators.ordering import with_ordinal
 from deedmill.operators.search import requested_pages, search
 from deedmill.operators.translation import DEFAULT_SOURCE, ERROR_COLUMN, Translator
 from deedmill.plans.translation.tables import require_distinct, translate_table
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.tables import ParquetTable, Table
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 log = logging.getLogger(__name__)
 

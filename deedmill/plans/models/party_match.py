@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.names import party_names, sound_key
 from deedmill.plans.models.holdout import report, save_model, with_split
-from deedmill.sources.inputs import load, spread
-from deedmill.workspace import cut_lineage, scratch_folder
+from deedmill.sources.inputs import load
+from deedmill.workspace import cut_lineage, scratch_folder, spread
 
 # For each word of one name, the edits to the nearest word of the other. An initial is no edit
 # away from a word that it starts.

@@ -9,7 +9,7 @@ from deedmill.operators.joins import salted_join
 from deedmill.plans.translation.service_log import last_replies
 from deedmill.sources.inputs import load
 from deedmill.sources.tables import publish
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 MIN_TEXTS = 5
 # How many words from its own relative position a word's translation is expected to lie.
@@ -37,7 +37,8 @@ def align_words(replies: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     neighbours = f"""array_distinct(flatten(transform(source, (word, n) -> transform(
         slice(target, {first_near}, {2 * DRIFT + 1}), candidate -> word || ' ' || candidate))))"""
     together = materialize(
-        pairs.selectExpr(f"explode({neighbours}) AS both")
+        spread(pairs)
+        .selectExpr(f"explode({neighbours}) AS both")
         .groupBy("both")
         .count()
         .selectExpr(

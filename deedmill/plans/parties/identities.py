@@ -16,8 +16,8 @@ from deedmill.operators.graph import node_id, with_components
 from deedmill.operators.joins import salted_join
 from deedmill.operators.similarity import one_edit_links
 from deedmill.plans.models.party_match import score_pairs, train_matcher
-from deedmill.sources.inputs import load, spread
-from deedmill.workspace import cut_lineage, materialize
+from deedmill.sources.inputs import load
+from deedmill.workspace import cut_lineage, materialize, spread
 
 # The words that end a firm's name: limited, company, developers, credit society, society, bank.
 FIRM_WORDS = ("मर्यादित", "कंपनी", "विकासक", "पतसंस्था", "संस्था", "बँक")
@@ -85,7 +85,7 @@ def _variant_links(profiles: DataFrame, matcher: PipelineModel | None) -> DataFr
         .select(F.col("node").alias("a"), node_id("place", "turned").alias("b"))
         .where("a != b")
     )
-    pairs = one_edit_links(profiles, ["place"], "sound").union(surname_first)
+    pairs = one_edit_links(spread(profiles), ["place"], "sound").union(surname_first)
     for side in "ba":
         named = profiles.selectExpr(f"node AS {side}", f"commonest.party_name AS name_{side}")
         pairs = pairs.join(named, side)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from deedmill.functions.text import amount, ascii_digits, day_month_year, matched
 from deedmill.listing import PARTY_CELLS, PLACE
 from deedmill.operators.ranking import latest
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.tables import publish
-from deedmill.workspace import scratch_folder
+from deedmill.workspace import scratch_folder, spread
 
 REGISTER_KEY = ("office", "deed_year", "deed_no")
 SCRAPE_ORDER = ("scraped_at", "row_index")

@@ -8,10 +8,10 @@ from deedmill.operators.html import accepted_records, listing_rows
 from deedmill.operators.ordering import following, group_size, previous, row_number, scan_in_order
 from deedmill.operators.ranking import latest
 from deedmill.plans.register.deeds import SCRAPE_ORDER
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.tables import ParquetTable, Table, publish
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 HAS_KEY = " AND ".join(f"{name} != ''" for name in DEED_KEY)
 LACKS_KEY = f"({HAS_KEY}) IS NOT TRUE"

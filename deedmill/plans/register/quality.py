@@ -7,8 +7,8 @@ from deedmill.functions.text import has_devanagari
 from deedmill.listing import CELLS
 from deedmill.operators.ordering import previous, scan_in_order
 from deedmill.plans.register.deeds import REGISTER_KEY, with_register_key
-from deedmill.sources.inputs import load, spread
-from deedmill.workspace import materialize
+from deedmill.sources.inputs import load
+from deedmill.workspace import materialize, spread
 
 
 def profile_cells(records: DataFrame) -> DataFrame:

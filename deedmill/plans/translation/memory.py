@@ -16,9 +16,9 @@ from deedmill.operators.translation import (
     translate_texts,
 )
 from deedmill.plans.translation.service_log import ANSWERED, last_replies
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 
 def remember_replies(calls: DataFrame, memory: UpsertTable) -> None:

@@ -16,10 +16,10 @@ from deedmill.operators.translation import (
     Translator,
     translate_records,
 )
-from deedmill.sources.inputs import input_path, load, spread
+from deedmill.sources.inputs import input_path, load
 from deedmill.sources.tables import ParquetTable, Table, publish
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, spread
 
 SLICES_PER_COMMIT = 1_000_000
 

@@ -7,7 +7,8 @@ from deedmill.functions.text import has_devanagari, words
 from deedmill.listing import TEXT_CELLS
 from deedmill.operators.glossary import Glossary
 from deedmill.operators.translation import DEFAULT_SOURCE
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
+from deedmill.workspace import spread
 
 
 def untranslated_words(

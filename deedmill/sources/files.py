@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.listing import SEARCH_SCOPE
+from deedmill.operators.joins import join_usually_small
 from deedmill.operators.ordering import with_ordinal
-from deedmill.workspace import hadoop_path
+from deedmill.workspace import hadoop_path, materialize
 
 STAGING_FOLDER = "_staging"
 
@@ -25,7 +26,8 @@ def read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     files = files.select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
     )
-    return with_ordinal(files, ["path"], "file_no")
+    numbers = materialize(with_ordinal(files.select("path"), ["path"], "file_no"))
+    return join_usually_small(files, numbers, ["path"], "inner", spread_by="path")
 
 
 def read_page_files(spark: SparkSession, folder: str, page_url: str | None = None) -> DataFrame:
@@ -70,15 +72,24 @@ def save_files(df: DataFrame, folder: str, path: str, content: str) -> None:
             for parent in {posixpath.dirname(target) for target in targets}:
                 filesystem.create_dir(parent)
             for target, data in zip(targets, batch[content], strict=True):
-                with filesystem.open_output_stream(staged, compression=None) as stream:
-                    stream.write(data.as_buffer())
-                filesystem.move(staged, target)
+                _write_whole(filesystem, data.as_buffer(), staged, target)
             yield batch.select([path])
 
     saved = df.select(path, content).mapInArrow(write, f"`{path}` string")
     saved.write.save(format="noop", mode="append")
 
 
+def _write_whole(filesystem: FileSystem, data: pa.Buffer, staged: str, target: str) -> None:
+    try:
+        with filesystem.open_output_stream(staged, compression=None) as stream:
+            stream.write(data)
+        filesystem.move(staged, target)
+    except OSError:
+        if filesystem.get_file_info(staged).type == FileType.File:
+            filesystem.delete_file(staged)
+        raise
+
+
 def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 

@@ -1,11 +1,8 @@
 """The input tables of the jobs: one Parquet table per name in a data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.listing import CELLS, SEARCH_SCOPE
-from deedmill.workspace import hadoop_path
 
 _SCOPE = ", ".join(f"{name} string" for name in SEARCH_SCOPE)
 _CELLS = ", ".join(f"{name} string" for name in CELLS)
@@ -33,9 +30,6 @@ SCHEMAS = {
     "party_reviews": "pair_id bigint, name_a string, name_b string, same_party boolean",
 }
 
-# Compressed input that is worth a task of its own.
-_MIN_BYTES_PER_TASK = 64 * 1024
-
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -44,19 +38,3 @@ def input_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small scan out to the idle cores, ahead of costly work on each row.
-
-    A few megabytes of compressed pages are seconds of parsing but only one input split. A scan
-    large enough to occupy the cores by itself is returned as it is, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores, splits = spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
-    if 2 * splits > cores:
-        return df
-    paths = (hadoop_path(spark, unquote(file)) for file in df.inputFiles())
-    size = sum(filesystem.getFileStatus(path).getLen() for filesystem, path in paths)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > splits else df

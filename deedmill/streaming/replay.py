@@ -6,8 +6,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.sources.inputs import load, spread
+from deedmill.sources.inputs import load
 from deedmill.streaming.runs import read_landed
+from deedmill.workspace import spread
 
 WAVES = 3
 

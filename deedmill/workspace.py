@@ -1,12 +1,16 @@
-"""Shared scratch space for intermediate results that must outlive any one executor."""
+"""Where jobs work: shared scratch space that outlives any one executor, and the cores."""
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Compressed input that is worth a task of its own.
+_MIN_BYTES_PER_TASK = 64 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -60,3 +64,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint `df` in the shared folder, for the narrow state of an iterative algorithm."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a small stored input out to the idle cores, ahead of costly work on each row.
+
+    A few megabytes of compressed pages are seconds of parsing but only one input split. An input
+    large enough to occupy the cores by itself is returned as it is, without a shuffle.
+    """
+    spark = stored.sparkSession
+    tasks, splits = spark.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
+    if 2 * splits > tasks:
+        return stored
+    if files := stored.inputFiles():
+        paths = (hadoop_path(spark, unquote(file)) for file in files)
+        size = sum(filesystem.getFileStatus(path).getLen() for filesystem, path in paths)
+        tasks = min(tasks, size // _MIN_BYTES_PER_TASK)
+    return stored.repartition(tasks) if tasks > splits else stored

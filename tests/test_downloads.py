@@ -79,6 +79,14 @@ def test_files_cannot_be_saved_outside_the_folder(spark, tmp_path):
         save_files(rows, f"{tmp_path}/out", "path", "content")
 
 
+def test_a_failed_save_leaves_no_partial_file(spark, tmp_path):
+    (tmp_path / "taken by a folder").mkdir()
+    rows = frame(spark, "path string, content binary", [("taken by a folder", b"x")])
+    with pytest.raises(Exception, match="directory"):
+        save_files(rows, str(tmp_path), "path", "content")
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+
 def test_the_content_store_keeps_each_file_once(spark, tmp_path):
     old, new = pdf_file(""), pdf_file("", "")
     served = [("a", old), ("b", old), ("a", new), ("b", new[:-9])]

@@ -10,10 +10,9 @@ from deedmill.listing import CELLS, SOURCE_HEADERS
 from deedmill.plans.listings.database import embedded_table, store_records
 from deedmill.plans.listings.scrape import append_pages, scrape_pages
 from deedmill.plans.register.history import merge_pages, start_current_table
-from deedmill.sources.inputs import spread
 from deedmill.sources.tables import JdbcTable, ParquetTable, publish
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import materialize, shared_folder
+from deedmill.workspace import materialize, shared_folder, spread
 from tests.support import assert_same_rows, frame, listing_row, result_page, tuples
 
 PAIRS = "key int, value string"
