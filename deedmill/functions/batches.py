@@ -1,16 +1,32 @@
 """NumPy helpers for the few steps that work on whole Arrow batches inside a task."""
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches down to at most `rows` rows, for work that needs much memory per row."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def strings(values: pa.Array) -> list[str | None]:
     """Strings as Python objects, several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def code_points(texts: pa.Array) -> pa.Array:
+    """The code points of non-null texts, each as a string of its own."""
+    data = np.frombuffer("".join(strings(texts)).encode(), dtype="uint8")
+    continues_a_code_point = data >> 6 == 0b10
+    borders = np.append(np.flatnonzero(~continues_a_code_point), len(data)).astype("int32")
+    return pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
+
+
 def list_borders(lists: pa.Array) -> np.ndarray:
     """Where each list starts among the flattened items, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])

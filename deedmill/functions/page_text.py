@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedmill.functions.batches import list_borders, list_owners, strings, struct_fields
+from deedmill.functions.batches import code_points, list_borders, list_owners, struct_fields
 
 # The step in `top` that starts a line and the gap that starts a word, in points.
 LINE_GAP = 3
@@ -82,16 +82,15 @@ class _Chars:
     @classmethod
     def of(cls, pages: pa.Array, runs: bool) -> "_Chars":
         text = pages.flatten().field("text")
-        columns = [list_owners(pages), *struct_fields(pages, "obj_id", *_SIDES)]
+        page = list_owners(pages)
+        obj_id, x0, top, x1, bottom = struct_fields(pages, "obj_id", *_SIDES)
         if runs:
             lengths = pc.utf8_length(text).to_numpy()
-            text = pa.array(list("".join(strings(text))), pa.string())
-            columns = [np.repeat(column, lengths) for column in columns]
-        page, obj_id, x0, top, x1, bottom = columns
-        if runs:
-            n = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            length = np.repeat(lengths, lengths)
-            x0, x1 = x0 + (x1 - x0) * n / length, x0 + (x1 - x0) * (n + 1) / length
+            run = np.repeat(np.arange(len(text)), lengths)
+            n = np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
+            x0, x1 = (x0[run] + (x1 - x0)[run] * edge / lengths[run] for edge in (n, n + 1))
+            page, obj_id, top, bottom = page[run], obj_id[run], top[run], bottom[run]
+            text = code_points(text)
         blank = np.asarray(pc.equal(pc.utf8_trim_whitespace(text), ""))
         return cls(page, obj_id, text, blank, x0, top, x1, bottom)
 

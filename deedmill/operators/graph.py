@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from deedmill.functions.batches import in_slices
 from deedmill.operators.joins import salted_join
 from deedmill.workspace import cut_lineage
 
@@ -164,13 +165,12 @@ def _checkpoint_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, f
 
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     pending, pending_rows = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            pending.append(batch.slice(start, rows))
-            pending_rows += len(pending[-1])
-            if pending_rows >= rows:
-                yield pa.Table.from_batches(pending)
-                pending, pending_rows = [], 0
+    for batch in in_slices(batches, rows):
+        pending.append(batch)
+        pending_rows += len(batch)
+        if pending_rows >= rows:
+            yield pa.Table.from_batches(pending)
+            pending, pending_rows = [], 0
     if pending:
         yield pa.Table.from_batches(pending)
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from deedmill.functions.batches import in_slices
 from deedmill.functions.urls import link_or_text
 from deedmill.listing import CELLS, LINK_LABEL, ROW_ID, TOTAL_ID
 
+_PAGES_PER_BATCH = 128
 _OUTLINE = pa.struct(
     {
         "rows": pa.list_(pa.list_(pa.struct({"text": pa.string(), "href": pa.string()}))),
@@ -27,6 +29,7 @@ _OUTLINE = pa.struct(
     }
 )
 
+# A token is a comment, an element of raw text, a tag, a cut-off tag, a declaration or some text.
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -63,7 +66,7 @@ def outline_pages(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, _PAGES_PER_BATCH):
             outlines = [_Page(html or "").outline() for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("outline", pa.array(outlines, _OUTLINE))
 

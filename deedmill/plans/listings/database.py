@@ -1,6 +1,6 @@
 """Raw records in a relational database."""
 
-import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +27,13 @@ def configured_table(spark: SparkSession, name: str) -> JdbcTable:
     return JdbcTable(options.pop("url"), name, options)
 
 
-def embedded_table(spark: SparkSession, name: str) -> JdbcTable:
-    """Return a table of a new in-memory Derby database, which only a local session can see."""
+def embedded_table(spark: SparkSession, database: str, name: str) -> JdbcTable:
+    """Return a table of an in-memory Derby database, which only a local session can see."""
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"on a cluster, set {JDBC_SETTINGS}url to a database all executors reach")
     # Derby would otherwise write a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return JdbcTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", name)
+    return JdbcTable(f"jdbc:derby:memory:{quote(database, safe='')};create=true", name)
 
 
 def store_records(records: DataFrame, table: Table, mode: WriteMode = "replace") -> int:
@@ -46,7 +46,9 @@ def database_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Without a configured database, a local session uses one inside its own process.
     """
-    configured = spark.conf.get(f"{JDBC_SETTINGS}url", None)
-    table = (configured_table if configured else embedded_table)(spark, RAW_TABLE)
+    if spark.conf.get(f"{JDBC_SETTINGS}url", None):
+        table = configured_table(spark, RAW_TABLE)
+    else:
+        table = embedded_table(spark, data_dir, RAW_TABLE)
     store_records(load(spark, data_dir, "deed_records"), table)
     return with_cell_names(table.read(spark))

@@ -10,6 +10,7 @@ from deedmill.plans.register.deeds import load_deeds
 from deedmill.workspace import cut_lineage
 
 RANK_ITERATIONS = 20
+BUYERS_PER_PIECE = 32
 
 
 def networks(deeds: DataFrame) -> DataFrame:
@@ -33,17 +34,27 @@ def networks(deeds: DataFrame) -> DataFrame:
 
 
 def payment_links(deeds: DataFrame) -> DataFrame:
-    """Link each buyer (`src`) to each other seller (`dst`), weighted by their number of sales."""
+    """Link each buyer (`src`) to each other seller (`dst`), weighted by their number of sales.
+
+    Sales between the same lists of parties are counted before their links are formed, and a long
+    list of buyers is cut into pieces that different tasks expand.
+    """
+    pieces = f"""transform(sequence(1, greatest(size(buyers), 1), {BUYERS_PER_PIECE}),
+                           start -> slice(buyers, start, {BUYERS_PER_PIECE}))"""
     return (
         deeds.where(F.col("doc_type") == SALE)
         .select(
             F.array_distinct(party_names("claimant")).alias("buyers"),
             F.array_distinct(party_names("executant")).alias("sellers"),
         )
-        .selectExpr("explode(buyers) AS src", "sellers")
-        .selectExpr("src", "explode(array_remove(sellers, src)) AS dst")
+        .selectExpr(f"explode({pieces}) AS buyers", "sellers")
+        .groupBy("buyers", "sellers")
+        .count()
+        .withColumn("src", F.explode("buyers"))
+        .withColumn("dst", F.explode("sellers"))
+        .where("src != dst")
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )
 
 

@@ -1,7 +1,7 @@
 """PDF bytes as rows of positioned characters and shapes.
 
 Decoders hand over runs of text rather than single characters, which keeps what crosses from
-Python, and what is stored or shuffled, several times smaller. Spark spells the runs out.
+Python, and what is stored or shuffled, several times smaller.
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from deedmill.functions.batches import in_slices
 from deedmill.functions.content import is_whole_pdf
 from deedmill.sources.extract_format import Mark, decode_extract
 
@@ -45,9 +46,8 @@ def decode_pages(
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                yield _decode_batch(batch.slice(start, _FILES_PER_BATCH), decoder, pages)
+        for batch in in_slices(batches, _FILES_PER_BATCH):
+            yield _decode_batch(batch, decoder, pages)
 
     content = F.col("content")
     narrow = files.select(*keep, F.when(is_whole_pdf(content), content).alias("content"))

@@ -55,6 +55,8 @@ def deed_records(sample, rng):
     ]
     for n, (details, names) in enumerate(awkward, 500):
         yield {**base, "doc_no": f"00{n}", "other_info": details, "executant": names}
+    heirs = "\n".join(f"heir {n * 7919}" for n in range(70))
+    yield {**base, "doc_no": "600", "executant": heirs, "claimant": heirs}
     for doc_no in ("9" * 18, "9" * 19, "12\n", "-3"):
         yield {**base, "doc_no": doc_no}
 

@@ -22,7 +22,7 @@ PAIRS = "key int, value string"
 def table(request, spark, tmp_path):
     if request.param == "parquet":
         return ParquetTable(f"{tmp_path}/table")
-    return embedded_table(spark, "records")
+    return embedded_table(spark, str(tmp_path), "records")
 
 
 def test_write_modes(spark, table):
@@ -39,8 +39,8 @@ def test_write_modes(spark, table):
     assert_same_rows(table.read(spark), records)
 
 
-def test_database_reads_are_split_without_losing_rows(spark):
-    table = embedded_table(spark, "numbers")
+def test_database_reads_are_split_without_losing_rows(spark, tmp_path):
+    table = embedded_table(spark, str(tmp_path), "numbers")
     numbers = spark.range(-5, 100).selectExpr("nullif(id, 7) AS row_index")
     table.write(numbers)
     for connections in (1, 3):
@@ -49,7 +49,7 @@ def test_database_reads_are_split_without_losing_rows(spark):
         assert_same_rows(stored, numbers)
 
 
-def test_a_load_that_doubled_rows_is_done_again(spark, monkeypatch):
+def test_a_load_that_doubled_rows_is_done_again(spark, monkeypatch, tmp_path):
     save, saves = DataFrameWriter.save, []
 
     def save_twice_at_first(writer, mode):
@@ -59,7 +59,7 @@ def test_a_load_that_doubled_rows_is_done_again(spark, monkeypatch):
             save(writer, mode="append")
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
-    table = embedded_table(spark, "numbers")
+    table = embedded_table(spark, str(tmp_path), "numbers")
     assert table.write(spark.range(4), "create") == 4
     assert_same_rows(table.read(spark), spark.range(4))
 
