@@ -12,48 +12,38 @@ from deedmill.sources.tables import publish
 from deedmill.workspace import materialize, scratch_folder, spread
 
 MIN_TEXTS = 5
-# How many words from its own relative position a word's translation is expected to lie.
-DRIFT = 12
+# Translations roughly keep their order. The evidence that two words belong together fades with
+# their distance in relative position, and is gone at this many words.
+FADING_DISTANCE = 16
 
 
 def align_words(replies: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Propose a translation for each Devanagari `word` that occurs in at least `min_texts` texts.
 
-    The proposal is the English word with the highest Dice coefficient: the one that shows up
-    near the word most often and elsewhere least. Pairing each word only with its neighbourhood
-    keeps the work linear in the length of a text.
+    The proposal is the English word with the highest Dice coefficient, weighted by distance: the
+    one that shows up near the word most often and elsewhere least. As distant words weigh nothing,
+    the work is linear in the length of a text.
     """
-    pairs = materialize(
-        replies.select(
-            words(F.lower("source_text")).alias("source"), words(F.lower("english")).alias("target")
-        )
-    ).where("size(target) > 0")
+    tokenized = replies.select(
+        words(F.lower("source_text")).alias("source"), words(F.lower("english")).alias("target")
+    )
+    pairs = spread(materialize(tokenized)).where("size(target) > 0")
 
-    def text_counts(side: str, word: str, count: str) -> DataFrame:
-        each_once = pairs.select(F.explode(F.array_distinct(side)).alias(word))
-        return each_once.groupBy(word).agg(F.count("*").alias(count))
+    def counts(word_lists: str, word: str, count: str) -> DataFrame:
+        exploded = pairs.selectExpr(f"explode({word_lists}) AS {word}")
+        return exploded.groupBy(word).agg(F.count("*").alias(count))
 
-    first_near = f"greatest(1, int(n / size(source) * size(target)) + 1 - {DRIFT})"
-    neighbours = f"""array_distinct(flatten(transform(source, (word, n) -> transform(
-        slice(target, {first_near}, {2 * DRIFT + 1}), candidate -> word || ' ' || candidate))))"""
-    together = materialize(
-        spread(pairs)
-        .selectExpr(f"explode({neighbours}) AS both")
-        .groupBy("both")
-        .count()
-        .selectExpr(
-            "substring_index(both, ' ', 1) AS word",
-            "substring_index(both, ' ', -1) AS candidate",
-            "count AS shared_texts",
-        )
-    )
-    frequent = text_counts("source", "word", "text_count").where(
-        (F.col("text_count") >= min_texts) & has_devanagari("word")
+    frequent = (
+        counts("array_distinct(source)", "word", "text_count")
+        .where((F.col("text_count") >= min_texts) & has_devanagari("word"))
+        .join(counts("source", "word", "word_uses"), "word")
     )
-    candidates = text_counts("target", "candidate", "candidate_texts")
-    scored = salted_join(together, candidates, ["candidate"], "inner", spread_by="word")
+    candidates = counts("target", "candidate", "candidate_uses")
+    evidence = materialize(_evidence(pairs))
+    scored = salted_join(evidence, candidates, ["candidate"], "inner", spread_by="word")
     scored = salted_join(scored, frequent, ["word"], "inner", spread_by="candidate")
-    dice = F.expr("2 * shared_texts / (text_count + candidate_texts)")
+    # Rounding keeps the order of a floating-point sum from deciding between equal candidates.
+    dice = F.expr("round(2 * evidence / (word_uses + candidate_uses), 9)")
     return scored.groupBy("word", "text_count").agg(
         F.min_by("candidate", F.struct(-dice, "candidate")).alias("proposed_translation")
     )
@@ -79,3 +69,17 @@ def glossary_learning(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     publish(new_entries, f"{out_dir or scratch_folder(spark)}/proposed_entries")
     return proposals
+
+
+def _evidence(pairs: DataFrame) -> DataFrame:
+    """Sum, over the uses of each `word`, how near each English `candidate` stands to it."""
+    return (
+        pairs.selectExpr("target", "size(source) AS length", "posexplode(source) AS (n, word)")
+        .withColumn("expected", F.expr("(n + 0.5D) * size(target) / length + 0.5D"))
+        .withColumn("start", F.expr(f"greatest(1, int(expected) - {FADING_DISTANCE} + 1)"))
+        .withColumn("near", F.expr(f"slice(target, start, {2 * FADING_DISTANCE})"))
+        .withColumn("candidate", F.explode(F.array_distinct("near")))
+        .withColumn("distance", F.expr("start + array_position(near, candidate) - 1 - expected"))
+        .groupBy("word", "candidate")
+        .agg(F.expr(f"sum(greatest(0, 1 - pow(distance / {FADING_DISTANCE}, 2))) AS evidence"))
+    )
