@@ -24,6 +24,9 @@ LINE_GAP = 3
 WORD_GAP = 3
 
 _SIDES = ("x0", "top", "x1", "bottom")
+_EVERYWHERE = """array(struct(double('-inf') AS x0, double('-inf') AS top,
+                              double('inf') AS x1, double('inf') AS bottom))"""
+_NOWHERE = f"slice({_EVERYWHERE}, 1, 0)"
 
 
 def page_text(
@@ -36,21 +39,22 @@ def page_text(
 
     If given, characters must lie in some box of `inside` and in no box of `outside`.
     """
-    given = {True: inside, False: outside}
-    tests = {wanted: boxes for wanted, boxes in given.items() if boxes is not None}
-    outcomes = list(tests)
 
     @F.arrow_udf("text string, char_count bigint")
-    def read(pages: pa.Array, *box_lists: pa.Array) -> pa.Array:
+    def read(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
         found = _Chars.of(pages, runs)
-        kept = np.ones(len(found.page), dtype=bool)
-        for wanted, boxes in zip(outcomes, box_lists, strict=True):
-            kept &= (np.bincount(found.in_boxes(boxes)[0], minlength=len(kept)) > 0) == wanted
+        kept = np.zeros(len(found.page), dtype=bool)
+        kept[found.in_boxes(wanted)[0]] = True
+        kept[found.in_boxes(unwanted)[0]] = False
         texts = found.assemble(np.flatnonzero(kept), found.page[kept], len(pages))
         counts = np.bincount(found.page[kept & ~found.blank], minlength=len(pages))
         return pa.StructArray.from_arrays([texts, pa.array(counts)], ["text", "char_count"])
 
-    return read(chars, *tests.values())
+    return read(
+        chars,
+        F.expr(_EVERYWHERE) if inside is None else inside,
+        F.expr(_NOWHERE) if outside is None else outside,
+    )
 
 
 def box_texts(chars: Column | str, boxes: Column | str, runs: bool = False) -> Column:
@@ -99,8 +103,9 @@ class _Chars:
         across, down = (self.x0 + self.x1) / 2, (self.top + self.bottom) / 2
         sides = np.array(struct_fields(boxes, *_SIDES))
         char_ranges = pairwise(np.searchsorted(self.page, np.arange(len(boxes) + 1)))
+        box_ranges = pairwise(list_borders(boxes))
         pairs = [np.empty((0, 2), dtype=int)]
-        for (start, end), (first, last) in zip(char_ranges, pairwise(list_borders(boxes))):
+        for (start, end), (first, last) in zip(char_ranges, box_ranges, strict=True):
             h, v = across[start:end, None], down[start:end, None]
             x0, top, x1, bottom = sides[:, first:last]
             holds = (x0 <= h) & (h < x1) & (top <= v) & (v < bottom)
@@ -119,11 +124,9 @@ class _Chars:
         starts_word = self.blank[before] | (self.x0[char] - self.x1[before] > WORD_GAP)
         shown = ~self.blank[char]
         char, region, line = char[shown], region[shown], line[shown]
-        separator = np.select(
-            [np.diff(region, prepend=-1) > 0, np.diff(line, prepend=0) > 0, starts_word[shown]],
-            [0, 1, 2],
-        )
-        separators = pa.array(["", "\n", " "]).take(separator)
+        starts_text, starts_line = np.diff(region, prepend=-1) > 0, np.diff(line, prepend=0) > 0
+        choice = np.select([starts_text, starts_line, starts_word[shown]], [0, 1, 2], default=0)
+        separators = pa.array(["", "\n", " "]).take(choice)
         pieces = pc.binary_join_element_wise(separators, self.text.take(char), "")
         borders = np.searchsorted(region, np.arange(region_count + 1))
         return pc.binary_join(pa.ListArray.from_arrays(borders, pieces), "")

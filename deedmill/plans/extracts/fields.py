@@ -56,8 +56,7 @@ def reconcile(deeds: DataFrame, extracts: DataFrame) -> DataFrame:
             "url", "price AS extract_price", "deed_date AS extract_date", "true AS has_extract"
         )
     )
-    links = listed.groupBy("url").count()
-    unlisted = read.join(links, "url", "left_anti")
+    unlisted = read.join(listed.select("url").distinct(), "url", "left_anti")
     paired = salted_join(listed, read, ["url"], "left", spread_by="row_index")
     return paired.unionByName(unlisted, allowMissingColumns=True).selectExpr(
         "row_index",

@@ -28,12 +28,8 @@ def lost_text(objects: DataFrame) -> DataFrame:
         # As a generator, the text is assembled once and not again for the filter.
         .select(*PAGE, "chars", F.inline(F.array(lost)))
         .where("char_count > 0")
-        .selectExpr(
-            *PAGE,
-            r"bigint(size(filter(chars, c -> c.text RLIKE '\\P{IsWhite_Space}'))) AS page_chars",
-            "char_count AS lost_chars",
-            "text AS lost_text",
-        )
+        .withColumn("page_chars", page_text("chars")["char_count"])
+        .selectExpr(*PAGE, "page_chars", "char_count AS lost_chars", "text AS lost_text")
     )
 
 

@@ -39,7 +39,8 @@ def translate_with_memory(
     time. `memory_hits` counts the cells that the memory served as it stood before.
     """
     known = memory.read(records.sparkSession).where("source_text != ''")
-    texts = cell_values(records, TEXT_CELLS).groupBy("source_text").count()
+    texts = cell_values(records, TEXT_CELLS).select("source_text").distinct()
+    # Not an anti join, which Spark may move below the distinct, onto the skewed cells.
     unknown = texts.join(known, "source_text", "left").where("english IS NULL")
     learned = translate_texts(unknown.select("source_text"), translator, src)
     learned = learned.where("english IS NOT NULL").select(known.columns)

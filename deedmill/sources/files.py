@@ -1,6 +1,7 @@
 """Whole files as rows, and rows as files."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -58,10 +59,11 @@ def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 def save_files(df: DataFrame, folder: str, path: str, content: str) -> None:
     """Write each row's `content` column to the file that its `path` column names under `folder`.
 
-    Tasks write straight to shared storage. A file is written under a private name and then
-    moved into place, so a retried or restarted task never leaves a partial one at `path`.
+    Tasks write straight to shared storage, through Arrow's file systems. A file is written under
+    a private name and then moved into place, so a retry never leaves a partial one at `path`.
     """
-    root_uri = hadoop_path(df.sparkSession, folder)[1].toUri().toASCIIString()
+    hadoop_uri = hadoop_path(df.sparkSession, folder)[1].toUri().toASCIIString()
+    root_uri = re.sub(r"\As3a:", "s3:", hadoop_uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(root_uri)
