@@ -7,7 +7,7 @@ cells. No step here shuffles, so all of them work on streams too.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -29,16 +29,18 @@ _OUTLINE = pa.struct(
     }
 )
 
-# A token is a comment, an element of raw text, a tag, a cut-off tag, a declaration or some text.
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# A token is some text and the markup after it: an element of raw text, a tag, a tag that is cut
+# off, a comment or a declaration.
 _TOKEN = re.compile(
-    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<raw>script|style|title|textarea)(?=[\s/>]){_IN_TAG}.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
-    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>
-    | </?[a-z].*
-    | <[!?/][^>]*>?
-    | (?P<text>.[^<]*)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""(?P<text>[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)
+    (?i: <(?P<raw>script|style|title|textarea)(?=[\s/>]){_IN_TAG}.*?(?:</(?P=raw)\b[^>]*>|\Z)
+       | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>
+       | </?[a-z].*
+       | <!--(?:-?>|.*?(?:--!?>|\Z))
+       | <[^>]*>?
+    )?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute `&copy=1` is a query parameter, not an entity.
@@ -109,15 +111,16 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
-    """An element as the range of the page's text pieces that it encloses."""
+    """An element as the ranges of the page's text pieces and later elements that it encloses."""
 
     tag: str
-    start: int
-    end: int | None = None
-    cells: list["_Element"] = field(default_factory=list)
-    link_attributes: str | None = None
+    attributes: str
+    first_piece: int
+    first_child: int
+    end_piece: int | None = None
+    end_child: int | None = None
 
 
 class _Page:
@@ -125,15 +128,12 @@ class _Page:
 
     def __init__(self, html: str):
         self.pieces: list[str] = []
+        self.elements: list[_Element] = []
         self.open: list[_Element] = []
-        self.rows: list[_Element] = []
-        self.head: _Element | None = None
-        self.total: _Element | None = None
-        for _, closing, tag, attributes, text in _TOKEN.findall(html):
-            tag = tag.lower()
+        for text, _, closing, tag, attributes in _TOKEN.findall(html):
             if text:
                 self.pieces.append(unescape(text).replace("\n", " "))
-            elif tag == "br":
+            if (tag := tag.lower()) == "br":
                 self.pieces.append("\n")
             elif closing:
                 self._end(tag)
@@ -141,71 +141,68 @@ class _Page:
                 self._start(tag, attributes)
 
     def outline(self) -> tuple:
+        ids = [(_attribute(each, "id"), each) for each in self.elements if each.attributes]
         rows = [
-            [(self._text(cell), _attribute(cell.link_attributes, "href")) for cell in row.cells]
-            for row in self.rows
+            [(self._text(cell), self._link(cell)) for cell in self._within(row, _CELL)]
+            for element_id, row in ids
+            if element_id == ROW_ID
         ]
-        headings = [cell for cell in self.head.cells if cell.tag == "th"] if self.head else []
-        return rows, [self._text(cell) for cell in headings], self.total and self._text(self.total)
+        heads = [element for element in self.elements if element.tag == "thead"]
+        headers = [self._text(cell) for head in heads[:1] for cell in self._within(head, {"th"})]
+        totals = (self._text(element) for element_id, element in ids if element_id == TOTAL_ID)
+        return rows, headers, next(totals, None)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _PARENTS:
             self._end_inside(_PARENTS[tag])
         elif tag in _ENDS_PARAGRAPH:
             self._end("p")
-        if tag == "table" and self._innermost_table_part() not in _CELL:
-            self._end("table")
-        element = _Element(tag, len(self.pieces))
-        if tag in _CELL:
-            for ancestor in self.open:
-                ancestor.cells.append(element)
-        elif tag == "a":
-            for ancestor in self.open:
-                if ancestor.link_attributes is None:
-                    ancestor.link_attributes = attributes
-        elif tag == "thead":
-            self.head = self.head or element
-        element_id = _attribute(attributes, "id")
-        if element_id == ROW_ID:
-            self.rows.append(element)
-        elif element_id == TOTAL_ID:
-            self.total = self.total or element
+            if tag == "table" and self._innermost_table_part() not in _CELL:
+                self._end("table")
+        element = _Element(tag, attributes, len(self.pieces), len(self.elements) + 1)
+        self.elements.append(element)
         self.open.append(element)
         if tag in _VOID:
-            self._end_from(len(self.open) - 1)
-
-    def _innermost_table_part(self) -> str | None:
-        return next((each.tag for each in reversed(self.open) if each.tag in _TABLE_PARTS), None)
+            self._end(tag)
 
     def _end(self, tag: str) -> None:
         """End the nearest open element of this name within the current cell or table."""
-        boundary = {"table"} if tag in _TABLE_PARTS else _TABLE_PARTS
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag == tag:
-                self._end_from(depth)
+        for depth, element in enumerate(reversed(self.open), start=1):
+            if element.tag == tag:
+                for ended in self.open[-depth:]:
+                    ended.end_piece, ended.end_child = len(self.pieces), len(self.elements)
+                del self.open[-depth:]
                 return
-            if self.open[depth].tag in boundary:
+            if element.tag == "table" or (element.tag in _TABLE_PARTS and tag not in _TABLE_PARTS):
                 return
 
     def _end_inside(self, parents: set[str]) -> None:
         """End the table parts that are open inside the nearest of `parents`."""
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag in parents:
-                return
-            if self.open[depth].tag in _TABLE_PARTS:
-                self._end_from(depth)
+        while (part := self._innermost_table_part()) and part not in parents:
+            self._end(part)
+
+    def _innermost_table_part(self) -> str | None:
+        for element in reversed(self.open):
+            if element.tag in _TABLE_PARTS:
+                return element.tag
+        return None
+
+    def _within(self, parent: _Element, tags: set[str]) -> list[_Element]:
+        descendants = self.elements[parent.first_child : parent.end_child]
+        return [element for element in descendants if element.tag in tags]
 
-    def _end_from(self, depth: int) -> None:
-        while len(self.open) > depth:
-            self.open.pop().end = len(self.pieces)
+    def _link(self, cell: _Element) -> str | None:
+        links = self._within(cell, {"a"})
+        return _attribute(links[0], "href") if links else None
 
     def _text(self, element: _Element) -> str:
-        lines = "".join(self.pieces[element.start : element.end]).split("\n")
+        lines = "".join(self.pieces[element.first_piece : element.end_piece]).split("\n")
         return "\n".join([" ".join(words) for line in lines if (words := line.split())])
 
 
-def _attribute(attributes: str | None, name: str) -> str | None:
-    for found, *quotings in _ATTRIBUTE.findall(attributes) if attributes else ():
-        if found.lower() == name:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
+def _attribute(element: _Element, name: str) -> str | None:
+    if name in element.attributes.lower():
+        for found, *quotings in _ATTRIBUTE.findall(element.attributes):
+            if found.lower() == name:
+                return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
     return None

@@ -1,4 +1,4 @@
-"""A naive Bayes classifier over arrays of tokens: one pass to train, and a model of fixed size."""
+"""A naive Bayes classifier over arrays of tokens, which trains without iterating."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -7,8 +7,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 4096
-
 
 def train_classifier(
     examples: DataFrame, label: str, min_share: float, smoothing: float = 0.1
@@ -16,7 +14,8 @@ def train_classifier(
     """Learn `label` from `tokens`, or return None if there is no example.
 
     Tokens in less than `min_share` of the examples are ignored. They are mostly names, which say
-    nothing about unseen rows but make the model sure of itself.
+    nothing about unseen rows but make the model sure of itself. That also bounds the vocabulary,
+    at the mean number of tokens per example divided by `min_share`.
     """
     example_count = examples.count()
     if not example_count:
@@ -26,10 +25,8 @@ def train_classifier(
         .groupBy("token")
         .count()
         .where(F.col("count") >= example_count * min_share)
-        .orderBy(F.desc("count"), "token")
-        .limit(VOCABULARY_SIZE)
     )
-    vocabulary = [row["token"] for row in common.collect()] or [""]
+    vocabulary = sorted(row["token"] for row in common.collect()) or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     indexer = StringIndexer(inputCol=label, outputCol="label_no").fit(examples)
     bayes = NaiveBayes(labelCol="label_no", smoothing=smoothing).fit(
