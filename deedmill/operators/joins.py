@@ -10,6 +10,7 @@ from deedmill.workspace import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.deedmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 MAX_SALTS = 1024
+MAX_SKETCHES = 10_000
 
 
 def is_small(df: DataFrame) -> bool:
@@ -28,11 +29,10 @@ def salted_join(
     salted, by a hash of the column `spread_by`, and only their partners in `table` are copied.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    spark = facts.sparkSession
-    salts = min(max(shuffle_partitions(spark), 2), MAX_SALTS)
+    salts = min(max(shuffle_partitions(facts.sparkSession), 2), MAX_SALTS)
     key_hash = F.xxhash64(*keys)
-    # One task merges the sketches: there is one per core, and none holds more than `salts` keys.
-    hashes = facts.select(key_hash.alias("key")).coalesce(spark.sparkContext.defaultParallelism)
+    # One task merges the sketches of all partitions, none of which holds more than `salts` keys.
+    hashes = facts.select(key_hash.alias("key")).coalesce(MAX_SKETCHES)
     frequent = hashes.freqItems(["key"], 1 / salts).first()[0]
     copies = F.when(key_hash.isin(frequent), salts).otherwise(1).cast("bigint")
     return (

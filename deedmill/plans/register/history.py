@@ -43,6 +43,7 @@ def merge_pages(pages: DataFrame, current: UpsertTable, keyless: Table) -> DataF
         .selectExpr(*DEED_KEY, *DEED_VALUES, "captured_at AS as_of", "action")
     )
     current.upsert(changes.drop("action"))
+    current.compact(pages.sparkSession)
     return changes.select(*DEED_KEY, "action")
 
 

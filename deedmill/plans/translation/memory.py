@@ -45,6 +45,7 @@ def translate_with_memory(
     learned = translate_texts(unknown.select("source_text"), translator, src)
     learned = learned.where("english IS NOT NULL").select(known.columns)
     memory.upsert(learned)
+    memory.compact(records.sparkSession)
 
     translations = known.withColumn("hit", F.lit(1)).union(learned.withColumn("hit", F.lit(0)))
     return look_up_cells(records, "row_index", TEXT_CELLS, translations, EMPTY_TEXT).selectExpr(

@@ -52,8 +52,8 @@ def translate_table(
         raise FileExistsError(f"{target} already exists")
     records = with_cell_names(spread(source.read(spark)))
     if header_translator:
-        english = translate_records(records, translator, src, party_names={})
-        english = translate_headers(with_source_headers(english), header_translator)
+        names = translate_headers(with_source_headers(records), header_translator).columns
+        english = translate_records(records, translator, src).toDF(*names, ERROR_COLUMN)
     else:
         english = translate_records(records, translator, src, party_names=party_names)
     return target.write(english, "replace" if replace else "create")

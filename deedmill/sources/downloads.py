@@ -53,7 +53,7 @@ class LiveDownloader:
 
         return (
             urls.select("url")
-            .repartition(self.connections, "url")
+            .repartition(self.connections)
             .mapInArrow(download, "url string, content binary, failure string")
         )
 

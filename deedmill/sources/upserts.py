@@ -9,6 +9,8 @@ from deedmill.operators.ranking import latest
 from deedmill.sources.tables import ParquetTable
 from deedmill.workspace import hadoop_path
 
+COMPACT_AFTER = 32
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -59,11 +61,11 @@ class UpsertTable:
             version = self._last_version(df.sparkSession) + 1
         return ParquetTable(self._folder("changes", version)).write(df)
 
-    def compact(self, spark: SparkSession, min_changes: int = 1) -> None:
-        """Fold the changes into a snapshot, if at least `min_changes` folders have piled up."""
+    def compact(self, spark: SparkSession, force: bool = False) -> None:
+        """Fold the changes into a snapshot, once enough have piled up to slow the readers down."""
         snapshot = max(self._versions(spark, "snapshots"), default=-1)
         pending = [n for n in self._versions(spark, "changes") if n > snapshot]
-        if pending and len(pending) >= min_changes:
+        if pending and (force or len(pending) >= COMPACT_AFTER):
             ParquetTable(self._folder("snapshots", pending[-1])).write(self.read(spark))
 
     def _folder(self, kind: str, version: int | str) -> str:

@@ -15,7 +15,6 @@ from deedmill.sources.upserts import UpsertTable
 
 # Caps the files of one batch, so that a long backlog is committed in steps.
 MAX_BATCH_BYTES = 256 * 1024**3
-COMPACT_AFTER_BATCHES = 32
 
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -34,7 +33,7 @@ def start_upserting(aggregates: DataFrame, table: UpsertTable, checkpoint: str)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         table.upsert(batch, version=batch_no)
-        table.compact(batch.sparkSession, min_changes=COMPACT_AFTER_BATCHES)
+        table.compact(batch.sparkSession)
 
     return _start(aggregates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 

@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from deedmill.plans.downloads.archive import archive_manifests, store_contents
 from deedmill.plans.extracts.documents import decode_objects
@@ -68,6 +69,12 @@ def test_live_downloads_pause(spark):
     assert LiveDownloader().pause_seconds == 2
 
 
+def test_live_downloads_use_all_their_connections(spark):
+    downloader = LiveDownloader(lambda url: b"%d" % TaskContext.get().partitionId(), 8, 0)
+    fetched = downloader.fetch(spark.range(200).selectExpr("string(id) AS url").distinct())
+    assert len({task for _, task, _ in tuples(fetched)}) == 8
+
+
 def test_the_default_client_opens_no_local_file():
     with pytest.raises(ValueError, match="not a web address"):
         http_get("file:///etc/hostname")

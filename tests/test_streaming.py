@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedmill.operators.glossary import Glossary
+from deedmill.sources import upserts
 from deedmill.sources.tables import ParquetTable
-from deedmill.streaming import runs
 from deedmill.streaming.downloads import track_outages
-from deedmill.streaming.listings import refresh_listings, upsert_deeds
+from deedmill.streaming.listings import raise_alerts, refresh_listings, upsert_deeds
 from deedmill.streaming.runs import read_batches, read_landed
 from tests.support import NOON, assert_same_rows, frame, listing_row, result_page, tuples
 
@@ -52,7 +52,7 @@ def test_refresh_adds_each_page_once(spark, land, tmp_path, monkeypatch):
 
 
 def test_a_late_record_is_counted_but_does_not_overwrite(spark, land, tmp_path, monkeypatch):
-    monkeypatch.setattr(runs, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", 2)
     out = f"{tmp_path}/out"
     deed = {"office": "o", "reg_year": "2020", "doc_no": "1", "scraped_at": NOON}
     records = land("deed_records", {**deed, "row_index": 1}, {**deed, "row_index": 2, "office": ""})
@@ -62,6 +62,7 @@ def test_a_late_record_is_counted_but_does_not_overwrite(spark, land, tmp_path,
     assert tuples(current.select("row_index", "first_seen_at", "times_seen")) == [
         (1, late["scraped_at"], 2)
     ]
+    assert all("snapshots" in file for file in current.inputFiles())
     assert tuples(spark.read.parquet(f"{out}/keyless").select("row_index")) == [(2,)]
 
 
@@ -74,3 +75,14 @@ def test_a_late_failure_joins_two_bursts(spark, land, tmp_path):
     assert tuples(track_outages(land("pdf_responses", failure(6)), out)) == [
         ("host", NOON, NOON + timedelta(minutes=12), 5, 2)
     ]
+
+
+def test_a_deed_alerts_once_across_restarts_and_a_new_search_joins_in(spark, land, tmp_path):
+    scope = {"search_year": "2020", "district": "d", "taluka": "t", "village": "v"}
+    deed = {**scope, "office": "o", "reg_year": "2020", "doc_no": "1"}
+    for row_index, request_ids in enumerate(([1], [1, 2])):
+        requests = [{**scope, "request_id": n} for n in request_ids]
+        records = land("deed_records", {**deed, "row_index": row_index})
+        raise_alerts(records, frame(spark, "search_requests", requests), str(tmp_path))
+    alerts = spark.read.parquet(f"{tmp_path}/alerts")
+    assert_same_rows(alerts.select("request_id", "row_index"), [(1, 0), (2, 1)])

@@ -105,7 +105,7 @@ def test_upserts_overwrite_by_key_and_survive_compaction(spark, tmp_path):
     table.upsert(frame(spark, PAIRS, [(2, "c"), (3, "d")]))
     table.upsert(frame(spark, PAIRS, [(2, None)]))
     assert_same_rows(table.read(spark), [(1, "a"), (2, None), (3, "d")])
-    table.compact(spark)
+    table.compact(spark, force=True)
     assert all("snapshots" in file for file in table.read(spark).inputFiles())
     table.upsert(frame(spark, PAIRS, [(1, "e")]))
     assert_same_rows(table.read(spark), [(1, "e"), (2, None), (3, "d")])
