@@ -119,7 +119,8 @@ def page_rank(
     # A score is what came in over links plus an even part of everything that did not.
     received = nodes.selectExpr("node", "shards", "0D AS received")
     even_part = 1 / max(node_count, 1)
-    shards = _link_shards(links, nodes).persist()
+    # Cached by the key of the join, so that an iteration shuffles scores but not links.
+    shards = cut_lineage(_link_shards(links, nodes)).repartition("node", "shard").persist()
     try:
         for _ in range(iterations):
             senders = received.where("shards > 0").selectExpr(
@@ -140,7 +141,7 @@ def page_rank(
 
 
 def _link_shards(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pack each node's outgoing links into shards, partitioned once for all iterations."""
+    """Pack each node's outgoing links into rows of about equal size, one per shard."""
     senders = nodes.selectExpr("node AS src", "sent", "shards AS src_shards")
     targets = nodes.selectExpr("node AS dst", "shards")
     with_targets = salted_join(links, targets, ["dst"], "inner", spread_by="src")
