@@ -76,7 +76,10 @@ def test_similar_names_are_exact_and_nearly_complete(spark, data_dir):
     sets = {name: trigrams(name) for name in sorted(names)}
     holders, expected = defaultdict(list), {}
     for name, own in sets.items():
-        for other, shared in Counter(other for gram in own for other in holders[gram]).items():
+        # A partner lacks at most 30% of the trigrams, so it holds one of the rarest third.
+        rarest = sorted(own, key=lambda gram: len(holders[gram]))[: len(own) // 3 + 1]
+        for other in {other for gram in rarest for other in holders[gram]}:
+            shared = len(own & sets[other])
             if (similarity := shared / (len(own) + len(sets[other]) - shared)) >= 0.7:
                 expected[other, name] = similarity
         for gram in own:
