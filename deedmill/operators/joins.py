@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds much of the larger side."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.workspace import shuffle_partitions
@@ -10,7 +11,9 @@ from deedmill.workspace import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.deedmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 MAX_SALTS = 1024
-MAX_SKETCHES = 10_000
+MIN_ROWS_PER_SALT = 200
+STREAM_SALTS = 32
+_KEY_RANGES = 8 * MAX_SALTS
 
 
 def is_small(df: DataFrame) -> bool:
@@ -20,30 +23,36 @@ def is_small(df: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts each key's rows must be split so that none overfills a task.
+
+    One pass over the keys counts the rows in ranges of their hashes. Only if a range is overfull
+    does a second pass count its keys. Fewer than MAX_SALTS keys can have more than one part.
+    """
+    tasks = min(max(shuffle_partitions(facts.sparkSession), 2), MAX_SALTS)
+    key_hash = F.xxhash64(*keys)
+    key_range = F.pmod(key_hash, F.lit(_KEY_RANGES))
+    ranges = dict(facts.groupBy(key_range).count().collect())
+    share = max(MIN_ROWS_PER_SALT, math.ceil(sum(ranges.values()) / tasks))
+    if overfull := [each for each, rows in ranges.items() if rows > share]:
+        counts = facts.where(key_range.isin(overfull)).groupBy(key_hash).count()
+        if frequent := dict(counts.where(F.col("count") > share).collect()):
+            parts = [math.ceil(rows / share) for rows in frequent.values()]
+            by_key = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(parts))
+            return F.when(key_hash.isin(list(frequent)), by_key[key_hash]).otherwise(1)
+    return F.lit(1)
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
-    """Join, spreading the facts of each frequent key over many tasks.
+    """Join, spreading the facts of each frequent key over as many tasks as it would fill.
 
-    One pass over the keys of `facts` finds those that would overfill a task. Only their rows are
-    salted, by a hash of the column `spread_by`, and only their partners in `table` are copied.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    Only the rows of those keys are salted, by a hash of the column `spread_by`, and only their
+    partners in `table` are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`. The keys
+    of `facts` are read ahead of the join, so store `facts` first if they are costly to compute.
     """
-    salts = min(max(shuffle_partitions(facts.sparkSession), 2), MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    # One task merges the sketches of all partitions, none of which holds more than `salts` keys.
-    hashes = facts.select(key_hash.alias("key")).coalesce(MAX_SKETCHES)
-    frequent = hashes.freqItems(["key"], 1 / salts).first()[0]
-    copies = F.when(key_hash.isin(frequent), salts).otherwise(1).cast("bigint")
-    return (
-        facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))
-        .join(
-            table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))),
-            [*keys, "_salt"],
-            how,
-        )
-        .drop("_salt")
-    )
+    return join_in_parts(facts, table, keys, how, spread_by, salt_count(facts, keys))
 
 
 def join_usually_small(
@@ -51,10 +60,19 @@ def join_usually_small(
 ) -> DataFrame:
     """Broadcast `table` if it measures small, and shuffle with salt if it does not.
 
-    A stream cannot be inspected for frequent keys ahead of time, so it is shuffled without salt.
+    A stream cannot be inspected for frequent keys ahead of time, so all its keys are salted.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if facts.isStreaming:
-        return facts.join(table, list(keys), how)
+        return join_in_parts(facts, table, keys, how, spread_by, F.lit(STREAM_SALTS))
     return salted_join(facts, table, keys, how, spread_by)
+
+
+def join_in_parts(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str, parts: Column
+) -> DataFrame:
+    """Join with each key's facts split into `parts`, an expression of the keys alone."""
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

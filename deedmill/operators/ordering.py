@@ -14,13 +14,15 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, NumericType, StringType
 
-from deedmill.workspace import shuffle_partitions
+from deedmill.operators.joins import is_small
+from deedmill.workspace import materialize, shuffle_partitions
 
 MAX_CHUNKS = 32_768
 MIN_CHUNK_ROWS = 10_000
 SAMPLES_PER_CHUNK = 32
+CUT_POINT_CHARS = 128
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -109,8 +111,7 @@ def scan_in_order(
     )
     carried = _carried_values(chunked.where(key_hash.isin(set(cut_keys))), keys, measures)
     same_chunk = F.expr(" AND ".join(f"`{key}` <=> `_of_{key}`" for key in ("_chunk", *keys)))
-    # Only groups that a cut falls into have a summary, so it has at most 2 * MAX_CHUNKS rows.
-    return inside.join(F.broadcast(carried), same_chunk, "left").select(
+    return inside.join(_broadcast_if_small(carried), same_chunk, "left").select(
         *df.columns,
         *(
             measure.combine(F.col(f"_inside_{name}"), F.col(f"_carried_{name}")).alias(name)
@@ -147,6 +148,17 @@ def _with_chunks(
     return placed.withColumn("_chunk", chunk), cut_keys
 
 
+def _broadcast_if_small(carried: DataFrame) -> DataFrame:
+    """Only groups that a cut falls into have a summary, so it has at most 2 * MAX_CHUNKS rows.
+
+    That bounds a summary of numbers. One that carries texts or lists has to be measured.
+    """
+    if all(isinstance(field.dataType, NumericType) for field in carried.schema):
+        return F.broadcast(carried)
+    stored = materialize(carried)
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
 def _neighbour(value: Column | str, shift: Callable, at_border: Callable) -> Measure:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     boxed = F.struct((F.col(value) if isinstance(value, str) else value).alias("value"))
@@ -164,12 +176,18 @@ def _cut_points(positions: DataFrame) -> tuple[Column, list[int]]:
     worthwhile = max(spark.sparkContext.defaultParallelism, row_count // MIN_CHUNK_ROWS)
     chunks = min(worthwhile, shuffle_partitions(spark), MAX_CHUNKS)
     wanted = chunks * SAMPLES_PER_CHUNK
+    # Any value can be a cut point, so the start of a long text will do.
+    shortened = F.col("_position")
+    for field in positions.schema[0].dataType:
+        if isinstance(field.dataType, StringType):
+            start = F.left(F.col("_position")[field.name], F.lit(CUT_POINT_CHARS))
+            shortened = shortened.withField(field.name, start)
     sample = positions.sample(wanted / max(row_count, wanted), seed=0)
     evenly_spaced = F.expr(
         f"filter(sample, (_, n) -> n > 0 AND n % ceil(size(sample) / {chunks}) = 0)"
     )
     as_json = (
-        sample.agg(F.sort_array(F.collect_list("_position")).alias("sample"))
+        sample.agg(F.sort_array(F.collect_list(shortened)).alias("sample"))
         .select(F.to_json(evenly_spaced, _JSON_OPTIONS))
         .first()[0]
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ _MIN_BYTES_PER_TASK = 64 * 1024
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
 
-    A local session without one gets a temporary folder. A cluster without one is an error,
-    because no other machine could read such a folder.
+    A local session without one gets a temporary folder until it ends. A cluster without one is
+    an error, because no other machine could read such a folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
@@ -26,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="deedmill-"))
+        filesystem, own = hadoop_path(spark, f"file://{tempfile.mkdtemp(prefix='deedmill-')}")
+        filesystem.deleteOnExit(own)
+        context.setCheckpointDir(own.toString())
     return context.getCheckpointDir()
 
 
@@ -54,10 +58,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Each pass then reads only the columns it needs, and counting reads only file footers.
     """
-    spark = df.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    return _store(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a form of `materialize` whose files are removed when the `with` block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda df: _store(df, folder)
+    finally:
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    location = f"{folder}/{uuid.uuid4().hex}"
     df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
