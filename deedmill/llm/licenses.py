@@ -41,8 +41,8 @@ MIN_SIMILARITY = 0.6
 BACKGROUND_PARAGRAPHS = 1_000
 BACKGROUND_PARAGRAPH_BYTES = 10_000
 
-# A paragraph with one of these might state a licence, so it is no example of ordinary prose.
-_LEGAL_WORDS = "(?i)licen[cs]|rights|permi|distribut|domain|prohibit|warrant|under|governed|gpl"
+# A paragraph without any of these is ordinary prose, unless it matches a template.
+_LEGAL_WORDS = r"(?i)licen[cs]|right|permi|distribut|domain|prohibit|warrant|\bunder\b|governed"
 _WORD = rb"[a-z0-9]+"
 _WORD_BYTES = word_bytes(_WORD)
 _EXAMPLES_PER_CLASS = 160
@@ -88,10 +88,12 @@ class LicenseModel:
         for row in np.flatnonzero(probabilities[:, 0] < 0.5).tolist():
             best = 1 + probabilities[row, 1:].argmax()
             predicted, probability = self.classes[best], float(probabilities[row, best])
-            similarity = self.similarity(paragraphs[row].as_py(), predicted)
+            paragraph = paragraphs[row].as_py()
+            similarity = self.similarity(paragraph, predicted)
             confirmed = probability >= MIN_PROBABILITY and similarity >= MIN_SIMILARITY
-            number, family = row - borders[owners[row]], predicted if confirmed else UNKNOWN
-            found[owners[row]].append((number, family, predicted, probability, similarity))
+            if confirmed or re.search(_LEGAL_WORDS.encode(), paragraph):
+                number, family = row - borders[owners[row]], predicted if confirmed else UNKNOWN
+                found[owners[row]].append((number, family, predicted, probability, similarity))
         return found
 
 

@@ -50,13 +50,14 @@ class Settings:
     symbols: int = 1536
     context: int = 2
     dimensions: int = 16
-    noise_samples: int = 24
-    batch_tokens: int = 1024
+    noise_samples: int = 16
+    batch_groups: int = 32
+    group_tokens: int = 32
     phases: int = 4
     min_visits: int = 4_000_000
-    max_epochs: int = 4
-    learning_rate: float = 0.02
-    prior_precision: float = 10.0
+    max_epochs: int = 8
+    learning_rate: float = 0.03
+    prior_precision: float = 3.0
     resident_words: int = RESIDENT_WORDS
     seed: int = 0
 
@@ -84,23 +85,28 @@ class LogBilinear:
         return [vectors[:count], vectors[count : 2 * count], vectors[2 * count :], values[-count:]]
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the mean loss of telling each target from the `noise` symbols."""
+        """The gradient of the mean loss of telling targets from noise.
+
+        The targets form equal groups, and each group shares one row of `noise` symbols.
+        """
         inputs, outputs, positions, biases = self.parts(self.parameters)
         seen = inputs.take(contexts, axis=0).reshape(len(targets), -1)
         predicted = seen @ positions
-        real, fake, odds = outputs.take(targets, axis=0), outputs[noise], math.log(len(noise))
+        grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
+        real, fake = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
+        odds = math.log(noise.shape[1])
         real_error = sigmoid(np.einsum("td,td->t", predicted, real) + biases[targets] - odds) - 1
-        fake_error = sigmoid(predicted @ fake.T + (biases[noise] - odds))
-        pull = real_error[:, None] * real + fake_error @ fake
+        fake_error = sigmoid(grouped @ fake.swapaxes(1, 2) + (biases[noise] - odds)[:, None])
+        pull = real_error[:, None] * real + (fake_error @ fake).reshape(real.shape)
 
         gradient = np.zeros_like(self.parameters)
         of_inputs, of_outputs, of_positions, of_biases = self.parts(gradient)
-        _add_rows(of_inputs, contexts.ravel(), pull @ positions.T)
+        _add_rows(of_inputs, contexts, pull @ positions.T)
         _add_rows(of_outputs, targets, real_error[:, None] * predicted)
-        _add_rows(of_outputs, noise, fake_error.T @ predicted)
+        _add_rows(of_outputs, noise, fake_error.swapaxes(1, 2) @ grouped)
         of_positions += seen.T @ pull
         np.add.at(of_biases, targets, real_error)
-        np.add.at(of_biases, noise, fake_error.sum(axis=0))
+        np.add.at(of_biases, noise.ravel(), fake_error.sum(axis=1).ravel())
         return gradient / len(targets)
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
@@ -195,6 +201,8 @@ def _train_phase(
     settings = model.settings
     rate = settings.learning_rate * (1 - phase / settings.phases)
     decay = settings.prior_precision / max(corpus_tokens, 1)
+    batch_tokens = settings.batch_groups * settings.group_tokens
+    noise_shape = (settings.batch_groups, settings.noise_samples)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(model, parameters=model.parameters.copy())
@@ -206,9 +214,10 @@ def _train_phase(
             examples = np.column_stack([symbols, *histories(symbols, settings.context)])
             tokens += len(symbols)
             for _ in range(passes):
-                order = random.permutation(len(symbols))
-                for batch in np.array_split(order, math.ceil(len(order) / settings.batch_tokens)):
-                    noise = np.searchsorted(cumulative, random.random(settings.noise_samples))
+                # The last batch is filled up from the first.
+                steps = math.ceil(len(symbols) / batch_tokens)
+                for batch in np.resize(random.permutation(len(symbols)), (steps, batch_tokens)):
+                    noise = np.searchsorted(cumulative, random.random(noise_shape))
                     chosen = examples.take(batch, axis=0).astype(np.intp)
                     gradient = own.gradient(chosen[:, 1:], chosen[:, 0], noise)
                     optimizer.step(gradient + decay * own.parameters, rate)
@@ -230,4 +239,4 @@ def _train_phase(
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add `values` to rows of `table` that may repeat; NumPy is far faster on flat places."""
     width = table.shape[1]
-    np.add.at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    np.add.at(table.ravel(), (rows[..., None] * width + np.arange(width)).ravel(), values.ravel())

@@ -62,7 +62,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    cost: float = 1.0,
+    cost: float = 4.0,
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> QualityModel:
@@ -101,13 +101,23 @@ def fit_quality_model(
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number beside each of its different words, word pairs and two-byte endings."""
+    """Each text's number beside each of its different n-grams.
+
+    These are its words and word pairs, and two kinds that carry over to unseen words: the last two
+    bytes of a word, and a word's length with which of the next three repeat the one before.
+    """
     words = Words(texts)
-    before_last = np.where(words.ends - words.starts > 1, words.data[words.ends - 2], 0)
-    endings = mix(before_last.astype(np.uint64) << np.uint64(8) | words.data[words.ends - 1])
+    sizes = words.ends - words.starts
+    endings = np.where(sizes > 1, words.data[words.ends - 2], 0).astype(np.int64) << 8
+    endings |= words.data[words.ends - 1]
     pairs = words.window_starts(2)
-    hashes = np.concatenate([words.hashes, endings, words.gram_hashes(2)[pairs]])
-    rows = np.concatenate([words.owners, words.owners, words.owners[pairs]])
+    echoed = np.zeros(len(words) + 2, dtype=np.int64)
+    echoed[pairs] = words.hashes[pairs] == words.hashes[pairs + 1]
+    fours = words.window_starts(4)
+    shapes = (sizes.clip(max=32) << 16 | echoed[:-2] << 2 | echoed[1:-1] << 1 | echoed[2:])[fours]
+    forms = mix(np.concatenate([endings, shapes]).view(np.uint64))
+    hashes = np.concatenate([words.hashes, words.gram_hashes(2)[pairs], forms])
+    rows = np.concatenate([words.owners, words.owners[pairs], words.owners, words.owners[fours]])
     found = distinct(rows << FEATURE_BITS | top_bits(hashes, FEATURE_BITS))
     return found >> FEATURE_BITS, found & (_FEATURES - 1)
 

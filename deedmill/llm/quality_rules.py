@@ -30,8 +30,9 @@ _QUARTILE_DEVIATIONS = 1.349
 class Rules:
     """The limits of the base rules, the size of the model and the width of the bands.
 
-    A language's band reaches `deviations` robust standard deviations to either side of its median
-    log-perplexity, and at least a factor of `min_factor`. A language with fewer than
+    A language's band reaches so many robust standard deviations below and above its median
+    log-perplexity, and at least a factor of `min_factor` each way. It reaches further down, because
+    good texts are also easy to predict where the corpus repeats them. A language with fewer than
     `min_documents` that pass the base rules takes the band of the whole corpus.
     """
 
@@ -39,22 +40,28 @@ class Rules:
     max_repeat_percent: int = 50
     order: int = 2
     symbols: int = 2048
-    deviations: float = 4.0
+    deviations_below: float = 7.5
+    deviations_above: float = 3.5
     min_factor: float = 1.5
     min_documents: int = 20
     resident_words: int = RESIDENT_WORDS
 
 
-def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """Judge each row by its `text` and `lang`, and return the verdict with its evidence.
 
+    The model is counted from all of `docs`, so junk that is common there looks ordinary to it. Pass
+    `trusted` texts to count it from those instead.
+
     Words lie between ASCII white space. Beside `doc_id` and `lang`, a row has `n_words`,
     `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier one),
     `n_repeat_words` (in runs of three words that occur twice), `base_failed`, `perplexity`, the
     band `lower` to `upper`, and `kept`. An empty text fails the base rules. A null language is a
     language of its own. Repeated rows count in the model and the bands as often as they occur.
     """
-    rows = _measured(docs, rules).withColumn(
+    rows = _measured(docs, docs if trusted is None else trusted, rules).withColumn(
         "base_failed",
         (F.col("n_words") < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
@@ -84,11 +91,11 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def _measured(docs: DataFrame, rules: Rules) -> DataFrame:
+def _measured(docs: DataFrame, training: DataFrame, rules: Rules) -> DataFrame:
     """Store the statistics of each row, and the log10 of its perplexity."""
     with scratch_tables(docs.sparkSession) as store:
-        lexicon, rare = count_words(docs, rules.symbols, False, store, rules.resident_words)
-        model = fit_kneser_ney(docs, lexicon, rules.order)
+        lexicon, rare = count_words(training, rules.symbols, False, store, rules.resident_words)
+        model = fit_kneser_ney(training, lexicon, rules.order)
 
         def describe(texts: pa.Array) -> Columns:
             words = Words(texts)
@@ -133,11 +140,9 @@ def _bands(groups: GroupedData, rules: Rules) -> DataFrame:
     # Rounding bounds the different values, which is all that an exact percentile holds.
     quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
     first, median, third = (quartiles[n] for n in range(3))
-    reach = F.greatest(
-        rules.deviations * (third - first) / _QUARTILE_DEVIATIONS, F.log10(F.lit(rules.min_factor))
-    )
+    deviation, least = (third - first) / _QUARTILE_DEVIATIONS, F.log10(F.lit(rules.min_factor))
     return groups.agg(
         F.count("*").alias("documents"),
-        (median - reach).alias("lower"),
-        (median + reach).alias("upper"),
+        (median - F.greatest(rules.deviations_below * deviation, least)).alias("lower"),
+        (median + F.greatest(rules.deviations_above * deviation, least)).alias("upper"),
     )
