@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Compressed input that is worth a task of its own.
 _MIN_BYTES_PER_TASK = 64 * 1024
 
@@ -73,9 +75,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    location = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    """Write `df` and let Spark drop the shuffle files behind it, which nothing will read again."""
+    spark, location = df.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    cleans_up = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleans_up)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
