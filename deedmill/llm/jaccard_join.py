@@ -163,8 +163,7 @@ class _PrefixJoin:
         first_sets = self.sets.groupBy(F.col("group").alias("leader")).agg(F.min("set").alias("a"))
         leaders = salted_join(chosen, first_sets, ["leader"], "inner", spread_by="group")
         pairs = salted_join(self.sets, leaders, ["group"], "inner", spread_by="set")
-        ordered = pairs.where("a != set").selectExpr("least(a, set) a", "greatest(a, set) b")
-        return self._verified(ordered.distinct())
+        return self._verified(pairs.selectExpr("a", "set b"))
 
     def links_between(self, labelled: DataFrame) -> DataFrame:
         """Find every link between two of the `sets` that differ in their `component`."""
@@ -226,7 +225,8 @@ class _PrefixJoin:
             return pa.StructArray.from_arrays([total - union, union], ["intersection", "union"])
 
         with scratch_tables(candidates.sparkSession) as store_briefly:
-            pairs = store_briefly(candidates)
+            ordered = candidates.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b")
+            pairs = store_briefly(ordered.distinct())
             needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
             owners = store_briefly(self.sets.join(needed, "set").select(*KEY, "set"))
             found = with_findings(keyed(self._docs, "text"), owners, "inner")
