@@ -6,6 +6,7 @@ cells. No step here shuffles, so all of them work on streams too.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -34,7 +35,8 @@ _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # off, a comment or a declaration.
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)
-    (?i: <(?P<raw>script|style|title|textarea)(?=[\s/>]){_IN_TAG}.*?(?:</(?P=raw)\b[^>]*>|\Z)
+    (?i: <(?P<raw>script|style|title|textarea)(?=[\s/>]){_IN_TAG}>?
+         (?P<inside>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
        | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>
        | </?[a-z].*
        | <!--(?:-?>|.*?(?:--!?>|\Z))
@@ -49,11 +51,14 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot)(?![\w=]))",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
 _CELL = {"td", "th"}
 _SECTION = {"thead", "tbody", "tfoot"}
-_TABLE_PARTS = {"table", "tr", *_SECTION, *_CELL}
+_TABLE_PARTS = {"table", "caption", "colgroup", "tr", *_SECTION, *_CELL}
+# Markup inside these is text, whereas scripts and styles hold nothing.
+_SHOWS_RAW_TEXT = {"title", "textarea"}
 _ENDS_PARAGRAPH = {"p", "div", "table", "form", "ul", "ol", "li", "h1", "h2", "h3", "section"}
 # A table part that opens ends everything that is still open inside the nearest of these.
 _PARENTS = {
-    **dict.fromkeys(_SECTION, {"table"}),
+    **dict.fromkeys({"caption", "colgroup", *_SECTION}, {"table"}),
+    "col": {"table", "colgroup"},
     "tr": {"table", *_SECTION},
     **dict.fromkeys(_CELL, {"table", "tr", *_SECTION}),
 }
@@ -130,7 +135,12 @@ class _Page:
         self.pieces: list[str] = []
         self.elements: list[_Element] = []
         self.open: list[_Element] = []
-        for text, _, closing, tag, attributes in _TOKEN.findall(html):
+        # Where in `open` the elements of each tag are, and the table parts, so nothing is searched.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.part_depths: list[int] = []
+        for text, raw, inside, closing, tag, attributes in _TOKEN.findall(html):
+            if inside and raw.lower() in _SHOWS_RAW_TEXT:
+                text += inside
             if text:
                 self.pieces.append(unescape(text).replace("\n", " "))
             if (tag := tag.lower()) == "br":
@@ -157,24 +167,31 @@ class _Page:
             self._end_inside(_PARENTS[tag])
         elif tag in _ENDS_PARAGRAPH:
             self._end("p")
-            if tag == "table" and self._innermost_table_part() not in _CELL:
+            if tag == "table" and self._innermost_table_part() not in {"caption", *_CELL}:
                 self._end("table")
         element = _Element(tag, attributes, len(self.pieces), len(self.elements) + 1)
         self.elements.append(element)
+        self.depths[tag].append(len(self.open))
+        if tag in _TABLE_PARTS:
+            self.part_depths.append(len(self.open))
         self.open.append(element)
         if tag in _VOID:
             self._end(tag)
 
     def _end(self, tag: str) -> None:
         """End the nearest open element of this name within the current cell or table."""
-        for depth, element in enumerate(reversed(self.open), start=1):
-            if element.tag == tag:
-                for ended in self.open[-depth:]:
-                    ended.end_piece, ended.end_child = len(self.pieces), len(self.elements)
-                del self.open[-depth:]
-                return
-            if element.tag == "table" or (element.tag in _TABLE_PARTS and tag not in _TABLE_PARTS):
-                return
+        if not (depths := self.depths[tag]):
+            return
+        depth = depths[-1]
+        limits = self.depths["table"] if tag in _TABLE_PARTS else self.part_depths
+        if limits and limits[-1] > depth:
+            return
+        while len(self.open) > depth:
+            ended = self.open.pop()
+            ended.end_piece, ended.end_child = len(self.pieces), len(self.elements)
+            self.depths[ended.tag].pop()
+            if ended.tag in _TABLE_PARTS:
+                self.part_depths.pop()
 
     def _end_inside(self, parents: set[str]) -> None:
         """End the table parts that are open inside the nearest of `parents`."""
@@ -182,10 +199,7 @@ class _Page:
             self._end(part)
 
     def _innermost_table_part(self) -> str | None:
-        for element in reversed(self.open):
-            if element.tag in _TABLE_PARTS:
-                return element.tag
-        return None
+        return self.open[self.part_depths[-1]].tag if self.part_depths else None
 
     def _within(self, parent: _Element, tags: set[str]) -> list[_Element]:
         descendants = self.elements[parent.first_child : parent.end_child]

@@ -21,6 +21,10 @@ ROWS_BY_MARKUP = {
     "<tr id=tbdata><td>a<table><tr><td>b<td>c</table>d<td>e": [["abcd", "b", "c", "e"]],
     "<tr id=tbdata><td><b>a</div>b</td>between<td>c</b>d": [["ab", "cd"]],
     "<tr id=tbdata><td>a</td><table><tr><td>b": [["a"]],
+    "<tr id=tbdata><td>a<textarea rows=2>kept<td>&lt;</textarea>b": [["akept<td><b"]],
+    "<tr id=tbdata><td>a<script></script-x><td>hidden</SCRIPT >b": [["ab"]],
+    "<table><tr id=tbdata><td>a<caption>b<tr id=tbdata><td>c<col>d": [["a"], ["c"]],
+    "<ul>" + "<li>" * 100_000 + "<tr id=tbdata><td>deep": [["deep"]],
     "<tbody id=tbdata><tr><td>a<tr><td>b<tbody><tr><td>c": [["a", "b"]],
     f"<tr id=tbdata><td><a href=' ../x?a=1&amp;b&copy=2 '>{LABEL}</a><a href=y></a>": [
         ["https://portal.example/x?a=1&b&copy=2"]
