@@ -20,13 +20,19 @@ def pairs_to_map(pairs: Column) -> Column:
 
     Null keys are dropped, and the last pair with a key wins even if its value is null.
     """
-
-    def last_values(keyed: Column) -> Column:
-        keys = F.array_distinct(F.transform(keyed, lambda pair: pair[0]))
-        values = F.transform(
-            keys,
-            lambda key: F.get(F.element_at(F.filter(keyed, lambda pair: pair[0] == key), -1), 1),
+    numbered = F.transform(
+        pairs,
+        lambda pair, n: F.struct(
+            F.get(pair, 0).alias("key"), n.alias("n"), F.get(pair, 1).alias("value")
+        ),
+    )
+
+    def last_of_each(by_key: Column) -> Column:
+        return F.filter(
+            by_key,
+            lambda entry, n: entry["key"].isNotNull()
+            & ~entry["key"].eqNullSafe(F.get(by_key, n + 1)["key"]),
         )
-        return F.map_from_arrays(keys, values)
 
-    return let(F.filter(pairs, lambda pair: F.get(pair, 0).isNotNull()), last_values)
+    winners = F.array_sort(let(F.sort_array(numbered), last_of_each), lambda a, b: a["n"] - b["n"])
+    return let(winners, lambda entries: F.map_from_arrays(entries["key"], entries["value"]))

@@ -27,16 +27,28 @@ def main_table(tables: str) -> Column:
 
 
 def table_grid(table: str, texts: str) -> Column:
-    """Arrange one text per cell by row and column, with nulls where a merged cell reaches."""
-
-    def row(top: Column, lefts: Column) -> Column:
-        in_row = F.filter(texts, lambda _, n: F.col(table)[n]["top"] == top)
-        row_lefts = F.filter(table, lambda cell: cell["top"] == top)["x0"]
-        by_left = F.map_from_arrays(row_lefts, in_row)
-        return let(by_left, lambda text_at: F.transform(lefts, lambda left: text_at[left]))
-
-    tops = F.array_distinct(f"{table}.top")
-    return let(
-        F.sort_array(F.array_distinct(f"{table}.x0")),
-        lambda lefts: F.transform(tops, lambda top: row(top, lefts)),
-    )
+    """Arrange one text per cell by row and column, with nulls where a merged cell reaches.
+
+    The cells are sorted together with a blank for every position, which lands just before the cell
+    that starts there, if any. So no row or position searches the table.
+    """
+
+    def entry(top: Column, left: Column, text: Column) -> Column:
+        return F.struct(top.alias("top"), left.alias("left"), text.alias("text"))
+
+    def texts_by_position(ordered: Column) -> Column:
+        with_next = F.transform(
+            ordered, lambda own, n: F.array(own["text"], F.get(ordered, n + 1)["text"])
+        )
+        return F.transform(F.filter(with_next, lambda both: both[0].isNull()), lambda both: both[1])
+
+    def grid(lefts: Column) -> Column:
+        tops, width, blank = F.array_distinct(f"{table}.top"), F.size(lefts), F.expr("string(NULL)")
+        blanks = F.transform(tops, lambda top: F.transform(lefts, lambda x0: entry(top, x0, blank)))
+        cells = F.zip_with(table, texts, lambda cell, text: entry(cell["top"], cell["x0"], text))
+        return let(
+            let(F.sort_array(F.concat(F.flatten(blanks), cells)), texts_by_position),
+            lambda flat: F.transform(tops, lambda _, row: F.slice(flat, row * width + 1, width)),
+        )
+
+    return let(F.sort_array(F.array_distinct(f"{table}.x0")), grid)

@@ -9,7 +9,6 @@ interprets expressions over arrays element by element, which takes many times as
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,18 +98,38 @@ class _Chars:
         return cls(page, obj_id, text, blank, x0, top, x1, bottom)
 
     def in_boxes(self, boxes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the numbers of the characters that lie in a box of their page, and the boxes'."""
+        """Return the numbers of the characters that lie in a box of their page, and the boxes'.
+
+        Binary search finds the characters level with a box and those in line with it. Only the
+        smaller of the two groups is tested.
+        """
         across, down = (self.x0 + self.x1) / 2, (self.top + self.bottom) / 2
-        sides = np.array(struct_fields(boxes, *_SIDES))
-        char_ranges = pairwise(np.searchsorted(self.page, np.arange(len(boxes) + 1)))
-        box_ranges = pairwise(list_borders(boxes))
-        pairs = [np.empty((0, 2), dtype=int)]
-        for (start, end), (first, last) in zip(char_ranges, box_ranges, strict=True):
-            h, v = across[start:end, None], down[start:end, None]
-            x0, top, x1, bottom = sides[:, first:last]
-            holds = (x0 <= h) & (h < x1) & (top <= v) & (v < bottom)
-            pairs.append(np.argwhere(holds) + (start, first))
-        return tuple(np.concatenate(pairs).T)
+        x0, top, x1, bottom = struct_fields(boxes, *_SIDES)
+        pages = list_owners(boxes)
+        by_row, row_first, row_size = self._between(down, pages, top, bottom)
+        by_column, column_first, column_size = self._between(across, pages, x0, x1)
+        first = np.where(row_size <= column_size, row_first, column_first + len(by_row))
+        sizes = np.minimum(row_size, column_size)
+        box = np.repeat(np.arange(len(sizes)), sizes)
+        places = np.arange(len(box)) + (first + sizes - np.cumsum(sizes))[box]
+        char = np.concatenate([by_row, by_column])[places]
+        h, v = across[char], down[char]
+        holds = (x0[box] <= h) & (h < x1[box]) & (top[box] <= v) & (v < bottom[box])
+        return char[holds], box[holds]
+
+    def _between(
+        self, position: np.ndarray, pages: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Order the characters by page and `position`, and find each range's start and size."""
+
+        def pairs(page: np.ndarray, value: np.ndarray) -> np.ndarray:
+            # NumPy sorts and searches complex numbers as pairs.
+            return np.column_stack([page, value]).view(complex).ravel()
+
+        keys = pairs(self.page, position)
+        order = np.argsort(keys, kind="stable")
+        first, end = (np.searchsorted(keys[order], pairs(pages, edge)) for edge in (low, high))
+        return order, first, np.where(low < high, end - first, 0)
 
     def assemble(self, char: np.ndarray, region: np.ndarray, region_count: int) -> pa.Array:
         """Return each region's text, given the numbers of characters and of their regions."""

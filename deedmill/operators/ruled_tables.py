@@ -4,6 +4,7 @@ Every window and grouping here is keyed by the page, so all steps share one shuf
 document with very many pages spreads over the cluster like any other.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -151,31 +152,49 @@ def _cells(horizontals: list[_Ruling], verticals: list[_Ruling]) -> Iterator[_Ce
     A crossing below and one beside it close a rectangle when their rulings reach each other.
     """
     reach_down, reach_right = defaultdict(dict), defaultdict(dict)
-    for (y, left, right), (x, top, bottom) in product(sorted(horizontals), sorted(verticals)):
-        if left <= x <= right and top <= y <= bottom:
-            reach_down[y][x], reach_right[x][y] = bottom, right
+    verticals = sorted(verticals)
+    positions = [x for x, _, _ in verticals]
+    for y, left, right in sorted(horizontals):
+        reached = verticals[bisect_left(positions, left) : bisect_right(positions, right)]
+        for x, top, bottom in reached:
+            if top <= y <= bottom:
+                reach_down[y][x], reach_right[x][y] = bottom, right
+    crossings_down = {x: list(column) for x, column in reach_right.items()}
     for y, row in reach_down.items():
+        crossings_across = list(row)
         for x in row:
             column = reach_right[x]
             closed = (
                 (y, x, below, beside)
-                for below in column
-                if y < below <= row[x]
-                for beside in row
-                if x < beside <= min(column[y], column[below]) and below <= row[beside]
+                for below in _beyond(crossings_down[x], y, row[x])
+                for beside in _beyond(crossings_across, x, min(column[y], column[below]))
+                if below <= row[beside]
             )
-            if cell := next(closed, None):
+            if x < crossings_across[-1] and (cell := next(closed, None)):
                 yield cell
 
 
+def _beyond(ascending: list[float], start: float, end: float) -> Iterator[float]:
+    """The values after `start`, up to and including `end`."""
+    places = range(bisect_right(ascending, start), bisect_right(ascending, end))
+    return map(ascending.__getitem__, places)
+
+
 def _connect(cells: Iterable[_Cell]) -> list[list[_Cell]]:
     """Group the cells that share a corner, transitively, and drop the lone ones."""
-    members, corners = {}, {}
+    cells, at_corner = list(cells), defaultdict(list)
     for cell in cells:
-        own = set(product(cell[0::2], cell[1::2]))
-        members[cell], corners[cell] = [cell], own
-        first, *others = [table for table in corners if not own.isdisjoint(corners[table])]
-        for other in others:
-            members[first] += members.pop(other)
-            corners[first] |= corners.pop(other)
-    return [sorted(table) for table in members.values() if len(table) > 1]
+        for corner in product(cell[0::2], cell[1::2]):
+            at_corner[corner].append(cell)
+    tables, seen = [], set()
+    for first in cells:
+        table, waiting = [], [first]
+        while waiting:
+            if (cell := waiting.pop()) not in seen:
+                seen.add(cell)
+                table.append(cell)
+                for corner in product(cell[0::2], cell[1::2]):
+                    waiting += at_corner.pop(corner, ())
+        if len(table) > 1:
+            tables.append(sorted(table))
+    return tables

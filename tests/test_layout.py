@@ -55,6 +55,16 @@ def test_merged_and_blank_cells_in_the_key_value_map(spark):
     ]
 
 
+def test_a_page_with_twenty_thousand_rows_is_read_whole(spark):
+    count, keys = 20_000, [chr(0x4E00 + n) for n in range(20_000)]
+    page = [("line", None, x, 0, x, 10 * count) for x in (0, 50, 100)]
+    page += [("line", None, 0, 10 * n, 100, 10 * n) for n in range(count + 1)]
+    page += [char_at(key, 25, 10 * n + 5) for n, key in enumerate(keys)]
+    page += [char_at(str(n % 10), 75, 10 * n + 5) for n in range(count)]
+    read = with_key_values(page_layouts(objects(spark, page), [GRID]), GRID)
+    assert read.select("table_dict").first()[0] == {key: str(n % 10) for n, key in enumerate(keys)}
+
+
 def test_gaps_of_exactly_three_points_split_neither_words_nor_lines(spark):
     page = [char_at("a", 0, 0), char_at("b", 5, 3), char_at("c", 10.5, 6), char_at("d", 0, 9.5)]
     lines = text_lines(objects(spark, page + [char_at(" ", 0, 50)]))
