@@ -45,12 +45,12 @@ def owners_over_time(deeds: DataFrame) -> DataFrame:
 
 
 def mortgage_terms(deeds: DataFrame) -> DataFrame:
-    """Return the mortgages with `released_on`, the date of the first release that cites them."""
+    """Return the mortgages, with the `releases` that cite each and the first date among them."""
     releases = (
         deeds.where(F.col("doc_type") == RELEASE)
         .groupBy(*CITED_KEY)
-        .agg(F.min("deed_date"))
-        .toDF(*REGISTER_KEY, "released_on")
+        .agg(F.count("*"), F.min("deed_date"))
+        .toDF(*REGISTER_KEY, "releases", "released_on")
     )
     return deeds.where(F.col("doc_type") == MORTGAGE).join(releases, list(REGISTER_KEY), "left")
 
@@ -88,18 +88,24 @@ def encumbered_sales(deeds: DataFrame) -> DataFrame:
 
 
 def mortgages_by_lender(deeds: DataFrame) -> DataFrame:
-    """Total the mortgages that each taker holds. A joint mortgage counts in full for each."""
-    relevant = deeds.where(F.col("doc_type").isin(MORTGAGE, RELEASE) & F.isnotnull("deed_date"))
+    """Total the mortgages that each taker holds. A joint mortgage counts in full for each.
+
+    Any release that cites a mortgage closes it, dated or not. Dates matter only for the mean time
+    to release, which leaves out missing dates and releases dated before their mortgage. Mortgages
+    that name no taker are totalled under a null `lender`.
+    """
+    relevant = deeds.where(F.col("doc_type").isin(MORTGAGE, RELEASE))
+    days = "if(released_on >= deed_date, datediff(released_on, deed_date), NULL)"
     columns = (*CITED_KEY, "deed_year", "deed_no", "doc_type", "deed_date", "price", "claimant")
     return (
         mortgage_terms(materialize(relevant.select(*columns)))
-        .withColumn("lender", F.explode(F.array_distinct(party_names("claimant"))))
+        .withColumn("lender", F.explode_outer(F.array_distinct(party_names("claimant"))))
         .groupBy("lender")
         .agg(
             F.expr("count(*) AS mortgage_count"),
-            F.expr("count_if(released_on IS NULL) AS open_count"),
-            F.expr("try_sum(if(released_on IS NULL, coalesce(price, 0), 0)) AS open_amount"),
-            F.expr("avg(datediff(released_on, deed_date)) AS mean_days_to_release"),
+            F.expr("count_if(releases IS NULL) AS open_count"),
+            F.expr("try_sum(if(releases IS NULL, coalesce(price, 0), 0)) AS open_amount"),
+            F.expr(f"avg({days}) AS mean_days_to_release"),
         )
     )
 
