@@ -1,6 +1,7 @@
 """Graph algorithms as iterated joins, with each iteration checkpointed in the shared folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -10,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.batches import in_slices
-from deedmill.operators.joins import salted_join
+from deedmill.operators.joins import salt_count, salted_join
 from deedmill.workspace import cut_lineage
 
-# How many edges a task holds in memory at once, and how many links of one node share a row.
+# How many edges a task holds in memory at once.
 EDGES_PER_BLOCK = 1_000_000
-LINKS_PER_SHARD = 10_000
 
 
 def node_id(*columns: str) -> Column:
@@ -100,61 +100,74 @@ def trace_roots(forest: DataFrame) -> DataFrame:
         )
 
 
-def page_rank(
-    links: DataFrame, iterations: int, damping: float = 0.85, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
-    """Return `node`, weighted PageRank `score` and `in_links` for distinct `src`, `dst`, `weight`.
+def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Return the weighted PageRank `score` of each `node` that has a link.
 
-    Nodes without outgoing links spread their score over all nodes. `links` is read several times.
+    A row of `members` says whether a `node` `sends` or `receives` in a `group`, or both. Each group
+    links each of its senders to each other receiver. Those pairs are never formed: scores flow
+    from senders to their groups and on to the receivers, less what a node sent to itself. Nodes
+    without outgoing links spread their score over all nodes. `members` is read several times.
     """
-    ends = links.selectExpr("stack(2, src, weight, 1, 0, dst, 0L, 0, 1) AS (node, sent, out, in)")
-    nodes, node_count = _checkpoint_and_measure(
-        ends.groupBy("node").agg(
-            F.sum("sent").alias("sent"),
-            F.ceil(F.sum("out") / links_per_shard).alias("shards"),
-            F.sum("in").alias("in_links"),
-        ),
+    sizes = members.groupBy("group").agg(
+        F.count_if("sends").alias("senders"), F.count_if("receives").alias("receivers")
+    )
+    state, node_count = _checkpoint_and_measure(
+        salted_join(members, sizes, ["group"], "inner", spread_by="node")
+        .groupBy("node")
+        .agg(
+            F.expr("sum(if(sends, receivers - int(receives), 0)) AS links"),
+            F.expr("count_if(sends AND receives) AS own_links"),
+            F.expr("bool_or(receives AND senders > int(sends)) AS linked_to"),
+        )
+        .where("links > 0 OR linked_to")
+        .selectExpr("node", "links", "own_links", "0D AS received"),
         "count(*)",
     )
     # A score is what came in over links plus an even part of everything that did not.
-    received = nodes.selectExpr("node", "shards", "0D AS received")
     even_part = 1 / max(node_count, 1)
-    # Cached by the key of the join, so that an iteration shuffles scores but not links.
-    shards = cut_lineage(_link_shards(links, nodes)).repartition("node", "shard").persist()
-    try:
+    with (
+        _relay(members.where("sends"), "node", "group") as to_groups,
+        _relay(members.where("receives"), "group", "node") as to_nodes,
+    ):
         for _ in range(iterations):
-            senders = received.where("shards > 0").selectExpr(
-                "node", "explode(sequence(0, shards - 1)) AS shard", "received"
-            )
-            received, total = _checkpoint_and_measure(
-                shards.join(senders.hint("shuffle_hash"), ["node", "shard"], "left")
-                .selectExpr(f"coalesce(received, 0) + {even_part:.17e} AS score", "inline(targets)")
-                .groupBy("node", "shards")
-                .agg(F.expr(f"{damping}D * sum(score * share) AS received")),
+            flow = F.expr(f"if(links > 0, (received + {even_part:.17e}) / links, 0)")
+            flows = state.withColumn("flow", flow)
+            pooled = to_groups(flows).groupBy("group").agg(F.sum("flow").alias("flow"))
+            state, total = _checkpoint_and_measure(
+                flows.withColumn("flow", F.expr("-own_links * flow"))
+                .unionByName(to_nodes(pooled), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.max("links").alias("links"),
+                    F.max("own_links").alias("own_links"),
+                    (damping * F.sum("flow")).alias("received"),
+                )
+                .where("links IS NOT NULL"),
                 "sum(received)",
             )
             even_part = (1 - total) / max(node_count, 1)
+    return state.select("node", (F.col("received") + even_part).alias("score"))
+
+
+@contextmanager
+def _relay(pairs: DataFrame, source: str, target: str) -> Iterator[Callable]:
+    """Yield a function that hands the `flow` of each source on to all its targets.
+
+    The pairs are salted and cached by the key of the join, so each call shuffles only the flows.
+    """
+    parts = salt_count(pairs, [source])
+    salted = pairs.select(source, target, F.pmod(F.hash(target), parts).alias("part"))
+    cached = salted.repartition(source, "part").persist()
+
+    def hand_on(flows: DataFrame) -> DataFrame:
+        part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+        copied = flows.select(source, "flow", part).hint("shuffle_hash")
+        return cached.join(copied, [source, "part"]).select(target, "flow")
+
+    try:
+        yield hand_on
     finally:
-        shards.unpersist()
-    score = F.coalesce("received", F.lit(0)) + even_part
-    return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_links")
-
-
-def _link_shards(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pack each node's outgoing links into rows of about equal size, one per shard."""
-    senders = nodes.selectExpr("node AS src", "sent", "shards AS src_shards")
-    targets = nodes.selectExpr("node AS dst", "shards")
-    with_targets = salted_join(links, targets, ["dst"], "inner", spread_by="src")
-    return (
-        salted_join(with_targets, senders, ["src"], "inner", spread_by="dst")
-        .selectExpr(
-            "src AS node",
-            "pmod(xxhash64(dst), src_shards) AS shard",
-            "struct(dst AS node, shards, weight / sent AS share) AS target",
-        )
-        .groupBy("node", "shard")
-        .agg(F.collect_list("target").alias("targets"))
-    )
+        cached.unpersist()
 
 
 def _checkpoint_and_measure(df: DataFrame, aggregate: str) -> tuple[DataFrame, float]:

@@ -33,29 +33,23 @@ def networks(deeds: DataFrame) -> DataFrame:
     ).select("party_name", "network_name", "network_size")
 
 
-def payment_links(deeds: DataFrame) -> DataFrame:
-    """Link each buyer (`src`) to each other seller (`dst`), weighted by their number of sales.
-
-    Sales between the same lists of parties are counted before their links are formed, and a long
-    list of buyers is cut into pieces that different tasks expand.
-    """
-    pieces = f"""transform(sequence(1, greatest(size(buyers), 1), {BUYERS_PER_PIECE}),
-                           start -> slice(buyers, start, {BUYERS_PER_PIECE}))"""
-    return (
-        deeds.where(F.col("doc_type") == SALE)
-        .select(
+def flow_ranks(deeds: DataFrame) -> DataFrame:
+    """Rank parties by PageRank over links from each buyer of a sale to each other seller."""
+    sales = cut_lineage(
+        deeds.where(F.col("doc_type") == SALE).select(
+            "row_index",
             F.array_distinct(party_names("claimant")).alias("buyers"),
             F.array_distinct(party_names("executant")).alias("sellers"),
         )
-        .selectExpr(f"explode({pieces}) AS buyers", "sellers")
-        .groupBy("buyers", "sellers")
-        .count()
-        .withColumn("src", F.explode("buyers"))
-        .withColumn("dst", F.explode("sellers"))
-        .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.sum("count").alias("weight"))
     )
+    members = sales.selectExpr(
+        "row_index AS `group`",
+        """stack(3, array_except(buyers, sellers), true, false,
+                    array_except(sellers, buyers), false, true,
+                    array_intersect(buyers, sellers), true, true) AS (names, sends, receives)""",
+    ).select("group", F.explode("names").alias("node"), "sends", "receives")
+    ranks = page_rank(members, RANK_ITERATIONS).join(_payer_counts(sales), "node", "left")
+    return ranks.selectExpr("node AS party_name", "score", "coalesce(payers, 0) AS payer_count")
 
 
 def party_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +59,22 @@ def party_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parties ranked by how purchase money flows towards them through chains of sales."""
-    links = cut_lineage(payment_links(load_deeds(spark, data_dir)))
-    return page_rank(links, RANK_ITERATIONS).toDF("party_name", "score", "payer_count")
+    return flow_ranks(load_deeds(spark, data_dir))
+
+
+def _payer_counts(sales: DataFrame) -> DataFrame:
+    """Count each seller's different buyers, which is the one step that needs the pairs.
+
+    Equal lists of parties are expanded once, and a long list of buyers by several tasks.
+    """
+    pieces = f"""transform(sequence(1, greatest(size(buyers), 1), {BUYERS_PER_PIECE}),
+                           start -> slice(buyers, start, {BUYERS_PER_PIECE}))"""
+    return (
+        sales.selectExpr(f"explode({pieces}) AS buyers", "sellers")
+        .distinct()
+        .withColumn("payer", F.explode("buyers"))
+        .withColumn("node", F.explode("sellers"))
+        .where("payer != node")
+        .groupBy("node")
+        .agg(F.count_distinct("payer").alias("payers"))
+    )

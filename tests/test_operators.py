@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from deedmill.operators import ordering
 from deedmill.operators.graph import connected_components, page_rank, trace_roots
 from deedmill.operators.intervals import join_days_inside
-from deedmill.operators.joins import BROADCAST_LIMIT_SETTING, join_usually_small, salted_join
+from deedmill.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    join_usually_small,
+    salt_count,
+    salted_join,
+)
 from deedmill.operators.quantiles import median, percentile, ranked_values
 from deedmill.operators.ranking import latest, top_per_group
 from deedmill.operators.similarity import one_edit_links, similar_pairs
@@ -54,6 +59,17 @@ def test_ordered_scan_equals_a_loop_over_each_group(spark):
     assert_same_rows(result, expected)
 
 
+def test_a_scan_of_long_texts_neither_cuts_at_them_nor_broadcasts_them(spark, setting):
+    texts = spark.range(200).selectExpr("id", "repeat(lpad(string(id), 3, '0'), 9000) AS text")
+    with setting(AUTO_BROADCAST, "-1"), setting(BROADCAST_LIMIT_SETTING, "20000"):
+        scanned = ordering.scan_in_order(
+            texts.withColumn("key", F.lit(0)), ["key"], ["text"], before=ordering.previous("text")
+        )
+        assert "Broadcast" not in plan_of(scanned)
+        found = scanned.selectExpr("id", "coalesce(int(right(before, 3)), -1)")
+        assert_same_rows(found, [(n, n - 1) for n in range(200)])
+
+
 def test_ordinal_has_no_gaps_and_uses_many_tasks(spark, setting):
     with setting(COALESCING, "false"):
         numbered = ordering.with_ordinal(spark.range(0, 40_000, 2), [-F.col("id")], "n", start=5)
@@ -87,6 +103,12 @@ def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, setting, how):
         assert largest_partition(joined) < 2500
 
 
+def test_only_counted_hot_keys_are_salted_and_by_their_size(spark):
+    facts = spark.range(80_000).selectExpr("CASE WHEN id < 40000 THEN -1 ELSE id END AS key")
+    parts = facts.groupBy(salt_count(facts, ["key"])).count()
+    assert_same_rows(parts, [(4, 40_000), (1, 40_000)])
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, setting):
     facts, table = spark.range(100), spark.range(10)
     with setting(AUTO_BROADCAST, "-1"):
@@ -132,11 +154,18 @@ def test_roots_of_a_long_chain(spark):
     )
 
 
-def test_page_rank_with_a_sharded_hub(spark):
-    weights = {(0, n): n for n in range(1, 30)} | {(n, n % 7): 2 for n in range(7, 20)}
-    links = frame(spark, "src int, dst int, weight bigint", [(*k, v) for k, v in weights.items()])
-    ranks = page_rank(links, iterations=3, links_per_shard=4)
-    assert_same_rows(ranks.select("node", "score"), parties.page_rank(weights, 3).items())
+def test_page_rank_through_groups_equals_that_over_all_their_pairs(spark):
+    groups = [({0}, {n % 40}) for n in range(600)] + [({n, 3}, {n % 7, 3}) for n in range(20)]
+    groups += [(set(range(30, 330)), set(range(300, 700))), ({900}, {900}), ({901}, set())]
+    members = [
+        (n, node, node in senders, node in receivers)
+        for n, (senders, receivers) in enumerate(groups)
+        for node in senders | receivers
+    ]
+    weights = Counter((a, b) for group in groups for a, b in product(*group) if a != b)
+    schema = "`group` int, node int, sends boolean, receives boolean"
+    ranks = page_rank(frame(spark, schema, members), iterations=3)
+    assert_same_rows(ranks, parties.page_rank(weights, 3).items())
 
 
 def test_interval_join_equals_a_nested_loop(spark):
