@@ -10,8 +10,6 @@ from deedmill.plans.models.token_classifier import classify, train_classifier
 from deedmill.plans.register.deeds import load_deeds
 from deedmill.workspace import materialize, scratch_folder
 
-MIN_TOKEN_SHARE = 0.005
-
 
 def deed_tokens() -> Column:
     """The words of a deed's details, and those of its parties marked with their role.
@@ -40,7 +38,7 @@ def predict_deed_types(deeds: DataFrame, out_dir: str) -> DataFrame:
             "row_index", "split", "doc_type", deed_tokens().alias("tokens")
         )
     )
-    model = train_classifier(examples.where("split = 'train'"), "doc_type", MIN_TOKEN_SHARE)
+    model = train_classifier(examples.where("split = 'train'"), "doc_type")
     save_model(model, f"{out_dir}/model")
     scored = classify(examples.where("split != 'train'"), model)
     report_accuracy(scored, "doc_type", "predicted", f"{out_dir}/metrics")

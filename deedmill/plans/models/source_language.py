@@ -10,8 +10,6 @@ from deedmill.plans.translation.service_log import CALL_ORDER
 from deedmill.sources.inputs import load
 from deedmill.workspace import materialize, scratch_folder
 
-MIN_TOKEN_SHARE = 0.003
-
 
 def language_tokens(text: str) -> Column:
     """A text's script, words and word endings; endings tell the language of unseen words."""
@@ -37,7 +35,7 @@ def predict_languages(calls: DataFrame, out_dir: str) -> DataFrame:
             "first_call_id", "split", "language", language_tokens("source_text").alias("tokens")
         )
     )
-    model = train_classifier(examples.where("split = 'train'"), "language", MIN_TOKEN_SHARE)
+    model = train_classifier(examples.where("split = 'train'"), "language")
     save_model(model, f"{out_dir}/model")
     scored = classify(examples.where("split != 'train'"), model)
     report_accuracy(scored, "language", "predicted", f"{out_dir}/metrics")

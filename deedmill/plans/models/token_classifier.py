@@ -1,39 +1,39 @@
-"""A naive Bayes classifier over arrays of tokens, which trains without iterating."""
+"""Logistic regression over arrays of tokens."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A model has a weight for each hashed feature and label, so these two bound its size.
+FEATURES = 1 << 15
+MAX_LABELS = 256
+MAX_ITERATIONS = 25
 
-def train_classifier(
-    examples: DataFrame, label: str, min_share: float, smoothing: float = 0.1
-) -> PipelineModel | None:
-    """Learn `label` from `tokens`, or return None if there is no example.
 
-    Tokens in less than `min_share` of the examples are ignored. They are mostly names, which say
-    nothing about unseen rows but make the model sure of itself. That also bounds the vocabulary,
-    at the mean number of tokens per example divided by `min_share`.
+def train_classifier(examples: DataFrame, label: str, penalty: float = 2.0) -> PipelineModel | None:
+    """Learn `label` from all `tokens`, or return None if there is no example.
+
+    The `penalty` on squared weights does not grow with the examples. It keeps a name that occurs
+    a few times from becoming a rule, while a rare label is still learned from its own words.
     """
-    example_count = examples.count()
-    if not example_count:
+    counts = dict(examples.groupBy(label).count().limit(MAX_LABELS + 1).collect())
+    if not counts:
         return None
-    common = (
-        examples.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= example_count * min_share)
-    )
-    vocabulary = sorted(row["token"] for row in common.collect()) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    indexer = StringIndexer(inputCol=label, outputCol="label_no").fit(examples)
-    bayes = NaiveBayes(labelCol="label_no", smoothing=smoothing).fit(
-        vectorizer.transform(indexer.transform(examples))
-    )
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([vectorizer, bayes, namer])
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"{label} has over {MAX_LABELS} values, so it is not a class label")
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
+    indexer = StringIndexerModel.from_labels(sorted(counts), label, "label_no")
+    regression = LogisticRegression(
+        labelCol="label_no",
+        regParam=penalty / sum(counts.values()),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    ).fit(hasher.transform(indexer.transform(examples)))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=sorted(counts))
+    return PipelineModel([hasher, regression, namer])
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -9,44 +9,45 @@ from deedmill.operators.joins import salted_join
 from deedmill.plans.translation.service_log import last_replies
 from deedmill.sources.inputs import load
 from deedmill.sources.tables import publish
-from deedmill.workspace import materialize, scratch_folder, spread
+from deedmill.workspace import (
+    materialize,
+    scratch_folder,
+    scratch_tables,
+    shuffle_partitions,
+    spread,
+)
 
 MIN_TEXTS = 5
-# Translations roughly keep their order. The evidence that two words belong together fades with
-# their distance in relative position, and is gone at this many words.
-FADING_DISTANCE = 16
+# Translations tend to keep their order, so a pair of words at opposite ends of a text counts this
+# much less than a pair in the same place. That decides between words that always come together.
+DISTANCE_PENALTY = 0.4
+WORDS_PER_TILE = 64
 
 
 def align_words(replies: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Propose a translation for each Devanagari `word` that occurs in at least `min_texts` texts.
 
-    The proposal is the English word with the highest Dice coefficient, weighted by distance: the
-    one that shows up near the word most often and elsewhere least. As distant words weigh nothing,
-    the work is linear in the length of a text.
+    The proposal is the English word with the highest Dice coefficient: the one that shows up in
+    the same texts most often, wherever it stands in them, and elsewhere least.
     """
     tokenized = replies.select(
-        words(F.lower("source_text")).alias("source"), words(F.lower("english")).alias("target")
-    )
-    pairs = spread(materialize(tokenized)).where("size(target) > 0")
-
-    def counts(word_lists: str, word: str, count: str) -> DataFrame:
-        exploded = pairs.selectExpr(f"explode({word_lists}) AS {word}")
-        return exploded.groupBy(word).agg(F.count("*").alias(count))
-
-    frequent = (
-        counts("array_distinct(source)", "word", "text_count")
-        .where((F.col("text_count") >= min_texts) & has_devanagari("word"))
-        .join(counts("source", "word", "word_uses"), "word")
-    )
-    candidates = counts("target", "candidate", "candidate_uses")
-    evidence = materialize(_evidence(pairs))
-    scored = salted_join(evidence, candidates, ["candidate"], "inner", spread_by="word")
-    scored = salted_join(scored, frequent, ["word"], "inner", spread_by="candidate")
-    # Rounding keeps the order of a floating-point sum from deciding between equal candidates.
-    dice = F.expr("round(2 * evidence / (word_uses + candidate_uses), 9)")
-    return scored.groupBy("word", "text_count").agg(
-        F.min_by("candidate", F.struct(-dice, "candidate")).alias("proposed_translation")
+        F.monotonically_increasing_id().alias("text"),
+        words(F.lower("source_text")).alias("source"),
+        words(F.lower("english")).alias("target"),
     )
+    with scratch_tables(replies.sparkSession) as store:
+        texts = spread(store(tokenized)).where("size(target) > 0")
+        sources = store(_uses(texts, "source").where(has_devanagari("word")))
+        targets = store(_uses(texts, "target"))
+        frequent = store(_totals(sources).where(F.col("texts") >= min_texts))
+        evidence = _evidence(
+            salted_join(sources, frequent, ["word"], "inner", spread_by="text"),
+            salted_join(targets, _totals(targets), ["word"], "inner", spread_by="text"),
+        )
+        # Rounding keeps the order of a floating-point sum from deciding between equal candidates.
+        dice = F.expr("round(2 * evidence / both_totals, 9)")
+        best = F.min_by("candidate", F.struct(-dice, "candidate")).alias("proposed_translation")
+        return materialize(evidence.groupBy("word", "text_count").agg(best))
 
 
 def glossary_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,15 +72,42 @@ def glossary_learning(spark: SparkSession, data_dir: str, out_dir: str | None =
     return proposals
 
 
-def _evidence(pairs: DataFrame) -> DataFrame:
-    """Sum, over the uses of each `word`, how near each English `candidate` stands to it."""
+def _uses(texts: DataFrame, side: str) -> DataFrame:
+    """Each text's different words on one side, with their `uses` and mean relative `place`."""
+    return (
+        texts.selectExpr("text", f"size({side}) AS length", f"posexplode({side}) AS (n, word)")
+        .groupBy("text", "length", "word")
+        .agg(F.count("*").alias("uses"), F.expr("avg((n + 0.5D) / length) AS place"))
+    )
+
+
+def _totals(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("word").agg(F.count("*").alias("texts"), F.sum("uses").alias("total"))
+
+
+def _evidence(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Count how often each `word` and English `candidate` share a text.
+
+    The words of a long text are cut into tiles, and different tasks pair up different tiles.
+    """
+
+    def tiles(uses: DataFrame, name: str) -> DataFrame:
+        tile = F.expr(f"pmod(xxhash64(word), ceil(length / {WORDS_PER_TILE})) AS {name}_tile")
+        entries = F.collect_list(F.struct("word", "uses", "place", "texts", "total"))
+        return uses.groupBy("text", tile).agg(entries.alias(name))
+
+    weight = f"1 - {DISTANCE_PENALTY}D * abs(source.place - target.place)"
     return (
-        pairs.selectExpr("target", "size(source) AS length", "posexplode(source) AS (n, word)")
-        .withColumn("expected", F.expr("(n + 0.5D) * size(target) / length + 0.5D"))
-        .withColumn("start", F.expr(f"greatest(1, int(expected) - {FADING_DISTANCE} + 1)"))
-        .withColumn("near", F.expr(f"slice(target, start, {2 * FADING_DISTANCE})"))
-        .withColumn("candidate", F.explode(F.array_distinct("near")))
-        .withColumn("distance", F.expr("start + array_position(near, candidate) - 1 - expected"))
-        .groupBy("word", "candidate")
-        .agg(F.expr(f"sum(greatest(0, 1 - pow(distance / {FADING_DISTANCE}, 2))) AS evidence"))
+        tiles(sources, "source")
+        .join(tiles(targets, "target"), "text")
+        .repartition(shuffle_partitions(sources.sparkSession), "text", "source_tile", "target_tile")
+        .withColumn("source", F.explode("source"))
+        .withColumn("target", F.explode("target"))
+        .groupBy(
+            "source.word",
+            F.col("source.texts").alias("text_count"),
+            F.col("target.word").alias("candidate"),
+            F.expr("source.total + target.total AS both_totals"),
+        )
+        .agg(F.expr(f"sum(least(source.uses, target.uses) * ({weight})) AS evidence"))
     )

@@ -1,49 +1,51 @@
 """One id for each person or firm, across villages, scripts, initials and misspellings.
 
-The unit is a *profile*: a name, by its sound, in one place. Within a place, profiles are linked
-when one is a misspelt, reordered or shortened form of the other. Between places an equal name is
-not enough by itself, since namesakes exist: it must be a firm's, be too rare to recur by chance,
-or appear beside the same companion.
+The unit is a *profile*: one spelling with one title in one place. Sounding alike only proposes a
+pair of profiles, and only where they have something in common: a place, a property, a deed that
+cites the other, any companion on a deed, or being firms. The matcher then has to agree. Titles,
+final vowels and standing on opposite sides of a deed all speak against a merge. No rule looks at
+how common a name is, so records about other people never change a grouping.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.names import party_names, sound_key
+from deedmill.functions.names import sound_key, titled_parties
 from deedmill.listing import PARTY_CELLS, PLACE
-from deedmill.operators.graph import node_id, with_components
+from deedmill.operators.graph import connected_components, node_id
 from deedmill.operators.joins import salted_join
 from deedmill.operators.similarity import one_edit_links
 from deedmill.plans.models.party_match import score_pairs, train_matcher
+from deedmill.plans.register.deeds import current_deeds
 from deedmill.sources.inputs import load
 from deedmill.workspace import cut_lineage, materialize, spread
 
 # The words that end a firm's name: limited, company, developers, credit society, society, bank.
 FIRM_WORDS = ("मर्यादित", "कंपनी", "विकासक", "पतसंस्था", "संस्था", "बँक")
 
-# A name is rare if chance would give it fewer namesakes than this in the whole register.
-MAX_EXPECTED_NAMESAKES = 0.02
+_COMMONEST = "min(struct(-mentions, party_name, node))"
 
 
 def resolve_identities(records: DataFrame, matcher: PipelineModel | None) -> DataFrame:
     """Return every mention of a party with its `party_id` and that party's `standard_name`."""
     mentioned = materialize(_profiled_mentions(records))
-    profiles = cut_lineage(
-        mentioned.groupBy("node", "place", "sound", "party_name")
-        .count()
-        .groupBy("node", "place", "sound")
-        .agg(F.expr("min(struct(-count, party_name)) AS commonest"))
+    profiles = cut_lineage(_profiles(mentioned))
+    scopes = cut_lineage(_scopes(profiles, mentioned, current_deeds(records)))
+    firms = profiles.where("kind = 'firm'").select("node", "sound", F.lit(b"").alias("scope"))
+    proposed = (
+        _alike(scopes.union(firms).union(_companions(mentioned)))
+        .union(_variants(profiles))
+        .union(_short_forms(scopes))
     )
-    links = (
-        _variant_links(profiles, matcher)
-        .union(_short_form_links(profiles))
-        .union(_link_alike(_distinctive(profiles), "sound"))
-        .union(_link_alike(mentioned.dropna(subset="companion"), "sound", "companion"))
+    links = _accepted(cut_lineage(proposed.where("a != b").distinct()), profiles, matcher)
+    joined = profiles.join(connected_components(links), "node", "left")
+    joined = cut_lineage(joined.withColumn("component", F.coalesce("component", "node")))
+    labelled = cut_lineage(_without_opponents(joined, mentioned))
+    names = labelled.groupBy("component").agg(F.expr(f"{_COMMONEST}.party_name AS standard_name"))
+    parties = salted_join(labelled, names, ["component"], "inner", spread_by="node").selectExpr(
+        "node", "lower(hex(component)) AS party_id", "standard_name"
     )
-    parties = with_components(
-        profiles, links, standard_name=F.expr("min(commonest).party_name")
-    ).selectExpr("node", "lower(hex(component)) AS party_id", "standard_name")
     return salted_join(mentioned, parties, ["node"], "inner", spread_by="row_index").select(
         "row_index", "role", "party_no", "party_name", "party_id", "standard_name"
     )
@@ -57,80 +59,140 @@ def party_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiled_mentions(records: DataFrame) -> DataFrame:
-    """Each mention with its profile's `node`, and another name of its cell as `companion`."""
+    """Each mention with its `sound`, the `kind` of party if it shows, and its profile's `node`."""
+    firm_words = F.split(sound_key(F.lit(" ".join(FIRM_WORDS)), final_vowels=True), " ")
+    is_firm = F.arrays_overlap(F.split("sound", " "), firm_words)
     return (
         records.withColumn("place", node_id(*PLACE))
         .unpivot(["row_index", "place"], list(PARTY_CELLS), "role", "cell")
-        .withColumn("names", party_names("cell"))
-        .withColumn("sounds", F.transform("names", sound_key))
-        .select("*", F.posexplode("names").alias("n", "party_name"))
-        .withColumn("sound", F.expr("sounds[n]"))
-        .select(
-            "row_index",
-            "role",
-            F.expr("n + 1 AS party_no"),
-            "party_name",
-            "place",
-            "sound",
-            F.expr("array_min(array_remove(sounds, sound)) AS companion"),
-            node_id("place", "sound").alias("node"),
-        )
+        .select("*", F.posexplode(titled_parties("cell")).alias("n", "party"))
+        .withColumns({"party_no": F.col("n") + 1, "party_name": F.col("party.name")})
+        .withColumn("sound", sound_key(F.col("party_name"), final_vowels=True))
+        .withColumn("kind", F.when(is_firm, "firm").otherwise(F.col("party.kind")))
+        .withColumn("node", node_id("place", "party_name", "kind"))
+        .drop("cell", "n", "party")
     )
 
 
-def _variant_links(profiles: DataFrame, matcher: PipelineModel | None) -> DataFrame:
-    """Link names of one place that differ by an edit or by word order, if the matcher agrees."""
-    surname_first = (
-        profiles.withColumn("turned", F.regexp_replace("sound", "^(.+) ([^ ]+)$", "$2 $1"))
-        .select(F.col("node").alias("a"), node_id("place", "turned").alias("b"))
-        .where("a != b")
+def _profiles(mentioned: DataFrame) -> DataFrame:
+    """Count each profile's `mentions`. One without a title takes the kind of its namesakes there.
+
+    If they are of several kinds its own is `unclear`, so that it cannot join them to each other.
+    """
+    profiles = mentioned.groupBy("node", "place", "sound", "party_name", "kind").agg(
+        F.count("*").alias("mentions")
     )
-    pairs = one_edit_links(spread(profiles), ["place"], "sound").union(surname_first)
-    for side in "ba":
-        named = profiles.selectExpr(f"node AS {side}", f"commonest.party_name AS name_{side}")
-        pairs = pairs.join(named, side)
-    return score_pairs(pairs, matcher).where("predicted_same").select("a", "b")
+    usual = profiles.groupBy("place", "sound").agg(
+        F.expr("if(min(kind) != max(kind), 'unclear', min(kind)) AS usual")
+    )
+    return profiles.join(usual, ["place", "sound"]).withColumn("kind", F.coalesce("kind", "usual"))
 
 
-def _short_form_links(profiles: DataFrame) -> DataFrame:
-    """Link a name with initials or without its middle to the only full name it can stand for."""
-    short_forms = """explode(array_distinct(array(
-        concat_ws(' ', w[0], w[2]),
-        concat_ws(' ', w[0], initials[1], w[2]),
-        concat_ws(' ', w[0], left(w[1], 1), w[2]),
-        concat_ws(' ', initials[0], initials[1], w[2]),
-        concat_ws(' ', left(w[0], 1), left(w[1], 1), w[2])))) AS sound"""
-    unambiguous = (
-        profiles.withColumn("w", F.split("sound", " "))
-        .withColumn("initials", F.expr("transform(w, word -> regexp_extract(word, '^.h*', 0))"))
-        .where("size(w) = 3 AND get(w, 1) != get(initials, 1)")
-        .selectExpr("place", "node", short_forms)
-        .groupBy("place", "sound")
-        .agg(F.min("node").alias("b"), F.count("*").alias("full_names"))
-        .where("full_names = 1")
-    )
-    return profiles.join(unambiguous, ["place", "sound"]).selectExpr("node AS a", "b")
+def _scopes(profiles: DataFrame, mentioned: DataFrame, deeds: DataFrame) -> DataFrame:
+    """Each profile's place and properties, and the deeds that it is on or that those cite."""
 
+    def scope(*columns: str) -> Column:
+        return F.when(F.isnotnull(columns[-1]), node_id(*columns))
 
-def _distinctive(profiles: DataFrame) -> DataFrame:
-    """Keep the profiles of firms, and those whose words are unlikely to meet twice by chance."""
-    name_words = profiles.select("node", "sound", F.explode(F.split("sound", " ")).alias("word"))
-    total = profiles.count()
-    shares = name_words.groupBy("word").agg((F.count("*") / total).alias("share"))
-    firm_words = F.split(sound_key(F.lit(" ".join(FIRM_WORDS))), " ")
+    of_deed = F.array(
+        scope(*PLACE, "property_no"),
+        scope("office", "deed_year", "deed_no"),
+        scope("office", "cited_year", "cited_no"),
+    )
+    ties = deeds.select("row_index", F.explode(F.array_compact(of_deed)).alias("scope"))
+    by_deed = salted_join(mentioned, ties, ["row_index"], "inner", spread_by="node")
+    tied = by_deed.select("node", "sound", "scope").distinct()
+    return tied.union(profiles.select("node", "sound", "place"))
+
+
+def _companions(mentioned: DataFrame) -> DataFrame:
+    """As a `scope` of each profile, every other person listed with it in one cell.
+
+    Only names that occur in several places can tie places together, and a list that is repeated
+    is paired up once.
+    """
+    people = mentioned.where("kind IS DISTINCT FROM 'firm'")
+    travelled = people.groupBy("sound").agg(F.expr("min(place) != max(place) AS travels"))
+    listed = (
+        salted_join(people, travelled.where("travels"), ["sound"], "left_semi", "row_index")
+        .groupBy("row_index", "role")
+        .agg(F.sort_array(F.collect_set(F.struct("node", "sound"))).alias("people"))
+        .where("size(people) > 1")
+    )
+    members = listed.select(node_id("people").alias("list"), F.inline("people"))
+    lists = cut_lineage(members.distinct())
+    others = lists.select("list", F.col("sound").alias("companion"))
     return (
-        salted_join(name_words, shares, ["word"], "inner", spread_by="node")
-        .groupBy("node", "sound")
-        .agg(
-            (F.product("share") * total).alias("expected_namesakes"),
-            F.bool_or(F.array_contains(firm_words, F.col("word"))).alias("is_firm"),
-        )
-        .where(f"is_firm OR expected_namesakes < {MAX_EXPECTED_NAMESAKES}")
+        salted_join(lists, others, ["list"], "inner", spread_by="node")
+        .where("sound != companion")
+        .select("node", "sound", node_id("companion").alias("scope"))
+    )
+
+
+def _alike(scoped: DataFrame) -> DataFrame:
+    """Pair all profiles that have one sound in one scope with the smallest of them."""
+    members = cut_lineage(scoped.withColumnRenamed("node", "a").distinct())
+    hubs = members.groupBy("scope", "sound").agg(F.min("a").alias("b"))
+    return salted_join(members, hubs, ["scope", "sound"], "inner", spread_by="a").select("a", "b")
+
+
+def _variants(profiles: DataFrame) -> DataFrame:
+    """Pair the sounds of one place that differ by an edit or by where the surname stands."""
+    sounds = cut_lineage(profiles.groupBy("place", "sound").agg(F.expr(f"{_COMMONEST}.node node")))
+    turned = sounds.select(
+        "place",
+        F.regexp_replace("sound", "^(.+) ([^ ]+)$", "$2 $1").alias("sound"),
+        F.col("node").alias("a"),
     )
+    reordered = turned.join(sounds, ["place", "sound"]).select("a", "node")
+    return one_edit_links(spread(sounds), ["place"], "sound").union(reordered)
+
+
+def _short_forms(scopes: DataFrame) -> DataFrame:
+    """Pair a name with initials or without its middle with the only full name in its scope."""
+    short_forms = """explode(array_remove(array_distinct(array(
+        concat_ws(' ', given[0], surname),
+        concat_ws(' ', given[0], slice(initials, 2, size(given)), surname),
+        concat_ws(' ', given[0], slice(letters, 2, size(given)), surname),
+        concat_ws(' ', initials, surname),
+        concat_ws(' ', letters, surname))), sound)) AS sound"""
+    unambiguous = (
+        scopes.withColumn("words", F.split("sound", " "))
+        .where("size(words) > 1")
+        .selectExpr("*", "slice(words, 1, size(words) - 1) given", "element_at(words, -1) surname")
+        .withColumn("initials", F.expr("transform(given, w -> regexp_extract(w, '^.h*', 0))"))
+        .withColumn("letters", F.expr("transform(given, w -> left(w, 1))"))
+        .where("NOT arrays_overlap(given, initials)")
+        .selectExpr("scope", "node", "sound AS full_sound", short_forms)
+        .groupBy("scope", "sound")
+        .agg(F.min("node").alias("b"), F.expr("min(full_sound) = max(full_sound) AS alone"))
+        .where("alone")
+    )
+    return scopes.join(unambiguous, ["scope", "sound"]).selectExpr("node AS a", "b")
 
 
-def _link_alike(nodes: DataFrame, *keys: str) -> DataFrame:
-    """Link all nodes with equal `keys` to the smallest of them."""
-    members = cut_lineage(nodes.select(F.col("node").alias("a"), *keys).distinct())
-    hubs = members.groupBy(*keys).agg(F.min("a").alias("b"))
-    return salted_join(members, hubs, keys, "inner", spread_by="a").where("a != b").select("a", "b")
+def _accepted(pairs: DataFrame, profiles: DataFrame, matcher: PipelineModel | None) -> DataFrame:
+    """Keep the pairs that the matcher accepts and that no title or final vowel tells apart."""
+    for side in "ab":
+        described = profiles.select("node", "party_name", "kind", F.split("sound", " "))
+        named = described.toDF(side, f"name_{side}", f"kind_{side}", f"words_{side}")
+        pairs = pairs.join(named, side)
+    gains_a_vowel = """exists(array_except(words_{0}, words_{1}),
+                              word -> array_contains(words_{1}, concat(word, 'a')))"""
+    endings_differ = f"{gains_a_vowel.format(*'ab')} OR {gains_a_vowel.format(*'ba')}"
+    possible = pairs.where(f"coalesce(kind_a = kind_b, NOT ({endings_differ}))")
+    return score_pairs(possible, matcher).where("predicted_same").select("a", "b")
+
+
+def _without_opponents(joined: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """Where profiles of one component give a deed to each other, only the commonest stays in it."""
+    profiles = joined.select("node", "component", "mentions")
+    sides = cut_lineage(salted_join(mentioned, profiles, ["node"], "inner", spread_by="row_index"))
+    dealings = (
+        sides.groupBy("row_index", "component")
+        .agg(F.expr(f"{_COMMONEST}.node AS stays"), F.expr("min(role) != max(role) AS opposed"))
+        .where("opposed")
+    )
+    opponents = sides.join(dealings, ["row_index", "component"]).where("node != stays")
+    apart = opponents.select("node", node_id("node").alias("own")).distinct()
+    return joined.join(apart, "node", "left").withColumn("component", F.nvl("own", "component"))

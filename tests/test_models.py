@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
+from random import Random
 from statistics import fmean, median
 
 import numpy as np
@@ -11,16 +13,19 @@ from pyspark.ml import PipelineModel
 from deedmill.jobs import JOBS
 from deedmill.listing import SALE
 from deedmill.plans.models.deed_type import deed_tokens, predict_deed_types
-from deedmill.plans.models.party_match import score_pairs
+from deedmill.plans.models.party_match import score_pairs, train_matcher
 from deedmill.plans.models.sale_price import fit_price_levels, predict_prices
 from deedmill.plans.models.source_language import predict_languages
-from deedmill.plans.models.token_classifier import classify
+from deedmill.plans.models.token_classifier import classify, train_classifier
+from deedmill.plans.models.word_alignment import align_words
 from deedmill.plans.parties.identities import resolve_identities
+from deedmill.sources.inputs import load
 from tests.brute_force.common import grouped, rows
 from tests.brute_force.layout import pages
 from tests.brute_force.texts import is_letter, terms
 from tests.support import NOON, assert_same_rows, frame, run_sql, tuples
 
+CITES_FIRST = "मूळ दस्त: 1/2020"
 TEXTS = "other_info string, executant string, claimant string"
 SALES = (
     "row_index bigint, district string, taluka string, village string,"
@@ -58,6 +63,15 @@ def test_deed_types_are_learned_and_the_saved_model_scores_new_rows(spark, data_
     assert spark.read.json(f"{tmp_path}/metrics").first()["accuracy"] > 0.5
 
 
+def test_a_label_on_four_rows_in_a_thousand_is_learned_from_its_own_word(spark):
+    label = "CASE WHEN id % 250 = 1 THEN 'rare' WHEN id % 3 = 0 THEN 'some' ELSE 'most' END"
+    examples = spark.range(12_000).selectExpr(
+        "id", f"{label} AS label", f"array('word of ' || {label}, 'name ' || id % 997) AS tokens"
+    )
+    model = train_classifier(examples.where("id < 8000"), "label")
+    assert classify(examples.where("id >= 8000"), model).where("predicted != label").isEmpty()
+
+
 def test_deed_types_are_null_without_a_label(spark, tmp_path):
     schema = f"row_index bigint, deed_no bigint, doc_type string, {TEXTS}"
     deeds = frame(spark, schema, [(1, 1, " "), (2, 5, SALE)])
@@ -148,6 +162,21 @@ def test_learned_translations_agree_with_the_glossary(spark, data_dir, tmp_path)
     )
 
 
+@pytest.mark.parametrize("length", [40, 150])
+def test_words_are_aligned_however_far_they_move(spark, length):
+    # Made-up words, in texts whose two halves change places in English.
+    letters = str.maketrans("abcdefghij", "कखगघचछजझटठ")
+    vocabulary, chance = ["".join(word) for word in product("abcdefghij", repeat=3)], Random(0)
+    texts = [chance.sample(vocabulary[: 5 * length], length) for _ in range(60)]
+    replies = [
+        (" ".join(text).translate(letters), " ".join(text[length // 2 :] + text[: length // 2]))
+        for text in texts
+    ]
+    aligned = tuples(align_words(frame(spark, "source_text string, english string", replies)))
+    assert len(aligned) > 4 * length
+    assert fmean(word == english.translate(letters) for word, _, english in aligned) > 0.95
+
+
 def test_page_clusters_explain_half_the_variance(spark, data_dir):
     expected = []
     for page, objects in pages(data_dir).items():
@@ -175,29 +204,55 @@ def test_every_mention_gets_an_identity_and_a_much_used_firm_keeps_one(spark, da
     assert len({row[4] for row in result}) == len({row[4:] for row in result})
 
 
-def test_identities_join_variants_and_keep_namesakes_apart(spark):
-    # Made-up people, each with the villages and cells that mention them.
+@pytest.fixture(scope="module")
+def matcher(spark, data_dir):
+    return train_matcher(load(spark, data_dir, "party_reviews").dropna(subset="same_party"))
+
+
+@pytest.mark.parametrize("strangers", [0, 3000])
+def test_identities_need_evidence_whoever_else_is_registered(spark, matcher, strangers):
+    # Made-up people, each with the village, cell and other cells of the records that mention them.
+    deed = {"office": "o", "reg_year": "2020", "scraped_at": NOON}
     people = {
-        "rare": [
-            ("a", "श्री. गाकेश शमित थोठीकर"),
+        "variants": [
+            ("a", "श्री. गाकेश शमित थोठीकर", {**deed, "doc_no": "1"}),
             ("a", "गाकेश श. थोठीकर"),
             ("a", "थोठीकर गाकेश शमित"),
-            ("b", "GAKESH SHAMIT THOTHEEKAR"),
-            ("c", "गाकेश शमीत थोठिकर"),
+            ("a", "गाकेश शमीत थोठिकर"),
+            ("b", "GAKESH SHAMIT THOTHEEKAR", {**deed, "doc_no": "2", "other_info": CITES_FIRST}),
         ],
+        "rare namesake": [("c", "गाकेश शमित थोठीकर")],
         "sibling": [("a", "मिलिंद शमित थोठीकर")],
-        "common": [("a", "राम विजय पाटील\nलता राम जोशी"), ("c", "राम विजय पाटील\nलता राम जोशी")],
+        "same companion": [
+            ("a", "राम विजय पाटील\nअनिल राम काळे\nलता राम जोशी"),
+            ("c", "राम विजय पाटील\nअमोल राम मोरे\nलता राम जोशी"),
+        ],
         "namesake": [("b", "राम विजय पाटील")],
         "ambiguous": [("b", "राम पाटील")],
         "cousin": [("b", "राम सुनील पाटील")],
+        "same property": [
+            ("d", "राम सुनील पाटील", {**deed, "doc_no": "3", "other_info": "मिळकत: 7"}),
+            ("d", "राम पाटील", {**deed, "doc_no": "4", "other_info": "मिळकत: 7"}),
+        ],
+        "neighbour": [("d", "राम अनिल पाटील")],
+        "vijay": [("e", "श्री. विजय राम पाटील"), ("e", "विजय राम पाटील")],
+        "vijaya": [("e", "सौ. विजया राम पाटील")],
+        "ram": [("e", "राम गणेश जोशी")],
+        "rama": [("e", "रमा गणेश जोशी")],
+        "mr kiran": [("e", "श्री. किरण अनिल काळे")],
+        "mrs kiran": [("e", "सौ. किरण अनिल काळे")],
+        "giver": [("f", "सुनील राम मोरे", {"claimant": "सुनिल राम मोरे"})],
+        "taker": [("f", "सुनिल राम मोरे")],
+        "firm": [("a", "सागर सहकारी बँक"), ("g", "मे. सागर सहकारी बँक")],
     }
-    crowd = [("z", name) for n in range(40) for name in (f"राम {n}x पाटील", f"{n}y विजय पाटील")]
     mentions = [(person, *seen) for person, all_seen in people.items() for seen in all_seen]
+    crowd = [("stranger", "z", f"राम {n}x पाटील") for n in range(strangers)]
     records = [
-        {"row_index": n, "village": village, "executant": cell}
-        for n, (village, cell) in enumerate([mention[1:] for mention in mentions] + crowd)
+        {"row_index": n, "village": village, "executant": cell, **(more[0] if more else {})}
+        for n, (_, village, cell, *more) in enumerate(mentions + crowd)
     ]
-    resolved = resolve_identities(frame(spark, "deed_records", records), matcher=None)
-    ids = dict(tuples(resolved.where("party_no = 1").select("row_index", "party_id")))
-    assigned = {(person, ids[n]) for n, (person, _, _) in enumerate(mentions)}
-    assert len(assigned) == len({party_id for _, party_id in assigned}) == len(people)
+    resolved = resolve_identities(frame(spark, "deed_records", records), matcher)
+    firsts = resolved.where("party_no = 1 AND role = 'executant'")
+    ids = dict(tuples(firsts.select("row_index", "party_id")))
+    found = grouped(enumerate(mentions), lambda mention: ids[mention[0]]).values()
+    assert [{person for _, (person, *_) in group} for group in found] == [{p} for p in people]
