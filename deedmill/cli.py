@@ -23,18 +23,19 @@ from deedmill.operators.translation import (
     ServiceTranslator,
     Translator,
 )
-from deedmill.plans.downloads.archive import archive_manifests
+from deedmill.plans.downloads.archive import archive_manifests, audit_archive
 from deedmill.plans.extracts.documents import decode_objects, extract_manifests
 from deedmill.plans.listings.database import configured_table, store_records
 from deedmill.plans.listings.scrape import append_pages, scrape_pages
 from deedmill.plans.listings.searches import search_to_english
 from deedmill.plans.quotes.messages import SCHEDULE, fetch_replies, messages_of_the_day
-from deedmill.plans.translation.tables import translate_in_slices, translate_table
+from deedmill.plans.translation.slices import translate_in_slices
+from deedmill.plans.translation.tables import translate_table
 from deedmill.session import build_session
 from deedmill.sources.downloads import Downloader, LiveDownloader, RecordedDownloader, http_get
 from deedmill.sources.extract_format import decode_extract
-from deedmill.sources.files import read_files, read_manifest_files, read_page_files
-from deedmill.sources.tables import ParquetTable, Table
+from deedmill.sources.files import list_files, read_manifest_files, read_page_files, with_contents
+from deedmill.sources.tables import ParquetTable, Table, publish
 from deedmill.sources.translation_service import HttpTranslationService
 from deedmill.streaming.downloads import extract_arrivals, track_links, track_outages
 from deedmill.streaming.listings import raise_alerts, refresh_listings, upsert_deeds
@@ -65,7 +66,7 @@ def search(spark: SparkSession, options: Options) -> None:
     """Run saved searches on captured pages, and store the deeds raw and in English."""
     search_to_english(
         _read(spark, options.requests),
-        spread(_read(spark, options.pages)),
+        _pages(spark, options),
         _translator(spark, options),
         raw=_table(spark, options.raw),
         english=_table(spark, options.english),
@@ -117,12 +118,18 @@ def extract(spark: SparkSession, options: Options) -> None:
     extract_manifests(_manifests(spark, options), downloader, options.out, options.decoder)
 
 
+def verify(spark: SparkSession, options: Options) -> None:
+    """Check the files of a download folder against its log, and store a verdict for each."""
+    verdicts = publish(audit_archive(spark, options.archive, options.decoder), options.report)
+    verdicts.groupBy("verdict").count().show()
+
+
 def decode(spark: SparkSession, options: Options) -> None:
     """Expand PDFs into positioned characters and shapes, in the shape of page_objects."""
     if options.pdf_folder:
-        files = read_files(spark, options.pdf_folder, "*.pdf")
-        files = files.withColumnRenamed("file_no", "doc_id")
-        ParquetTable(f"{options.out}/files").write(files.drop("content"))
+        listed = list_files(spark, options.pdf_folder, ["pdf"])
+        listed = publish(listed.withColumnRenamed("file_no", "doc_id"), f"{options.out}/files")
+        files = with_contents(listed, options.pdf_folder)
     else:
         responses = spread(_read(spark, options.responses)).where("status = 200")
         files = responses.withColumnRenamed("response_id", "doc_id")
@@ -187,7 +194,7 @@ def _read(spark: SparkSession, location: str) -> DataFrame:
 
 def _pages(spark: SparkSession, options: Options) -> DataFrame:
     if options.html_folder:
-        return read_page_files(spark, options.html_folder, options.page_url)
+        return read_page_files(spark, options.html_folder, options.page_url, options.scope)
     return spread(_read(spark, options.pages))
 
 
@@ -210,7 +217,11 @@ def _translator(
         return glossary(_read(spark, options.glossary))
     api_key = os.environ.get(API_KEY_VARIABLE)
     service = options.service or HttpTranslationService(options.service_url, api_key)
-    return DistinctTranslator(ServiceTranslator(service, connections=options.connections))
+    # Only slices are retried by a later run. Other commands must not store an outage as nulls.
+    stops = options.command is not translate_slices
+    return DistinctTranslator(
+        ServiceTranslator(service, connections=options.connections, stop_on_outage=stops)
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -227,14 +238,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = add(scrape, raw="TABLE", quarantine="FOLDER")
-    _one_of(sub, pages="TABLE", html_folder="FOLDER")
-    sub.add_argument("--page-url", help="what relative links in saved HTML files resolve against")
+    sub = add(scrape, _reading_pages, raw="TABLE", quarantine="FOLDER")
     sub.add_argument("--append", action="store_true", help="keep the stored rows")
     sub.add_argument("--run-date", type=date.fromisoformat, help="load date; today by default")
 
     tables = {"raw": "TABLE", "english": "TABLE"}
-    add(search, _translating, requests="TABLE", pages="TABLE", **tables, quarantine="FOLDER")
+    add(search, _reading_pages, _translating, requests="TABLE", **tables, quarantine="FOLDER")
 
     sub = add(translate, _translating, _replacing, **tables)
     names = sub.add_mutually_exclusive_group()
@@ -247,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     add(copy, _replacing, raw="TABLE", to="TABLE")
     add(download, _downloading, out="FOLDER")
     add(extract, _downloading, _decoding, out="FOLDER")
+    add(verify, _decoding, archive="FOLDER", report="FOLDER")
 
     sub = add(decode, _decoding, out="FOLDER")
     _one_of(sub, responses="TABLE", pdf_folder="FOLDER")
@@ -281,6 +291,17 @@ def _plug_in(parser: argparse.ArgumentParser, option: str, default: Callable | N
     parser.add_argument(option, type=resolve_name, default=default, metavar="MODULE:FUNCTION")
 
 
+def _reading_pages(parser: argparse.ArgumentParser) -> None:
+    _one_of(parser, pages="TABLE", html_folder="FOLDER")
+    parser.add_argument("--page-url", help="what relative links in saved pages resolve against")
+    parser.add_argument(
+        "--scope",
+        nargs=4,
+        metavar=("YEAR", "DISTRICT", "TALUKA", "VILLAGE"),
+        help="what the saved pages were searched for; by default their four subfolders say so",
+    )
+
+
 def _translating(parser: argparse.ArgumentParser) -> None:
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--glossary", metavar="TABLE")
@@ -294,7 +315,7 @@ def _downloading(parser: argparse.ArgumentParser) -> None:
     _one_of(parser, manifests="TABLE", csv_folder="FOLDER")
     parser.add_argument("--responses", metavar="TABLE", help="answer from this, not the network")
     _plug_in(parser, "--client", http_get)
-    parser.add_argument("--connections", type=int, default=8, help="parallel downloads")
+    parser.add_argument("--connections", type=int, default=8, help="hosts served at once")
 
 
 def _decoding(parser: argparse.ArgumentParser) -> None:

@@ -23,7 +23,14 @@ from deedmill.plans.models import (
 from deedmill.plans.parties import identities, mentions, networks, spellings
 from deedmill.plans.quotes import messages
 from deedmill.plans.register import deeds, history, quality
-from deedmill.plans.translation import frequent_values, memory, service_log, tables, vocabulary
+from deedmill.plans.translation import (
+    frequent_values,
+    memory,
+    service_log,
+    slices,
+    tables,
+    vocabulary,
+)
 from deedmill.sources.tables import ParquetTable
 from deedmill.streaming import downloads, listings, translation
 
@@ -98,7 +105,7 @@ _JOBS = (
     service_log.translation_drift,
     service_log.translation_review_sample,
     tables.stored_table_translation,
-    tables.batched_table_translation,
+    slices.batched_table_translation,
     tables.retranslation_backfill,
     vocabulary.glossary_gaps,
     vocabulary.auto_source_translation,

@@ -15,6 +15,9 @@ SOURCE_HEADERS = {
 CELLS = tuple(SOURCE_HEADERS)
 CELLS_BY_HEADER = {header: cell for cell, header in SOURCE_HEADERS.items()}
 
+# The names that a stored table's running number goes by; pandas writes the second.
+INDEX_COLUMNS = ("row_index", "index")
+
 # How the portal marks a listing row, the number of hits and the link to a deed's extract.
 ROW_ID = "tbdata"
 TOTAL_ID = "total"

@@ -44,12 +44,16 @@ class Glossary:
 
     def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         """Replace every word that is a term. With `auto`, each value picks its language."""
-        if self._shared is not None:
-            translator = ServiceTranslator(_WordService(self._shared), strict=True)
+        if translator := self.in_task():
             return translator.translate(df, columns, src)
         english = self._rewrite(df, columns, partial(_Lexicon.by_word, src=src), pa.string())
         return english.withColumn(ERROR_COLUMN, F.lit(None).cast("string"))
 
+    def in_task(self) -> ServiceTranslator | None:
+        if self._shared is None:
+            return None
+        return ServiceTranslator(_WordService(self._shared), strict=True)
+
     def translate_phrases(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         """Replace each column with its `english` and `phrase_count`, longest terms first."""
         return self._rewrite(df, columns, partial(_Lexicon.by_phrase, src=src), _PHRASED)
@@ -116,6 +120,9 @@ class Glossary:
 class PhraseGlossary(Glossary):
     """A glossary that as a translator prefers whole phrases, such as entire column headers."""
 
+    def in_task(self) -> None:
+        return None
+
     def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         english = {name: F.col(name)["english"] for name in columns}
         return (

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from json import JSONDecodeError
 from typing import Protocol
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +15,10 @@ from deedmill.listing import PARTY_NAMES, TEXT_CELLS
 from deedmill.operators.joins import salted_join
 from deedmill.workspace import materialize
 
-# From texts and their language (or "auto") to as many English texts.
+# From texts and their language (or "auto") to as many English texts. A service refuses a text with
+# a ValueError or one of these HTTP statuses; any other error means that it is out of order.
 Service = Callable[[list[str], str], Sequence[str]]
+REFUSAL_STATUSES = (400, 413, 422)
 
 ERROR_COLUMN = "translation_error"
 BATCH_SIZE = 100
@@ -31,31 +35,30 @@ class Translator(Protocol):
         Null and empty values stay as they are. A value that fails becomes null.
         """
 
+    def in_task(self) -> "ServiceTranslator | None":
+        """The same translation in a form that one task can apply to its own rows, if any."""
+
 
 @dataclass(frozen=True)
 class ServiceTranslator:
     """Calls `service` from the tasks, with one column of at most `batch_size` rows at a time.
 
-    `connections` limits how many tasks call at once. With `strict`, a failure ends the job.
+    `connections` limits how many tasks call at once. With `strict`, any failure ends the job;
+    with `stop_on_outage`, only one that is not the refusal of a text.
     """
 
     service: Service
     batch_size: int = BATCH_SIZE
     connections: int | None = None
     strict: bool = False
+    stop_on_outage: bool = False
 
     def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         outputs = [*columns, ERROR_COLUMN]
 
         @F.arrow_udf(", ".join(f"`{name}` string" for name in outputs))
         def translated(*inputs: pa.Array) -> pa.Array:
-            results = [self._translate_values(strings(values), src) for values in inputs]
-            errors = [None] * len(inputs[0])
-            for _, failures in results:
-                for row, failure in failures.items():
-                    errors[row] = errors[row] or failure
-            fields = [*(english for english, _ in results), errors]
-            return pa.StructArray.from_arrays([pa.array(f, pa.string()) for f in fields], outputs)
+            return pa.StructArray.from_arrays(self.translate_arrays(inputs, src), outputs)
 
         if self.connections:
             df = df.repartition(self.connections)
@@ -64,6 +67,19 @@ class ServiceTranslator:
         english = {name: F.col("_english")[name] for name in outputs}
         return called.withColumns(english).drop("_english")
 
+    def in_task(self) -> "ServiceTranslator":
+        return self
+
+    def translate_arrays(self, columns: Sequence[pa.Array], src: str) -> list[pa.Array]:
+        """The English of each column, and after them each row's first error."""
+        results = [self._translate_values(strings(values), src) for values in columns]
+        errors = [None] * len(columns[0])
+        for _, failures in results:
+            for row, failure in failures.items():
+                errors[row] = errors[row] or failure
+        fields = [*(english for english, _ in results), errors]
+        return [pa.array(field, pa.string()) for field in fields]
+
     def _translate_values(
         self, values: list[str | None], src: str
     ) -> tuple[list[str | None], dict[int, str]]:
@@ -81,16 +97,17 @@ class ServiceTranslator:
         return english, failed_rows
 
     def _call(self, texts: list[str], src: str) -> tuple[dict[str, str], dict[str, str]]:
-        """Return replies and failures by text. A failed call is halved to isolate its cause."""
+        """Return replies and failures by text. A refused call is halved to isolate its cause."""
         if not texts:
             return {}, {}
         try:
             return dict(zip(texts, self.service(texts, src), strict=True)), {}
         except Exception as error:
-            if self.strict:
+            refused = _is_refusal(error)
+            if self.strict or (self.stop_on_outage and not refused):
                 raise
-            if len(texts) == 1:
-                return {}, {texts[0]: f"{type(error).__name__}: {error}"}
+            if len(texts) == 1 or not refused:
+                return {}, dict.fromkeys(texts, f"{type(error).__name__}: {error}")
         middle = len(texts) // 2
         first, second = self._call(texts[:middle], src), self._call(texts[middle:], src)
         return first[0] | second[0], first[1] | second[1]
@@ -102,6 +119,9 @@ class DistinctTranslator:
 
     inner: Translator
 
+    def in_task(self) -> ServiceTranslator | None:
+        return self.inner.in_task()
+
     def translate(self, df: DataFrame, columns: Sequence[str], src: str) -> DataFrame:
         rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
         texts = cell_values(rows, columns).select("source_text").distinct()
@@ -160,3 +180,9 @@ def look_up_cells(
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(key, *(F.col("entries")[n].alias(name) for n, name in enumerate(columns)))
     )
+
+
+def _is_refusal(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code in REFUSAL_STATUSES
+    return isinstance(error, ValueError) and not isinstance(error, OSError | JSONDecodeError)

@@ -1,5 +1,8 @@
 """Downloading the PDFs that manifests list, and keeping them as files."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +11,24 @@ from pyspark.sql import functions as F
 from deedmill.functions.content import is_whole_pdf
 from deedmill.functions.text import template
 from deedmill.operators.joins import salted_join
+from deedmill.operators.ordering import with_ordinal
 from deedmill.operators.ranking import latest
 from deedmill.sources.downloads import Downloader, RecordedDownloader
-from deedmill.sources.files import save_files
+from deedmill.sources.extract_format import decode_extract
+from deedmill.sources.files import read_files, save_files
 from deedmill.sources.inputs import load
 from deedmill.sources.manifests import numbered_entries
+from deedmill.sources.pdf import Decoder, decode_pages
 from deedmill.sources.tables import ParquetTable, publish
-from deedmill.workspace import materialize, scratch_folder, spread
+from deedmill.workspace import materialize, scratch_folder, scratch_tables, spread
 
 # Where an entry's file is saved, relative to the output folder.
 SAVE_PATH = "out/{}.pdf"
 
+_DOWNLOADS = (
+    "pdf_urls string, content binary, size_bytes bigint, sha256 string, failure string, run string"
+)
+
 
 class Archive(NamedTuple):
     """`entries` has a row per manifest entry, and `downloads` one per URL that delivered."""
@@ -31,21 +41,13 @@ def archive_manifests(manifests: DataFrame, downloader: Downloader, out_dir: str
     """Fetch each listed URL once and save a numbered file for every entry that lists it.
 
     The table `download_log` in `out_dir` records each entry's file, or its `error` and the
-    client's account of the `failure`.
+    client's account of the `failure`. What has been fetched stays in the table `downloads`, so
+    another run, after a stop or with more manifests, asks only for the URLs that it lacks.
     """
     unusable = ParquetTable(f"{out_dir}/unusable_manifests")
     entries = materialize(numbered_entries(manifests, unusable).select("sl_no", "pdf_urls"))
     urls = entries.select(F.col("pdf_urls").alias("url")).dropna().distinct()
-    # Stored at once, so that nothing downstream can cause a second request.
-    downloads = materialize(
-        downloader.fetch(urls).selectExpr(
-            "url AS pdf_urls",
-            "content",
-            "bigint(length(content)) AS size_bytes",
-            "sha2(content, 256) AS sha256",
-            "failure",
-        )
-    )
+    downloads = _fetch_missing(urls, downloader, ParquetTable(f"{out_dir}/downloads"))
     fetched = salted_join(entries, downloads, ["pdf_urls"], "left", spread_by="sl_no").withColumns(
         {
             "save_path": F.when(F.isnotnull("sha256"), template(SAVE_PATH, F.col("sl_no"))),
@@ -63,6 +65,34 @@ def archive_manifests(manifests: DataFrame, downloader: Downloader, out_dir: str
     )
 
 
+def audit_archive(
+    spark: SparkSession, out_dir: str, decoder: Decoder = decode_extract
+) -> DataFrame:
+    """Read the saved PDFs back from their folder and hold them against the `download_log`.
+
+    Each file that is logged or found gets a `verdict`: `missing` from the folder, `unlisted` in
+    the log, `altered` since it was saved, `unreadable` as a PDF, or `intact`.
+    """
+    folder = posixpath.dirname(SAVE_PATH)
+    logged = spark.read.parquet(f"{out_dir}/download_log").where("save_path IS NOT NULL")
+    files = read_files(spark, out_dir, ["pdf"]).where(F.col("name").startswith(f"{folder}/"))
+    measured = files.selectExpr(
+        "name AS save_path",
+        "bigint(length(content)) AS size_bytes",
+        "sha2(content, 256) AS found",
+        "content",
+    )
+    found = decode_pages(measured, ["save_path", "size_bytes", "found"], decoder, pages=())
+    verdict = """CASE WHEN found IS NULL THEN 'missing' WHEN sha256 IS NULL THEN 'unlisted'
+                      WHEN found != sha256 THEN 'altered' WHEN page_count IS NULL THEN 'unreadable'
+                      ELSE 'intact' END AS verdict"""
+    return (
+        logged.select("save_path", "sl_no", "sha256")
+        .join(found, "save_path", "full")
+        .selectExpr("save_path", "sl_no", "size_bytes", "page_count", verdict)
+    )
+
+
 def store_contents(responses: DataFrame, out_dir: str) -> DataFrame:
     """Keep each distinct whole PDF once, and describe how the links share them.
 
@@ -113,3 +143,36 @@ def pdf_content_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store each distinct downloaded file once, showing which are shared and which replaced."""
     responses = spread(load(spark, data_dir, "pdf_responses"))
     return store_contents(responses, out_dir or scratch_folder(spark))
+
+
+def _fetch_missing(urls: DataFrame, downloader: Downloader, table: ParquetTable) -> DataFrame:
+    """Append what `table` lacks, a wave at a time. Return its files and this run's failures."""
+    spark, run = urls.sparkSession, uuid.uuid4().hex
+
+    def stored() -> DataFrame:
+        return spark.read.schema(_DOWNLOADS).parquet(table.path)
+
+    if table.exists(spark):
+        held = stored().where("sha256 IS NOT NULL").select(F.col("pdf_urls").alias("url"))
+        urls = urls.join(held, "url", "left_anti")
+    for wave in _waves(urls, downloader.urls_per_wave):
+        fetched = downloader.fetch(wave).selectExpr(
+            "url AS pdf_urls",
+            "content",
+            "bigint(length(content)) AS size_bytes",
+            "sha2(content, 256) AS sha256",
+            "failure",
+        )
+        table.write(fetched.withColumn("run", F.lit(run)), "append")
+    return stored().where(F.isnotnull("sha256") | (F.col("run") == run))
+
+
+def _waves(urls: DataFrame, urls_per_wave: int | None) -> Iterator[DataFrame]:
+    if urls_per_wave is None:
+        yield urls
+        return
+    with scratch_tables(urls.sparkSession) as store:
+        # In the order of a hash, every wave has a mix of hosts.
+        queue = store(with_ordinal(store(urls), [F.xxhash64("url"), "url"], "turn"))
+        for first in range(0, queue.count(), urls_per_wave):
+            yield queue.where(F.col("turn").between(first, first + urls_per_wave - 1))

@@ -59,10 +59,14 @@ def decode_objects(
 
 
 def unread_pages(files: DataFrame, key: str, decoder: Decoder = decode_extract) -> DataFrame:
-    """Count characters and shapes after the first page, for the files that have any there."""
+    """Count characters and shapes after the first page, for every file that has a second.
+
+    Both counts are zero where the later pages are blank or scans.
+    """
     return (
         decode_pages(files, [key], decoder)
-        .selectExpr(key, "page_count", "page_no > 0 AS later", "inline(marks)")
+        .where("page_count > 1")
+        .selectExpr(key, "page_count", "page_no > 0 AS later", "inline_outer(marks)")
         .withColumn("chars", F.expr("if(kind = 'char', coalesce(length(text), 1), 0)"))
         .groupBy(key, "page_count")
         .agg(
@@ -70,7 +74,6 @@ def unread_pages(files: DataFrame, key: str, decoder: Decoder = decode_extract)
             F.expr("sum(if(later, chars, 0)) AS later_chars"),
             F.expr("count_if(later AND kind != 'char') AS later_shapes"),
         )
-        .where("later_chars + later_shapes > 0")
     )
 
 

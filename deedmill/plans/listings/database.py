@@ -5,12 +5,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.listing import CELLS
-from deedmill.operators.headers import with_cell_names, with_source_headers
+from deedmill.operators.headers import with_cell_names, with_row_index, with_source_headers
 from deedmill.sources.inputs import load
 from deedmill.sources.tables import JdbcTable, Table, WriteMode
 
-# `spark.deedmill.jdbc.url` names the database. Other settings under this prefix, such as `user`
-# and `password`, become JDBC options.
+# `spark.deedmill.jdbc.url` names the database, and `splitColumn` a numeric column to split reads
+# by. Other settings under this prefix, such as `user` and `password`, become JDBC options.
 JDBC_SETTINGS = "spark.deedmill.jdbc."
 RAW_TABLE = "raw_deed_records"
 
@@ -24,7 +24,8 @@ def configured_table(spark: SparkSession, name: str) -> JdbcTable:
     }
     if "url" not in options:
         raise ValueError(f"set {JDBC_SETTINGS}url to the database's JDBC address")
-    return JdbcTable(options.pop("url"), name, options)
+    url, split_column = options.pop("url"), options.pop("splitColumn", None)
+    return JdbcTable(url, name, options, split_column)
 
 
 def embedded_table(spark: SparkSession, database: str, name: str) -> JdbcTable:
@@ -38,7 +39,8 @@ def embedded_table(spark: SparkSession, database: str, name: str) -> JdbcTable:
 
 def store_records(records: DataFrame, table: Table, mode: WriteMode = "replace") -> int:
     """Store the index and the nine cells under the portal's headers; return the row count."""
-    return table.write(with_source_headers(records.select("row_index", *CELLS)), mode)
+    indexed = with_row_index(records).select("row_index", *CELLS)
+    return table.write(with_source_headers(indexed), mode)
 
 
 def database_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

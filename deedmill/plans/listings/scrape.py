@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.listing import CELLS, SEARCH_SCOPE
-from deedmill.operators.headers import with_cell_names, with_source_headers
+from deedmill.operators.headers import with_cell_names, with_row_index, with_source_headers
 from deedmill.operators.html import accepted_records, listing_rows, rejected_rows
 from deedmill.operators.ordering import with_ordinal
 from deedmill.sources.inputs import load
@@ -49,7 +49,7 @@ def append_pages(
     rows_before, first_index = 0, 0
     stored = raw.read(spark) if raw.exists(spark) else None
     if stored is not None:
-        counts = stored.selectExpr("count(*)", "coalesce(max(row_index) + 1, 0)")
+        counts = with_row_index(stored).selectExpr("count(*)", "coalesce(max(row_index) + 1, 0)")
         rows_before, first_index = counts.first()
     rows = _parse_once(pages)
     records = _raw_records(rows, first_index, run_date)
@@ -125,4 +125,4 @@ def _raw_records(rows: DataFrame, first_index: int, run_date: date | None) -> Da
 
 
 def _shaped_like(records: DataFrame, stored: DataFrame) -> DataFrame:
-    return records.select(with_cell_names(stored).columns).toDF(*stored.columns)
+    return records.select(with_row_index(with_cell_names(stored)).columns).toDF(*stored.columns)

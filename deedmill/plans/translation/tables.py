@@ -1,4 +1,4 @@
-"""From a raw table to an English one: at once, in resumable slices, or as a correction."""
+"""From a raw table to an English one: at once, or as a correction."""
 
 from collections.abc import Mapping
 
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from deedmill.listing import CELLS, ENGLISH_CELLS, PARTY_NAMES, TEXT_CELLS
 from deedmill.operators.glossary import Glossary
 from deedmill.operators.headers import translate_headers, with_cell_names, with_source_headers
-from deedmill.operators.ordering import with_ordinal
 from deedmill.operators.translation import (
-    BATCH_SIZE,
     DEFAULT_SOURCE,
     ERROR_COLUMN,
     Translator,
@@ -21,8 +19,6 @@ from deedmill.sources.tables import ParquetTable, Table, publish
 from deedmill.sources.upserts import UpsertTable
 from deedmill.workspace import materialize, scratch_folder, spread
 
-SLICES_PER_COMMIT = 1_000_000
-
 
 def require_distinct(spark: SparkSession, source: Table, target: Table) -> None:
     """Refuse a target that is the source or a folder around it, before anything is written."""
@@ -59,40 +55,6 @@ def translate_table(
     return target.write(english, "replace" if replace else "create")
 
 
-def translate_in_slices(
-    records: DataFrame,
-    path: str,
-    translator: Translator,
-    *,
-    src: str = DEFAULT_SOURCE,
-    first_slice: int | None = None,
-    slice_size: int = BATCH_SIZE,
-    slices_per_commit: int = SLICES_PER_COMMIT,
-) -> DataFrame:
-    """Translate `records` into the keyed table at `path`, in slices by index; return its rows.
-
-    Progress is committed every `slices_per_commit` slices. A run starts at `first_slice`, by
-    default after the last full slice stored; a slice done again overwrites its rows. Empty cells
-    stay empty, and a row whose call failed is kept with its `translation_error`.
-    """
-    spark = records.sparkSession
-    target = UpsertTable(path, ["row_index"])
-    if first_slice is None and target.exists(spark):
-        stored = target.read(spark).groupBy("slice_no").count()
-        first_slice = stored.selectExpr(f"max(slice_no + count DIV {slice_size})").first()[0]
-
-    numbered = with_ordinal(records.select("row_index", *CELLS), ["row_index"], "position")
-    sliced = numbered.selectExpr("row_index", f"position DIV {slice_size} AS slice_no", *CELLS)
-    last_slice = max(records.count() - 1, 0) // slice_size
-    starts = range(first_slice or 0, last_slice + 1, slices_per_commit)
-    if len(starts) > 1:
-        sliced = materialize(sliced)
-    for start in starts:
-        part = sliced.where(F.col("slice_no").between(start, start + slices_per_commit - 1))
-        target.upsert(translate_records(part, translator, src, empty=""))
-    return target.read(spark)
-
-
 def correct_translations(
     records: DataFrame, english: UpsertTable, translator: Translator, src: str, changes_path: str
 ) -> DataFrame:
@@ -128,17 +90,6 @@ def stored_table_translation(
     return english.read(spark).select("row_index", *ENGLISH_CELLS)
 
 
-def batched_table_translation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Translate the stored records in slices of 100 rows, resuming an earlier run in `out_dir`."""
-    return translate_in_slices(
-        load(spark, data_dir, "deed_records"),
-        f"{out_dir or scratch_folder(spark)}/english",
-        Glossary(load(spark, data_dir, "glossary")),
-    ).drop(ERROR_COLUMN)
-
-
 def retranslation_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

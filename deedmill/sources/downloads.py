@@ -10,17 +10,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.urls import host
+from deedmill.operators.joins import join_usually_small
 from deedmill.operators.ranking import latest
+from deedmill.workspace import materialize
 
 Client = Callable[[str], bytes]
 
 PAUSE_SECONDS = 2
 TIMEOUT_SECONDS = 60
+URLS_PER_WAVE = 250
 
 _FETCHED = pa.schema({"url": pa.string(), "content": pa.binary(), "failure": pa.string()})
 
 
 class Downloader(Protocol):
+    # How many URLs are worth fetching before their files are committed; None for all at once.
+    urls_per_wave: int | None
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """For each distinct `url`, return it with its `content`, or with a `failure` text."""
 
@@ -35,25 +42,35 @@ def http_get(url: str) -> bytes:
 
 @dataclass(frozen=True)
 class LiveDownloader:
-    """Calls `client` from `connections` tasks, each of which pauses after every download."""
+    """Calls `client` from `connections` tasks.
+
+    All URLs of a host go to one task, which leaves a pause after each download from that host and
+    meanwhile turns to its other hosts. So a host sets the pace, however many tasks there are.
+    """
 
     client: Client = http_get
     connections: int = 8
     pause_seconds: float = PAUSE_SECONDS
+    urls_per_wave: int = URLS_PER_WAVE
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         client, pause_seconds = self.client, self.pause_seconds
 
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            free_at = {}
             for batch in batches:
-                for url in batch["url"].to_pylist():
+                for row in batch.to_pylist():
+                    _wait_until(free_at.get(row["host"], 0))
+                    fetched = _attempt(client, row["url"])
+                    free_at[row["host"]] = time.monotonic() + pause_seconds
                     # One file per batch, so a task holds one download in memory at a time.
-                    yield pa.RecordBatch.from_pylist([_attempt(client, url)], _FETCHED)
-                    time.sleep(pause_seconds)
+                    yield pa.RecordBatch.from_pylist([fetched], _FETCHED)
+            _wait_until(max(free_at.values(), default=0))
 
         return (
-            urls.select("url")
-            .repartition(self.connections)
+            urls.select("url", host(F.trim("url")).alias("host"))
+            .repartition(self.connections, "host")
+            .sortWithinPartitions(F.xxhash64("url"))
             .mapInArrow(download, "url string, content binary, failure string")
         )
 
@@ -63,10 +80,15 @@ class RecordedDownloader:
     """Answers each URL with its last good response in a table shaped like `pdf_responses`."""
 
     responses: DataFrame
+    urls_per_wave = None
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        found = urls.select("url").join(latest_downloads(self.responses), "url", "left")
-        return found.withColumn("failure", F.when(F.isnull("content"), "no good response recorded"))
+        answers = materialize(urls.select("url").join(_last_ids(self.responses), "url", "left"))
+        unanswered = answers.where("response_id IS NULL").select(
+            "url", F.lit("no good response recorded").alias("failure")
+        )
+        contents = _contents(self.responses, answers.dropna())
+        return contents.unionByName(unanswered, allowMissingColumns=True)
 
 
 def delivered(responses: DataFrame) -> DataFrame:
@@ -76,8 +98,23 @@ def delivered(responses: DataFrame) -> DataFrame:
 
 def latest_downloads(responses: DataFrame) -> DataFrame:
     """Return each `url` with the `content` it last delivered."""
-    last = latest(delivered(responses), ["url"], ["fetched_at", "response_id"])
-    return last.select("url", "content")
+    return _contents(responses, materialize(_last_ids(responses)))
+
+
+def _last_ids(responses: DataFrame) -> DataFrame:
+    """Choose each URL's `response_id` on narrow rows, so that no content is sorted for it."""
+    narrow = delivered(responses).select("url", "fetched_at", "response_id")
+    return latest(narrow, ["url"], ["fetched_at", "response_id"]).drop("fetched_at")
+
+
+def _contents(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    ids = chosen.select("response_id")
+    found = join_usually_small(responses, ids, ["response_id"], "left_semi", spread_by="url")
+    return delivered(found).select("url", "content")
+
+
+def _wait_until(moment: float) -> None:
+    time.sleep(max(moment - time.monotonic(), 0))
 
 
 def _attempt(client: Client, url: str) -> dict:

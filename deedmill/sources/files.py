@@ -1,54 +1,165 @@
-"""Whole files as rows, and rows as files."""
+"""Whole files as rows, and rows as files.
+
+Tasks list, read and write shared storage themselves, through Arrow's file systems. Spark's own
+reader of binary files would silently skip those that are empty or start with `_` or a dot.
+"""
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmill.functions.batches import in_slices
 from deedmill.listing import SEARCH_SCOPE
-from deedmill.operators.joins import join_usually_small
 from deedmill.operators.ordering import with_ordinal
-from deedmill.workspace import hadoop_path, materialize
+from deedmill.workspace import hadoop_path, materialize, scratch_tables, shuffle_partitions
 
 STAGING_FOLDER = "_staging"
 
-
-def read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """Return `file_no`, `path`, `modified_at` and `content` of the matching files in a folder.
-
-    Files are numbered from 0 in path order. Spark skips files of zero bytes.
+# Where this module and Spark keep files that are still being written.
+_UNFINISHED_FOLDERS = (STAGING_FOLDER, "_temporary")
+_FILES_PER_BATCH = 16
+_ENTRY = pa.schema(
+    {"name": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us")}
+)
+
+
+@dataclass(frozen=True)
+class SharedFolder:
+    """A folder as tasks see it. Names are relative to it and cannot lead out of it."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "SharedFolder":
+        uri = hadoop_path(spark, location)[1].toUri().toASCIIString()
+        return cls(re.sub(r"\As3a:", "s3:", uri))
+
+    def entries(self, subfolder: str) -> Iterator[dict]:
+        """The files and finished folders directly in a subfolder, which is empty for the top."""
+        filesystem, root = self._opened
+        for info in filesystem.get_file_info(FileSelector(posixpath.join(root, subfolder))):
+            is_folder = info.type == FileType.Directory
+            if not (is_folder and info.base_name in _UNFINISHED_FOLDERS):
+                name = posixpath.join(subfolder, info.base_name)
+                yield {"name": name, "is_folder": is_folder, "modified_at": info.mtime}
+
+    def read(self, name: str) -> bytes:
+        with self._opened[0].open_input_stream(self._inside(name), compression=None) as stream:
+            return stream.read()
+
+    def write(self, name: str, data: pa.Buffer) -> None:
+        """Write under a private name and then move into place, so no retry leaves half a file."""
+        filesystem, target = self._opened[0], self._inside(name)
+        staged = self._inside(f"{STAGING_FOLDER}/{uuid.uuid4().hex}")
+        for parent in {posixpath.dirname(staged), posixpath.dirname(target)} - self._created:
+            filesystem.create_dir(parent)
+            self._created.add(parent)
+        try:
+            with filesystem.open_output_stream(staged, compression=None) as stream:
+                stream.write(data)
+            filesystem.move(staged, target)
+        except OSError:
+            if filesystem.get_file_info(staged).type == FileType.File:
+                filesystem.delete_file(staged)
+            raise
+
+    @cached_property
+    def _opened(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self.uri)
+
+    @cached_property
+    def _created(self) -> set[str]:
+        return set()
+
+    def _inside(self, name: str) -> str:
+        cleaned = posixpath.normpath(name)
+        if cleaned.split("/")[0] in ("", ".", ".."):
+            raise ValueError(f"{name!r} does not name a file inside the output folder")
+        return f"{self._opened[1]}/{cleaned}"
+
+
+def list_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
+    """Return `file_no`, `name`, `path` and `modified_at` of a folder's files, at any depth.
+
+    Extensions match in any case. Files are numbered from 0 by `name`, their path within the
+    folder. The folders of each depth are listed by many tasks at once.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    files = files.select(
-        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
-    )
-    numbers = materialize(with_ordinal(files.select("path"), ["path"], "file_no"))
-    return join_usually_small(files, numbers, ["path"], "inner", spread_by="path")
-
+    shared = SharedFolder.at(spark, folder)
 
-def read_page_files(spark: SparkSession, folder: str, page_url: str | None = None) -> DataFrame:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for subfolder in batch["name"].to_pylist():
+                yield pa.RecordBatch.from_pylist(list(shared.entries(subfolder)), _ENTRY)
+
+    with scratch_tables(spark) as store:
+        levels, subfolders = [], spark.range(0, 1, 1, 1).select(F.lit("").alias("name"))
+        while True:
+            schema = "name string, is_folder boolean, modified_at timestamp_ntz"
+            levels.append(store(subfolders.mapInArrow(entries, schema)))
+            subfolders = levels[-1].where("is_folder")
+            if subfolders.isEmpty():
+                break
+            subfolders = subfolders.repartition(shuffle_partitions(spark))
+        extension = F.lower(F.regexp_extract("name", r"\.([^./]*)\z", 1))
+        wanted = ~F.col("is_folder") & extension.isin(*extensions)
+        files = reduce(DataFrame.union, levels).where(wanted).drop("is_folder")
+        numbered = materialize(with_ordinal(files, ["name"], "file_no"))
+    return numbered.withColumn("path", F.concat(F.lit(f"{shared.uri}/"), "name"))
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of the file that each row's `name` has in `folder`."""
+    shared = SharedFolder.at(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _FILES_PER_BATCH):
+            contents = [shared.read(name) for name in batch["name"].to_pylist()]
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+    schema = files.withColumn("content", F.lit(b"")).schema
+    return files.repartition(shuffle_partitions(files.sparkSession)).mapInArrow(read, schema)
+
+
+def read_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
+    """Return the rows of `list_files` with their `content`."""
+    return with_contents(list_files(spark, folder, extensions), folder)
+
+
+def read_page_files(
+    spark: SparkSession,
+    folder: str,
+    page_url: str | None = None,
+    scope: Sequence[str] | None = None,
+) -> DataFrame:
     """Read saved UTF-8 result pages in the shape of `result_pages`.
 
     A file does not say where it came from, so links resolve against `page_url` (by default the
-    file's own path) and the search scope is null.
+    file's own path). The year, district, taluka and village searched are the four values of
+    `scope`, or else the names of the four subfolders that a file lies in, or else null.
     """
-    return read_files(spark, folder, "*.{html,htm}").select(
+    subfolders = F.split("name", "/")
+    from_path = (F.when(F.size(subfolders) > 4, subfolders[n]) for n in range(4))
+    searched = map(F.lit, scope) if scope else from_path
+    return read_files(spark, folder, ["html", "htm"]).select(
         F.col("file_no").alias("page_id"),
         (F.lit(page_url) if page_url else F.col("path")).alias("url"),
         _as_text("content").alias("html"),
-        *(F.lit(None).cast("string").alias(name) for name in SEARCH_SCOPE),
+        *(value.alias(name) for name, value in zip(SEARCH_SCOPE, searched, strict=True)),
         F.col("modified_at").alias("captured_at"),
     )
 
 
 def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read UTF-8 CSV manifests in the shape of `manifest_files`, with their `path`."""
-    return read_files(spark, folder, "*.csv").select(
+    return read_files(spark, folder, ["csv"]).select(
         F.col("file_no").alias("file_id"),
         F.col("modified_at").alias("landed_at"),
         _as_text("content").alias("csv_text"),
@@ -57,47 +168,18 @@ def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_files(df: DataFrame, folder: str, path: str, content: str) -> None:
-    """Write each row's `content` column to the file that its `path` column names under `folder`.
-
-    Tasks write straight to shared storage, through Arrow's file systems. A file is written under
-    a private name and then moved into place, so a retry never leaves a partial one at `path`.
-    """
-    hadoop_uri = hadoop_path(df.sparkSession, folder)[1].toUri().toASCIIString()
-    root_uri = re.sub(r"\As3a:", "s3:", hadoop_uri)
+    """Write each row's `content` to the file that its `path` column names under `folder`."""
+    shared = SharedFolder.at(df.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(root_uri)
-        filesystem.create_dir(f"{root}/{STAGING_FOLDER}")
-        staged = f"{root}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
         for batch in batches:
-            targets = [_inside(root, name) for name in batch[path].to_pylist()]
-            for parent in {posixpath.dirname(target) for target in targets}:
-                filesystem.create_dir(parent)
-            for target, data in zip(targets, batch[content], strict=True):
-                _write_whole(filesystem, data.as_buffer(), staged, target)
+            for name, data in zip(batch[path].to_pylist(), batch[content], strict=True):
+                shared.write(name, data.as_buffer())
             yield batch.select([path])
 
     saved = df.select(path, content).mapInArrow(write, f"`{path}` string")
     saved.write.save(format="noop", mode="append")
 
 
-def _write_whole(filesystem: FileSystem, data: pa.Buffer, staged: str, target: str) -> None:
-    try:
-        with filesystem.open_output_stream(staged, compression=None) as stream:
-            stream.write(data)
-        filesystem.move(staged, target)
-    except OSError:
-        if filesystem.get_file_info(staged).type == FileType.File:
-            filesystem.delete_file(staged)
-        raise
-
-
 def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
-
-
-def _inside(root: str, relative_path: str) -> str:
-    cleaned = posixpath.normpath(relative_path)
-    if cleaned.split("/")[0] in ("", ".", ".."):
-        raise ValueError(f"{relative_path!r} does not name a file inside the output folder")
-    return f"{root}/{cleaned}"

@@ -16,6 +16,8 @@ from deedmill.workspace import materialize
 log = logging.getLogger(__name__)
 
 URL_COLUMN = "pdf_urls"
+# One task splits a manifest, so those written here stay this short.
+ENTRIES_PER_FILE = 50_000
 
 # RFC 4180 with LF or CRLF. Possessive repeats keep the matcher's stack flat on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"?'
@@ -53,9 +55,12 @@ def files_without_urls(files: DataFrame, url_column: str = URL_COLUMN) -> DataFr
     )
 
 
-def write_manifest(entries: DataFrame, folder: str) -> None:
+def write_manifest(
+    entries: DataFrame, folder: str, entries_per_file: int = ENTRIES_PER_FILE
+) -> None:
     """Replace `folder` with CSV manifests that list `pdf_urls` in `sl_no` order."""
-    entries.orderBy("sl_no").select("sl_no", URL_COLUMN).write.csv(
+    ordered = entries.orderBy("sl_no").select("sl_no", URL_COLUMN)
+    ordered.write.option("maxRecordsPerFile", entries_per_file).csv(
         folder,
         mode="overwrite",
         header=True,

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.workspace import hadoop_path, materialize
+from deedmill.listing import INDEX_COLUMNS
+from deedmill.workspace import hadoop_path, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +21,9 @@ _SAVE_MODES = {"create": "errorifexists", "replace": "overwrite", "append": "app
 
 LOAD_RETRIES = 2
 
+# The SQL states for a missing table in PostgreSQL, MySQL, Db2, SQL Server and Derby.
+_NO_SUCH_TABLE = ("42P01", "42S02", "42704", "S0002", "42X05")
+
 
 class Table(Protocol):
     """A place where a job reads or writes rows."""
@@ -38,7 +43,11 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files. Replacing is refused if the folder holds something else."""
+    """A folder of Parquet files.
+
+    Replacing computes all new rows before it touches the old ones, so a job that fails leaves the
+    table as it was. It is refused if the folder holds something other than a table.
+    """
 
     path: str
 
@@ -50,20 +59,27 @@ class ParquetTable:
         return spark.read.parquet(self.path)
 
     def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
-        if mode == "replace" and self._holds_no_table(df.sparkSession):
+        spark = df.sparkSession
+        if mode != "replace" or not self.exists(spark):
+            return self._save(df, mode)
+        if self._holds_no_table(spark):
             raise ValueError(f"{self.path} was not written by Spark, so it will not be replaced")
+        with scratch_tables(spark) as store:
+            return self._save(store(df), mode)
+
+    def identity(self, spark: SparkSession) -> str:
+        return hadoop_path(spark, self.path)[1].toString()
+
+    def _save(self, df: DataFrame, mode: WriteMode) -> int:
         written = Observation()
         df.observe(written, F.count("*").alias("rows")).write.parquet(self.path, _SAVE_MODES[mode])
         rows = written.get["rows"]
         log.info("wrote %d rows to %s", rows, self.path)
         return rows
 
-    def identity(self, spark: SparkSession) -> str:
-        return hadoop_path(spark, self.path)[1].toString()
-
     def _holds_no_table(self, spark: SparkSession) -> bool:
         filesystem, path = hadoop_path(spark, self.path)
-        if not filesystem.exists(path) or not filesystem.listStatusIterator(path).hasNext():
+        if not filesystem.listStatusIterator(path).hasNext():
             return False
         return not filesystem.globStatus(path.suffix("/{_SUCCESS,_temporary,part-*}"))
 
@@ -73,32 +89,34 @@ class JdbcTable:
     """A database table. `properties` are Spark's JDBC options, such as `user` and `password`.
 
     At most `connections` tasks use the database at a time. Reads are split into ranges of the
-    numeric `split_column`, if the table has it.
+    numeric `split_column`, by default of the table's index if it has one.
     """
 
     url: str = field(repr=False)
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    split_column: str = "row_index"
+    split_column: str | None = None
     connections: int = 8
 
     def exists(self, spark: SparkSession) -> bool:
-        # Databases have no common error for a missing table. Any other shows at the next use.
         try:
             self._load(spark, dbtable=self.name)
-        except (Py4JJavaError, PySparkException):
-            return False
+        except (Py4JJavaError, CapturedException) as error:
+            if _says_no_such_table(spark, error):
+                return False
+            raise
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         whole = self._load(spark, dbtable=self.name)
-        if self.split_column not in whole.columns:
+        indexes = (name for name in INDEX_COLUMNS if name in whole.columns)
+        if not (split_column := self.split_column or next(indexes, None)):
             return whole
-        column = f'"{self.split_column}"'
+        column = f'"{split_column}"'
         low, high = self._aggregate(spark, f"MIN({column}) lo, MAX({column}) hi")
         if low is None:
             return whole
-        ranges = {"partitionColumn": self.split_column, "lowerBound": low, "upperBound": high}
+        ranges = {"partitionColumn": split_column, "lowerBound": low, "upperBound": high}
         return self._load(spark, dbtable=self.name, **ranges)
 
     def write(self, df: DataFrame, mode: WriteMode = "replace") -> int:
@@ -107,10 +125,15 @@ class JdbcTable:
         Each task commits by itself, so one that is lost right after its commit inserts its rows
         again. A table that was loaded as a whole is then loaded anew; an append raises.
         """
-        spark = df.sparkSession
         # Computed beforehand by the whole cluster, not by the few tasks that hold connections.
-        rows = materialize(df)
-        row_count = rows.count()
+        with scratch_tables(df.sparkSession) as store:
+            return self._insert(store(df), mode)
+
+    def identity(self, spark: SparkSession) -> str:
+        return f"{self.url} {self.name.lower()}"
+
+    def _insert(self, rows: DataFrame, mode: WriteMode) -> int:
+        spark, row_count = rows.sparkSession, rows.count()
         rows_before = self._count(spark) if mode == "append" and self.exists(spark) else 0
         retries = [] if mode == "append" else ["replace"] * LOAD_RETRIES
         for attempt in [mode, *retries]:
@@ -121,9 +144,6 @@ class JdbcTable:
                 return row_count
         raise RuntimeError(f"{self.name} does not hold the {rows_before + row_count} rows expected")
 
-    def identity(self, spark: SparkSession) -> str:
-        return f"{self.url} {self.name.lower()}"
-
     def _count(self, spark: SparkSession) -> int:
         return self._aggregate(spark, "COUNT(*) n")[0]
 
@@ -143,3 +163,12 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df` and return the stored rows."""
     ParquetTable(path).write(df)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _says_no_such_table(spark: SparkSession, error: Py4JJavaError | CapturedException) -> bool:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState() in _NO_SUCH_TABLE
+        cause = cause.getCause()
+    return False

@@ -6,7 +6,6 @@ import time
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import islice
 from urllib.error import HTTPError
 
 TIMEOUT_SECONDS = 120
@@ -24,7 +23,8 @@ def post_json(url: str, payload: dict) -> dict:
 class HttpTranslationService:
     """Translates a batch of texts with one request, waiting and retrying while the server is busy.
 
-    A text longer than `max_chars` goes in pieces, cut at spaces, and comes back whole.
+    A text longer than `max_chars` goes in pieces, cut at spaces where it has any, and is put
+    together again with just the spaces that were taken out.
     """
 
     url: str
@@ -35,7 +35,7 @@ class HttpTranslationService:
 
     def __call__(self, texts: list[str], src: str) -> list[str]:
         pieces = [self._pieces(text) for text in texts]
-        sent = [piece for text_pieces in pieces for piece in text_pieces]
+        sent = [piece for text_pieces in pieces for piece, _ in text_pieces]
         payload = {"q": sent, "source": src, "target": "en", "format": "text"}
         if self.api_key:
             payload["api_key"] = self.api_key
@@ -43,11 +43,13 @@ class HttpTranslationService:
         if len(replies) != len(sent):
             raise ValueError(f"sent {len(sent)} texts but received {len(replies)}")
         english = iter(replies)
-        return [" ".join(islice(english, len(text_pieces))) for text_pieces in pieces]
+        return ["".join(next(english) + gap for _, gap in text_pieces) for text_pieces in pieces]
 
-    def _pieces(self, text: str) -> list[str]:
-        up_to_space = rf"(.{{1,{self.max_chars}}})(?: |\Z)|(.{{{self.max_chars}}})"
-        return [words or unbroken for words, unbroken in re.findall(up_to_space, text, re.DOTALL)]
+    def _pieces(self, text: str) -> list[tuple[str, str]]:
+        """Each piece with the space that follows it, if it was cut at one."""
+        up_to_space = rf"(.{{1,{self.max_chars}}})(\Z| )|(.{{{self.max_chars}}})"
+        found = re.findall(up_to_space, text, re.DOTALL)
+        return [(words or unbroken, gap) for words, gap, unbroken in found]
 
     def _request(self, payload: dict) -> dict:
         for wait in self.retry_waits:

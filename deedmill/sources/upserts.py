@@ -26,7 +26,10 @@ class UpsertTable:
     keys: Sequence[str]
 
     def exists(self, spark: SparkSession) -> bool:
-        return self._last_version(spark) >= 0
+        return self.next_version(spark) > 0
+
+    def next_version(self, spark: SparkSession) -> int:
+        return max(self._versions(spark, "*"), default=-1) + 1
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the current row of every key."""
@@ -49,7 +52,7 @@ class UpsertTable:
 
     def replace(self, df: DataFrame) -> int:
         """Make `df`, which has one row per key, the whole table."""
-        version = self._last_version(df.sparkSession) + 1
+        version = self.next_version(df.sparkSession)
         return ParquetTable(self._folder("snapshots", version)).write(df)
 
     def upsert(self, df: DataFrame, version: int | None = None) -> int:
@@ -58,7 +61,7 @@ class UpsertTable:
         A stream passes its batch number as `version`, so that a replayed batch replaces itself.
         """
         if version is None:
-            version = self._last_version(df.sparkSession) + 1
+            version = self.next_version(df.sparkSession)
         return ParquetTable(self._folder("changes", version)).write(df)
 
     def compact(self, spark: SparkSession, force: bool = False) -> None:
@@ -75,6 +78,3 @@ class UpsertTable:
         filesystem, pattern = hadoop_path(spark, f"{self._folder(kind, '*')}/_SUCCESS")
         folders = (mark.getPath().getParent().getName() for mark in filesystem.globStatus(pattern))
         return sorted(int(name.removeprefix("version=")) for name in folders)
-
-    def _last_version(self, spark: SparkSession) -> int:
-        return max(self._versions(spark, "*"), default=-1)

@@ -136,7 +136,8 @@ def later_page_audit(data_dir):
         if is_readable(content):
             first, *later = pdf_pages(content)
             chars = [sum(obj.kind == "char" for obj in page) for page in (first, *later)]
-            if objects := sum(map(len, later)):
+            objects = sum(map(len, later))
+            if later:
                 yield url, len(chars), chars[0], sum(chars[1:]), objects - sum(chars[1:])
 
 

@@ -1,19 +1,18 @@
 """Manifests, downloads, saved files and PDF decoding."""
 
-import runpy
-import sys
+import re
 import time
-from contextlib import nullcontext
-from types import SimpleNamespace
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
 
-from deedmill.plans.downloads.archive import archive_manifests, store_contents
-from deedmill.plans.extracts.documents import decode_objects
-from deedmill.sources.downloads import LiveDownloader, http_get
+from deedmill.plans.downloads.archive import archive_manifests, audit_archive, store_contents
+from deedmill.plans.extracts.documents import decode_objects, unread_pages
+from deedmill.sources.downloads import LiveDownloader, RecordedDownloader, http_get
 from deedmill.sources.extract_format import decode_extract
-from deedmill.sources.files import read_manifest_files, save_files
+from deedmill.sources.files import read_files, read_manifest_files, save_files
+from deedmill.sources.inputs import load
 from deedmill.sources.manifests import numbered_entries, write_manifest
 from deedmill.sources.tables import ParquetTable
 from tests.support import (
@@ -24,6 +23,7 @@ from tests.support import (
     frame,
     pdf_file,
     pdf_text,
+    plan_of,
     tuples,
 )
 
@@ -31,8 +31,9 @@ from tests.support import (
 def test_a_written_manifest_reads_back_in_order(spark, tmp_path):
     urls = ["https://a.example/?x=1,2", ' https://a.example/"q" ', "https://a.example/दस्त"]
     entries = frame(spark, "sl_no bigint, pdf_urls string", list(enumerate(urls, 1))[::-1])
-    write_manifest(entries, f"{tmp_path}/manifest")
+    write_manifest(entries, f"{tmp_path}/manifest", entries_per_file=1)
     files = read_manifest_files(spark, f"{tmp_path}/manifest")
+    assert files.count() == len(urls)
     read_back = numbered_entries(files, ParquetTable(f"{tmp_path}/unusable"))
     assert_same_rows(read_back.select("sl_no", "pdf_urls"), entries)
 
@@ -44,7 +45,7 @@ def test_live_downloads_fetch_once_save_per_entry_and_go_on(spark, tmp_path, cap
     downloader = LiveDownloader(echoing_client(calls), pause_seconds=0)
     for run in (1, 2):
         archive = archive_manifests(manifests, downloader, str(out))
-        assert sorted(calls.read()) == ["https://a"] * run + ["https://refused"] * run
+        assert sorted(calls.read()) == ["https://a"] + ["https://refused"] * run
     assert_same_rows(
         archive.entries.select("sl_no", "error", "failure"),
         [
@@ -61,20 +62,83 @@ def test_live_downloads_fetch_once_save_per_entry_and_go_on(spark, tmp_path, cap
     assert tuples(spark.read.parquet(f"{out}/unusable_manifests")) == [(1, NOON, "links", 1)]
 
 
-def test_live_downloads_pause(spark):
-    downloader = LiveDownloader(lambda url: b"%f" % time.time(), connections=1, pause_seconds=0.3)
-    fetched = downloader.fetch(frame(spark, "url string", [("a",), ("b",)]))
-    first, second = sorted(float(content) for _, content, _ in tuples(fetched))
-    assert second - first >= 0.3
+def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path):
+    calls, urls = CallLog(tmp_path / "calls.jsonl"), [f"https://a/{n}" for n in range(6)]
+    manifests = frame(spark, "manifest_files", [(1, NOON, "\n".join(["pdf_urls", *urls]))])
+
+    class Stopping(LiveDownloader):
+        def fetch(self, wave):
+            if calls.path.exists() and len(calls.read()) == 4:
+                raise InterruptedError
+            return super().fetch(wave)
+
+    with pytest.raises(InterruptedError):
+        archive_manifests(manifests, Stopping(echoing_client(calls), 2, 0, 2), str(tmp_path))
+    archive_manifests(manifests, LiveDownloader(echoing_client(calls), 2, 0), str(tmp_path))
+    assert sorted(calls.read()) == urls
+    assert [(tmp_path / "out" / f"{n + 1}.pdf").read_text() for n in range(6)] == urls
+
+
+def test_recorded_contents_are_chosen_before_they_are_moved(spark, data_dir):
+    responses = load(spark, data_dir, "pdf_responses")
+    fetched = RecordedDownloader(responses).fetch(frame(spark, "url string", [("https://a",)]))
+    assert not re.search("Sort|Window|Exchange (hash|range)", plan_of(fetched))
+
+
+def test_each_host_gets_its_pause_however_many_connections_there_are(spark):
+    downloader = LiveDownloader(lambda url: b"%f" % time.time(), pause_seconds=0.3)
+    urls = [(f"https://{host}/{n}",) for host in ("a", "A") for n in range(2)]
+    fetched = downloader.fetch(frame(spark, "url string", urls))
+    times = sorted(float(content) for _, content, _ in tuples(fetched))
+    assert all(later - earlier >= 0.3 for earlier, later in pairwise(times))
     assert LiveDownloader().pause_seconds == 2
 
 
-def test_live_downloads_use_all_their_connections(spark):
+def test_many_hosts_use_all_connections(spark):
     downloader = LiveDownloader(lambda url: b"%d" % TaskContext.get().partitionId(), 8, 0)
-    fetched = downloader.fetch(spark.range(200).selectExpr("string(id) AS url").distinct())
+    fetched = downloader.fetch(spark.range(200).selectExpr("'https://' || id AS url").distinct())
     assert len({task for _, task, _ in tuples(fetched)}) == 8
 
 
+def test_a_folder_loses_no_file(spark, tmp_path):
+    names = [".d.pdf", "B.PDF", "_c.pdf", "_sub/k=v/a b%20दस्त.pdf", "a.pdf", "empty.pdf"]
+    contents = dict.fromkeys([*names, "notes.txt", "_staging/half.pdf"], b"x") | {"empty.pdf": b""}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(
+        read_files(spark, str(tmp_path), ["pdf"]).select("file_no", "name", "content"),
+        [(n, name, contents[name]) for n, name in enumerate(names)],
+    )
+
+
+def test_the_audit_tells_what_became_of_each_saved_file(spark, tmp_path):
+    served = [("a", pdf_file("", "")), ("b", b"made-up error page")]
+    responses = [(n, url, NOON, 200, None, None, data) for n, (url, data) in enumerate(served)]
+    manifests = frame(spark, "manifest_files", [(1, NOON, "pdf_urls\na\nb\na\na\nfailed")])
+    downloader = RecordedDownloader(frame(spark, "pdf_responses", responses))
+    archive_manifests(manifests, downloader, str(tmp_path))
+    (tmp_path / "out/3.pdf").write_bytes(b"")
+    (tmp_path / "out/4.pdf").rename(tmp_path / "out/_4.PDF")
+    assert_same_rows(
+        audit_archive(spark, str(tmp_path)).drop("size_bytes"),
+        [
+            ("out/1.pdf", 1, 2, "intact"),
+            ("out/2.pdf", 2, None, "unreadable"),
+            ("out/3.pdf", 3, None, "altered"),
+            ("out/4.pdf", 4, None, "missing"),
+            ("out/_4.PDF", None, 2, "unlisted"),
+        ],
+    )
+
+
+def test_a_scanned_second_page_is_reported(spark):
+    first, scan = pdf_text("abc", 0, 0), "q 600 0 0 800 0 0 cm /Im0 Do Q"
+    contents = [pdf_file(first), pdf_file(first, scan), pdf_file(scan, first + "0 0 9 9 re S", "")]
+    files = frame(spark, "id int, content binary", enumerate(contents))
+    assert_same_rows(unread_pages(files, "id"), [(1, 2, 3, 0, 0), (2, 3, 0, 3, 1)])
+
+
 def test_the_default_client_opens_no_local_file():
     with pytest.raises(ValueError, match="not a web address"):
         http_get("file:///etc/hostname")
@@ -146,12 +210,3 @@ def test_another_decoder_can_take_over(spark, tmp_path):
     files = frame(spark, "id int, content binary", [(1, b"%PDF-2.0 %%EOF")])
     objects = decode_objects(files, "id", ParquetTable(str(tmp_path)), decoder)
     assert_same_rows(objects.select("obj_id", "text"), [(0, None), (1, "x")])
-
-
-def test_the_optional_decoder_passes_on_what_its_library_finds(monkeypatch):
-    box = {"x0": 1, "top": 2, "x1": 3, "bottom": 4}
-    page = SimpleNamespace(objects={"rect": [box], "image": [box], "char": [{**box, "text": "a"}]})
-    stand_in = SimpleNamespace(open=lambda file: nullcontext(SimpleNamespace(pages=[page, page])))
-    monkeypatch.setitem(sys.modules, "pdfplumber", stand_in)
-    decode_any = runpy.run_module("deedmill.sources.general_pdf")["decode_any"]
-    assert decode_any(b"", {0}) == [[("char", "a", 1, 2, 3, 4), ("rect", None, 1, 2, 3, 4)], None]

@@ -6,12 +6,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedmill.operators.glossary import Glossary
+from deedmill.operators.joins import BROADCAST_LIMIT_SETTING
 from deedmill.sources import upserts
 from deedmill.sources.tables import ParquetTable
-from deedmill.streaming.downloads import track_outages
+from deedmill.streaming.downloads import extract_arrivals, track_links, track_outages
 from deedmill.streaming.listings import raise_alerts, refresh_listings, upsert_deeds
 from deedmill.streaming.runs import read_batches, read_landed
-from tests.support import NOON, assert_same_rows, frame, listing_row, result_page, tuples
+from deedmill.streaming.translation import track_usage
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    listing_row,
+    pdf_file,
+    pdf_text,
+    result_page,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -39,6 +50,14 @@ def die_after_writing(monkeypatch, folder, run):
         run()
 
 
+def lose_last_commit(out_dir):
+    """Leave a job as if it had died after writing its last batch but before noting that."""
+    (commits,) = out_dir.glob("checkpoints/*/commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def test_refresh_adds_each_page_once(spark, land, tmp_path, monkeypatch):
     glossary, out = Glossary(frame(spark, "glossary", [])), f"{tmp_path}/out"
     pages = land("result_pages", result_page(1, listing_row("1"), "<tr id=tbdata>"))
@@ -66,23 +85,58 @@ def test_a_late_record_is_counted_but_does_not_overwrite(spark, land, tmp_path,
     assert tuples(spark.read.parquet(f"{out}/keyless").select("row_index")) == [(2,)]
 
 
-def test_a_late_failure_joins_two_bursts(spark, land, tmp_path):
+def test_a_late_failure_joins_two_bursts(spark, land, tmp_path, monkeypatch):
     def failure(minute):
         return minute, f"https://Host/{minute % 2}", NOON + timedelta(minutes=minute)
 
     out = f"{tmp_path}/out"
-    assert track_outages(land("pdf_responses", *map(failure, (0, 1, 11, 12))), out).isEmpty()
+    responses = land("pdf_responses", *map(failure, (0, 1, 11, 12)))
+    die_after_writing(monkeypatch, "/changes/", lambda: track_outages(responses, out))
+    assert track_outages(responses, out).isEmpty()
     assert tuples(track_outages(land("pdf_responses", failure(6)), out)) == [
         ("host", NOON, NOON + timedelta(minutes=12), 5, 2)
     ]
 
 
-def test_a_deed_alerts_once_across_restarts_and_a_new_search_joins_in(spark, land, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_a_deed_alerts_once_across_crashes_and_a_new_search_joins_in(
+    spark, land, setting, tmp_path, broadcast_limit
+):
     scope = {"search_year": "2020", "district": "d", "taluka": "t", "village": "v"}
     deed = {**scope, "office": "o", "reg_year": "2020", "doc_no": "1"}
     for row_index, request_ids in enumerate(([1], [1, 2])):
-        requests = [{**scope, "request_id": n} for n in request_ids]
+        rows = [{**scope, "request_id": n} for n in request_ids]
         records = land("deed_records", {**deed, "row_index": row_index})
-        raise_alerts(records, frame(spark, "search_requests", requests), str(tmp_path))
+        with setting(BROADCAST_LIMIT_SETTING, broadcast_limit):
+            raise_alerts(records, frame(spark, "search_requests", rows), str(tmp_path))
+            lose_last_commit(tmp_path)
+            raise_alerts(records, frame(spark, "search_requests", rows), str(tmp_path))
     alerts = spark.read.parquet(f"{tmp_path}/alerts")
     assert_same_rows(alerts.select("request_id", "row_index"), [(1, 0), (2, 1)])
+
+
+def test_a_download_is_extracted_once_despite_a_crash(spark, land, tmp_path, monkeypatch):
+    def response(number):
+        return number, "https://a", NOON, 200, None, None, pdf_file(pdf_text(str(number), 0, 0))
+
+    out, responses = f"{tmp_path}/out", land("pdf_responses", response(1))
+    die_after_writing(monkeypatch, "/documents/", lambda: extract_arrivals(responses, out))
+    extract_arrivals(land("pdf_responses", response(2)), out)
+    documents = read_batches(spark, f"{out}/documents")
+    assert_same_rows(documents.select("response_id", "non_table_text"), [(1, "1"), (2, "2")])
+
+
+def test_a_link_listed_before_a_crash_meets_its_download(spark, land, tmp_path, monkeypatch):
+    out, later = f"{tmp_path}/out", NOON + timedelta(hours=1)
+    records = land("deed_records", {"row_index": 1, "index2_url": "https://a", "scraped_at": NOON})
+    responses = land("pdf_responses", (1, "https://a", NOON, 500))
+    die_after_writing(monkeypatch, "/changes/", lambda: track_links(records, responses, out))
+    links = track_links(records, land("pdf_responses", (2, "https://a", later, 200)), out)
+    assert tuples(links.read(spark)) == [("https://a", NOON, later, "on_time")]
+
+
+def test_a_call_counts_once_despite_a_crash(spark, land, tmp_path, monkeypatch):
+    out, calls = f"{tmp_path}/out", land("translation_log", (1, NOON, "four", 429))
+    die_after_writing(monkeypatch, "/changes/", lambda: track_usage(calls, out))
+    usage = track_usage(land("translation_log", (2, NOON, "ab", 200)), out).read(spark)
+    assert tuples(usage.drop("window_start")) == [(2, 6, 1, 1)] * 4

@@ -12,7 +12,7 @@ from deedmill.plans.listings.scrape import append_pages, scrape_pages
 from deedmill.plans.register.history import merge_pages, start_current_table
 from deedmill.sources.tables import JdbcTable, ParquetTable, publish
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import materialize, shared_folder, spread
+from deedmill.workspace import hadoop_path, materialize, scratch_tables, shared_folder, spread
 from tests.support import assert_same_rows, frame, listing_row, result_page, tuples
 
 PAIRS = "key int, value string"
@@ -39,9 +39,23 @@ def test_write_modes(spark, table):
     assert_same_rows(table.read(spark), records)
 
 
-def test_database_reads_are_split_without_losing_rows(spark, tmp_path):
+def test_a_failed_replacement_leaves_the_old_rows(spark, table):
+    table.write(spark.range(3))
+    with pytest.raises(Exception, match="half way"):
+        table.write(spark.range(9).selectExpr("if(id = 5, raise_error('half way'), id) AS id"))
+    assert_same_rows(table.read(spark), spark.range(3))
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert not embedded_table(spark, str(tmp_path), "records").exists(spark)
+    with pytest.raises(Exception, match="nowhere"):
+        JdbcTable("jdbc:derby:memory:nowhere", "records").exists(spark)
+
+
+@pytest.mark.parametrize("index", ["row_index", "index"])
+def test_database_reads_are_split_without_losing_rows(spark, tmp_path, index):
     table = embedded_table(spark, str(tmp_path), "numbers")
-    numbers = spark.range(-5, 100).selectExpr("nullif(id, 7) AS row_index")
+    numbers = spark.range(-5, 100).selectExpr(f"nullif(id, 7) AS {index}")
     table.write(numbers)
     for connections in (1, 3):
         stored = replace(table, connections=connections).read(spark)
@@ -138,6 +152,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        filesystem, path = hadoop_path(spark, file)
+        assert filesystem.exists(path)
+    assert not filesystem.exists(path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,11 +14,8 @@ from deedmill.operators.translation import (
     translate_records,
 )
 from deedmill.plans.translation.memory import remember_replies, translate_with_memory
-from deedmill.plans.translation.tables import (
-    correct_translations,
-    translate_in_slices,
-    translate_table,
-)
+from deedmill.plans.translation.slices import translate_in_slices
+from deedmill.plans.translation.tables import correct_translations, translate_table
 from deedmill.sources.tables import ParquetTable
 from deedmill.sources.translation_service import HttpTranslationService
 from deedmill.sources.upserts import UpsertTable
@@ -116,12 +113,12 @@ def test_translating_a_table_protects_source_and_target(spark, glossary, tmp_pat
 
 def test_slices_resume_after_a_stop_without_doubling(spark, calls, tmp_path):
     def run(rows, **options):
-        translator = ServiceTranslator(shouting_service(calls), strict=True)
+        translator = ServiceTranslator(shouting_service(calls), connections=1, strict=True)
         path = f"{tmp_path}/english"
         return translate_in_slices(rows, path, translator, slice_size=2, **options)
 
     with pytest.raises(Exception, match="refused"):
-        run(records(spark, "a", "", "refused", "d", "e"), slices_per_commit=1)
+        run(records(spark, "a", "", "refused", "d", "e"))
     mended = records(spark, "a", "", "c", "d", "e")
     assert details_of(run(mended)) == ["A", "", "C", "D", "E"]
     assert [batch for batch in calls.read() if "a" in batch] == [["a"]]
@@ -131,6 +128,41 @@ def test_slices_resume_after_a_stop_without_doubling(spark, calls, tmp_path):
     assert details_of(grown) == ["A", "", "C", "D", "Z", "NEW"]
 
 
+def test_by_default_a_stopped_run_resends_only_its_unfinished_slice(spark, calls, tmp_path):
+    texts = [f"text {n}" for n in range(1000)]
+    translator = ServiceTranslator(shouting_service(calls), connections=1, strict=True)
+    with pytest.raises(Exception, match="refused"):
+        translate_in_slices(records(spark, *texts[:-1], "refused"), str(tmp_path), translator)
+    assert len(calls.read()) == 10
+    english = translate_in_slices(records(spark, *texts), str(tmp_path), translator)
+    assert details_of(english) == [text.upper() for text in texts]
+    assert calls.read()[10:] == [texts[900:]]
+
+
+def test_an_outage_costs_one_call_a_batch_and_the_next_run_makes_up_for_it(spark, calls, tmp_path):
+    def dead_service(texts, src):
+        calls.add(texts)
+        raise ConnectionRefusedError("down")
+
+    rows = records(spark, *(f"text {n}" for n in range(150)), None)
+    failed = translate_in_slices(rows, str(tmp_path), ServiceTranslator(dead_service))
+    assert failed.where("translation_error = 'ConnectionRefusedError: down'").count() == 150
+    assert len(calls.read()) == 2
+    indexed = rows.withColumnRenamed("row_index", "index")
+    mended = translate_in_slices(indexed, str(tmp_path), ServiceTranslator(shouting_service(calls)))
+    assert details_of(mended) == [*(f"TEXT {n}" for n in range(150)), None]
+    with pytest.raises(Exception, match="down"):
+        translate_records(rows, ServiceTranslator(dead_service, stop_on_outage=True)).collect()
+
+
+@pytest.mark.parametrize("details", [[], ["घर", ""]])
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_slices_with_any_glossary(spark, setting, glossary, tmp_path, broadcast_limit, details):
+    with setting(BROADCAST_LIMIT_SETTING, broadcast_limit):
+        english = translate_in_slices(records(spark, *details), str(tmp_path), glossary)
+    assert details_of(english) == [text and "home" for text in details]
+
+
 def test_memory_spares_the_service_on_the_next_run(spark, calls, tmp_path):
     memory = UpsertTable(f"{tmp_path}/memory", ["source_text"])
     remember_replies(frame(spark, "translation_log", [(1, NOON, "a", 200, "mr", "known")]), memory)
@@ -162,7 +194,7 @@ def test_http_service_retries_when_busy_and_keeps_long_texts_whole():
         return {"translatedText": [text.upper() for text in payload["q"]]}
 
     service = HttpTranslationService("https://mt.example", max_chars=5, retry_waits=(0,), post=post)
-    assert service(["ab cd efg\nh", " ", "abcdefg"], "mr") == ["AB CD EFG\nH", " ", "ABCDE FG"]
+    assert service(["ab cd efg\nh", " ", "abcdefg"], "mr") == ["AB CD EFG\nH", " ", "ABCDEFG"]
     assert payloads[1]["q"] == ["ab cd", "efg\nh", " ", "abcde", "fg"]
 
 
