@@ -37,8 +37,12 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored findings by `KEY`. While they measure small, the texts are not shuffled."""
-    return join_usually_small(rows, findings, KEY, how, spread_by="tag")
+    """Join stored findings by `KEY`. While they measure small, the texts are not shuffled.
+
+    Repeats of one row differ only in where they lie, so that is what spreads a crowd of them.
+    """
+    placed = rows.withColumn("origin", F.spark_partition_id())
+    return join_usually_small(placed, findings, KEY, how, spread_by="origin").drop("origin")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

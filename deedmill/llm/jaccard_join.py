@@ -38,6 +38,7 @@ MIN_PERCENT = 75
 FREQUENCY_BITS = 22
 
 _LEADERS_TRIED_FIRST = 3
+_CROWD = 100
 
 
 def similar_components(
@@ -87,7 +88,7 @@ def similar_pairs(
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _PrefixJoin(docs, min_percent, shingle_words, store)
-        links = join.links_between(join.sets.withColumn("component", F.col("set")))
+        links = join.links_between(*join.contest(join.sets.withColumn("component", F.col("set"))))
         return materialize(links), materialize(join.rows.select("doc_id", "set"))
 
 
@@ -104,18 +105,23 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 def _components(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """Store each row with its component's `first` document and smallest id.
 
-    A few likely links per group come first, and join most near copies. The complete search then
-    skips all pairs inside what is already joined, so a crowd of near copies is not paired up.
+    A few likely links per group come first, and join most near copies. While two crowds still meet
+    on a shingle, each member is tried against one of the other. The complete search then skips all
+    pairs inside what is already joined, so near copies are not paired up.
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _PrefixJoin(docs, min_percent, shingle_words, store)
-        likely = join.links_to_leaders()
-        joined = connected_components(likely).withColumnRenamed("node", "set")
-        labelled = join.sets.join(joined, "set", "left")
-        others = join.links_between(labelled.withColumn("component", F.nvl("component", "set")))
+        links = join.links_to_leaders()
+        while True:
+            joined = connected_components(links).withColumnRenamed("node", "set")
+            labelled = join.sets.join(joined, "set", "left")
+            contest = join.contest(labelled.withColumn("component", F.nvl("component", "set")))
+            if (bridges := join.links_between_crowds(*contest)) is None:
+                break
+            links = links.unionByName(bridges)
         components = with_components(
             join.sets.withColumnRenamed("set", "node"),
-            likely.unionByName(others),
+            links.unionByName(join.links_between(*contest)),
             first=F.min(F.struct(*KEY)),
             component_id=F.min("doc_id"),
         )
@@ -124,7 +130,7 @@ def _components(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFr
 
 
 class _PrefixJoin:
-    """The stored tables of one join, and the two searches over them.
+    """The stored tables of one join, and the searches over them.
 
     `rows` has each row's `set` and `group`, and `sets` the first document of each set. `entries`
     has the shingles (`token`) on which groups can meet, with how many of the group's `size`
@@ -165,29 +171,51 @@ class _PrefixJoin:
         pairs = salted_join(self.sets, leaders, ["group"], "inner", spread_by="set")
         return self._verified(pairs.selectExpr("a", "set b"))
 
-    def links_between(self, labelled: DataFrame) -> DataFrame:
-        """Find every link between two of the `sets` that differ in their `component`."""
-        label = F.xxhash64("component").alias("label")
-        members = self._store(labelled.select("set", "group", label))
-        contested = self._contested(members.select("group", "label").distinct())
+    def links_between_crowds(self, members: DataFrame, contested: DataFrame) -> DataFrame | None:
+        """Where a token has many outsiders, verify each against the best of its main component.
+
+        The result is None if there is no such token or no such link.
+        """
+        fitness = F.when(F.col("main"), F.col("left") / F.col("size"))
+        crowded = (
+            contested.groupBy("token")
+            .agg(
+                F.count_if(~F.col("main")).alias("outsiders"),
+                F.max_by("group", fitness).alias("other_group"),
+                F.max_by("label", fitness).alias("other_label"),
+            )
+            .where(F.col("outsiders") > _CROWD)
+        )
+        if crowded.isEmpty():
+            return None
+        outsiders = contested.where("NOT main")
+        tried = salted_join(outsiders, crowded, ["token"], "inner", spread_by="group")
+        pairs = tried.groupBy("group", "label", "other_label").agg(F.mode("other_group"))
+        links = self._expanded(members, pairs.toDF("group", "label", "other_label", "other_group"))
+        return None if links.isEmpty() else links
+
+    def links_between(self, members: DataFrame, contested: DataFrame) -> DataFrame:
+        """Find every link between two members whose labels differ."""
         # Each pair on a token has a side outside that token's largest component.
         outsiders = contested.where("NOT main").select(
             "token", F.struct("group", "label", "size", "left").alias("other")
         )
-        group_pairs = (
+        pairs = (
             salted_join(contested, outsiders, ["token"], "inner", spread_by="group")
             .where("main OR label < other.label")
             .where(self._may_link("size", "left", "other.size", "other.left"))
             .selectExpr("group", "label", "other.group other_group", "other.label other_label")
-            .distinct()
         )
-        half = salted_join(members, group_pairs, ["group", "label"], "inner", spread_by="set")
-        half = half.selectExpr("set a", "other_group `group`", "other_label label")
-        pairs = salted_join(members, half, ["group", "label"], "inner", spread_by="set")
-        return self._verified(pairs.selectExpr("a", "set b"))
+        return self._expanded(members, pairs.distinct())
 
-    def _contested(self, labels: DataFrame) -> DataFrame:
-        """Store the entries of tokens that several components have; `main` marks the largest."""
+    def contest(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the `sets` with a `label` for their `component`, and where labels meet.
+
+        These are the entries of tokens that several components have; `main` marks the largest.
+        """
+        label = F.xxhash64("component").alias("label")
+        members = self._store(labelled.select("set", "group", label))
+        labels = members.select("group", "label").distinct()
         with scratch_tables(labels.sparkSession) as store_briefly:
             entries = store_briefly(self.entries.drop("leader").join(labels, "group"))
             tokens = (
@@ -201,7 +229,7 @@ class _PrefixJoin:
                 )
                 .where("labels > 1")
             )
-            return self._store(
+            return members, self._store(
                 salted_join(entries, store_briefly(tokens), ["token"], "inner", spread_by="group")
                 .where(self._may_link("size", "left", "smallest", "left"))
                 .select(*entries.columns, (F.col("label") == F.col("largest")).alias("main"))
@@ -212,6 +240,13 @@ class _PrefixJoin:
         overlap, total = F.least(left, other_left), F.col(size) + F.col(other_size)
         return 100 * overlap >= self._min_percent * (total - overlap)
 
+    def _expanded(self, members: DataFrame, group_pairs: DataFrame) -> DataFrame:
+        """Verify the members of pairs of labelled groups against each other."""
+        half = salted_join(members, group_pairs, ["group", "label"], "inner", spread_by="set")
+        half = half.selectExpr("set a", "other_group `group`", "other_label label")
+        pairs = salted_join(members, half, ["group", "label"], "inner", spread_by="set")
+        return self._verified(pairs.selectExpr("a", "set b"))
+
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Store the pairs of sets `a`, `b` that link, reading only the texts that they need."""
         shingle_words = self._shingle_words

@@ -61,9 +61,15 @@ def cut_repeats(
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """All rows with all their columns, and the `text` that `cut_repeats` leaves, even if empty."""
-    cut = _cut(docs, window, count_min.HASHES_PER_BLOCK)
-    return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    """All rows with all their columns, and the `text` that `cut_repeats` leaves, even if empty.
+
+    If there is a column `n_chars`, it follows the texts that were cut.
+    """
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    updated = F.when(F.col("spans").isNull(), F.col("row")).otherwise(row).alias("row")
+    return _cut(docs, window, count_min.HASHES_PER_BLOCK).select(updated).select("row.*")
 
 
 def _cut(docs: DataFrame, window: int, hashes_per_block: float) -> DataFrame:

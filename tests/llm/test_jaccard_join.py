@@ -1,5 +1,6 @@
 import random
 
+from deedmill.llm import jaccard_join
 from deedmill.llm.jaccard_join import similar_components, similar_pairs
 from tests.llm import brute_force
 from tests.support import assert_same_rows, frame, tuples
@@ -30,6 +31,24 @@ def test_groups_of_different_sets_are_expanded(spark):
     assert_same_rows(found, smallest_ids(documents, 75, 1))
 
 
+def test_two_crowds_that_belong_together_are_not_paired_up(spark, monkeypatch):
+    # Two families of near copies, whose own rare words lead them to different leaders.
+    common = [f"c{n}" for n in range(180)]
+    families = [common + [f"{mark}{n}" for n in range(20)] for mark in "xy"]
+    documents = [(n, " ".join([*families[n % 2], f"own{n}"])) for n in range(600)]
+    verified, verify = [], jaccard_join._PrefixJoin._verified
+
+    def counted(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(jaccard_join, "_LEADERS_TRIED_FIRST", 1)
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_verified", counted)
+    found = similar_components(frame(spark, "doc_id bigint, text string", documents), 75, 1)
+    assert_same_rows(found, [(n, 201, 0) for n in range(600)])
+    assert len(verified) == 3 and sum(verified) <= 2 * len(documents)
+
+
 def test_every_link_between_different_sets_is_listed_once(spark):
     documents = dense_documents(300)
     links, members = similar_pairs(frame(spark, "doc_id bigint, text string", documents), 50, 1)

@@ -1,6 +1,9 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from deedmill.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from deedmill.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, SCHEMA, as_rows, prose, words_of
@@ -11,7 +14,10 @@ JUNK = [(1000 + n, " ".join(f"{word}$$" for word in prose(f"junk{n}", 90))) for
 ITEMS = [(1, " ".join(prose(8, 76)[30:45]))]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_each_stage_acts_on_what_the_one_before_kept(
+    spark, setting, documents, tmp_path, monkeypatch, broadcast_limit
+):
     labels = [(doc_id, 1) for doc_id, _ in documents] + [(doc_id, 0) for doc_id, _ in JUNK[:40]]
     tables = {
         "documents": frame(spark, SCHEMA, as_rows(documents + JUNK)),
@@ -26,6 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path,
         def call(spark, docs, sf_dir):
             assert docs.dtypes == tables["documents"].dtypes
             assert set(tuples(docs.select(*CLASHING))) == {("kept",) * len(CLASHING)}
+            assert docs.where("n_chars != length(text)").isEmpty()
             inputs.append(tuples(docs.select("doc_id", "text")))
             return stage(spark, docs, sf_dir)
 
@@ -33,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, tmp_path,
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    with setting(BROADCAST_LIMIT_SETTING, broadcast_limit):
+        packed = corpus_pipeline.run(spark, str(tmp_path))
     _, good, unique, cut, clean = inputs
 
     assert Counter(good) == Counter(documents)
