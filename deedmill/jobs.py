@@ -33,6 +33,7 @@ from deedmill.plans.translation import (
 )
 from deedmill.sources.tables import ParquetTable
 from deedmill.streaming import downloads, listings, translation
+from deedmill.workspace import scratch_scope
 
 _JOBS = (
     archive.pdf_download_archive,
@@ -126,4 +127,5 @@ def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> int:
     """Run a job, store what it returns as the table `result` in `out_dir` and count its rows."""
     job = JOBS[name]
     locations = (data_dir, out_dir) if "out_dir" in signature(job).parameters else (data_dir,)
-    return ParquetTable(f"{out_dir}/result").write(job(spark, *locations))
+    with scratch_scope():
+        return ParquetTable(f"{out_dir}/result").write(job(spark, *locations))

@@ -15,7 +15,7 @@ from deedmill.operators.ordering import with_ordinal
 from deedmill.operators.ranking import latest
 from deedmill.sources.downloads import Downloader, RecordedDownloader
 from deedmill.sources.extract_format import decode_extract
-from deedmill.sources.files import read_files, save_files
+from deedmill.sources.files import list_files, save_files, with_contents
 from deedmill.sources.inputs import load
 from deedmill.sources.manifests import numbered_entries
 from deedmill.sources.pdf import Decoder, decode_pages
@@ -75,8 +75,8 @@ def audit_archive(
     """
     folder = posixpath.dirname(SAVE_PATH)
     logged = spark.read.parquet(f"{out_dir}/download_log").where("save_path IS NOT NULL")
-    files = read_files(spark, out_dir, ["pdf"]).where(F.col("name").startswith(f"{folder}/"))
-    measured = files.selectExpr(
+    files = list_files(spark, out_dir, ["pdf"]).where(F.col("name").startswith(f"{folder}/"))
+    measured = with_contents(files, out_dir).selectExpr(
         "name AS save_path",
         "bigint(length(content)) AS size_bytes",
         "sha2(content, 256) AS found",

@@ -72,7 +72,7 @@ def encumbered_sales(deeds: DataFrame) -> DataFrame:
     )
     return join_days_inside(
         sales,
-        mortgages,
+        materialize(mortgages),
         PROPERTY,
         day="sale_date",
         between=("mortgage_date", "released_on"),

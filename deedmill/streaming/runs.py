@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from deedmill.sources.inputs import SCHEMAS
 from deedmill.sources.tables import ParquetTable
 from deedmill.sources.upserts import UpsertTable
+from deedmill.workspace import scratch_scope
 
 # Caps the files of one batch, so that a long backlog is committed in steps.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -42,7 +43,12 @@ def start_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str
 ) -> StreamingQuery:
     """Hand each batch to `process`, which must write with `write_batch`."""
-    return _start(stream.writeStream.foreachBatch(process), checkpoint)
+
+    def process_and_release(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            process(batch, batch_no)
+
+    return _start(stream.writeStream.foreachBatch(process_and_release), checkpoint)
 
 
 def write_batch(df: DataFrame, path: str, batch_no: int) -> None:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # Compressed input that is worth a task of its own.
 _MIN_BYTES_PER_TASK = 64 * 1024
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -48,13 +51,24 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new, empty shared folder that lasts until the application ends."""
+    """Create a new, empty shared folder for the enclosing `scratch_scope`, or the application."""
     filesystem, path = hadoop_path(spark, f"{shared_folder(spark)}/deedmill-{uuid.uuid4().hex}")
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(filesystem.delete, path, True)
+    else:
+        filesystem.deleteOnExit(path)
     return path.toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block as it ends, once its results are stored."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared Parquet files, for results that several passes read.
 

@@ -12,7 +12,14 @@ from deedmill.plans.listings.scrape import append_pages, scrape_pages
 from deedmill.plans.register.history import merge_pages, start_current_table
 from deedmill.sources.tables import JdbcTable, ParquetTable, publish
 from deedmill.sources.upserts import UpsertTable
-from deedmill.workspace import hadoop_path, materialize, scratch_tables, shared_folder, spread
+from deedmill.workspace import (
+    hadoop_path,
+    materialize,
+    scratch_scope,
+    scratch_tables,
+    shared_folder,
+    spread,
+)
 from tests.support import assert_same_rows, frame, listing_row, result_page, tuples
 
 PAIRS = "key int, value string"
@@ -160,6 +167,14 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert not filesystem.exists(path)
 
 
+def test_a_scope_releases_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        filesystem, path = hadoop_path(spark, materialize(outside).inputFiles()[0])
+    assert not filesystem.exists(path)
+    assert materialize(outside).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
