@@ -6,7 +6,6 @@ last return the columns that they were given. Odd rows are treated as `deedmill.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedmill.llm.decontamination import drop_contaminated
 from deedmill.llm.jaccard_join import drop_near_duplicates
@@ -18,7 +17,7 @@ from deedmill.llm.queries import (
     read_table,
 )
 from deedmill.llm.substring_dedup import without_repeats
-from deedmill.workspace import materialize, scratch_tables
+from deedmill.workspace import materialize, scratch_scope, scratch_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with scratch_tables(spark) as store:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            with scratch_scope():
+                docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
