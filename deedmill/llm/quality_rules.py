@@ -50,7 +50,7 @@ class Rules:
 def apply_quality_rules(
     docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = None
 ) -> DataFrame:
-    """Judge each row by its `text` and `lang`, and return the verdict with its evidence.
+    """Assess each row by its `text` and `lang`, and return the verdict with its evidence.
 
     The model is counted from all of `docs`, so junk that is common there looks ordinary to it. Pass
     `trusted` texts to count it from those instead.

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmill.llm import queries, statements
+from deedmill.llm.__main__ import main
 from tests.support import assert_same_rows, tuples
 
 TABLES = ("documents", "labels", "benchmark")
@@ -78,8 +79,9 @@ def test_licenses_agree_with_the_lines_that_state_them(spark, corpus_dir):
     )
 
 
-def test_one_more_shard_takes_documents_only_into_itself(spark, corpus_dir):
-    moves = tuples(queries.document_shards(spark, corpus_dir).select("shard", "grown_shard"))
+def test_one_more_shard_takes_documents_only_into_itself(spark, corpus_dir, tmp_path):
+    main(["document_shards", "--data", corpus_dir, "--out", f"{tmp_path}/shards"])
+    moves = tuples(spark.read.parquet(f"{tmp_path}/shards").select("shard", "grown_shard"))
     assert {shard for shard, _ in moves} == set(range(16))
     assert {grown for shard, grown in moves if grown != shard} == {16}
 
