@@ -10,6 +10,14 @@ WORD = r"[\p{L}\p{M}]+"
 DEVANAGARI = r"\p{InDevanagari}"
 DEVANAGARI_DIGITS = "०१२३४५६७८९"
 
+# A JSON number with over 15 digits or an exponent of three, after whole strings and other tokens.
+_LONG_NUMBER = (
+    r"(?=-?[0-9.]{17}|[-0-9.]++[eE][-+]?[0-9]{3})"
+    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,\]}])"
+)
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-+.\w]++|[^-+.\w"]++'
+_UP_TO_LONG_NUMBER = rf"\G((?:(?!{_LONG_NUMBER})(?:{_JSON_TOKEN}))*+)({_LONG_NUMBER})"
+
 
 def words(text: Column | str) -> Column:
     """The maximal runs of letters and marks, in order."""
@@ -74,11 +82,20 @@ def json_member(body: Column, name: str) -> Column:
     It is null unless `body` is exactly one valid object. Spark's parser ignores whatever follows
     the first value, so the body is parsed as the first element of an array whose second element
     carries the body's digest: the parser only arrives there if nothing lies in between.
+    Numbers that a double cannot hold pass through the parser as strings marked with that digest.
     """
     seal = F.md5(body)
+    guarded = F.regexp_replace(body, _UP_TO_LONG_NUMBER, template('$1"{}$2"', seal))
     parsed = F.from_json(
-        template('[{},{"_seal":"{}"}]', body, seal),
+        template('[{},{"_seal":"{}"}]', guarded, seal),
         f"array<struct<`{name}`: string, _seal: string>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return let(parsed, lambda both: F.when(F.get(both, 1)["_seal"] == seal, both[0][name]))
+    member = let(parsed, lambda both: F.when(F.get(both, 1)["_seal"] == seal, both[0][name]))
+    marked = template('"?{}([-+.eE0-9]+)"?', seal)
+
+    def unmarked(text: Column) -> Column:
+        restored = F.regexp_replace(text, marked, F.lit("$1"))
+        return F.when(text.contains(seal), restored).otherwise(text)
+
+    return let(member, unmarked)
