@@ -7,6 +7,7 @@ pass groups only the windows estimated to repeat, by 96 bits of hash over all th
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -150,19 +151,18 @@ def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
             smallest = np.minimum.reduceat(columns["key"], np.flatnonzero(new_group))
             yield columns | {"beaten": columns["key"] > smallest[np.cumsum(new_group) - 1]}
 
-    return scan_texts(texts, windows, _WINDOW_SCHEMA)
+    # In a fixed order, a task that is run again forms the same blocks.
+    return scan_texts(texts.sortWithinPartitions(*KEY), windows, _WINDOW_SCHEMA)
 
 
 def _unrepeated(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Skip the rows that repeat a document which this task has seen lately."""
-    seen = set()
+    """Skip each row that repeats the document before it."""
+    last = None
     for batch in slices:
-        if len(seen) > _WINDOWS_PER_BLOCK:
-            seen.clear()
-        keys = zip(*(batch[name].to_pylist() for name in KEY), strict=True)
-        if fresh := {key: row for row, key in enumerate(keys) if key not in seen}:
-            seen.update(fresh)
-            yield batch.take(list(fresh.values()))
+        keys = [last, *zip(*(batch[name].to_pylist() for name in KEY), strict=True)]
+        if fresh := [row for row, (before, key) in enumerate(pairwise(keys)) if key != before]:
+            yield batch.take(fresh)
+        last = keys[-1]
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
