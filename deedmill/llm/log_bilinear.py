@@ -205,7 +205,8 @@ def _train_phase(
     noise_shape = (settings.batch_groups, settings.noise_samples)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(model, parameters=model.parameters.copy())
+        # An unpickled array has a dtype object of its own, for which `np.add.at` is far slower.
+        own = replace(model, parameters=model.parameters.astype(np.float32))
         random = np.random.default_rng([settings.seed, phase, TaskContext.get().partitionId()])
         optimizer, cumulative, tokens = Adam(own.parameters), np.cumsum(own.noise)[:-1], 0
         texts = (np.frombuffer(text, np.int16) for b in batches for text in b[0].to_pylist())
