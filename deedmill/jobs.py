@@ -106,6 +106,7 @@ _JOBS = (
     service_log.translation_drift,
     service_log.translation_review_sample,
     tables.stored_table_translation,
+    tables.table_with_translated_headers,
     slices.batched_table_translation,
     tables.retranslation_backfill,
     vocabulary.glossary_gaps,

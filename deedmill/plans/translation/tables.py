@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.listing import CELLS, ENGLISH_CELLS, PARTY_NAMES, TEXT_CELLS
-from deedmill.operators.glossary import Glossary
+from deedmill.listing import CELLS, ENGLISH_CELLS, PARTY_NAMES, SEARCH_SCOPE, TEXT_CELLS
+from deedmill.operators.glossary import Glossary, PhraseGlossary
 from deedmill.operators.headers import translate_headers, with_cell_names, with_source_headers
 from deedmill.operators.translation import (
     DEFAULT_SOURCE,
@@ -90,6 +90,17 @@ def stored_table_translation(
     return english.read(spark).select("row_index", *ENGLISH_CELLS)
 
 
+def table_with_translated_headers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Translate the stored raw table and its headers, so the translator names the columns."""
+    english = ParquetTable(f"{out_dir or scratch_folder(spark)}/english")
+    raw = ParquetTable(input_path(data_dir, "deed_records"))
+    terms = load(spark, data_dir, "glossary")
+    translate_table(spark, raw, english, Glossary(terms), header_translator=PhraseGlossary(terms))
+    return english.read(spark).drop(*SEARCH_SCOPE, "scraped_at", ERROR_COLUMN)
+
+
 def retranslation_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -15,11 +15,16 @@ from deedmill.operators.translation import (
 )
 from deedmill.plans.translation.memory import remember_replies, translate_with_memory
 from deedmill.plans.translation.slices import translate_in_slices
-from deedmill.plans.translation.tables import correct_translations, translate_table
+from deedmill.plans.translation.tables import (
+    correct_translations,
+    table_with_translated_headers,
+    translate_table,
+)
 from deedmill.sources.tables import ParquetTable
 from deedmill.sources.translation_service import HttpTranslationService
 from deedmill.sources.upserts import UpsertTable
-from tests.support import NOON, CallLog, assert_same_rows, frame, shouting_service, tuples
+from tests.brute_force.texts import terms
+from tests.support import NOON, CallLog, assert_same_rows, frame, run_sql, shouting_service, tuples
 
 ENTRIES = [
     ("mr", "en", "घर", "house"),
@@ -92,6 +97,14 @@ def test_headers_that_translate_alike_are_refused(spark):
         translate_headers(spark.range(1).select("id", "id").toDF("घर", "घर."), dotted, "mr")
 
 
+def test_translated_headers_change_the_names_but_no_value(spark, data_dir):
+    english = table_with_translated_headers(spark, data_dir)
+    known = terms(data_dir, "mr")
+    names = [known[header].replace(".", "") for header in SOURCE_HEADERS.values()]
+    assert english.columns == ["row_index", *names[:5], "buyer_name", "seller_name", *names[7:]]
+    assert_same_rows(english, run_sql("stored_table_translation", data_dir))
+
+
 def test_translating_a_table_protects_source_and_target(spark, glossary, tmp_path):
     raw, english = ParquetTable(f"{tmp_path}/raw"), ParquetTable(f"{tmp_path}/english")
     raw.write(with_source_headers(records(spark, "घर", "")))
