@@ -1,5 +1,6 @@
 """Graph algorithms as iterated joins, with each iteration checkpointed in the shared folder."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -38,18 +39,22 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
             yield _stars(block)
 
     levels = []
-    remaining = edges.select("a", "b")
+    remaining, by_node = edges.select("a", "b"), Window.partitionBy("node").orderBy("centre")
     while True:
+        # In a fixed order, a task that is run again forms the same blocks.
+        ordered = remaining.sortWithinPartitions("a", "b")
         level, shared = _checkpoint_and_measure(
-            remaining.mapInArrow(stars, "node binary, centre binary").withColumn(
-                "parent", F.min("centre").over(Window.partitionBy("node"))
+            ordered.mapInArrow(stars, "node binary, centre binary").withColumns(
+                {"parent": F.first("centre").over(by_node), "before": F.lag("centre").over(by_node)}
             ),
-            "count_if(centre != parent)",
+            "count_if(centre != before)",
         )
-        levels.append(level.select("node", "parent").distinct())
+        levels.append(level.where("before IS NULL").select("node", "parent"))
         if not shared:
             break
-        remaining = level.where("centre != parent").selectExpr("centre a", "parent b").distinct()
+        # Full blocks shrink the graph fastest, and a last single block ends the iteration.
+        remaining = level.where("centre != before").selectExpr("centre a", "parent b")
+        remaining = remaining.distinct().repartition(math.ceil(shared / edges_per_block))
 
     labels = levels.pop().withColumnRenamed("parent", "component")
     for level in reversed(levels):
