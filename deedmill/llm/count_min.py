@@ -1,4 +1,4 @@
-"""A count-min sketch that grows with its input and is never held by one machine.
+"""A count-min sketch that grows with its input and need not fit on one machine.
 
 The sketch is cut into blocks of 64 counters, and a hash has one counter in each of its block's
 rows. Counters stop at 2, since the only question is whether a hash occurs twice. Each partition
