@@ -38,6 +38,7 @@ MIN_PERCENT = 75
 FREQUENCY_BITS = 22
 
 _LEADERS_TRIED_FIRST = 3
+_SHINGLES_PER_MEETING = 20
 _CROWD = 100
 
 
@@ -157,15 +158,22 @@ class _PrefixJoin:
         self.sets = store(sets.select("set", "group", "first.*"))
 
     def links_to_leaders(self) -> DataFrame:
-        """Verify the members of each group against the leaders that it meets most often."""
+        """Verify the members of each group against the leaders that it meets most often.
+
+        A group with few meetings for its size seldom is a copy, and is left to the complete search.
+        """
         meetings = (
             self.entries.where(self._may_link("size", "left", "leader.size", "leader.left"))
-            .groupBy("group", F.col("leader.group").alias("leader"))
+            .groupBy("group", "size", F.col("leader.group").alias("leader"))
             .count()
         )
-        most_met = Window.partitionBy("group").orderBy(F.desc("count"), "leader")
-        ranked = meetings.withColumn("rank", F.row_number().over(most_met))
-        chosen = self._store(ranked.where(F.col("rank") <= _LEADERS_TRIED_FIRST))
+        own = Window.partitionBy("group")
+        most_met = own.orderBy(F.desc("count"), "leader")
+        ranked = meetings.withColumns(
+            {"rank": F.row_number().over(most_met), "meetings": F.sum("count").over(own)}
+        )
+        likely = F.col("meetings") * _SHINGLES_PER_MEETING >= F.col("size")
+        chosen = self._store(ranked.where(likely & (F.col("rank") <= _LEADERS_TRIED_FIRST)))
         first_sets = self.sets.groupBy(F.col("group").alias("leader")).agg(F.min("set").alias("a"))
         leaders = salted_join(chosen, first_sets, ["leader"], "inner", spread_by="group")
         pairs = salted_join(self.sets, leaders, ["group"], "inner", spread_by="set")
