@@ -69,6 +69,8 @@ def scan_texts(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow would keep what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         for columns in task(text_slices(batches)):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
