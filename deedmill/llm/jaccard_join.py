@@ -160,12 +160,13 @@ class _PrefixJoin:
     def links_to_leaders(self) -> DataFrame:
         """Verify the members of each group against the leaders that it meets most often.
 
-        A group with few meetings for its size seldom is a copy, and is left to the complete search.
+        A group with few meetings for its size seldom is a copy. Unless it is in a crowd, it is left
+        to the complete search.
         """
         meetings = (
             self.entries.where(self._may_link("size", "left", "leader.size", "leader.left"))
             .groupBy("group", "size", F.col("leader.group").alias("leader"))
-            .count()
+            .agg(F.count("*").alias("count"), F.max("leader.groups").alias("groups"))
         )
         own = Window.partitionBy("group")
         most_met = own.orderBy(F.desc("count"), "leader")
@@ -173,6 +174,7 @@ class _PrefixJoin:
             {"rank": F.row_number().over(most_met), "meetings": F.sum("count").over(own)}
         )
         likely = F.col("meetings") * _SHINGLES_PER_MEETING >= F.col("size")
+        likely |= F.col("groups") > _CROWD
         chosen = self._store(ranked.where(likely & (F.col("rank") <= _LEADERS_TRIED_FIRST)))
         first_sets = self.sets.groupBy(F.col("group").alias("leader")).agg(F.min("set").alias("a"))
         leaders = salted_join(chosen, first_sets, ["leader"], "inner", spread_by="group")
@@ -334,7 +336,8 @@ def _shared_entries(signed: DataFrame) -> DataFrame:
     shared = entries.withColumn("groups", F.count("*").over(bucket)).where(
         (F.col("groups") > 1) | (parts > 1) | F.col("inner")
     )
-    earliest = F.struct((F.col("size") - F.col("left")).alias("position"), "group", "size", "left")
+    position = (F.col("size") - F.col("left")).alias("position")
+    earliest = F.struct(position, "group", "size", "left", "groups")
     return shared.select(
         "token", "group", "size", "left", F.min(earliest).over(bucket).alias("leader")
     )
