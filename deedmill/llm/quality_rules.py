@@ -15,7 +15,7 @@ from deedmill.llm.arrays import SortedHashes, covered, distinct, mix, run_starts
 from deedmill.llm.documents import Columns, describe_texts
 from deedmill.llm.kneser_ney import fit_kneser_ney
 from deedmill.llm.lexicon import RESIDENT_WORDS, WORD_TOTALS, count_words, with_rare_counts
-from deedmill.llm.words import SPACE_PATTERN, Words
+from deedmill.llm.words import SPACE_PATTERN, Words, word_bytes
 from deedmill.operators.joins import join_usually_small
 from deedmill.workspace import materialize, scratch_tables
 
@@ -24,6 +24,7 @@ REPEAT_WORDS = 3
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 1.349
+_LETTERS_AND_DIGITS = word_bytes(rb"[0-9A-Za-z\x80-\xFF]")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,9 @@ def apply_quality_rules(
     """Assess each row by its `text` and `lang`, and return the verdict with its evidence.
 
     The model is counted from all of `docs`, so junk that is common there looks ordinary to it. Pass
-    `trusted` texts to count it from those instead.
+    `trusted` texts to count it from those instead. Every word adds to a text's surprise, but the
+    perplexity spreads it only over the end and the words that are more than ASCII punctuation.
+    Otherwise the predictable separators of a keyword list would hide how odd its keywords are.
 
     Words lie between ASCII white space. Beside `doc_id` and `lang`, a row has `n_words`,
     `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier one),
@@ -105,12 +108,14 @@ def _measured(docs: DataFrame, training: DataFrame, rules: Rules) -> DataFrame:
                 "log_symbols": lexicon.symbol_scores(symbols, model.log10_probabilities(symbols)),
                 "n_words": words.counts,
                 "n_repeat_words": _repeated_words(words),
+                "n_terms": _terms(words),
             }
 
         texts = docs.select("doc_id", "lang", "text", *_character_counts())
-        schema = f"{WORD_TOTALS}, log_symbols double, n_words bigint, n_repeat_words bigint"
+        counts = "n_words bigint, n_repeat_words bigint, n_terms bigint"
+        schema = f"{WORD_TOTALS}, log_symbols double, {counts}"
         rows = with_rare_counts(describe_texts(texts, describe, schema), rare, store)
-        log_perplexity = F.expr("-(log_counts + log_symbols) / n_tokens")
+        log_perplexity = F.expr("-(log_counts + log_symbols) / (n_terms + 1)")
         return materialize(rows.withColumn("log_perplexity", log_perplexity))
 
 
@@ -135,6 +140,12 @@ def _repeated_words(words: Words) -> np.ndarray:
     return words.count_by_text(covered(repeated, repeated + REPEAT_WORDS, len(words)))
 
 
+def _terms(words: Words) -> np.ndarray:
+    """How many words of each text are more than ASCII punctuation."""
+    meaningful = np.frombuffer(words.data.tobytes().translate(_LETTERS_AND_DIGITS), dtype=bool)
+    return words.count_by_text(np.logical_or.reduceat(meaningful, words.starts))
+
+
 def _bands(groups: GroupedData, rules: Rules) -> DataFrame:
     """Each group's `documents`, and the `lower` and `upper` end of its log-perplexities."""
     # Rounding bounds the different values, which is all that an exact percentile holds.

@@ -123,3 +123,18 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     judged = apply_quality_rules(frame(spark, "doc_id bigint, text string, lang string", rows))
     rejected = judged.where("NOT kept").selectExpr("doc_id", "perplexity > upper")
     assert_same_rows(rejected, [(-1, True), (-2, False)])
+
+
+def test_separators_do_not_hide_a_list_of_odd_words(spark):
+    chance = random.Random(0)
+
+    # Made-up texts: prose from a small vocabulary, and keyword lists from a large one.
+    def text(separator, vocabulary):
+        return separator.join(f"w{chance.randrange(vocabulary)}" for _ in range(150))
+
+    rows = [(n, text(" ", 120), "en") for n in range(200)]
+    rows += [(-n, text(" | ", 20_000), "en") for n in range(1, 21)]
+    rows += [(200, f"{text(' ', 120)} - {text(' ', 120)} ...", "en"), (201, "| - ...", "en")]
+    judged = apply_quality_rules(frame(spark, "doc_id bigint, text string, lang string", rows))
+    rejected = judged.where("NOT kept").select("doc_id", "base_failed")
+    assert_same_rows(rejected, [(-n, False) for n in range(1, 21)] + [(201, True)])
