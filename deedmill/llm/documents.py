@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deedmill.llm.arrays import borders_of, run_starts
-from deedmill.operators.joins import join_usually_small
+from deedmill.operators.joins import is_small, salted_join
 
 # The two columns that identify a document even where ids are null or used twice.
 KEY = ("key", "tag")
@@ -20,6 +20,8 @@ KEY_SCHEMA = "key bigint, tag int"
 
 # How much text a task works on at once, unless one text is longer.
 SLICE_BYTES = 1 << 18
+# Documents with findings are marked in a bitmap of at most so many 64-bit cells, 8 MiB of bits.
+BITMAP_CELLS = 1 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -37,12 +39,29 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored findings by `KEY`. While they measure small, the texts are not shuffled.
+    """Join stored findings by `KEY`; `how` is `left`, `inner` or `left_anti`.
 
-    Repeats of one row differ only in where they lie, so that is what spreads a crowd of them.
+    While the findings measure small, no text is shuffled. Beyond that, only the rows that a bitmap
+    of their keys cannot rule out are. The result is the same either way.
     """
-    placed = rows.withColumn("origin", F.spark_partition_id())
-    return join_usually_small(placed, findings, KEY, how, spread_by="origin").drop("origin")
+    if is_small(findings):
+        return rows.join(F.broadcast(findings), list(KEY), how)
+    marked, unmarked = split_by_bitmap(rows, findings)
+    # Repeats of one row differ only in where they lie, so that is what spreads a crowd of them.
+    placed = marked.withColumn("origin", F.spark_partition_id())
+    joined = salted_join(placed, findings, KEY, how, spread_by="origin").drop("origin")
+    return joined if how == "inner" else joined.unionByName(unmarked, allowMissingColumns=True)
+
+
+def split_by_bitmap(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `KEY` may be among the findings, and those whose `KEY` is certainly not."""
+    cell = F.pmod(F.xxhash64(*KEY), F.lit(BITMAP_CELLS))
+    bit = F.pmod(F.hash(*KEY), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = findings.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("marks"))
+    probed = rows.withColumn("cell", cell).join(F.broadcast(bitmap), "cell", "left")
+    marked = F.getbit("marks", bit).eqNullSafe(1)
+    return probed.where(marked).select(*rows.columns), probed.where(~marked).select(*rows.columns)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
