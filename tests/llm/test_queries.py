@@ -63,7 +63,7 @@ def test_the_rules_keep_good_texts_and_reject_many_bad_ones(spark, corpus_dir):
     judged = queries.perplexity_verdicts(spark, corpus_dir).join(labels, "doc_id")
     in_band = judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(tuples(in_band))
-    assert kept[1] > 0.98 and kept[0] < kept[1]
+    assert kept[1] > 0.98 and kept[0] < 0.7
 
 
 def test_licenses_agree_with_the_lines_that_state_them(spark, corpus_dir):
