@@ -3,7 +3,8 @@
 All shingles are put in one order, rare ones first. Two sets that are similar enough must share a
 shingle among the first few of each, their prefixes. Documents with the same prefix and size are
 one group. Groups meet on the shingles of their prefixes, pairs of groups are filtered by size and
-position, and only those that pass are expanded to their members and verified on the whole sets.
+position, and only those that pass are expanded to their members. Unless their parity sketches rule
+a link out, two members are then verified on the whole sets.
 """
 
 import hashlib
@@ -26,6 +27,7 @@ from deedmill.llm.documents import (
     whole_rows,
     with_findings,
 )
+from deedmill.llm.parity import may_be_similar, parity_cells
 from deedmill.llm.words import Words
 from deedmill.operators.graph import connected_components, with_components
 from deedmill.operators.joins import join_in_parts, salt_count, salted_join
@@ -121,7 +123,7 @@ def _components(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFr
                 break
             links = links.unionByName(bridges)
         components = with_components(
-            join.sets.withColumnRenamed("set", "node"),
+            join.sets.drop("sketch").withColumnRenamed("set", "node"),
             links.unionByName(join.links_between(*contest)),
             first=F.min(F.struct(*KEY)),
             component_id=F.min("doc_id"),
@@ -133,9 +135,9 @@ def _components(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFr
 class _PrefixJoin:
     """The stored tables of one join, and the searches over them.
 
-    `rows` has each row's `set` and `group`, and `sets` the first document of each set. `entries`
-    has the shingles (`token`) on which groups can meet, with how many of the group's `size`
-    shingles are `left` from that one on.
+    `rows` has each row's `set` and `group`, and `sets` the first document and the `sketch` of each
+    set. `entries` has the shingles (`token`) on which groups can meet, with how many of the group's
+    `size` shingles are `left` from that one on.
     """
 
     def __init__(
@@ -151,11 +153,12 @@ class _PrefixJoin:
         self._min_percent, self._shingle_words = min_percent, shingle_words
         with scratch_tables(docs.sparkSession) as store_briefly:
             signed = store_briefly(_with_prefixes(docs, min_percent, shingle_words))
-            self.rows = store(signed.drop("prefix"))
+            self.rows = store(signed.drop("prefix", "parity"))
             self.entries = store(_shared_entries(signed.where("size > 0")))
-        first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-        sets = self.rows.where("size > 0").groupBy("set", "group").agg(first)
-        self.sets = store(sets.select("set", "group", "first.*"))
+            sketch = F.struct("size", "parity").alias("sketch")
+            first = F.min(F.struct(*KEY, "doc_id", sketch)).alias("first")
+            sets = signed.where("size > 0").groupBy("set", "group").agg(first)
+            self.sets = store(sets.select("set", "group", "first.*"))
 
     def links_to_leaders(self) -> DataFrame:
         """Verify the members of each group against the leaders that it meets most often.
@@ -224,7 +227,7 @@ class _PrefixJoin:
         These are the entries of tokens that several components have; `main` marks the largest.
         """
         label = F.xxhash64("component").alias("label")
-        members = self._store(labelled.select("set", "group", label))
+        members = self._store(labelled.select("set", "group", "sketch", label))
         labels = members.select("group", "label").distinct()
         with scratch_tables(labels.sparkSession) as store_briefly:
             entries = store_briefly(self.entries.drop("leader").join(labels, "group"))
@@ -251,11 +254,16 @@ class _PrefixJoin:
         return 100 * overlap >= self._min_percent * (total - overlap)
 
     def _expanded(self, members: DataFrame, group_pairs: DataFrame) -> DataFrame:
-        """Verify the members of pairs of labelled groups against each other."""
+        """Verify the members of pairs of labelled groups against each other.
+
+        Pairs that share just a passage multiply as the corpus grows. Their sketches rule most of
+        them out, so that their texts are not shuffled.
+        """
         half = salted_join(members, group_pairs, ["group", "label"], "inner", spread_by="set")
-        half = half.selectExpr("set a", "other_group `group`", "other_label label")
+        half = half.selectExpr("set a", "sketch other", "other_group `group`", "other_label label")
         pairs = salted_join(members, half, ["group", "label"], "inner", spread_by="set")
-        return self._verified(pairs.selectExpr("a", "set b"))
+        possible = may_be_similar(F.col("sketch"), F.col("other"), self._min_percent)
+        return self._verified(pairs.where(possible).selectExpr("a", "set b"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Store the pairs of sets `a`, `b` that link, reading only the texts that they need."""
@@ -286,7 +294,7 @@ class _PrefixJoin:
 
 
 def _with_prefixes(docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
-    """Replace each text by the `size`, digest (`set`), `prefix` and `group` of its shingles."""
+    """Replace each text by its shingles' `size`, digest (`set`), `prefix`, `parity` and `group`."""
 
     def cells(batch: pa.RecordBatch) -> np.ndarray:
         words = Words(batch["text"], lower=True)
@@ -302,13 +310,15 @@ def _with_prefixes(docs: DataFrame, min_percent: int, shingle_words: int) -> Dat
     def sign(texts: pa.Array) -> Columns:
         sets = list(shingle_sets(texts, shingle_words))
         prefixes = [prefix(shingles).view(np.int64) for shingles in sets]
+        parities = [parity_cells(shingles) for shingles in sets]
         return {
             "size": [len(shingles) for shingles in sets],
             "set": [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets],
             "prefix": as_lists(np.concatenate(prefixes), borders_of(list(map(len, prefixes)))),
+            "parity": as_lists(np.concatenate(parities), borders_of(list(map(len, parities)))),
         }
 
-    schema = "size bigint, set binary, prefix array<bigint>"
+    schema = "size bigint, set binary, prefix array<bigint>, parity array<bigint>"
     signed = describe_texts(keyed(docs, "doc_id", "text"), sign, schema)
     return signed.withColumn("group", F.xxhash64("size", "prefix"))
 
