@@ -211,3 +211,10 @@ def test_a_crowded_bucket_loses_no_pair(spark):
     names = frame(spark, "name string", zip([*texts, "ab", "", texts[0]]))
     pairs = similar_pairs(names, "name", 0.7, texts_per_block=4)
     assert_same_rows(pairs.drop("similarity"), combinations(texts, 2))
+
+
+def test_similar_texts_are_paired_without_a_broadcast(spark, setting):
+    texts = [f"a rather long name that all of them share {n}" for n in range(5)]
+    with setting(AUTO_BROADCAST, "1g"), setting("spark.sql.maxBroadcastTableSize", "1"):
+        pairs = similar_pairs(frame(spark, "name string", zip(texts)), "name", 0.7)
+        assert_same_rows(pairs.drop("similarity"), combinations(texts, 2))
