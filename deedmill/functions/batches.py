@@ -1,6 +1,6 @@
 """NumPy helpers for the few steps that work on whole Arrow batches inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,22 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(start, rows)
 
 
+def apply_in_portions(
+    function: Callable[..., pa.Array], columns: Sequence[pa.Array], sizes: np.ndarray, limit: int
+) -> pa.Array:
+    """Apply `function` to runs of rows whose `sizes` add up to at most `limit`; join the results.
+
+    Working memory then follows `limit` and not the batch. A larger row is a portion of its own.
+    """
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    results, start = [], 0
+    while start < len(sizes):
+        end = max(np.searchsorted(before, before[start] + limit, side="right") - 1, start + 1)
+        results.append(function(*(column[start:end] for column in columns)))
+        start = end
+    return pa.concat_arrays(results) if results else function(*columns)
+
+
 def strings(values: pa.Array) -> list[str | None]:
     """Strings as Python objects, several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()

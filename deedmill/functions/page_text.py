@@ -4,7 +4,7 @@
 hold several equally wide characters. A character is in a box if its midpoint is, the left and top
 borders included and the other two not.
 
-This is the only work done for each single character, and it runs on whole Arrow batches: Spark
+This is the only work done for each single character, and it runs on many pages at once: Spark
 interprets expressions over arrays element by element, which takes many times as long.
 """
 
@@ -16,12 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedmill.functions.batches import code_points, list_borders, list_owners, struct_fields
+from deedmill.functions.batches import (
+    apply_in_portions,
+    code_points,
+    list_borders,
+    list_owners,
+    struct_fields,
+)
 
 # The step in `top` that starts a line and the gap that starts a word, in points.
 LINE_GAP = 3
 WORD_GAP = 3
 
+# How many characters a task works on at once. Each takes a few hundred bytes meanwhile.
+CHARS_PER_PORTION = 20_000
+
 _SIDES = ("x0", "top", "x1", "bottom")
 _EVERYWHERE = """array(struct(double('-inf') AS x0, double('-inf') AS top,
                               double('inf') AS x1, double('inf') AS bottom))"""
@@ -39,8 +48,7 @@ def page_text(
     If given, characters must lie in some box of `inside` and in no box of `outside`.
     """
 
-    @F.arrow_udf("text string, char_count bigint")
-    def read(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
+    def read_portion(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
         found = _Chars.of(pages, runs)
         kept = np.zeros(len(found.page), dtype=bool)
         kept[found.in_boxes(wanted)[0]] = True
@@ -49,6 +57,11 @@ def page_text(
         counts = np.bincount(found.page[kept & ~found.blank], minlength=len(pages))
         return pa.StructArray.from_arrays([texts, pa.array(counts)], ["text", "char_count"])
 
+    @F.arrow_udf("text string, char_count bigint")
+    def read(pages: pa.Array, wanted: pa.Array, unwanted: pa.Array) -> pa.Array:
+        sizes = _char_counts(pages, runs)
+        return apply_in_portions(read_portion, [pages, wanted, unwanted], sizes, CHARS_PER_PORTION)
+
     return read(
         chars,
         F.expr(_EVERYWHERE) if inside is None else inside,
@@ -59,16 +72,29 @@ def page_text(
 def box_texts(chars: Column | str, boxes: Column | str, runs: bool = False) -> Column:
     """The text in each of a page's boxes, which is empty for a box without words."""
 
-    @F.arrow_udf("array<string>")
-    def read(pages: pa.Array, page_boxes: pa.Array) -> pa.Array:
+    def read_portion(pages: pa.Array, page_boxes: pa.Array) -> pa.Array:
         found = _Chars.of(pages, runs)
         borders = list_borders(page_boxes)
         texts = found.assemble(*found.in_boxes(page_boxes), borders[-1])
         return pa.ListArray.from_arrays(borders, texts)
 
+    @F.arrow_udf("array<string>")
+    def read(pages: pa.Array, page_boxes: pa.Array) -> pa.Array:
+        sizes = _char_counts(pages, runs)
+        return apply_in_portions(read_portion, [pages, page_boxes], sizes, CHARS_PER_PORTION)
+
     return read(chars, boxes)
 
 
+def _char_counts(pages: pa.Array, runs: bool) -> np.ndarray:
+    """How many characters each page has once its runs are spelled out."""
+    borders = list_borders(pages)
+    if runs:
+        lengths = pc.utf8_length(pages.flatten().field("text")).to_numpy()
+        borders = np.concatenate([[0], np.cumsum(lengths)])[borders]
+    return np.diff(borders)
+
+
 @dataclass
 class _Chars:
     """The characters of a batch of pages, page after page, as parallel arrays."""

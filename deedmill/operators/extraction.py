@@ -9,7 +9,7 @@ from deedmill.operators.layout import text_outside_tables, with_key_values, with
 from deedmill.operators.ruled_tables import GRID, MASK, Profile
 from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.pdf import Decoder, decode_pages
-from deedmill.workspace import materialize, spread
+from deedmill.workspace import materialize, small_batches, spread
 
 
 def extract_first_pages(
@@ -26,11 +26,9 @@ def extract_first_pages(
     leave only the map null.
     """
     # Storing the decoded pages fixes their ids and lets text and shapes share one decoding.
-    pages = materialize(
-        decode_pages(files, keep, decoder, pages={0}).withColumn(
-            "doc_id", F.monotonically_increasing_id()
-        )
-    )
+    with small_batches(files.sparkSession):
+        decoded = decode_pages(files, keep, decoder, pages={0})
+        pages = materialize(decoded.withColumn("doc_id", F.monotonically_increasing_id()))
     shapes = pages.withColumn("shapes", F.expr("filter(marks, m -> m.kind != 'char')"))
     runs = spread(pages).withColumn(
         "chars", F.expr("filter(marks, m -> m.kind = 'char' AND m.text IS NOT NULL)")

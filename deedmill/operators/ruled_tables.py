@@ -10,11 +10,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedmill.functions.batches import struct_lists
+from deedmill.functions.batches import apply_in_portions, list_borders, struct_lists
 from deedmill.workspace import shuffle_partitions
 
 PAGE = ("doc_id", "page_no")
@@ -26,6 +27,9 @@ JOIN_TOLERANCE = 3
 MIN_RULING_LENGTH = 3
 HORIZONTAL_REACH = 3
 
+# How many rulings a task holds as Python objects at once, together with their cells.
+RULINGS_PER_PORTION = 5_000
+
 # A ruling's position and how far it reaches either way; a cell's top, x0, bottom and x1.
 _Ruling = tuple[float, float, float]
 _Cell = tuple[float, float, float, float]
@@ -136,12 +140,16 @@ def _count_so_far(condition: str, window: WindowSpec) -> Column:
 
 
 def _tables(horizontals: str, verticals: str) -> Column:
-    @F.arrow_udf("array<array<struct<top: double, x0: double, bottom: double, x1: double>>>")
-    def tables(across: pa.Array, down: pa.Array) -> pa.Array:
+    def close_cells(across: pa.Array, down: pa.Array) -> pa.Array:
         pages = zip(struct_lists(across), struct_lists(down), strict=True)
         cell = pa.struct(dict.fromkeys(("top", "x0", "bottom", "x1"), pa.float64()))
         return pa.array([_connect(_cells(*page)) for page in pages], pa.list_(pa.list_(cell)))
 
+    @F.arrow_udf("array<array<struct<top: double, x0: double, bottom: double, x1: double>>>")
+    def tables(across: pa.Array, down: pa.Array) -> pa.Array:
+        sizes = np.diff(list_borders(across) + list_borders(down))
+        return apply_in_portions(close_cells, [across, down], sizes, RULINGS_PER_PORTION)
+
     # Marked nondeterministic so that a filter on the tables does not make Spark find them twice.
     return tables.asNondeterministic()(horizontals, verticals)
 

@@ -10,7 +10,7 @@ from deedmill.plans.register.deeds import load_deeds
 from deedmill.sources.downloads import latest_downloads
 from deedmill.sources.inputs import load
 from deedmill.sources.tables import publish
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, small_batches
 
 # The keys of an extract's table, and the heading line that names its deed.
 TYPE_KEY = "दस्त प्रकार"
@@ -51,11 +51,12 @@ def reconcile(deeds: DataFrame, extracts: DataFrame) -> DataFrame:
             "row_index", "index2_url AS url", "price AS listing_price", "deed_date AS listing_date"
         )
     )
-    read = materialize(
-        extracts.selectExpr(
-            "url", "price AS extract_price", "deed_date AS extract_date", "true AS has_extract"
+    with small_batches(extracts.sparkSession):
+        read = materialize(
+            extracts.selectExpr(
+                "url", "price AS extract_price", "deed_date AS extract_date", "true AS has_extract"
+            )
         )
-    )
     unlisted = read.join(listed.select("url").distinct(), "url", "left_anti")
     paired = salted_join(listed, read, ["url"], "left", spread_by="row_index")
     return paired.unionByName(unlisted, allowMissingColumns=True).selectExpr(
@@ -78,7 +79,8 @@ def extract_field_table(
 ) -> DataFrame:
     """Store and return one typed row per link whose extract could be read."""
     extracts = typed_extracts(load(spark, data_dir, "pdf_responses"))
-    return publish(extracts, f"{out_dir or scratch_folder(spark)}/extracts")
+    with small_batches(spark):
+        return publish(extracts, f"{out_dir or scratch_folder(spark)}/extracts")
 
 
 def listing_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

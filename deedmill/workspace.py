@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+SMALL_BATCH_BYTES = 4 * 1024 * 1024
 
 # Compressed input that is worth a task of its own.
 _MIN_BYTES_PER_TASK = 64 * 1024
@@ -109,6 +112,19 @@ def _store(df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs run in a `with` block hand wide rows, like pages, to Python a few at a time.
+
+    Each Python worker holds two batches at once. A size that the session sets itself is kept.
+    """
+    with ExitStack() as block:
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+            block.callback(spark.conf.unset, _BATCH_BYTES_SETTING)
+        yield
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint `df` in the shared folder, for the narrow state of an iterative algorithm."""
     shared_folder(df.sparkSession)
