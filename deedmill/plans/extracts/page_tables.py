@@ -15,7 +15,7 @@ from deedmill.operators.layout import (
 from deedmill.operators.ordering import last_known, previous, running_sum, scan_in_order
 from deedmill.operators.ruled_tables import GRID, MASK, PAGE, find_rulings, find_tables
 from deedmill.sources.inputs import load
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, small_batches
 
 
 def first_page_maps(objects: DataFrame) -> DataFrame:
@@ -143,6 +143,7 @@ def _fields() -> Column:
 
 
 def _grid_positions(tables: DataFrame, *keep: str) -> DataFrame:
-    # A table always has rows. The outer form keeps Spark from reading it twice to check that.
-    rows = with_grid(tables).select(*keep, F.posexplode_outer("texts").alias("row_no", "row"))
+    with small_batches(tables.sparkSession):
+        grids = materialize(with_grid(tables).select(*keep, "texts"))
+    rows = grids.select(*keep, F.posexplode("texts").alias("row_no", "row"))
     return rows.select(*keep, "row_no", F.posexplode("row").alias("col_no", "cell_text"))

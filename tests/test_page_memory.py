@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.batches import apply_in_portions
 from deedmill.functions.page_text import CHARS_PER_PORTION, box_texts, page_text
+from deedmill.jobs import JOBS
+from deedmill.operators import layout
+from deedmill.sources.inputs import input_path
 from deedmill.workspace import SMALL_BATCH_BYTES, small_batches
+from tests.support import tuples
+from tests.test_layout import objects, ruled
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -57,3 +62,37 @@ def test_small_batches_leave_the_session_as_it_was(spark, setting):
         with small_batches(spark):
             assert spark.conf.get(BATCH_BYTES) == "1m"
         assert spark.conf.get(BATCH_BYTES) == "1m"
+
+
+@pytest.fixture
+def cells_show_batch_size(monkeypatch, setting):
+    """Put all pages into one task, and read each cell as the size of the batch it came in."""
+
+    @F.arrow_udf("array<string>")
+    def sizes(pages: pa.Array, boxes: pa.Array) -> pa.Array:
+        return pa.array([[str(pages.nbytes)] * len(cells) for cells in boxes])
+
+    monkeypatch.setattr(layout, "box_texts", lambda chars, boxes, runs: sizes(chars, boxes))
+    with (
+        setting("spark.sql.shuffle.partitions", "1"),
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
+@pytest.fixture(scope="module")
+def full_pages(spark, tmp_path_factory):
+    """A data folder with 200 pages, each with four cells and 1,500 characters."""
+    folder = str(tmp_path_factory.mktemp("pages"))
+    chars = spark.range(200 * 1500).selectExpr(
+        "id % 200", "0", "id + 10", "'char'", "'x'", "110D", "110D", "112D", "112D"
+    )
+    objects(spark, *[ruled()] * 200).union(chars).write.parquet(input_path(folder, "page_objects"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["multi_page_table_rows"])
+def test_grids_are_read_in_small_batches(spark, full_pages, cells_show_batch_size, name):
+    sizes = [int(size) for (size,) in tuples(JOBS[name](spark, full_pages).select("cell_text"))]
+    assert len(sizes) == 200 * 4
+    assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
