@@ -91,7 +91,7 @@ def full_pages(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["multi_page_table_rows"])
+@pytest.mark.parametrize("name", ["multi_page_table_rows", "page_table_grids"])
 def test_grids_are_read_in_small_batches(spark, full_pages, cells_show_batch_size, name):
     sizes = [int(size) for (size,) in tuples(JOBS[name](spark, full_pages).select("cell_text"))]
     assert len(sizes) == 200 * 4
