@@ -14,7 +14,7 @@ from deedmill.sources.extract_format import decode_extract
 from deedmill.sources.inputs import load
 from deedmill.sources.pdf import Decoder, decode_pages, page_objects
 from deedmill.sources.tables import ParquetTable, Table, publish
-from deedmill.workspace import materialize, scratch_folder, spread
+from deedmill.workspace import materialize, scratch_folder, small_batches, spread
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ def extract_manifests(
         "table_dict",
         F.coalesce("download_error", "error").alias("error"),
     )
-    return publish(documents, f"{out_dir}/documents")
+    with small_batches(manifests.sparkSession):
+        return publish(documents, f"{out_dir}/documents")
 
 
 def decode_objects(

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from deedmill.functions.batches import in_slices
 from deedmill.listing import SEARCH_SCOPE
 from deedmill.operators.ordering import with_ordinal
-from deedmill.workspace import hadoop_path, materialize, scratch_tables, shuffle_partitions
+from deedmill.workspace import (
+    hadoop_path,
+    materialize,
+    scratch_tables,
+    shuffle_partitions,
+    small_batches,
+)
 
 STAGING_FOLDER = "_staging"
 
@@ -178,7 +184,8 @@ def save_files(df: DataFrame, folder: str, path: str, content: str) -> None:
             yield batch.select([path])
 
     saved = df.select(path, content).mapInArrow(write, f"`{path}` string")
-    saved.write.save(format="noop", mode="append")
+    with small_batches(df.sparkSession):
+        saved.write.save(format="noop", mode="append")
 
 
 def _as_text(content: str) -> Column:

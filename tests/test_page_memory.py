@@ -10,9 +10,11 @@ from deedmill.functions.batches import apply_in_portions
 from deedmill.functions.page_text import CHARS_PER_PORTION, box_texts, page_text
 from deedmill.jobs import JOBS
 from deedmill.operators import layout
+from deedmill.plans.extracts.documents import extract_manifests
+from deedmill.sources.downloads import RecordedDownloader
 from deedmill.sources.inputs import input_path
 from deedmill.workspace import SMALL_BATCH_BYTES, small_batches
-from tests.support import tuples
+from tests.support import NOON, frame, tuples
 from tests.test_layout import objects, ruled
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -96,3 +98,19 @@ def test_grids_are_read_in_small_batches(spark, full_pages, cells_show_batch_siz
     sizes = [int(size) for (size,) in tuples(JOBS[name](spark, full_pages).select("cell_text"))]
     assert len(sizes) == 200 * 4
     assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
+
+
+def test_listed_pdfs_are_read_in_small_batches(spark, cells_show_batch_size, tmp_path):
+    # Made-up links and files, which a stand-in decodes to one full page each.
+    urls = [f"https://deeds.example/{n}.pdf" for n in range(60)]
+    page = [*ruled(), *[("char", "x", 110, 110, 112, 112)] * 5000]
+    responses = [(n, url, NOON, 200, None, 1, b"%PDF-1.4\n%%EOF\n") for n, url in enumerate(urls)]
+    documents = extract_manifests(
+        frame(spark, "manifest_files", [(1, NOON, "\n".join(["pdf_urls", *urls]))]),
+        RecordedDownloader(frame(spark, "pdf_responses", responses)),
+        str(tmp_path),
+        lambda content, wanted: [page],
+    )
+    sizes = [int(size) for (size,) in tuples(documents.select(F.map_keys("table_dict")[0]))]
+    assert len(sizes) == len(urls)
+    assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
