@@ -8,7 +8,7 @@ how common a name is, so records about other people never change a grouping.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.names import sound_key, titled_parties
@@ -30,24 +30,31 @@ _COMMONEST = "min(struct(-mentions, party_name, node))"
 def resolve_identities(records: DataFrame, matcher: PipelineModel | None) -> DataFrame:
     """Return every mention of a party with its `party_id` and that party's `standard_name`."""
     mentioned = materialize(_profiled_mentions(records))
-    profiles = cut_lineage(_profiles(mentioned))
-    scopes = cut_lineage(_scopes(profiles, mentioned, current_deeds(records)))
+    profiles = materialize(_profiles(mentioned))
     firms = profiles.where("kind = 'firm'").select("node", "sound", F.lit(b"").alias("scope"))
     proposed = (
-        _alike(scopes.union(firms).union(_companions(mentioned)))
+        _alike(firms.union(_companions(mentioned)))
         .union(_variants(profiles))
-        .union(_short_forms(scopes))
+        .union(_alike_or_shortened(_scopes(profiles, mentioned, current_deeds(records))))
     )
     links = _accepted(cut_lineage(proposed.where("a != b").distinct()), profiles, matcher)
-    joined = profiles.join(connected_components(links), "node", "left")
-    joined = cut_lineage(joined.withColumn("component", F.coalesce("component", "node")))
-    labelled = cut_lineage(_without_opponents(joined, mentioned))
+    # A profile without links is a party by itself, so only the linked ones go on.
+    joined = profiles.select("node", "party_name", "mentions").join(
+        connected_components(links), "node"
+    )
+    labelled = materialize(_without_opponents(materialize(joined), mentioned))
     names = labelled.groupBy("component").agg(F.expr(f"{_COMMONEST}.party_name AS standard_name"))
     parties = salted_join(labelled, names, ["component"], "inner", spread_by="node").selectExpr(
-        "node", "lower(hex(component)) AS party_id", "standard_name"
+        "node", "nullif(component, node) AS other_id", "nullif(standard_name, party_name) AS other"
     )
-    return salted_join(mentioned, parties, ["node"], "inner", spread_by="row_index").select(
-        "row_index", "role", "party_no", "party_name", "party_id", "standard_name"
+    merged = parties.dropna(how="all", subset=["other_id", "other"])
+    return salted_join(mentioned, merged, ["node"], "left", spread_by="row_index").selectExpr(
+        "row_index",
+        "role",
+        "party_no",
+        "party_name",
+        "lower(hex(coalesce(other_id, node))) AS party_id",
+        "coalesce(other, party_name) AS standard_name",
     )
 
 
@@ -65,12 +72,16 @@ def _profiled_mentions(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("place", node_id(*PLACE))
         .unpivot(["row_index", "place"], list(PARTY_CELLS), "role", "cell")
-        .select("*", F.posexplode(titled_parties("cell")).alias("n", "party"))
+        .withColumn("parties", titled_parties("cell"))
+        .withColumn("has_company", F.size("parties") > 1)
+        # The outer form keeps Spark from splitting each cell again to check that it has a party.
+        .select("*", F.posexplode_outer("parties").alias("n", "party"))
+        .where("n IS NOT NULL")
         .withColumns({"party_no": F.col("n") + 1, "party_name": F.col("party.name")})
         .withColumn("sound", sound_key(F.col("party_name"), final_vowels=True))
         .withColumn("kind", F.when(is_firm, "firm").otherwise(F.col("party.kind")))
         .withColumn("node", node_id("place", "party_name", "kind"))
-        .drop("cell", "n", "party")
+        .drop("cell", "parties", "n", "party")
     )
 
 
@@ -78,21 +89,31 @@ def _profiles(mentioned: DataFrame) -> DataFrame:
     """Count each profile's `mentions`. One without a title takes the kind of its namesakes there.
 
     If they are of several kinds its own is `unclear`, so that it cannot join them to each other.
+    One of the namesakes `is_commonest`.
     """
-    profiles = mentioned.groupBy("node", "place", "sound", "party_name", "kind").agg(
-        F.count("*").alias("mentions")
-    )
-    usual = profiles.groupBy("place", "sound").agg(
-        F.expr("if(min(kind) != max(kind), 'unclear', min(kind)) AS usual")
+    namesakes = Window.partitionBy("place", "sound")
+    first, last = F.min("kind").over(namesakes), F.max("kind").over(namesakes)
+    commonest = F.expr(_COMMONEST).over(namesakes)["node"]
+    return (
+        mentioned.groupBy("place", "sound", "party_name", "kind")
+        .agg(F.count("*").alias("mentions"))
+        # Ids do not compress, so they are derived again once the rows have moved.
+        .withColumn("usual", F.when(first != last, "unclear").otherwise(first))
+        .withColumn("node", node_id("place", "party_name", "kind"))
+        .withColumn("is_commonest", F.col("node") == commonest)
+        .withColumn("kind", F.coalesce("kind", "usual"))
+        .drop("usual")
     )
-    return profiles.join(usual, ["place", "sound"]).withColumn("kind", F.coalesce("kind", "usual"))
 
 
 def _scopes(profiles: DataFrame, mentioned: DataFrame, deeds: DataFrame) -> DataFrame:
-    """Each profile's place and properties, and the deeds that it is on or that those cite."""
+    """Each profile's place and properties, and the deeds that it is on or that those cite.
+
+    Scopes are only compared between names that match, so 64 bits tell them apart. Rows may repeat.
+    """
 
     def scope(*columns: str) -> Column:
-        return F.when(F.isnotnull(columns[-1]), node_id(*columns))
+        return F.when(F.isnotnull(columns[-1]), F.xxhash64(node_id(*columns)))
 
     of_deed = F.array(
         scope(*PLACE, "property_no"),
@@ -100,9 +121,10 @@ def _scopes(profiles: DataFrame, mentioned: DataFrame, deeds: DataFrame) -> Data
         scope("office", "cited_year", "cited_no"),
     )
     ties = deeds.select("row_index", F.explode(F.array_compact(of_deed)).alias("scope"))
-    by_deed = salted_join(mentioned, ties, ["row_index"], "inner", spread_by="node")
-    tied = by_deed.select("node", "sound", "scope").distinct()
-    return tied.union(profiles.select("node", "sound", "place"))
+    # The ties are so narrow that Spark might otherwise take them for a small table.
+    by_deed = salted_join(mentioned, ties.hint("merge"), ["row_index"], "inner", spread_by="node")
+    in_place = profiles.select("node", "sound", F.xxhash64("place"))
+    return by_deed.select("node", "sound", "scope").union(in_place)
 
 
 def _companions(mentioned: DataFrame) -> DataFrame:
@@ -113,8 +135,9 @@ def _companions(mentioned: DataFrame) -> DataFrame:
     """
     people = mentioned.where("kind IS DISTINCT FROM 'firm'")
     travelled = people.groupBy("sound").agg(F.expr("min(place) != max(place) AS travels"))
+    in_company = people.where("has_company")
     listed = (
-        salted_join(people, travelled.where("travels"), ["sound"], "left_semi", "row_index")
+        salted_join(in_company, travelled.where("travels"), ["sound"], "left_semi", "row_index")
         .groupBy("row_index", "role")
         .agg(F.sort_array(F.collect_set(F.struct("node", "sound"))).alias("people"))
         .where("size(people) > 1")
@@ -132,13 +155,14 @@ def _companions(mentioned: DataFrame) -> DataFrame:
 def _alike(scoped: DataFrame) -> DataFrame:
     """Pair all profiles that have one sound in one scope with the smallest of them."""
     members = cut_lineage(scoped.withColumnRenamed("node", "a").distinct())
-    hubs = members.groupBy("scope", "sound").agg(F.min("a").alias("b"))
+    hubs = members.groupBy("scope", "sound").agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    hubs = hubs.where("size > 1")
     return salted_join(members, hubs, ["scope", "sound"], "inner", spread_by="a").select("a", "b")
 
 
 def _variants(profiles: DataFrame) -> DataFrame:
     """Pair the sounds of one place that differ by an edit or by where the surname stands."""
-    sounds = cut_lineage(profiles.groupBy("place", "sound").agg(F.expr(f"{_COMMONEST}.node node")))
+    sounds = profiles.where("is_commonest").select("place", "sound", "node")
     turned = sounds.select(
         "place",
         F.regexp_replace("sound", "^(.+) ([^ ]+)$", "$2 $1").alias("sound"),
@@ -148,35 +172,53 @@ def _variants(profiles: DataFrame) -> DataFrame:
     return one_edit_links(spread(sounds), ["place"], "sound").union(reordered)
 
 
-def _short_forms(scopes: DataFrame) -> DataFrame:
-    """Pair a name with initials or without its middle with the only full name in its scope."""
-    short_forms = """explode(array_remove(array_distinct(array(
-        concat_ws(' ', given[0], surname),
-        concat_ws(' ', given[0], slice(initials, 2, size(given)), surname),
-        concat_ws(' ', given[0], slice(letters, 2, size(given)), surname),
-        concat_ws(' ', initials, surname),
-        concat_ws(' ', letters, surname))), sound)) AS sound"""
-    unambiguous = (
-        scopes.withColumn("words", F.split("sound", " "))
-        .where("size(words) > 1")
+def _alike_or_shortened(scopes: DataFrame) -> DataFrame:
+    """Pair each profile with the smallest of its sound in a scope, and with its full name there.
+
+    A name with initials or without its middle has a full name if only one in the scope fits it.
+    All forms of a name keep its first letter and its surname. So profiles move just once, to the
+    `kin` that share both in a scope, and the forms are listed there.
+    """
+    kin = F.expr("xxhash64(scope, left(sound, 1), substring_index(sound, ' ', -1)) AS kin")
+    forms = """explode(if(size(given) = 0 OR arrays_overlap(given, initials), array(sound),
+        array_distinct(array(
+            sound,
+            concat_ws(' ', words[0], surname),
+            concat_ws(' ', words[0], slice(initials, 2, size(given)), surname),
+            concat_ws(' ', words[0], slice(letters, 2, size(given)), surname),
+            concat_ws(' ', initials, surname),
+            concat_ws(' ', letters, surname))))) AS form"""
+    partners = {
+        "smallest": "min(if(form = sound, node, NULL))",
+        "full": "min(if(form = sound, NULL, node))",
+        "first_full": "min(nullif(sound, form))",
+        "last_full": "max(nullif(sound, form))",
+    }
+    same_form = Window.partitionBy("kin", "form")
+    return (
+        scopes.groupBy(kin)
+        .agg(F.collect_set(F.struct("node", "sound")).alias("members"))
+        .where("size(members) > 1")
+        .select("kin", F.inline("members"))
+        .withColumn("words", F.split("sound", " "))
         .selectExpr("*", "slice(words, 1, size(words) - 1) given", "element_at(words, -1) surname")
         .withColumn("initials", F.expr("transform(given, w -> regexp_extract(w, '^.h*', 0))"))
         .withColumn("letters", F.expr("transform(given, w -> left(w, 1))"))
-        .where("NOT arrays_overlap(given, initials)")
-        .selectExpr("scope", "node", "sound AS full_sound", short_forms)
-        .groupBy("scope", "sound")
-        .agg(F.min("node").alias("b"), F.expr("min(full_sound) = max(full_sound) AS alone"))
-        .where("alone")
+        .selectExpr("kin", "node", "sound", forms)
+        .withColumns({name: F.expr(text).over(same_form) for name, text in partners.items()})
+        .where("form = sound")
+        .selectExpr("node a", "explode(array(smallest, if(first_full = last_full, full, NULL))) b")
+        .dropna()
     )
-    return scopes.join(unambiguous, ["scope", "sound"]).selectExpr("node AS a", "b")
 
 
 def _accepted(pairs: DataFrame, profiles: DataFrame, matcher: PipelineModel | None) -> DataFrame:
     """Keep the pairs that the matcher accepts and that no title or final vowel tells apart."""
     for side in "ab":
-        described = profiles.select("node", "party_name", "kind", F.split("sound", " "))
-        named = described.toDF(side, f"name_{side}", f"kind_{side}", f"words_{side}")
+        described = profiles.select("node", "party_name", "kind", "sound")
+        named = described.toDF(side, f"name_{side}", f"kind_{side}", f"sound_{side}")
         pairs = pairs.join(named, side)
+    pairs = pairs.withColumns({f"words_{side}": F.split(f"sound_{side}", " ") for side in "ab"})
     gains_a_vowel = """exists(array_except(words_{0}, words_{1}),
                               word -> array_contains(words_{1}, concat(word, 'a')))"""
     endings_differ = f"{gains_a_vowel.format(*'ab')} OR {gains_a_vowel.format(*'ba')}"
@@ -186,13 +228,13 @@ def _accepted(pairs: DataFrame, profiles: DataFrame, matcher: PipelineModel | No
 
 def _without_opponents(joined: DataFrame, mentioned: DataFrame) -> DataFrame:
     """Where profiles of one component give a deed to each other, only the commonest stays in it."""
-    profiles = joined.select("node", "component", "mentions")
-    sides = cut_lineage(salted_join(mentioned, profiles, ["node"], "inner", spread_by="row_index"))
-    dealings = (
-        sides.groupBy("row_index", "component")
-        .agg(F.expr(f"{_COMMONEST}.node AS stays"), F.expr("min(role) != max(role) AS opposed"))
-        .where("opposed")
+    roles = mentioned.select("row_index", "role", "node")
+    dealing = Window.partitionBy("row_index", "component")
+    opponents = (
+        salted_join(roles, joined, ["node"], "inner", spread_by="row_index")
+        .withColumn("stays", F.expr(_COMMONEST).over(dealing)["node"])
+        .withColumn("opposed", F.min("role").over(dealing) != F.max("role").over(dealing))
+        .where("opposed AND node != stays")
     )
-    opponents = sides.join(dealings, ["row_index", "component"]).where("node != stays")
     apart = opponents.select("node", node_id("node").alias("own")).distinct()
     return joined.join(apart, "node", "left").withColumn("component", F.nvl("own", "component"))

@@ -18,12 +18,12 @@ from deedmill.plans.models.sale_price import fit_price_levels, predict_prices
 from deedmill.plans.models.source_language import predict_languages
 from deedmill.plans.models.token_classifier import classify, train_classifier
 from deedmill.plans.models.word_alignment import align_words
-from deedmill.plans.parties.identities import resolve_identities
+from deedmill.plans.parties.identities import _alike_or_shortened, resolve_identities
 from deedmill.sources.inputs import load
 from tests.brute_force.common import grouped, rows
 from tests.brute_force.layout import pages
 from tests.brute_force.texts import is_letter, terms
-from tests.support import NOON, assert_same_rows, frame, run_sql, tuples
+from tests.support import NOON, assert_same_rows, frame, plan_of, run_sql, tuples
 
 CITES_FIRST = "मूळ दस्त: 1/2020"
 TEXTS = "other_info string, executant string, claimant string"
@@ -204,6 +204,16 @@ def test_every_mention_gets_an_identity_and_a_much_used_firm_keeps_one(spark, da
     assert len({row[4] for row in result}) == len({row[4:] for row in result})
 
 
+def test_namesakes_and_short_forms_meet_in_one_shuffle(spark):
+    # Made-up sounds of names. In the second scope two full names fit the short one.
+    sounds = ["rm vijy ptil", "rm vijy ptil", "r v ptil", "rm ptil", "rm sunil ptil", "ptil"]
+    members = {1: [0, 0, 1, 2, 3, 5], 2: [0, 3, 4]}
+    scopes = [(node, sounds[node], scope) for scope, nodes in members.items() for node in nodes]
+    pairs = _alike_or_shortened(frame(spark, "node int, sound string, scope bigint", scopes))
+    assert plan_of(pairs).count("Exchange") == 1
+    assert_same_rows(pairs.where("a != b"), [(1, 0), (2, 0), (3, 0)])
+
+
 @pytest.fixture(scope="module")
 def matcher(spark, data_dir):
     return train_matcher(load(spark, data_dir, "party_reviews").dropna(subset="same_party"))

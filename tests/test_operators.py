@@ -206,6 +206,25 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     )
 
 
+def test_one_edit_links_of_texts_that_share_a_half(spark, setting):
+    rng = random.Random(6)
+    texts = {"a shared" + "".join(rng.choices("abc", k=rng.randint(7, 8))) for _ in range(800)}
+    with setting("spark.sql.shuffle.partitions", "32"):
+        links = tuples(one_edit_links(frame(spark, "node string", zip(texts)), [], "node"))
+    all_links = [pair for pair in combinations(texts, 2) if parties.one_edit_apart(*pair)]
+    assert all(parties.one_edit_apart(*link) for link in links)
+    assert sorted(map(sorted, components(texts, links))) == sorted(
+        map(sorted, components(texts, all_links))
+    )
+
+
+def test_one_edit_links_shuffle_four_rows_per_text_however_long(spark):
+    nodes = spark.range(100).selectExpr("sha2(string(id), 256) AS node")
+    before_shuffle = plan_of(one_edit_links(nodes, [], "node")).partition("Exchange")[2]
+    assert "stack(4" in before_shuffle
+    assert "sequence(" not in before_shuffle and "Exchange" not in before_shuffle
+
+
 def test_a_crowded_bucket_loses_no_pair(spark):
     texts = [f"a rather long name that all of them share {n:02}" for n in range(40)]
     names = frame(spark, "name string", zip([*texts, "ab", "", texts[0]]))
