@@ -1,12 +1,14 @@
 """Logistic regression over arrays of tokens."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.workspace import scratch_folder
+
 # A model has a weight for each hashed feature and label, so these two bound its size.
 FEATURES = 1 << 15
 MAX_LABELS = 256
@@ -32,8 +34,11 @@ def train_classifier(examples: DataFrame, label: str, penalty: float = 2.0) -> P
         standardization=False,
         maxIter=MAX_ITERATIONS,
     ).fit(hasher.transform(indexer.transform(examples)))
+    # Saving drops the training summary, which holds the session and so may not reach the tasks.
+    saved = f"{scratch_folder(examples.sparkSession)}/regression"
+    regression.save(saved)
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=sorted(counts))
-    return PipelineModel([hasher, regression, namer])
+    return PipelineModel([hasher, LogisticRegressionModel.load(saved), namer])
 
 
 def classify(examples: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -20,6 +20,7 @@ from deedmill.plans.models.token_classifier import classify, train_classifier
 from deedmill.plans.models.word_alignment import align_words
 from deedmill.plans.parties.identities import _alike_or_shortened, resolve_identities
 from deedmill.sources.inputs import load
+from deedmill.sources.tables import publish
 from tests.brute_force.common import grouped, rows
 from tests.brute_force.layout import pages
 from tests.brute_force.texts import is_letter, terms
@@ -97,6 +98,13 @@ def test_a_single_language_is_predicted_even_for_blank_text(spark, tmp_path):
     assert tuples(predict_languages(calls, str(tmp_path))) == [(2, "unlabelled", "mr")]
 
 
+def test_two_labels_are_predicted_after_the_session_has_stored_a_table(spark, tmp_path):
+    labelled = frame(spark, "label string, tokens array<string>", [("a", ["x"]), ("b", ["y"])])
+    examples = publish(labelled, f"{tmp_path}/examples")
+    predicted = classify(examples, train_classifier(examples, "label"))
+    assert_same_rows(predicted.select("label", "predicted"), [("a", "a"), ("b", "b")])
+
+
 def test_party_matches_are_learned_and_symmetric(spark, data_dir, tmp_path):
     pairs = rows(data_dir, "party_reviews")
     examples = {pair["pair_id"]: (pair["pair_id"], pair["same_party"]) for pair in pairs}
