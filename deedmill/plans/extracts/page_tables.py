@@ -15,7 +15,7 @@ from deedmill.operators.layout import (
 from deedmill.operators.ordering import last_known, previous, running_sum, scan_in_order
 from deedmill.operators.ruled_tables import GRID, MASK, PAGE, find_rulings, find_tables
 from deedmill.sources.inputs import load
-from deedmill.workspace import materialize, small_batches
+from deedmill.workspace import materialize, materialize_in_small_batches
 
 
 def first_page_maps(objects: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def first_page_maps(objects: DataFrame) -> DataFrame:
 
 def catalog_keys(maps: DataFrame) -> DataFrame:
     """Count how many of the `table_dict` maps use each key, and with which values."""
-    maps = materialize(maps.select("table_dict")).dropna()
+    maps = materialize_in_small_batches(maps.select("table_dict")).dropna()
     filled = "FILTER (WHERE field_value != '')"
     return (
         maps.select(_fields())
@@ -143,7 +143,6 @@ def _fields() -> Column:
 
 
 def _grid_positions(tables: DataFrame, *keep: str) -> DataFrame:
-    with small_batches(tables.sparkSession):
-        grids = materialize(with_grid(tables).select(*keep, "texts"))
+    grids = materialize_in_small_batches(with_grid(tables).select(*keep, "texts"))
     rows = grids.select(*keep, F.posexplode("texts").alias("row_no", "row"))
     return rows.select(*keep, "row_no", F.posexplode("row").alias("col_no", "cell_text"))

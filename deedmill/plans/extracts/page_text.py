@@ -8,12 +8,13 @@ from deedmill.functions.page_text import page_text
 from deedmill.operators.layout import page_chars, page_layouts, text_outside_tables
 from deedmill.operators.ruled_tables import GRID, MASK, PAGE
 from deedmill.sources.inputs import load
+from deedmill.workspace import materialize_in_small_batches
 
 
 def text_lines(objects: DataFrame) -> DataFrame:
     """Return each page's lines from the top down, with their words joined by single spaces."""
     lines = F.array_remove(F.split(page_text("chars")["text"], "\n"), "")
-    return (
+    return materialize_in_small_batches(
         page_chars(objects)
         .select(*PAGE, F.posexplode(lines).alias("line_no", "line_text"))
         .withColumn("word_count", F.size(F.split("line_text", " ")))
@@ -23,7 +24,7 @@ def text_lines(objects: DataFrame) -> DataFrame:
 def lost_text(objects: DataFrame) -> DataFrame:
     """Return the pages with text that is masked as a table but lies in no cell of the main one."""
     lost = page_text("chars", inside=table_boxes(MASK.name), outside=main_table(GRID.name))
-    return (
+    return materialize_in_small_batches(
         page_layouts(objects, [MASK, GRID])
         # As a generator, the text is assembled once and not again for the filter.
         .select(*PAGE, "chars", F.inline(F.array(lost)))
@@ -40,11 +41,12 @@ def page_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_non_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's text with all its tables masked out."""
-    return page_layouts(load(spark, data_dir, "page_objects"), [MASK]).select(
+    texts = page_layouts(load(spark, data_dir, "page_objects"), [MASK]).select(
         *PAGE,
         F.size(MASK.name).alias("table_count"),
         text_outside_tables(MASK).alias("non_table_text"),
     )
+    return materialize_in_small_batches(texts)
 
 
 def page_lost_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:

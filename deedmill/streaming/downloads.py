@@ -21,7 +21,7 @@ from deedmill.streaming.runs import (
     start_upserting,
     write_batch,
 )
-from deedmill.workspace import materialize, scratch_folder
+from deedmill.workspace import materialize, scratch_folder, small_batches
 
 BURST_GAP = timedelta(minutes=5)
 MIN_BURST_FAILURES = 3
@@ -33,7 +33,8 @@ def extract_arrivals(responses: DataFrame, out_dir: str, decoder: Decoder = deco
 
     def process(batch: DataFrame, batch_no: int) -> None:
         documents = extract_first_pages(batch, ["response_id", "url"], decoder)
-        write_batch(documents, f"{out_dir}/documents", batch_no)
+        with small_batches(documents.sparkSession):
+            write_batch(documents, f"{out_dir}/documents", batch_no)
 
     finish(start_batches(delivered(responses), process, f"{out_dir}/checkpoints/documents"))
 

@@ -116,15 +116,26 @@ def _store(df: DataFrame, folder: str) -> DataFrame:
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Have the jobs run in a `with` block hand wide rows, like pages, to Python a few at a time.
 
-    Each Python worker holds two batches at once. A size that the session sets itself is kept.
+    Each Python worker holds two batches at once. The session's own size is kept if it is smaller.
     """
+    own = spark.conf.get(_BATCH_BYTES_SETTING, None)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     with ExitStack() as block:
-        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        if own is None:
             spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
             block.callback(spark.conf.unset, _BATCH_BYTES_SETTING)
+        elif as_bytes(own) > SMALL_BATCH_BYTES:
+            spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+            block.callback(spark.conf.set, _BATCH_BYTES_SETTING, own)
         yield
 
 
+def materialize_in_small_batches(df: DataFrame) -> DataFrame:
+    """`materialize` what Python makes of wide rows: a lazy result would run with any batch size."""
+    with small_batches(df.sparkSession):
+        return materialize(df)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint `df` in the shared folder, for the narrow state of an iterative algorithm."""
     shared_folder(df.sparkSession)

@@ -10,9 +10,11 @@ from deedmill.functions.batches import apply_in_portions
 from deedmill.functions.page_text import CHARS_PER_PORTION, box_texts, page_text
 from deedmill.jobs import JOBS
 from deedmill.operators import layout
+from deedmill.plans.extracts import page_text as text_jobs
 from deedmill.plans.extracts.documents import extract_manifests
 from deedmill.sources.downloads import RecordedDownloader
 from deedmill.sources.inputs import input_path
+from deedmill.streaming.downloads import extract_arrivals
 from deedmill.workspace import SMALL_BATCH_BYTES, small_batches
 from tests.support import NOON, frame, tuples
 from tests.test_layout import objects, ruled
@@ -100,6 +102,45 @@ def test_grids_are_read_in_small_batches(spark, full_pages, cells_show_batch_siz
     assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
 
 
+def test_grids_are_read_in_small_batches_where_the_session_allows_large_ones(
+    spark, full_pages, cells_show_batch_size, setting
+):
+    with setting(BATCH_BYTES, "256m"):
+        cells = tuples(JOBS["page_table_grids"](spark, full_pages).select("cell_text"))
+        assert spark.conf.get(BATCH_BYTES) == "256m"
+    assert len(cells) == 200 * 4
+    assert max(int(size) for (size,) in cells) < 1.5 * SMALL_BATCH_BYTES
+
+
+def test_keys_are_catalogued_in_small_batches(spark, full_pages, cells_show_batch_size):
+    catalog = JOBS["extract_key_catalog"](spark, full_pages)
+    pages_by_size = dict(tuples(catalog.select("field_key", "doc_count")))
+    assert sum(pages_by_size.values()) == 200
+    assert max(map(int, pages_by_size)) < 1.5 * SMALL_BATCH_BYTES
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("page_text_lines", "line_text"),
+        ("page_non_table_text", "non_table_text"),
+        ("page_lost_text_audit", "lost_text"),
+    ],
+)
+def test_texts_are_read_in_small_batches(
+    spark, full_pages, cells_show_batch_size, monkeypatch, name, column
+):
+    @F.arrow_udf("text string, char_count bigint")
+    def size_as_text(pages: pa.Array) -> pa.Array:
+        return pa.array([{"text": str(pages.nbytes), "char_count": 1}] * len(pages))
+
+    for module in (layout, text_jobs):
+        monkeypatch.setattr(module, "page_text", lambda chars, **_: size_as_text(chars))
+    sizes = [int(size) for (size,) in tuples(JOBS[name](spark, full_pages).select(column))]
+    assert len(sizes) == 200
+    assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
+
+
 def test_listed_pdfs_are_read_in_small_batches(spark, cells_show_batch_size, tmp_path):
     # Made-up links and files, which a stand-in decodes to one full page each.
     urls = [f"https://deeds.example/{n}.pdf" for n in range(60)]
@@ -114,3 +155,18 @@ def test_listed_pdfs_are_read_in_small_batches(spark, cells_show_batch_size, tmp
     sizes = [int(size) for (size,) in tuples(documents.select(F.map_keys("table_dict")[0]))]
     assert len(sizes) == len(urls)
     assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
+
+
+def test_arriving_pdfs_are_read_in_small_batches(spark, cells_show_batch_size, tmp_path):
+    # Made-up links and files, which a stand-in decodes to one full page each.
+    urls = [f"https://deeds.example/{n}.pdf" for n in range(60)]
+    page = [*ruled(), *[("char", "x", 110, 110, 112, 112)] * 5000]
+    responses = [(n, url, NOON, 200, None, 1, b"%PDF-1.4\n%%EOF\n") for n, url in enumerate(urls)]
+    landed = frame(spark, "pdf_responses", responses)
+    landed.write.parquet(f"{tmp_path}/landed")
+    arrivals = spark.readStream.schema(landed.schema).parquet(f"{tmp_path}/landed")
+    extract_arrivals(arrivals, str(tmp_path), lambda content, wanted: [page])
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+    sizes = [int(size) for (size,) in tuples(documents.select(F.map_keys("table_dict")[0]))]
+    assert len(sizes) == len(urls)
+    assert max(sizes) < 1.5 * SMALL_BATCH_BYTES
