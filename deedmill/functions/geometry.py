Shuffle only pages that can lose text in page_lost_text_audit

Symptom: page_lost_text_audit shuffled 119 MB for 12 MB of page objects (4.4 million rows).
Evidence: 106 MB of that gathered the characters of all 12,310 pages, though only 1,251 pages have a masked area that their main table does not cover.
Fix: Find and store the tables first, and drop the characters of fully covered pages right after the scan. Only a bitmap of page keys is broadcast, at most 524,288 rows at any data size; a page that slips through costs bytes but changes no result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 443 -> 424 s, shuffle 1.22 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 202 -> 137 MB; at 6 GB of input CPU 1548 -> 902 s, shuffle 7.31 -> 1.42 GB, spill 5.24 -> 0.00 GB, read 1.40 -> 1.42 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 147 -> 237 MB; with hot keys, at 1 GB of input CPU 505 -> 372 s, shuffle 1.22 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 202 -> 137 MB.

@@ -26,6 +26,25 @@ def main_table(tables: str) -> Column:
     )
 
 
+def fills(cells: Column, boxes: Column) -> Column:
+    """Whether every point lies in as many `cells` as `boxes`: no gap, and nothing sticking out.
+
+    That is so exactly when the corners cancel, counting a cell's top left and bottom right corner
+    as plus and its other two as minus, and a box's the other way round. Unlike a sum of areas,
+    this involves no rounding.
+    """
+
+    def corners(plus: Column, minus: Column) -> Column:
+        def at(each: Column, x: str, y: str) -> Column:
+            return F.transform(each, lambda box: F.array(box[x], box[y]))
+
+        falling = at(plus, "x0", "top"), at(plus, "x1", "bottom")
+        rising = at(minus, "x0", "bottom"), at(minus, "x1", "top")
+        return F.sort_array(F.concat(*falling, *rising))
+
+    return corners(cells, boxes) == corners(boxes, cells)
+
+
 def table_grid(table: str, texts: str) -> Column:
     """Arrange one text per cell by row and column, with nulls where a merged cell reaches.
 

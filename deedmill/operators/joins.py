@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 MAX_SALTS = 1024
 MIN_ROWS_PER_SALT = 200
 STREAM_SALTS = 32
+BITMAP_ROWS = 1 << 19
 _KEY_RANGES = 8 * MAX_SALTS
 
 
@@ -23,6 +24,19 @@ def is_small(df: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, facts whose `keys` are certainly not in `table`.
+
+    Only a bitmap of the keys' hashes is broadcast, in at most BITMAP_ROWS rows however large
+    `table` is. So some other facts pass too: about 3 in 100 for a million keys.
+    """
+    row = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), F.lit(64)))
+    bitmap = table.groupBy(row.alias("_bitmap_row")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (row == F.col("_bitmap_row")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return facts.join(F.broadcast(bitmap), marked, "left_semi")
+
+
 def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many parts each key's rows must be split so that none overfills a task.
 

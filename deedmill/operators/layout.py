@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from deedmill.functions.arrays import pairs_to_map
 from deedmill.functions.geometry import main_table, table_boxes, table_grid
 from deedmill.functions.page_text import box_texts, page_text
+from deedmill.operators.joins import possible_matches
 from deedmill.operators.ruled_tables import PAGE, Profile, find_tables
+from deedmill.workspace import materialize_in_small_batches
 
 
 def select_pages(objects: DataFrame, page_numbers: Sequence[int] = (0,)) -> DataFrame:
@@ -35,17 +37,37 @@ def page_shapes(objects: DataFrame) -> DataFrame:
     return objects.where("kind != 'char'").groupBy(*PAGE).agg(shapes.alias("shapes"))
 
 
-def with_tables(pages: DataFrame, shapes: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Add to each page one array of tables per profile, named after it and possibly empty."""
+def with_tables(
+    pages: DataFrame, shapes: DataFrame, profiles: Sequence[Profile], read_if: Column | None = None
+) -> DataFrame:
+    """Add to each page one array of tables per profile, named after it and possibly empty.
+
+    With `read_if`, a condition on those arrays, only pages with rulings are returned. Those that
+    fail it come without tables, and as a rule with null contents, which then are never shuffled.
+    """
     by_profile = F.expr("map_from_entries(collect_list(struct(profile, tables))) AS _tables")
     found = find_tables(shapes, profiles).groupBy(*PAGE).agg(by_profile)
     tables = {each.name: F.coalesce(F.col("_tables")[each.name], F.array()) for each in profiles}
-    return pages.join(found, list(PAGE), "left").withColumns(tables).drop("_tables")
-
-
-def page_layouts(objects: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """Return one row per page with its `chars` and its tables under each profile."""
-    return with_tables(page_chars(objects), page_shapes(objects), profiles)
+    if read_if is None:
+        joined = pages.join(found, list(PAGE), "left")
+    else:
+        wanted = F.when(read_if, F.col("_tables")).alias("_tables")
+        found = materialize_in_small_batches(found.withColumns(tables).select(*PAGE, wanted))
+        # Spark moves this filter on the keys ahead of the grouping that gathers the pages.
+        needed = possible_matches(pages, found.where("_tables IS NOT NULL"), PAGE)
+        # Pages compress so well that Spark might otherwise take them for a small table.
+        joined = found.join(needed.hint("merge"), list(PAGE), "left")
+    return joined.withColumns(tables).drop("_tables")
+
+
+def page_layouts(
+    objects: DataFrame, profiles: Sequence[Profile], read_if: Column | None = None
+) -> DataFrame:
+    """Return one row per page with its `chars` and its tables under each profile.
+
+    `read_if` says by their tables which pages need their `chars`, as in `with_tables`.
+    """
+    return with_tables(page_chars(objects), page_shapes(objects), profiles, read_if)
 
 
 def text_outside_tables(profile: Profile, runs: bool = False) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.geometry import main_table, table_boxes
+from deedmill.functions.geometry import fills, main_table, table_boxes
 from deedmill.functions.page_text import page_text
 from deedmill.operators.layout import page_chars, page_layouts, text_outside_tables
 from deedmill.operators.ruled_tables import GRID, MASK, PAGE
@@ -23,9 +23,11 @@ def text_lines(objects: DataFrame) -> DataFrame:
 
 def lost_text(objects: DataFrame) -> DataFrame:
     """Return the pages with text that is masked as a table but lies in no cell of the main one."""
-    lost = page_text("chars", inside=table_boxes(MASK.name), outside=main_table(GRID.name))
+    masked, cells = table_boxes(MASK.name), main_table(GRID.name)
+    can_lose_text = (F.size(MASK.name) > 0) & (cells.isNull() | ~fills(cells, masked))
+    lost = page_text("chars", inside=masked, outside=cells)
     return materialize_in_small_batches(
-        page_layouts(objects, [MASK, GRID])
+        page_layouts(objects, [MASK, GRID], read_if=can_lose_text)
         # As a generator, the text is assembled once and not again for the filter.
         .select(*PAGE, "chars", F.inline(F.array(lost)))
         .where("char_count > 0")

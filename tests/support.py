@@ -58,6 +58,18 @@ def plan_of(df):
     return printed.getvalue()
 
 
+def shuffled_bytes(df):
+    """Run `df`, with adaptive execution off, and add up what the shuffles in its plan wrote."""
+
+    def written(node):
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 class CallLog:
     """Collects, in a file, what tasks were asked to do."""
 
