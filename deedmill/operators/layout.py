Make the pages that multi_page_table_rows shuffles compress better

Symptom: multi_page_table_rows shuffled 117 MB for 12 MB of page objects (4.4 million rows).
Evidence: 106 MB of that is the one shuffle that gathers each page's characters. Their boxes travelled as x0, top, x1, bottom, which splits up the two values that a whole line shares.
Fix: Gather characters and shapes with top beside bottom and x0 beside x1, so each pair compresses as one repeat. Rows keep their size in memory, and repeated objects still collapse before the shuffle. The other jobs that gather page objects share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 453 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 206 -> 235 MB; at 6 GB of input CPU 1508 -> 1198 s, shuffle 7.19 -> 4.88 GB, spill 5.07 -> 0.00 GB, read 1.64 -> 1.70 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 168 -> 236 MB; with hot keys, at 1 GB of input CPU 483 -> 519 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 206 -> 235 MB.

@@ -2,6 +2,9 @@
 
 A page is the unit of work. Its objects are gathered into arrays, which the size of a sheet of
 paper bounds; repeated objects collapse before the shuffle.
+
+In those arrays, `top` stands beside `bottom` and `x0` beside `x1`. The objects of a line share the
+first pair and those of a column the second, so the shuffle compresses each pair as one repeat.
 """
 
 from collections.abc import Sequence
@@ -25,7 +28,7 @@ def page_chars(objects: DataFrame) -> DataFrame:
     """Return one row per page that has any object, with its array of `chars`."""
     return objects.groupBy(*PAGE).agg(
         F.expr(
-            """collect_set(struct(obj_id, text, x0, top, x1, bottom))
+            """collect_set(struct(obj_id, text, top, bottom, x0, x1))
                FILTER (WHERE kind = 'char' AND text IS NOT NULL) AS chars"""
         )
     )
@@ -33,7 +36,7 @@ def page_chars(objects: DataFrame) -> DataFrame:
 
 def page_shapes(objects: DataFrame) -> DataFrame:
     """Return one row per page that has a shape, with its array of `shapes`."""
-    shapes = F.collect_set(F.struct("kind", "x0", "top", "x1", "bottom"))
+    shapes = F.collect_set(F.struct("kind", "x0", "x1", "top", "bottom"))
     return objects.where("kind != 'char'").groupBy(*PAGE).agg(shapes.alias("shapes"))
 
 
