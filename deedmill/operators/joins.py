Shuffle only text near the main table in multi_page_table_rows

Symptom: multi_page_table_rows shuffled 100 MB for 12 MB of page objects (4.4 million rows).
Evidence: 90 MB of that gathers every character of every page, including the text above and below the main table and on pages without one, which no cell uses.
Fix: Drop characters right after the scan unless they lie in a half-inch strip of the page that its main table touches. Only a bitmap of at most 524,288 rows is broadcast; with many millions of pages it fills up and saves less, but changes no result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 453 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 206 -> 235 MB; at 6 GB of input CPU 1508 -> 1198 s, shuffle 7.19 -> 4.88 GB, spill 5.07 -> 0.00 GB, read 1.64 -> 1.70 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 168 -> 236 MB; with hot keys, at 1 GB of input CPU 483 -> 519 s, shuffle 1.19 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 206 -> 235 MB.

@@ -24,14 +24,20 @@ def is_small(df: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], section: str | None = None
+) -> DataFrame:
     """Drop, without shuffling them, facts whose `keys` are certainly not in `table`.
 
     Only a bitmap of the keys' hashes is broadcast, in at most BITMAP_ROWS rows however large
     `table` is. So some other facts pass too: about 3 in 100 for a million keys.
+
+    `section` names a column of small numbers that must match as well. Each section of a key takes
+    a bit, but they share one row.
     """
     row = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), F.lit(64)))
+    place = F.hash(*keys).cast("bigint") + (F.col(section) if section else 0)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)))
     bitmap = table.groupBy(row.alias("_bitmap_row")).agg(F.bit_or(bit).alias("_bits"))
     marked = (row == F.col("_bitmap_row")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return facts.join(F.broadcast(bitmap), marked, "left_semi")

@@ -19,11 +19,30 @@ from deedmill.operators.joins import possible_matches
 from deedmill.operators.ruled_tables import PAGE, Profile, find_tables
 from deedmill.workspace import materialize_in_small_batches
 
+# Pages are cut into horizontal strips of half an inch. The first and the last have no outer edge.
+STRIP_HEIGHT = 36
+LAST_STRIP = 63
+
 
 def select_pages(objects: DataFrame, page_numbers: Sequence[int] = (0,)) -> DataFrame:
     return objects.where(F.col("page_no").isin(*page_numbers))
 
 
+def level_with_tables(objects: DataFrame, tables: DataFrame) -> DataFrame:
+    """Drop, without shuffling them, objects that certainly lie in none of their page's `cells`.
+
+    An object stays if its midpoint is in a strip that a table touches, and some others stay too.
+    """
+
+    def strip(y: Column) -> Column:
+        return F.floor(F.least(F.greatest(y / STRIP_HEIGHT, F.lit(0)), F.lit(LAST_STRIP)))
+
+    touched = F.sequence(strip(F.array_min("cells.top")), strip(F.array_max("cells.bottom")))
+    wanted = tables.select(*PAGE, F.explode(touched).alias("_strip"))
+    placed = objects.withColumn("_strip", strip((F.col("top") + F.col("bottom")) / 2))
+    return possible_matches(placed, wanted, PAGE, section="_strip").drop("_strip")
+
+
 def page_chars(objects: DataFrame) -> DataFrame:
     """Return one row per page that has any object, with its array of `chars`."""
     return objects.groupBy(*PAGE).agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.geometry import main_table
 from deedmill.operators.layout import (
+    level_with_tables,
     page_chars,
     page_layouts,
     page_shapes,
@@ -47,7 +48,7 @@ def stitch_tables(objects: DataFrame) -> DataFrame:
     """Number the rows of main tables straight through pages that follow with as many columns.
 
     Runs are found on the tables' shapes alone, by scans that split a long document over many
-    tasks. The characters join in only afterwards.
+    tasks. The characters join in only afterwards, and only those level with a main table.
     """
     tables = materialize(
         find_tables(page_shapes(objects), [GRID])
@@ -75,8 +76,11 @@ def stitch_tables(objects: DataFrame) -> DataFrame:
         ["page_no"],
         start=last_known(F.expr("if(starts_run, struct(page_no, rows_before), NULL)")),
     )
+    needed = level_with_tables(objects, tables)
+    # A row of bare keys keeps the page of an empty table, even if none of its objects is left.
+    needed = needed.unionByName(tables.select(*PAGE), allowMissingColumns=True)
     # The characters compress so well that Spark might otherwise take them for a small table.
-    pages = page_chars(objects).hint("merge").join(tables.join(runs, list(PAGE)), list(PAGE))
+    pages = page_chars(needed).hint("merge").join(tables.join(runs, list(PAGE)), list(PAGE))
     return _grid_positions(pages, *PAGE, "start", "rows_before").selectExpr(
         "doc_id",
         "start.page_no AS start_page",

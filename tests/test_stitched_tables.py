@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from deedmill.operators import joins
 from deedmill.operators.layout import page_chars, page_shapes
 from deedmill.operators.ruled_tables import PAGE
+from deedmill.plans.extracts import page_tables
 from deedmill.plans.extracts.page_tables import stitch_tables
 from tests.support import assert_same_rows, frame, shuffled_bytes
 from tests.test_layout import char_at, objects, ruled
@@ -33,6 +35,46 @@ def test_pages_shuffle_fewer_bytes_than_in_the_order_of_the_columns(
         assert 0 < shuffled_bytes(gather(rows)) < 0.9 * plain
 
 
+def test_characters_away_from_the_main_table_are_not_shuffled(spark, setting, monkeypatch):
+    def moved(per_line):
+        text = [char_at("x", x, y) for x in range(per_line) for y in (20, 700)]
+        pages = objects(spark, [*ruled(), char_at("a", 110, 110), *text], text)
+        return shuffled_bytes(stitch_tables(pages.coalesce(1)))
+
+    monkeypatch.setattr(page_tables, "materialize_in_small_batches", lambda df: df)
+    with setting("spark.sql.adaptive.enabled", "false"):
+        assert 0 < moved(500) < 1.1 * moved(1)
+
+
+@pytest.mark.parametrize("bitmap_rows", [1, joins.BITMAP_ROWS])
+def test_tables_keep_their_text_wherever_they_lie(spark, monkeypatch, bitmap_rows):
+    def two_cells(top, bottom):
+        return [("rect", None, x, top, x + 100, bottom) for x in (100, 200)]
+
+    def on_borders(top, bottom):
+        heights = {"a": top, "b": bottom - 0.5, "x": top - 0.5, "y": bottom, "z": float("nan")}
+        return [char_at(text, 150, y) for text, y in heights.items()]
+
+    monkeypatch.setattr(joins, "BITMAP_ROWS", bitmap_rows)
+    spans = [(72, 144), (107.5, 145), (-500, -400), (-50, 50), (5000, 5100), (0, 1e12)]
+    pages = [two_cells(*span) + on_borders(*span) for span in spans]
+    tall_char = [*two_cells(400, 420), ("char", "c", 149, 10, 151, 810)]
+    # No object here has its midpoint near the two cells, which lie between heights 400 and 420.
+    ruled_from_afar = [
+        ("rect", None, 0, 0, 400, 400),
+        ("rect", None, 50, 420, 350, 2000),
+        *(("line", None, x, 400, x, 900) for x in (100, 200, 300)),
+    ]
+    assert_same_rows(
+        stitch_tables(objects(spark, *pages, tall_char, ruled_from_afar)),
+        [
+            (doc_id, 0, 0, col_no, 0, text)
+            for doc_id, first in enumerate(["a\nb"] * len(spans) + ["c", ""])
+            for col_no, text in enumerate([first, ""])
+        ],
+    )
+
+
 def test_nulls_copies_repeated_ids_and_empty_pages(spark):
     chars = [char_at("a", 110, 110), char_at("b", 110, 110), char_at(None, 210, 110)]
     first = objects(spark, ruled() + chars)
